@@ -1,0 +1,19 @@
+"""Tag lineages: a tag's type and path written as ``Subject > Finance > Tax``."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def lineage_levels(lineage: Column) -> Column:
+    """The pieces between ``>`` signs, without outer spaces and without empty pieces."""
+    return F.array_remove(F.transform(F.split(lineage, ">"), lambda piece: F.trim(piece)), "")
+
+
+def join_levels(levels: Column) -> Column:
+    """Levels as a lineage in its usual spelling."""
+    return F.array_join(levels, " > ")
+
+
+def folded_lineage(lineage: Column) -> Column:
+    """The form that spellings of a lineage share if they differ only in case or spacing."""
+    return F.lower(join_levels(lineage_levels(lineage)))
