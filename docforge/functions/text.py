@@ -15,15 +15,18 @@ def text_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, StringType)]
 
 
-def text_sizes(schema: StructType) -> Column:
-    """The UTF-8 size of each string column of a row, as an array. A null has size 0."""
-    sizes = (f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(schema))
-    return F.expr(f"CAST(array({', '.join(sizes)}) AS ARRAY<BIGINT>)")
+def _text_sizes(schema: StructType) -> list[str]:
+    return [f"bigint(coalesce(octet_length({quoted(name)}), 0))" for name in text_columns(schema)]
 
 
 def total_text_size(schema: StructType) -> Column:
-    """The UTF-8 size of all string columns of a row together."""
-    return F.aggregate(text_sizes(schema), F.lit(0).cast("bigint"), lambda total, size: total + size)
+    """The UTF-8 size of all string columns of a row together. A null has size 0."""
+    return F.expr(" + ".join(["0L", *_text_sizes(schema)]))
+
+
+def longest_text_size(schema: StructType) -> Column:
+    """The UTF-8 size of the longest string column of a row."""
+    return F.expr(f"array_max(array({', '.join(['0L', *_text_sizes(schema)])}))")
 
 
 def is_blank(text: Column) -> Column:
@@ -31,6 +34,7 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def words(text: Column) -> Column:
-    """The lower-cased words of a text in any script, without HTML tags and entities."""
-    return F.regexp_extract_all(F.lower(F.regexp_replace(text, MARKUP, " ")), F.lit(WORD), 0)
+def distinct_words(*texts: Column | str) -> Column:
+    """The lower-cased words of some texts in any script, each once, without HTML tags and entities."""
+    plain = F.lower(F.regexp_replace(F.concat_ws(" ", *texts), MARKUP, " "))
+    return F.array_distinct(F.regexp_extract_all(plain, F.lit(WORD), 0))

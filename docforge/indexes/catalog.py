@@ -14,6 +14,7 @@ from docforge.operators.keys import keep_greatest
 from docforge.plans.config import BUNDLED_EXPORTS, Config
 from docforge.plans.shapes import Frames
 from docforge.sinks.journal import record_changes
+from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target
 
 CATALOG = Config(BUNDLED_EXPORTS).export("catalog")
@@ -70,15 +71,31 @@ def documents_changed_since(frames: Frames, watermark: str) -> DataFrame:
     return CATALOG.documents(only_courses(frames, changed, match_nulls=True))
 
 
-def replace_courses(target: Target, ids: DataFrame, frames: Frames, run_id: str | None = None) -> None:
+def replace_courses(documents: LayeredTable, ids: DataFrame, frames: Frames) -> LayeredTable:
     """Replace the stored documents of the courses in ``ids`` by the documents of ``frames``."""
     keys = ids.selectExpr(f"{COURSE_ID} AS trainingObjectId").distinct()
-    target.replace_keys(keys, CATALOG.documents(frames), run_id)
+    return documents.replace_keys(keys, CATALOG.documents(frames))
+
+
+def add_tags(target: Target, courses: DataFrame, tags: DataFrame, run_id: str | None = None) -> None:
+    """Add tag rows to a catalog that was loaded from ``courses`` without any.
+
+    The rows go into the journal, and the courses that they name are rebuilt from all their tags so far.
+    """
+
+    def add(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
+        journal = journal.append(with_full_key(tags, COURSE_ID))
+        tagged = journal.read_last_layer()
+        frames = only_courses({"courses": courses, "course_tags": journal.read()}, tagged)
+        return replace_courses(documents, tagged, frames), journal
+
+    target.update(add, run_id)
 
 
 def combined_changes(logs: Frames) -> DataFrame:
     """Both change logs as one frame or stream, with a column ``changed_table``."""
-    return labelled("changed_table", {table: with_full_key(logs[log], key) for table, (log, key) in CHANGE_LOGS.items()})
+    keyed = {table: with_full_key(logs[log], key) for table, (log, key) in CHANGE_LOGS.items()}
+    return labelled("changed_table", keyed)
 
 
 def merge_changes(target: Target, frames: Frames, changes: DataFrame, run_id: str | None = None) -> None:
@@ -87,13 +104,18 @@ def merge_changes(target: Target, frames: Frames, changes: DataFrame, run_id: st
     Only the courses that the changes name are rebuilt, from their source rows and every change to them
     so far. The result is that of a full reload, in whatever portions and order the changes come.
     """
-    latest = record_changes(target, changes, COURSE_ID, ["changed_table", COURSE_ID, LINEAGE], run_id)
-    before = only_courses(frames, latest)
-    after = {
-        table: apply_latest_changes(before[table], latest.where(f"changed_table = '{table}'"), key)
-        for table, (_, key) in CHANGE_LOGS.items()
-    }
-    replace_courses(target, latest, after, run_id)
+
+    def merge(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
+        journal = record_changes(journal, changes, COURSE_ID, ["changed_table", COURSE_ID, LINEAGE])
+        latest = journal.read_last_layer()
+        before = only_courses(frames, latest)
+        after = {
+            table: apply_latest_changes(before[table], latest.where(f"changed_table = '{table}'"), key)
+            for table, (_, key) in CHANGE_LOGS.items()
+        }
+        return replace_courses(documents, latest, after), journal
+
+    target.update(merge, run_id)
 
 
 def document_sizes(frames: Frames) -> DataFrame:

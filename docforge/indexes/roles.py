@@ -7,6 +7,7 @@ from docforge.operators.joins import with_full_key
 from docforge.plans.config import BUNDLED_EXPORTS, Config
 from docforge.plans.shapes import Frames
 from docforge.sinks.journal import record_changes
+from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target
 
 ROLES = Config(BUNDLED_EXPORTS).export("roles")
@@ -42,6 +43,11 @@ def upsert_changes(target: Target, frames: Frames, changes: DataFrame, run_id: s
     A change carries the whole path, so ``frames`` needs only the two upper levels. The result is that of
     a full reload, in whatever portions and order the changes come.
     """
-    latest = record_changes(target, with_full_key(changes, PATH_ID), PATH_ID, PATH_ID, run_id)
-    documents = ROLES.documents({**frames, "role_paths": upserted_rows(latest)})
-    target.replace_keys(latest.selectExpr(f"{PATH_ID} AS jobRolePathId"), documents, run_id)
+
+    def upsert(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
+        journal = record_changes(journal, with_full_key(changes, PATH_ID), PATH_ID, PATH_ID)
+        latest = journal.read_last_layer()
+        rebuilt = ROLES.documents({**frames, "role_paths": upserted_rows(latest)})
+        return documents.replace_keys(latest.selectExpr(f"{PATH_ID} AS jobRolePathId"), rebuilt), journal
+
+    target.update(upsert, run_id)

@@ -10,6 +10,7 @@ from docforge.jobs.extracts import SOURCE_TABLES
 from docforge.operators.frames import labelled, union_all
 from docforge.operators.joins import with_full_key
 from docforge.operators.periods import overlapping_periods, reversed_periods, uncovered_periods
+from docforge.plans.shapes import Frames
 from docforge.sources.connection import read_table, read_tables
 
 # For each join of the exports: its key, and what an unmatched row of either table is called.
@@ -26,16 +27,16 @@ JOINS = {
 def rows_lost_by_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per finding and id, the rows that the exports drop or pad because their id matches nothing."""
     frames = read_tables(spark, data_dir, *SOURCE_TABLES)
+    return union_all(_one_sided_keys(frames, key, findings) for key, findings in JOINS.items())
 
-    def one_sided(key: str, findings: dict[str, str]) -> DataFrame:
-        """Both directions of a join from one aggregation."""
-        keys = labelled("finding", {finding: frames[table].select(key) for finding, table in findings.items()})
-        sides = [f"struct('{finding}' AS finding, count_if(finding = '{finding}') AS row_count)" for finding in findings]
-        counts = keys.groupBy(key).agg(F.expr(f"filter(array({', '.join(sides)}), side -> side.row_count > 0) AS sides"))
-        lost = counts.where(f"{key} IS NULL OR size(sides) = 1").selectExpr(key, "inline(sides)")
-        return lost.selectExpr("finding", f"string({key}) AS key_value", "row_count")
 
-    return union_all(one_sided(key, findings) for key, findings in JOINS.items())
+def _one_sided_keys(frames: Frames, key: str, findings: dict[str, str]) -> DataFrame:
+    """The unmatched keys of both tables of a join, from one aggregation and without joining."""
+    keys = labelled("finding", {finding: frames[table].select(key) for finding, table in findings.items()})
+    counts = keys.groupBy(key).agg(*[F.expr(f"count_if(finding = '{name}') AS {name}") for name in findings])
+    one_sided = counts.where(F.isnull(key) | (F.least(*findings) == 0))
+    listed = one_sided.unpivot(key, list(findings), "finding", "row_count").where("row_count > 0")
+    return listed.selectExpr("finding", f"string({key}) AS key_value", "row_count")
 
 
 def role_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

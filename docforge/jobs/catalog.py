@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from docforge.functions.numbers import fits_integer
 from docforge.functions.sampling import is_sampled
-from docforge.functions.text import is_blank, text_sizes
+from docforge.functions.text import is_blank, longest_text_size
 from docforge.indexes.catalog import CATALOG, COURSE_ID, course_documents, latest_versions
 from docforge.operators.changes import upserted_rows
 from docforge.operators.fields import rename_columns
 from docforge.operators.joins import matching, with_full_key
-from docforge.operators.nesting import Children, nest_children
+from docforge.operators.nesting import Children, nest_children, nest_in_pages
 from docforge.sinks.documents import Writer
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import Connection, read_table, read_tables
@@ -46,10 +46,17 @@ def course_version_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tag_rows = with_full_key(CATALOG.shape.child.rows(frames), "tagTypeTagLineage")
     newest = CATALOG.convert(tag_rows.groupBy(key, "tagTypeTagLineage").agg(F.max("updateDate").alias("updateDate")))
-    tags = nest_children(Children(newest, key, ["tagTypeTagLineage", "updateDate"], "tags"))
+    tags = nest_children(Children(newest, key, ["tagTypeTagLineage", "updateDate"], "tags", repeats=False))
     return with_full_key(versions, key).join(tags, key, "left")
 
 
+def catalog_tag_pages(spark: SparkSession, data_dir: str, page_size: int = 500) -> DataFrame:
+    """Cut each course's tag array into pages, for an index that cannot take the largest courses whole."""
+    frames = read_tables(spark, data_dir, "courses", "course_tags")
+    tags = matching(frames["course_tags"], frames["courses"], COURSE_ID)
+    return nest_in_pages(CATALOG.shape.children({"course_tags": tags}), page_size)
+
+
 def append_course_documents(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, writer: Writer = CATALOG.writer
 ) -> DataFrame:
@@ -69,10 +76,10 @@ def quarantine_invalid_courses(
     rules = {
         "missing_id": F.isnull(COURSE_ID) | is_blank(F.col(COURSE_ID)),
         "number_overflow": ~fits_integer(F.col("event_number"), 64),
-        "text_too_long": F.array_max(text_sizes(courses.schema)) > max_field_bytes,
+        "text_too_long": longest_text_size(courses.schema) > max_field_bytes,
     }
-    reasons = F.array_compact(F.array(*[F.when(is_broken, name) for name, is_broken in rules.items()]))
-    checked = courses.withColumn("reasons", reasons)
+    broken = F.array(*[F.when(is_broken, name).otherwise("") for name, is_broken in rules.items()])
+    checked = courses.withColumn("reasons", F.array_remove(broken, ""))
 
     root = target_dir or new_folder(spark, "checked-courses")
     accepted = course_documents(checked.where("size(reasons) = 0").drop("reasons"))

@@ -28,6 +28,11 @@ VERSION_DOCUMENTS = f"""
         FROM tag_rows GROUP BY ALL)
     SELECT * FROM versions LEFT JOIN tags USING (trainingObjectId)"""
 
+TAG_PAGES = f"""
+    SELECT tagged_id AS trainingObjectId, page, trainingTaxonomies[page * 500 - 499 : page * 500] AS trainingTaxonomies
+    FROM (SELECT *, unnest(generate_series(1, (len(trainingTaxonomies) + 499) // 500)) AS page
+          FROM {tag_groups("course_tags")} WHERE tagged_id IN (SELECT training_object_id FROM courses))"""
+
 APPENDED_COURSES = f"""
     SELECT trainingObjectId, trainingTitle, trainingPrice, updateDate
     FROM (SELECT {COURSE_FIELDS} FROM courses

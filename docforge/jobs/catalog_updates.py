@@ -57,7 +57,7 @@ def reindex_to_new_mapping(spark: SparkSession, data_dir: str, target_dir: str |
     migrated = compact_documents(live.read())
     if live.state().current is None:
         return migrated
-    remapped = Target(spark, live.root, live.writer, migrated.schema)
+    remapped = Target(spark, live.root, CATALOG.writer, migrated.schema)
     remapped.publish(migrated)
     return remapped.read()
 

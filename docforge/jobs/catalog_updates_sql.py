@@ -30,8 +30,10 @@ CHANGED_COURSE_IDS = f"""
            earlier.tags IS DISTINCT FROM later.tags AS tags_changed,
            earlier.newest IS DISTINCT FROM later.newest AS time_changed
     FROM earlier JOIN later USING (trainingObjectId) WHERE fields_changed OR tags_changed OR time_changed
-    UNION ALL SELECT trainingObjectId, 'added', NULL, NULL, NULL FROM later ANTI JOIN earlier USING (trainingObjectId)
-    UNION ALL SELECT trainingObjectId, 'removed', NULL, NULL, NULL FROM earlier ANTI JOIN later USING (trainingObjectId)"""
+    UNION ALL
+    SELECT trainingObjectId, 'added', NULL, NULL, NULL FROM later ANTI JOIN earlier USING (trainingObjectId)
+    UNION ALL
+    SELECT trainingObjectId, 'removed', NULL, NULL, NULL FROM earlier ANTI JOIN later USING (trainingObjectId)"""
 
 COMPACT_CATALOG = f"""
     WITH tags AS (

@@ -26,13 +26,11 @@ def normalize_document_types(spark: SparkSession, data_dir: str, table: str = "c
 def narrow_whole_decimals(spark: SparkSession, data_dir: str, on_overflow: Overflow = Overflow.NULL) -> DataFrame:
     """Show each event number as a 32-bit and a 64-bit integer, and which of the two it overflows."""
     numbers = read_table(spark, data_dir, "courses").select(COURSE_ID, "event_number")
-    widths = {"as_int": 32, "as_bigint": 64}
-    narrowed = numbers.withColumns(
-        {name: narrow_integer(F.col("event_number"), bits, on_overflow, "event_number") for name, bits in widths.items()}
-    )
+    for name, bits in {"as_int": 32, "as_bigint": 64}.items():
+        numbers = numbers.withColumn(name, narrow_integer(F.col("event_number"), bits, on_overflow, "event_number"))
     overflow = """CASE WHEN event_number IS NULL OR as_int IS NOT NULL THEN 'none'
                        WHEN as_bigint IS NOT NULL THEN 'over_32' ELSE 'over_64' END"""
-    return narrowed.withColumn("overflow", F.expr(overflow))
+    return numbers.withColumn("overflow", F.expr(overflow))
 
 
 def conform_to_index_mapping(spark: SparkSession, data_dir: str, mapping: str = PATH_MAPPING) -> DataFrame:

@@ -48,9 +48,7 @@ def load_search_service(
     for deployment in _deployments(spark, data_dir, target_dir, config, environment):
         outcome = deployment.publish()
         requests = deployment.store_bulk_requests()
-        is_loaded = outcome.status == "published" and deployment.environment.search is not None
-        if is_loaded:
-            deployment.load_search_service(outcome.documents, requests)
+        is_loaded = outcome.status == "published" and deployment.load_search_service(requests)
         reports[deployment.export.name] = requests.selectExpr(
             "writer",
             "batch",

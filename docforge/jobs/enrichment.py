@@ -7,44 +7,51 @@ show how well a model does on new courses.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docforge.functions.text import distinct_words
 from docforge.indexes.catalog import COURSE_ID, LINEAGE, latest_versions
-from docforge.indexes.roles import PATH_ID
+from docforge.indexes.roles import PATH_ID, SUB_CATEGORY_ID
 from docforge.learning.hours import TRAITS, with_estimated_hours
-from docforge.learning.subjects import known_subjects, train_subject_model, with_suggested_subject, word_sets
+from docforge.learning.subjects import SubjectModel, known_subjects
 from docforge.operators.joins import lookup
+from docforge.operators.keys import MissingId, key_documents
 from docforge.operators.relevance import best_matches
-from docforge.plans.shapes import Frames
 from docforge.sources.connection import read_table, read_tables
 from docforge.storage import materialize
 
 COURSE_TEXTS = ("training_title", "training_description1", "training_description2", "marketing_description")
 PATH_TEXTS = ("job_role_path_name", "job_role_path_desc")
+VERSION_ORDER = ("is_latest_training_version", "update_date")
 
 
 def _is_held_out(held_out_from: str) -> Column:
     return F.coalesce(F.min("creation_date") >= F.lit(held_out_from).cast("date"), F.lit(False))
 
 
-def _course_words(frames: Frames, **totals: Column) -> DataFrame:
-    texts = word_sets(frames["courses"], COURSE_ID, F.concat_ws(" ", *COURSE_TEXTS), **totals)
-    return materialize(texts.join(known_subjects(frames["course_tags"]), COURSE_ID, "left"))
-
-
 def suggest_course_subject(spark: SparkSession, data_dir: str, held_out_from: str = "2024-01-01") -> DataFrame:
-    """Suggest a subject for every course from its texts, so that untagged courses can be found too."""
+    """Suggest a subject for every course from its texts, so that untagged courses can be found too.
+
+    The versions of a course share the weight of one example, and the most telling one decides its subject.
+    """
     frames = read_tables(spark, data_dir, "courses", "course_tags")
-    courses = _course_words(frames, held_out=_is_held_out(held_out_from))
-    suggested = with_suggested_subject(courses, train_subject_model(courses.where("NOT held_out")))
-    return suggested.select(COURSE_ID, "known_subject", "held_out", "suggested_subject")
+    totals = [_is_held_out(held_out_from).alias("held_out"), F.expr("1 / count(*) AS weight")]
+    facts = frames["courses"].groupBy(COURSE_ID).agg(*totals)
+    facts = facts.join(known_subjects(frames["course_tags"]), COURSE_ID, "left")
+    versions = lookup(frames["courses"], facts, COURSE_ID, "inner")
+    versions = materialize(versions.select(*facts.columns, distinct_words(*COURSE_TEXTS).alias("words")))
+
+    suggested = SubjectModel.train(versions.where("NOT held_out")).suggest(versions)
+    surest = F.expr("max(struct(confidence, suggested_subject)).suggested_subject AS suggested_subject")
+    return suggested.groupBy(COURSE_ID, "known_subject", "held_out").agg(surest)
 
 
 def estimate_missing_hours(spark: SparkSession, data_dir: str, held_out_from: str = "2024-01-01") -> DataFrame:
     """Estimate every course's length from its kind, so that those without one appear under duration filters."""
-    rows = read_table(spark, data_dir, "courses").select(
-        COURSE_ID, *TRAITS, "is_latest_training_version", "update_date", "creation_date", "training_hours"
+    rows = read_table(spark, data_dir, "courses")
+    latest = latest_versions(
+        rows.select(COURSE_ID, *TRAITS, *VERSION_ORDER, "creation_date", "training_hours"),
+        known_hours=F.expr("double(max(training_hours) FILTER (WHERE training_hours > 0))"),
+        held_out=_is_held_out(held_out_from),
     )
-    known_hours = F.expr("double(max(training_hours) FILTER (WHERE training_hours > 0))")
-    latest = latest_versions(rows, known_hours=known_hours, held_out=_is_held_out(held_out_from))
     courses = materialize(latest.select(COURSE_ID, "known_hours", "held_out", *TRAITS))
     return with_estimated_hours(courses, courses.where("NOT held_out")).drop(*TRAITS)
 
@@ -53,27 +60,34 @@ def match_courses_to_role_paths(spark: SparkSession, data_dir: str, count: int =
     """Recommend courses for each role path: those of its subject that share its most telling word.
 
     A path's subject is learnt from the tagged courses, and so is that of a course without a subject tag.
-    Names, descriptions and tags all supply words. ``matched_term`` says why a course was chosen.
+    A course is judged by its latest version and all of its tags. ``matched_term`` says why it was chosen.
     """
     frames = read_tables(spark, data_dir, "courses", "course_tags", "role_paths")
-    course_words = _course_words(frames)
-    model = train_subject_model(course_words)
-    course_subjects = with_suggested_subject(course_words, model).select(
-        COURSE_ID, F.coalesce("known_subject", "suggested_subject").alias("subject")
+    courses = materialize(_course_texts(frames["courses"], frames["course_tags"]))
+    model = SubjectModel.train(courses.withColumn("weight", F.lit(1.0)))
+    documents = model.suggest(courses).selectExpr(
+        f"{COURSE_ID} AS id",
+        "coalesce(known_subject, suggested_subject) AS topic",
+        "heading",
+        "array_union(words, coalesce(tag_words, array())) AS words",
     )
-    path_words = word_sets(frames["role_paths"], PATH_ID, F.concat_ws(" ", *PATH_TEXTS))
-    path_subjects = with_suggested_subject(path_words, model).selectExpr(PATH_ID, "suggested_subject AS subject")
+    paths = frames["role_paths"].select(PATH_ID, SUB_CATEGORY_ID, *PATH_TEXTS)
+    paths = key_documents(paths, PATH_ID, on_missing_id=MissingId.DROP).select(PATH_ID, *_split(PATH_TEXTS))
+    queries = model.suggest(paths).selectExpr(f"{PATH_ID} AS id", "suggested_subject AS topic", "heading", "words")
+    matches = best_matches(queries, materialize(documents), count)
+    return matches.toDF(PATH_ID, "position", COURSE_ID, "score", "subject", "matched_term")
 
-    def texts(table: str, key: str, *columns: str) -> DataFrame:
-        return frames[table].select(key, F.explode(F.array(*columns)).alias("text")).dropna()
 
-    def with_subject(rows: DataFrame, subjects: DataFrame, key: str) -> DataFrame:
-        return lookup(rows.distinct(), subjects, key, "inner").select(key, "subject", "text")
+def _split(texts: tuple[str, ...]) -> list[Column]:
+    return [distinct_words(texts[0]).alias("heading"), distinct_words(*texts).alias("words")]
 
-    course_texts = texts("courses", COURSE_ID, *COURSE_TEXTS).union(texts("course_tags", COURSE_ID, LINEAGE))
-    matches = best_matches(
-        with_subject(texts("role_paths", PATH_ID, *PATH_TEXTS), path_subjects, PATH_ID),
-        with_subject(course_texts, course_subjects, COURSE_ID),
-        count,
+
+def _course_texts(courses: DataFrame, tags: DataFrame) -> DataFrame:
+    latest = latest_versions(courses.select(COURSE_ID, *COURSE_TEXTS, *VERSION_ORDER))
+    lineages = tags.select(COURSE_ID, LINEAGE).distinct()
+    tag_words = lineages.select(COURSE_ID, F.explode(distinct_words(LINEAGE)).alias("word")).groupBy(COURSE_ID)
+    return (
+        latest.select(COURSE_ID, *_split(COURSE_TEXTS))
+        .join(tag_words.agg(F.collect_set("word").alias("tag_words")), COURSE_ID, "left")
+        .join(known_subjects(tags), COURSE_ID, "left")
     )
-    return matches.toDF(PATH_ID, "position", COURSE_ID, "score", "subject", "matched_term")

@@ -35,8 +35,9 @@ def customer_order_line_documents(spark: SparkSession, data_dir: str) -> DataFra
     lines = read_table(spark, data_dir, "lineitem").selectExpr(
         "l_orderkey AS orderId", "l_linenumber AS lineNumber", "l_partkey AS partId", "l_shipdate AS shipDate"
     )
-    lines_per_order = nest_children(Children(lines, "orderId", ["lineNumber", "partId"], "lines", "shipDate"))
-    filled = orders.join(lines_per_order, "orderId", "left")
-    filled = normalize_types(filled.withColumn("lastUpdateDate", F.greatest("orderDate", "shipDate")))
-    nested = Children(filled, "customerId", ["orderId", "orderDate", "lines"], "orders", "lastUpdateDate")
-    return customers.join(nest_children(nested), "customerId", "left")
+    line_fields, order_fields = ["lineNumber", "partId"], ["orderId", "orderDate", "lines"]
+    per_order = nest_children(Children(lines, "orderId", line_fields, "lines", "shipDate", repeats=False))
+    filled = orders.join(per_order, "orderId", "left").withColumn("newest", F.greatest("orderDate", "shipDate"))
+    per_customer = nest_children(Children(filled, "customerId", order_fields, "orders", "newest", repeats=False))
+    documents = customers.join(per_customer, "customerId", "left").withColumnRenamed("newest", "lastUpdateDate")
+    return normalize_types(documents)

@@ -48,7 +48,8 @@ EDITING_BURSTS = """
                       OVER (PARTITION BY training_object_id ORDER BY changed_at) AS pause
         FROM changes WHERE training_object_id IS NOT NULL),
     numbered AS (
-        SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY training_object_id ORDER BY changed_at) AS burst
+        SELECT *, count(*) FILTER (pause > 600000000)
+                      OVER (PARTITION BY training_object_id ORDER BY changed_at) AS burst
         FROM paused)
     SELECT training_object_id, min(changed_at) AS first_change, max(changed_at) AS last_change,
            count(*) FILTER (kind = 'course') AS course_change_count, count(*) FILTER (kind = 'tag') AS tag_change_count

@@ -31,7 +31,9 @@ def taxonomy_node_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     node = ["parent", "name", "depth"]
     visits = steps.groupBy(*node, COURSE_ID).agg(F.expr("max(ends_here) AS ends_here"))
-    counts = visits.groupBy(*node).agg(F.expr("count_if(ends_here) AS direct_courses"), F.expr("count(*) AS total_courses"))
+    counts = visits.groupBy(*node).agg(
+        F.expr("count_if(ends_here) AS direct_courses"), F.expr("count(*) AS total_courses")
+    )
     full_name = join_levels(F.array("parent", "name")).alias("node")
     return counts.select(full_name, "parent", "depth", "direct_courses", "total_courses")
 

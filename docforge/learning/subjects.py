@@ -1,66 +1,65 @@
 """Learning the subject of a text from the courses that carry a subject tag."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docforge.functions.lineage import lineage_levels
-from docforge.functions.text import words
 from docforge.indexes.catalog import COURSE_ID, LINEAGE
 from docforge.operators.joins import with_full_key
 from docforge.operators.keys import most_frequent
 
-# Words are hashed, which bounds both the words of one text and the model that every task receives.
-WORD_CODES = 2**20
-MAX_FEATURES = 2**16
+# The vocabulary is sized so that the model, which every task receives, stays within 64 MB.
+MAX_VOCABULARY = 2**16
 MAX_WEIGHTS = 2**23
 MAX_SUBJECTS = 2**13
 
 
 def known_subjects(tags: DataFrame) -> DataFrame:
-    """Per course that has one, the ``known_subject``: the commonest second level of its Subject tags."""
-    levels = tags.select(COURSE_ID, lineage_levels(F.col(LINEAGE)).alias("levels"))
-    subjects = levels.where("get(levels, 0) = 'Subject'").selectExpr(COURSE_ID, "get(levels, 1) AS known_subject")
+    """Per course with Subject tags, the ``known_subject``: their commonest second level."""
+    mentioning = tags.where(F.col(LINEAGE).contains("Subject"))
+    levels = mentioning.select(COURSE_ID, lineage_levels(F.col(LINEAGE)).alias("levels"))
+    subjects = levels.selectExpr(COURSE_ID, "if(get(levels, 0) = 'Subject', get(levels, 1), NULL) AS known_subject")
     return most_frequent(subjects, COURSE_ID, "known_subject")
 
 
-def word_sets(rows: DataFrame, key: str, text: Column, **totals: Column) -> DataFrame:
-    """Per non-null key: the coded ``words`` in the ``text`` of all its rows, and ``totals`` that ignore repeats."""
-    listed = with_full_key(rows, key).withColumn("_word", F.explode_outer(F.array_distinct(words(text))))
-    codes = F.expr(f"collect_set(pmod(hash(_word), {WORD_CODES})) FILTER (WHERE _word IS NOT NULL) AS words")
-    return listed.groupBy(key).agg(codes, *[total.alias(name) for name, total in totals.items()])
+@dataclass(frozen=True)
+class SubjectModel:
+    """Complement naive Bayes (Rennie et al., 2003): one pass to train, and no bias towards big subjects."""
 
+    stages: PipelineModel | None
 
-def train_subject_model(examples: DataFrame) -> PipelineModel | None:
-    """A model of ``known_subject`` from ``words``, or none if no example has a subject.
+    @classmethod
+    def train(cls, examples: DataFrame) -> "SubjectModel":
+        """Learn ``known_subject`` from ``words``, each example counting by its ``weight``."""
+        examples = with_full_key(examples, "known_subject")
+        subjects = sorted(row[0] for row in examples.select("known_subject").distinct().take(MAX_SUBJECTS + 1))
+        if not subjects:
+            return cls(None)
+        if len(subjects) > MAX_SUBJECTS:
+            raise ValueError(f"more than {MAX_SUBJECTS} subjects are too many to learn")
+        vocabulary = min(MAX_VOCABULARY, MAX_WEIGHTS // len(subjects))
+        stages = [
+            CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocabulary, binary=True),
+            NaiveBayes(modelType="complement", weightCol="weight"),
+            IndexToString(inputCol="prediction", outputCol="suggested_subject", labels=subjects),
+        ]
+        numbered = StringIndexerModel.from_labels(subjects, "known_subject", "label").transform(examples)
+        return cls(Pipeline(stages=stages).fit(_with_terms(numbered)))
 
-    It is complement naive Bayes (Rennie et al., 2003), which trains in one pass and does not favour the
-    subjects that have the most courses.
-    """
-    labelled = with_full_key(examples, "known_subject")
-    subjects = sorted(row[0] for row in labelled.select("known_subject").distinct().take(MAX_SUBJECTS + 1))
-    if not subjects:
-        return None
-    if len(subjects) > MAX_SUBJECTS:
-        raise ValueError(f"more than {MAX_SUBJECTS} subjects are too many to learn")
-    stages = [
-        StringIndexerModel.from_labels(subjects, "known_subject", "label"),
-        HashingTF(
-            inputCol="words",
-            outputCol="features",
-            binary=True,
-            numFeatures=min(MAX_FEATURES, MAX_WEIGHTS // len(subjects)),
-        ),
-        NaiveBayes(modelType="complement", rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="suggested_subject", labels=subjects),
-    ]
-    return PipelineModel(Pipeline(stages=stages).fit(labelled).stages[1:])
+    def suggest(self, texts: DataFrame) -> DataFrame:
+        """Add ``suggested_subject`` and its ``confidence`` to rows with ``words``; null if nothing was learnt."""
+        if self.stages is None:
+            return texts.selectExpr("*", "string(NULL) AS suggested_subject", "double(NULL) AS confidence")
+        confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+        return self.stages.transform(_with_terms(texts)).select(*texts.columns, "suggested_subject", confidence)
 
 
-def with_suggested_subject(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add ``suggested_subject`` to rows that have ``words``. It is null only if there is no model."""
-    if model is None:
-        return texts.withColumn("suggested_subject", F.lit(None).cast("string"))
-    return model.transform(texts).select(*texts.columns, "suggested_subject")
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """Every text also gets the empty word, so that one without any known word still gets a likely subject."""
+    return texts.withColumn("_terms", F.array_append("words", ""))

@@ -35,8 +35,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
                 "depth + coalesce(next_depth, 0) AS depth",
                 "coalesce(next_finished, true) AS finished",
             )
-        before = unfinished
-        paths, unfinished = materialize_measured(paths.where("finished").union(moving), F.expr("count_if(NOT finished)"))
+        before, advanced = unfinished, paths.where("finished").union(moving)
+        paths, unfinished = materialize_measured(advanced, F.expr("count_if(NOT finished)"))
         if unfinished == before:
             break
     return paths.selectExpr("node", "parent", "if(finished, root, NULL) AS root", "if(finished, depth, NULL) AS depth")

@@ -1,13 +1,15 @@
 """Joins against per-key tables that stay balanced when one key holds much of the data.
 
-Adaptive execution splits an oversized join partition only if both inputs come straight from a
-shuffle. A table that was just grouped by the join key does not: Spark reuses its partitioning, and
-the hot key's rows all land in one task. Joining on null-safe equality gives the join a partitioning of
-its own, so the narrow per-key table is shuffled once more and the hot key is spread over many tasks.
+Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle
+and nothing after the join relies on its partitioning. Next to an aggregation or another join on the same
+key neither holds: Spark reuses the partitioning, and the hot key's rows all land in one task. So each join
+here also matches on a marker that says only whether the key is null. That changes no result, but it gives
+the join a partitioning of its own, which Spark is free to split.
 
 No join here is forced to broadcast. Spark does so only below its size threshold.
 """
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -34,10 +36,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "left", match_
     Null keys match nothing, unless ``match_nulls`` makes them a key like any other.
     """
     theirs = {name: f"_lookup_{position}" for position, name in enumerate(key_columns(on))}
-    if not match_nulls:
-        table = with_full_key(table, on)
-    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {other}" for name, other in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    equals = "<=>" if match_nulls else "="
+    marker = zlib.crc32(repr((how, table.columns)).encode())
+    left, right = list(map(quoted, theirs)), list(theirs.values())
+    conditions = [f"{ours} {equals} {other}" for ours, other in zip(left, right)]
+    conditions.append(f"if({left[0]} IS NULL, 0, {marker}) = if({right[0]} IS NULL, 0, {marker})")
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(conditions)), how).drop(*right)
 
 
 def matching(rows: DataFrame, keys: DataFrame, on: Key, match_nulls: bool = False) -> DataFrame:

@@ -10,7 +10,6 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docforge.functions.names import quoted
 from docforge.functions.serialize import record
 from docforge.operators.joins import Key, key_columns, with_full_key
 

@@ -4,12 +4,14 @@ A document has to hold all of its children, but they need not travel that way. E
 counted where they are read and cross the network as runs, one per distinct child. The runs are
 expanded only in the last projection, so a parent that was given the same few tags millions of times
 costs a few rows in each shuffle.
+
+A finished document is still one row, which Spark limits to 2 GB. ``nest_in_pages`` has no such limit.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docforge.functions.names import quoted
@@ -27,6 +29,8 @@ class Children:
         fields: The columns of each object. Objects ascend by them, nulls first.
         name: The array column to create.
         updated: Its column that says when a row last changed, if any.
+        repeats: Whether equal children are common. If not, the shuffle that counts them is saved. The
+            result is the same either way.
     """
 
     rows: DataFrame
@@ -34,6 +38,7 @@ class Children:
     fields: Sequence[str]
     name: str
     updated: str | None = None
+    repeats: bool = True
 
 
 @dataclass(frozen=True)
@@ -46,41 +51,68 @@ class LastUpdate:
 
 def nest_children(children: Children) -> DataFrame:
     """One row per key, null being one, with its array and the newest ``updated`` time, if asked for."""
-    nested = _runs_per_key(_runs(children), children.key).withColumn(children.name, _expanded_runs())
+    nested = _gather(_runs(children), children.key).withColumn(children.name, _expanded_runs())
     newest = [F.col("_newest").alias(children.updated)] if children.updated else []
     return nested.select(children.key, children.name, *newest)
 
 
 def attach_children(
-    parents: DataFrame, key: str, children: Children, last_update: LastUpdate | None = None
+    parents: DataFrame, key: str, children: Children, last_update: LastUpdate | None = None, unique: bool = False
 ) -> DataFrame:
     """Add the array of its children to every parent row, and optionally the last-update time.
 
     Parents are neither dropped nor merged, and children of unknown parents are left out. A parent
     without children gets null, not an empty array. Parent rows that share a key share one last-update
     time; that includes the null key, although it matches no children.
+
+    The shared time comes from the children's aggregation and not from a window over the parents, which
+    would put all rows of a key in one task. ``unique`` promises that no key repeats, and saves that work.
     """
     runs = with_full_key(_runs(children), children.key).withColumnRenamed(children.key, key)
+    if unique:
+        joined = parents.join(_gather(runs, key), key, "left").selectExpr(
+            *map(quoted, parents.columns), "_runs", "_newest"
+        )
+    else:
+        if last_update:
+            own_times = parents.selectExpr(quoted(key), f"{quoted(last_update.updated)} AS _newest")
+            runs = runs.unionByName(own_times, allowMissingColumns=True)
+        joined = lookup(parents, _gather(runs, key), key, match_nulls=True)
     added = {children.name: _expanded_runs()}
     if last_update:
-        own_times = parents.selectExpr(quoted(key), f"{quoted(last_update.updated)} AS _newest")
-        runs = runs.unionByName(own_times, allowMissingColumns=True)
-        added[last_update.name] = F.col("_newest")
-    joined = lookup(parents, _runs_per_key(runs, key), key, match_nulls=True)
+        added[last_update.name] = F.greatest(last_update.updated, "_newest")
     return joined.withColumns(added).drop("_runs", "_newest")
 
 
+def nest_in_pages(children: Children, page_size: int) -> DataFrame:
+    """Each key's array cut into rows of at most ``page_size`` objects, numbered from 1 in ``page``.
+
+    The pages of a key, in order, make up the array of ``nest_children``, but that is never built.
+    """
+    if page_size < 1:
+        raise ValueError(f"page_size must be positive, not {page_size}")
+    so_far = Window.partitionBy(children.key).orderBy("_run").rowsBetween(Window.unboundedPreceding, 0)
+    placed = _runs(children).withColumn("_end", F.sum("_run.copies").over(so_far))
+    pages = f"explode(sequence((_end - _run.copies) DIV {page_size} + 1, (_end - 1) DIV {page_size} + 1)) AS page"
+    copies = f"least(_end, page * {page_size}) - greatest(_end - _run.copies, (page - 1) * {page_size})"
+    pieces = placed.selectExpr("*", pages).withColumn("_run", F.col("_run").withField("copies", F.expr(copies)))
+    return _gather(pieces, children.key, "page").select(children.key, "page", _expanded_runs().alias(children.name))
+
+
 def _runs(children: Children) -> DataFrame:
-    """One row per key and distinct child."""
-    updated = F.col(children.updated) if children.updated else F.lit(None)
-    grouping = dict.fromkeys([children.key, *children.fields])
-    counted = children.rows.groupBy(*grouping).agg(F.count("*").alias("_copies"), F.max(updated).alias("_newest"))
-    run = F.struct(record(children.fields).alias("child"), F.col("_copies").alias("copies"))
+    """Rows of a key, a ``_run`` of equal children and their ``_newest`` time."""
+    updated = quoted(children.updated) if children.updated else "NULL"
+    if children.repeats:
+        equal = children.rows.groupBy(*dict.fromkeys([children.key, *children.fields]))
+        counted = equal.agg(F.expr("count(*) AS _copies"), F.expr(f"max({updated}) AS _newest"))
+    else:
+        counted = children.rows.selectExpr("*", "1L AS _copies", f"{updated} AS _newest")
+    run = F.struct(record(children.fields).alias("child"), F.expr("_copies AS copies"))
     return counted.select(children.key, run.alias("_run"), "_newest")
 
 
-def _runs_per_key(runs: DataFrame, key: str) -> DataFrame:
-    return runs.groupBy(key).agg(F.expr("sort_array(collect_list(_run)) AS _runs"), F.expr("max(_newest) AS _newest"))
+def _gather(runs: DataFrame, *key: str) -> DataFrame:
+    return runs.groupBy(*key).agg(F.expr("sort_array(collect_list(_run)) AS _runs"), F.expr("max(_newest) AS _newest"))
 
 
 def _expanded_runs() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from docforge.functions.names import quoted
 from docforge.functions.numbers import bits_needed
 from docforge.functions.text import text_columns
+from docforge.operators.joins import lookup
 
 # Sketches from all tasks are merged in this many groups first, so that no task has to merge them all.
 SKETCH_GROUPS = 256
@@ -62,15 +63,10 @@ def heavy_values(df: DataFrame, columns: Sequence[str], share: float) -> DataFra
     A first scan keeps a frequent-items summary, which cannot miss such a value and never holds more
     than ``2 / share`` candidates. A second counts those exactly. Neither shuffles the other values.
     """
-    candidates = df.stat.freqItems(list(columns), share / 2).first()
-    tallied = []
-    for name, values in zip(columns, candidates):
-        value = F.col(quoted(name))
-        is_candidate = value.isNull() | value.isin([known for known in values if known is not None])
-        tallied.append(
-            F.struct(F.lit(name).alias("field"), F.when(is_candidate, value).alias("value"), is_candidate.alias("kept"))
-        )
-    counts = df.select(F.inline(F.array(*tallied))).groupBy("field", "value", "kept").agg(F.count("*").alias("rows"))
+    summary = df.stat.freqItems(list(columns), share / 2).toDF(*columns).unpivot([], list(columns), "field", "values")
+    candidates = summary.selectExpr("field", "explode(values) AS value", "true AS kept")
+    values = lookup(df.unpivot([], list(columns), "field", "value"), candidates, ["field", "value"], match_nulls=True)
+    counts = values.groupBy("field", "kept", F.expr("if(kept, value, NULL) AS value")).agg(F.count("*").alias("rows"))
     shares = counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("field")))
     return shares.where(F.col("kept") & (F.col("share") >= share)).select("field", "value", "rows")
 

@@ -55,6 +55,11 @@ class Export:
     integer_bits: int = 64
     spark_settings: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        defined = {part.view for part in (*self.sources, *self.steps)}
+        if unknown := {*self.shape.views(), *self.required_views} - defined:
+            raise ValueError(f"no source or step defines the views {sorted(unknown)}")
+
     @property
     def schema(self) -> StructType:
         return mapping_schema(self.index)
@@ -96,7 +101,7 @@ class Export:
         outcome = self.stage(frames, target, run_id)
         if outcome.status == "skipped":
             return outcome
-        documents = target.promote(outcome.run_id).layers[0].documents
+        documents = target.promote(outcome.run_id).documents.layers[0].rows
         log.info("%s published %d documents to %s", self.name, documents, target.root)
         return replace(outcome, status="published", documents=documents)
 

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docforge.errors import PublishError
 from docforge.operators.batching import BatchLimits
 from docforge.plans.config import Config, Environment
 from docforge.plans.export import Export, Outcome
@@ -41,10 +42,20 @@ class Deployment:
     def run(self, run_id: str | None = None) -> Outcome:
         """Publish to the target and, if the environment has a search service, load that from it."""
         outcome = self.publish(run_id)
-        if outcome.status == "published" and self.environment.search:
-            self.load_search_service(outcome.documents)
+        if outcome.status == "published":
+            self.load_search_service()
         return outcome
 
+    def resume(self) -> None:
+        """Finish a run that stopped between writing and switching readers."""
+        if self.target.resume():
+            self.load_search_service()
+
+    def rollback(self) -> None:
+        """Move the target's readers, and then the search service's, back to the previous snapshot."""
+        self.target.rollback()
+        self.load_search_service()
+
     def publish(self, run_id: str | None = None) -> Outcome:
         """Read the environment's sources and publish to the target, under the export's Spark settings."""
         with _session_settings(self.target.spark, self.export.spark_settings):
@@ -58,14 +69,19 @@ class Deployment:
         write_bulk_requests(self.target.read(), folder, self.export.shape.id_field, limits)
         return read_bulk_requests(self.target.spark, folder)
 
-    def load_search_service(self, documents: int, requests: DataFrame | None = None) -> IndexSwitch:
-        """Have the service serve the target's current ``documents``, from ``requests`` if they are stored."""
+    def load_search_service(self, requests: DataFrame | None = None) -> IndexSwitch | None:
+        """Have the service, if there is one, serve the target's documents. ``requests`` may hold them already."""
         service, connector = self.environment.search, self.environment.search_connector
+        if service is None:
+            return None
+        if (current := self.target.state().current) is None:
+            raise PublishError(f"nothing is published in {self.target.root}")
+        documents = current.documents
         if connector and requests is None:
-            fill = partial(connector.save, self.target.read())
+            fill = partial(connector.save, documents.read())
         else:
             fill = partial(send_bulk_requests, requests or self.store_bulk_requests(), service)
-        switch = reload_index(service, self.export.name, self.export.index, fill, documents)
+        switch = reload_index(service, self.export.name, self.export.index, fill, documents.count())
         log.info("%s is served from %s; no longer needed: %s", self.export.name, switch.live, switch.retired)
         return switch
 

@@ -28,6 +28,9 @@ class Forecast(NamedTuple):
 class Shape(Protocol):
     id_field: str | None
 
+    def views(self) -> list[str]:
+        """The views that the shape reads."""
+
     def build(self, frames: Frames) -> DataFrame:
         """One row per document, under the documents' field names."""
 
@@ -50,22 +53,32 @@ class Part:
 
 @dataclass(frozen=True)
 class NestedShape:
-    """One document per parent row, with its children as an array and the time that either last changed."""
+    """One document per parent row, with its children as an array and the time that either last changed.
+
+    ``unique_parents`` promises that no parent key repeats. ``repeated_children`` says whether a parent often
+    has equal children. Each can save a shuffle.
+    """
 
     parent: Part
     child: Part
     nested_fields: Sequence[str]
     array_field: str
     last_update_field: str
+    unique_parents: bool = False
+    repeated_children: bool = True
 
     id_field = None
 
+    def views(self) -> list[str]:
+        return [self.parent.view, self.child.view]
+
     def children(self, frames: Frames) -> Children:
-        return Children(self.child.rows(frames), self.child.key, self.nested_fields, self.array_field, self.child.updated)
+        child, name = self.child, self.array_field
+        return Children(child.rows(frames), child.key, self.nested_fields, name, child.updated, self.repeated_children)
 
     def build(self, frames: Frames) -> DataFrame:
-        last_update = LastUpdate(self.parent.updated, self.last_update_field)
-        return attach_children(self.parent.rows(frames), self.parent.key, self.children(frames), last_update)
+        parent, last_update = self.parent, LastUpdate(self.parent.updated, self.last_update_field)
+        return attach_children(parent.rows(frames), parent.key, self.children(frames), last_update, self.unique_parents)
 
     def forecast(self, frames: Frames) -> Forecast:
         return Forecast(not frames[self.parent.view].isEmpty())
@@ -82,6 +95,9 @@ class HierarchyShape:
         if self.id_field != self.hierarchy.id_field:
             raise ValueError(f"the id {self.id_field!r} is not the key of the bottom level")
 
+    def views(self) -> list[str]:
+        return [level.view for level in self.hierarchy.levels]
+
     def build(self, frames: Frames) -> DataFrame:
         return self.hierarchy.leaf_documents(frames)
 
@@ -99,6 +115,9 @@ class FlatShape:
     prefer: Sequence[str] = ()
     on_missing_id: MissingId = MissingId.ERROR
 
+    def views(self) -> list[str]:
+        return [self.view]
+
     def _rows(self, frames: Frames) -> DataFrame:
         return rename_columns(frames[self.view], self.fields or {})
 

@@ -1,15 +1,15 @@
-"""The newest change of every key since a target's last full load, kept as a table beside it."""
+"""The newest change of every key since a target's last full load."""
 
 from pyspark.sql import DataFrame
 
 from docforge.operators.changes import CHANGE_ORDER
 from docforge.operators.joins import Key, matching
 from docforge.operators.keys import keep_greatest
-from docforge.sinks.snapshots import Target
+from docforge.sinks.layers import LayeredTable
 
 
-def record_changes(target: Target, changes: DataFrame, entity: str, key: Key, run_id: str | None = None) -> DataFrame:
-    """Add ``changes`` to the journal, and return all that it now holds for the entities they touch.
+def record_changes(journal: LayeredTable, changes: DataFrame, entity: str, key: Key) -> LayeredTable:
+    """The journal with ``changes`` in it. Its last layer holds all it knows of the entities that they touch.
 
     Deletes stay in the journal, so an older change that arrives later undoes nothing. Recording the
     same changes again, or in other portions, leaves the same journal.
@@ -18,7 +18,6 @@ def record_changes(target: Target, changes: DataFrame, entity: str, key: Key, ru
         entity: The column that names the documents which a change affects.
         key: The columns, ``entity`` among them, that name the row which a change is about.
     """
-    journal = target.side_table("journal", changes.schema)
-    known = matching(journal.read(), changes, entity)
-    journal.upsert(keep_greatest(known.unionByName(changes), key, CHANGE_ORDER), [entity], run_id)
-    return journal.read_last_write()
+    if journal.layers:
+        changes = matching(journal.read(), changes, entity).unionByName(changes)
+    return journal.upsert(keep_greatest(changes, key, CHANGE_ORDER), [entity])

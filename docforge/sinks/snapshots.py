@@ -2,8 +2,7 @@
 
 ::
 
-    <root>/data/<id>/documents/      the documents of one write
-    <root>/data/<id>/keys/           for an update, the keys whose earlier documents it replaces
+    <root>/data/<id>/                the output of one write
     <root>/commits/0000000007.json   the current and the previous snapshot; the highest number counts
 
 Documents always go to a new folder, and readers move only when the next commit record appears. So a
@@ -14,54 +13,31 @@ One job at a time may write to a target.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docforge.errors import PublishError
-from docforge.operators.fields import conform
-from docforge.operators.frames import empty_frame, union_all
-from docforge.operators.joins import lookup
-from docforge.sinks.documents import Writer, read_documents
+from docforge.sinks.documents import Writer
+from docforge.sinks.layers import LayeredTable
 from docforge.storage import Files
 
-# The load id of a target that began empty and has only been updated.
-NO_LOAD = "empty"
-
-
-@dataclass(frozen=True)
-class Layer:
-    """One folder of a snapshot: its documents, the keys it replaces, and which part lists those."""
-
-    folder: str
-    documents: int
-    replaced_keys: int = 0
-    keys_part: str = "keys"
+Update = Callable[[LayeredTable, LayeredTable], tuple[LayeredTable, LayeredTable]]
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A full load followed by the updates made to it, oldest first."""
+    """The documents that a run left, and a journal of whatever their updates need to remember."""
 
     run_id: str
-    format: str
-    schema: StructType
-    layers: tuple[Layer, ...]
-    key: tuple[str, ...] = ()
-    load_id: str = NO_LOAD
-
-    def to_json(self) -> dict:
-        return asdict(self) | {"schema": self.schema.jsonValue()}
+    documents: LayeredTable
+    journal: LayeredTable
 
-    @classmethod
-    def from_json(cls, stored: dict) -> "Snapshot":
-        layers = tuple(Layer(**layer) for layer in stored["layers"])
-        parsed = {"schema": StructType.fromJson(stored["schema"]), "layers": layers, "key": tuple(stored["key"])}
-        return cls(**stored | parsed)
+    def describe(self) -> dict:
+        return {"run_id": self.run_id, "documents": self.documents.describe(), "journal": self.journal.describe()}
 
 
 @dataclass(frozen=True)
@@ -72,11 +48,14 @@ class Commit:
     current: Snapshot | None = None
     previous: Snapshot | None = None
 
+    def is_by(self, run_id: str) -> bool:
+        return self.current is not None and self.current.run_id == run_id
+
 
 class Target:
     """A dataset under ``root`` that is replaced or updated as a whole, or not at all.
 
-    Every change takes a ``run_id``. A run that is repeated under the same id takes up where it stopped,
+    Every change takes a ``run_id``. If the last run is repeated under its id, it takes up where it stopped,
     and does nothing if it had finished.
 
     Args:
@@ -94,7 +73,8 @@ class Target:
         max_updates: int = 8,
     ):
         self.spark, self.root = spark, root.rstrip("/")
-        self.writer, self.schema, self.max_updates = writer, schema, max_updates
+        self._no_documents = LayeredTable(spark, f"{self.root}/data", writer, max_updates, schema)
+        self._no_journal = LayeredTable(spark, f"{self.root}/data", Writer("parquet"), max_updates)
         self._files = Files(spark)
 
     def state(self) -> Commit:
@@ -107,44 +87,31 @@ class Target:
         while not is_unused(beyond):
             beyond *= 2
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        if number == 0:
-            return Commit()
-        stored = json.loads(self._files.read_text(self._commit_path(number)))
-        return Commit(number, **{role: Snapshot.from_json(snapshot) for role, snapshot in stored.items()})
+        return self._read_commit(number) if number else Commit()
 
     def read(self) -> DataFrame:
         """The documents that readers see now. The frame keeps showing them after later commits."""
-        return self._read(self.state().current)
+        return self._tables(self.state().current)[0].read()
 
     def read_previous(self) -> DataFrame:
         """The documents that readers saw before the last change."""
-        return self._read(self.state().previous)
-
-    def read_last_write(self) -> DataFrame:
-        """Only the documents that the last load or update wrote."""
-        current = self.state().current
-        return self._read(current and replace(current, layers=current.layers[-1:]))
+        return self._tables(self.state().previous)[0].read()
 
     def publish(self, documents: DataFrame, run_id: str | None = None, allow_empty: bool = False) -> Snapshot:
-        """Replace all documents, keeping the old ones as the previous snapshot."""
-        return self.promote(self.stage(documents, run_id, allow_empty))
+        """Replace all documents and empty the journal, keeping the old ones as the previous snapshot."""
+        return self.update(self._full_load(documents, allow_empty), run_id)
 
     def stage(self, documents: DataFrame, run_id: str | None = None, allow_empty: bool = False) -> str:
-        """Write a full load without showing it to readers, and return the run id to ``promote``."""
-        run_id, state = run_id or uuid.uuid4().hex, self.state()
-        if not self._has_written(state, run_id):
-            documents = self._checked(documents)
-            layer = self._write_layer(documents)
-            if not layer.documents and not allow_empty:
-                raise PublishError(f"refusing to publish no documents to {self.root}")
-            loaded = Snapshot(run_id, self.writer.format, documents.schema, (layer,), load_id=layer.folder)
-            self._stage(state, loaded, state.current)
-        return run_id
+        """Write what ``publish`` would without showing it to readers, and return the run id to ``promote``."""
+        return self._prepare(self.state(), self._full_load(documents, allow_empty), run_id)
 
     def promote(self, run_id: str) -> Snapshot:
         """Switch readers to what a run has staged."""
-        state = self.state()
-        return state.current if _is_current(state, run_id) else self._commit(state, run_id)
+        return self._commit(self.state(), run_id)
+
+    def has_written(self, run_id: str) -> bool:
+        """Whether repeating this run would write nothing, because it is staged or is the current one."""
+        return self._has_written(self.state(), run_id)
 
     def staged_runs(self) -> list[str]:
         """Ids of the runs that finished writing but stopped before they switched readers."""
@@ -158,141 +125,95 @@ class Target:
             raise PublishError(f"several runs are staged in {self.root}; promote one of {staged}")
         return self.promote(staged[0]) if staged else None
 
-    def append(self, documents: DataFrame, run_id: str | None = None) -> Snapshot:
+    def update(self, change: Update, run_id: str | None = None) -> Snapshot:
+        """Commit, both or neither, the tables that ``change(documents, journal)`` makes of the current ones."""
+        state = self.state()
+        return self._commit(state, self._prepare(state, change, run_id))
+
+    def append(self, rows: DataFrame, run_id: str | None = None) -> Snapshot:
         """Add documents and replace none."""
-        return self._update(documents, (), None, run_id)
+        return self.update(lambda documents, journal: (documents.append(rows), journal), run_id)
 
-    def upsert(self, documents: DataFrame, key: Sequence[str], run_id: str | None = None) -> Snapshot:
+    def upsert(self, rows: DataFrame, key: Sequence[str], run_id: str | None = None) -> Snapshot:
         """Add documents in place of all earlier ones with the same ``key``."""
-        return self._update(documents, tuple(key), None, run_id)
+        return self.update(lambda documents, journal: (documents.upsert(rows, key), journal), run_id)
 
-    def replace_keys(self, keys: DataFrame, documents: DataFrame, run_id: str | None = None) -> Snapshot:
-        """Add documents in place of all whose key is a row of ``keys``. A key that gets none is deleted."""
-        return self._update(documents, tuple(keys.columns), keys, run_id)
+    def compact(self) -> Snapshot | None:
+        """Fold all updates into one load, for faster reads. Neither snapshot's documents change."""
+        state = self.state()
+        if state.current is None:
+            return None
+        compacted = Snapshot(state.current.run_id, *(table.compacted() for table in self._tables(state.current)))
+        return self._rewrite(state, compacted, state.previous)
 
     def rollback(self) -> Snapshot:
         """Move readers back to the previous snapshot. The withdrawn one does not become previous."""
         state = self.state()
         if state.previous is None:
             raise PublishError(f"{self.root} has no previous snapshot to roll back to")
-        restored = replace(state.previous, run_id=f"rollback-{uuid.uuid4().hex}")
-        self._stage(state, restored, previous=None)
-        return self._commit(state, restored.run_id)
-
-    def side_table(self, name: str, schema: StructType) -> "Target":
-        """A table for what updates must remember. It starts empty again after every full load."""
-        current = self.state().current
-        root = f"{self.root}/{name}/{current.load_id if current else NO_LOAD}"
-        return Target(self.spark, root, Writer("parquet"), schema, self.max_updates)
-
-    def folders(self, snapshot: Snapshot) -> list[str]:
-        """Where the documents of each of a snapshot's layers lie."""
-        return [self._data_path(layer.folder, "documents") for layer in snapshot.layers]
+        return self._rewrite(state, state.previous, previous=None)
 
     def unused_folders(self) -> list[str]:
-        """Folders that neither snapshot uses, for the owner to expire at a time when no run is open."""
+        """Folders that neither snapshot uses, for the owner to expire when no run is open or staged."""
         state = self.state()
-        used = {layer.folder for snapshot in (state.current, state.previous) if snapshot for layer in snapshot.layers}
-        return [f"{self.root}/data/{name}" for name in self._files.names(f"{self.root}/data") if name not in used]
+        tables = (*self._tables(state.current), *self._tables(state.previous))
+        used = {layer.folder for table in tables for layer in table.layers}
+        return [f"{self.root}/data/{name}" for name in self._files.names(f"{self.root}/data/*") if name not in used]
 
-    def _update(self, documents: DataFrame, key: tuple[str, ...], keys: DataFrame | None, run_id: str | None) -> Snapshot:
-        """Write only what is new. All other documents are carried over in the files that they are in."""
-        run_id, state = run_id or uuid.uuid4().hex, self.state()
-        if _is_current(state, run_id):
-            return state.current
-        if not self._has_written(state, run_id):
-            documents = self._checked(documents)
-            base = state.current or Snapshot(run_id, self.writer.format, documents.schema, ())
-            if base.format != self.writer.format or (key and base.key and key != base.key):
-                raise PublishError(f"{self.root} holds {base.format} documents with the key {list(base.key)}")
-            base = self._folded(replace(base, run_id=run_id, key=key or base.key))
-            keys = None if keys is None else conform(keys, _key_schema(base))
-            layer = self._write_layer(conform(documents, base.schema), keys)
-            if key and keys is None:
-                layer = replace(layer, replaced_keys=layer.documents, keys_part="documents")
-            self._stage(state, replace(base, layers=(*base.layers, layer)), state.current)
-        return self._commit(state, run_id)
-
-    def _checked(self, documents: DataFrame) -> DataFrame:
-        return conform(documents, self.schema) if self.schema else documents
-
-    def _data_path(self, folder: str, part: str) -> str:
-        return f"{self.root}/data/{folder}/{part}"
+    def _tables(self, snapshot: Snapshot | None) -> tuple[LayeredTable, LayeredTable]:
+        return (snapshot.documents, snapshot.journal) if snapshot else (self._no_documents, self._no_journal)
 
-    def _commit_path(self, number: int) -> str:
-        return f"{self.root}/commits/{number:010d}.json"
+    def _full_load(self, documents: DataFrame, allow_empty: bool) -> Update:
+        def load(*_: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
+            loaded = self._no_documents.append(documents)
+            if not loaded.layers[0].rows and not allow_empty:
+                raise PublishError(f"refusing to publish no documents to {self.root}")
+            return loaded, self._no_journal
 
-    def _staged_path(self, state: Commit, run_id: str) -> str:
-        """Names the commit that it would become, so a run that was overtaken finds nothing staged."""
-        return f"{self._commit_path(state.number + 1)}.{quote(run_id, safe='')}.staged"
+        return load
 
     def _has_written(self, state: Commit, run_id: str) -> bool:
-        return _is_current(state, run_id) or self._files.exists(self._staged_path(state, run_id))
+        return state.is_by(run_id) or self._files.exists(self._staged_path(state, run_id))
 
-    def _stage(self, state: Commit, current: Snapshot, previous: Snapshot | None) -> None:
-        stored = {"current": current.to_json()} | ({"previous": previous.to_json()} if previous else {})
-        self._files.create_text(self._staged_path(state, current.run_id), json.dumps(stored))
+    def _prepare(self, state: Commit, change: Update, run_id: str | None) -> str:
+        run_id = run_id or uuid.uuid4().hex
+        if not self._has_written(state, run_id):
+            changed = Snapshot(run_id, *change(*self._tables(state.current)))
+            self._files.create_text(self._staged_path(state, run_id), _commit_record(changed, state.current))
+        return run_id
 
     def _commit(self, state: Commit, run_id: str) -> Snapshot:
+        if state.is_by(run_id):
+            return state.current
         staged = self._staged_path(state, run_id)
         if not self._files.exists(staged):
             raise PublishError(f"run {run_id} has staged nothing on the current state of {self.root}")
-        snapshot = Snapshot.from_json(json.loads(self._files.read_text(staged))["current"])
-        try:
-            self._files.rename(staged, self._commit_path(state.number + 1))
-        except FileExistsError as error:
-            raise PublishError(f"another run has published to {self.root} in the meantime") from error
-        return snapshot
-
-    def _write_layer(self, documents: DataFrame, keys: DataFrame | None = None) -> Layer:
-        folder = uuid.uuid4().hex
-        replaced = 0 if keys is None else Writer("parquet").write(keys, self._data_path(folder, "keys"))
-        return Layer(folder, self.writer.write(documents, self._data_path(folder, "documents")), replaced)
-
-    def _folded(self, snapshot: Snapshot) -> Snapshot:
-        """Keep reads short: fold piled-up updates into one, or into the full load once they rival it."""
-        if len(snapshot.layers) <= self.max_updates:
-            return snapshot
-        load, *updates = snapshot.layers
-        if 2 * sum(max(layer.documents, layer.replaced_keys) for layer in updates) >= load.documents:
-            return replace(snapshot, layers=(self._write_layer(self._read(snapshot)),))
-        recent = replace(snapshot, layers=tuple(updates))
-        replaced = self._replacements(snapshot)
-        keys = None if replaced is None else replaced.select(*snapshot.key)
-        return replace(snapshot, layers=(load, self._write_layer(self._read(recent), keys)))
-
-    def _replacements(self, snapshot: Snapshot) -> DataFrame | None:
-        """For each key that an update replaced, the number of the last layer that did."""
-        keys = []
-        for number, layer in enumerate(snapshot.layers):
-            if number and layer.replaced_keys:
-                format = "parquet" if layer.keys_part == "keys" else snapshot.format
-                folders = [self._data_path(layer.folder, layer.keys_part)]
-                listed = read_documents(self.spark, folders, _key_schema(snapshot), format)
-                keys.append(listed.selectExpr("*", f"{number} AS _layer"))
-        if not keys:
-            return None
-        return union_all(keys).groupBy(*snapshot.key).agg(F.max("_layer").alias("_replaced_in"))
-
-    def _read(self, snapshot: Snapshot | None) -> DataFrame:
-        if snapshot is None:
-            if self.schema is None:
-                raise PublishError(f"{self.root} has no such snapshot")
-            return empty_frame(self.spark, self.schema)
-        folders, replaced = self.folders(snapshot), self._replacements(snapshot)
-        if replaced is None:
-            return read_documents(self.spark, folders, snapshot.schema, snapshot.format)
-        layered = union_all(
-            read_documents(self.spark, [folder], snapshot.schema, snapshot.format).selectExpr("*", f"{number} AS _layer")
-            for number, folder in enumerate(folders)
-        )
-        marked = lookup(layered, replaced, snapshot.key, match_nulls=True)
-        return marked.where("_layer >= coalesce(_replaced_in, 0)").drop("_layer", "_replaced_in")
-
-
-def _is_current(state: Commit, run_id: str) -> bool:
-    return state.current is not None and state.current.run_id == run_id
-
-
-def _key_schema(snapshot: Snapshot) -> StructType:
-    return StructType([snapshot.schema[name] for name in snapshot.key])
+        self._files.rename(staged, self._commit_path(state.number + 1))
+        return self._read_commit(state.number + 1).current
+
+    def _rewrite(self, state: Commit, current: Snapshot, previous: Snapshot | None) -> Snapshot:
+        self._files.create_text(self._commit_path(state.number + 1), _commit_record(current, previous))
+        return current
+
+    def _read_commit(self, number: int) -> Commit:
+        snapshots = {
+            role: Snapshot(
+                stored["run_id"],
+                self._no_documents.as_described(stored["documents"]),
+                self._no_journal.as_described(stored["journal"]),
+            )
+            for role, stored in json.loads(self._files.read_text(self._commit_path(number))).items()
+            if stored
+        }
+        return Commit(number, **snapshots)
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:010d}.json"
+
+    def _staged_path(self, state: Commit, run_id: str) -> str:
+        """Names the commit that it would become, so a run that was overtaken finds nothing staged."""
+        return f"{self._commit_path(state.number + 1)}.{quote(run_id, safe='')}.staged"
+
+
+def _commit_record(current: Snapshot, previous: Snapshot | None) -> str:
+    return json.dumps({"current": current.describe(), "previous": previous and previous.describe()})

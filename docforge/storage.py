@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from docforge.errors import ConfigError
+from docforge.errors import ConfigError, PublishError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,12 +54,12 @@ class Files:
         self.rename(unfinished, path)
 
     def rename(self, source: str, destination: str) -> None:
-        """Give a file its final name. Raises ``FileExistsError`` if that name is taken."""
+        """Give a file its final name. It is refused if another run has taken that name."""
         file_system, location = self.locate(destination)
         if file_system.exists(location):
-            raise FileExistsError(destination)
+            raise PublishError(f"another run has written {destination} in the meantime")
         if not file_system.rename(self._path(source), location):
-            raise OSError(f"cannot rename {source} to {destination}")
+            raise PublishError(f"cannot rename {source} to {destination}")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -42,7 +42,11 @@ def hourly_change_volume(logs: Frames, max_lateness: str | None = None, spread:
 
 
 def activity_slots(
-    course_changes: DataFrame, tag_changes: DataFrame, gap_minutes: int, max_lateness: str | None = None, spread: int = 1
+    course_changes: DataFrame,
+    tag_changes: DataFrame,
+    gap_minutes: int,
+    max_lateness: str | None = None,
+    spread: int = 1,
 ) -> DataFrame:
     """Each course's changes, summed up in fixed slots of ``gap_minutes``.
 

@@ -50,6 +50,15 @@ def apply_batches(
     return start(writer, target.root, interval)
 
 
-def upsert_batches(totals: DataFrame, target: Target, key: Sequence[str], interval: str | None = None) -> StreamingQuery:
+def upsert_batches(
+    totals: DataFrame, target: Target, key: Sequence[str], interval: str | None = None
+) -> StreamingQuery:
     """Keep a table equal to a running aggregate, writing only the rows that a batch changed."""
-    return apply_batches(totals, target, lambda batch, run_id: target.upsert(batch, key, run_id), interval)
+
+    def upsert(batch: DataFrame, run_id: str) -> None:
+        if target.has_written(run_id):
+            # Spark saves the aggregate's state only if the batch is computed, even one that is stored already.
+            batch.write.format("noop").mode("append").save()
+        target.upsert(batch, key, run_id)
+
+    return apply_batches(totals, target, upsert, interval)

@@ -6,32 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docforge.functions.serialize import EXPLICIT_NULLS
 from docforge.indexes import catalog, roles
-from docforge.indexes.catalog import CATALOG, COURSE_ID
+from docforge.indexes.catalog import CATALOG
 from docforge.operators.changes import IS_DELETE
 from docforge.operators.fields import rename_columns
 from docforge.operators.frames import empty_frame
-from docforge.operators.joins import with_full_key
 from docforge.plans.shapes import Frames
 from docforge.sinks.snapshots import Target
 from docforge.streaming.delivery import apply_batches, first_deliveries, start
 
 
 def follow_tags(courses: DataFrame, tags: DataFrame, target: Target, interval: str | None = None) -> StreamingQuery:
-    """Keep the catalog of a fixed ``courses`` table up to date as ``tags`` stream in.
-
-    All courses are published at once, without tags. Each batch is stored beside the target and the courses
-    that it names are rebuilt from all of their tags so far.
-    """
+    """Publish all of a fixed ``courses`` table without tags, then add the ``tags`` as they stream in."""
     CATALOG.load_if_new({"courses": courses, "course_tags": empty_frame(target.spark, tags.schema)}, target)
-    received = target.side_table("tags", tags.schema)
 
     def add_tags(batch: DataFrame, run_id: str) -> None:
-        received.append(batch, run_id)
-        tagged = received.read_last_write()
-        frames = catalog.only_courses({"courses": courses, "course_tags": received.read()}, tagged)
-        catalog.replace_courses(target, tagged, frames, run_id)
+        catalog.add_tags(target, courses, batch, run_id)
 
-    return apply_batches(with_full_key(tags, COURSE_ID), target, add_tags, interval)
+    return apply_batches(tags, target, add_tags, interval)
 
 
 def follow_catalog_changes(frames: Frames, logs: Frames, target: Target, interval: str | None = None) -> StreamingQuery:
@@ -44,7 +35,9 @@ def follow_catalog_changes(frames: Frames, logs: Frames, target: Target, interva
     return apply_batches(catalog.combined_changes(logs), target, merge, interval)
 
 
-def follow_role_changes(frames: Frames, changes: DataFrame, target: Target, interval: str | None = None) -> StreamingQuery:
+def follow_role_changes(
+    frames: Frames, changes: DataFrame, target: Target, interval: str | None = None
+) -> StreamingQuery:
     """Upsert and delete role documents from a stream of path changes, looking up the levels in ``frames``."""
 
     def upsert(batch: DataFrame, run_id: str) -> None:

@@ -27,8 +27,8 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str,
     if len(rows.inputFiles()) < batches:
         piece = BatchLimits(documents=math.ceil(rows.count() / batches) or None)
         pieces = Target(spark, f"{work_dir}/replay/{table}", Writer("parquet", limits=piece))
-        (path,) = pieces.folders(pieces.publish(rows, run_id="replay", allow_empty=True))
-        rows = pieces.read()
+        (path,) = pieces.publish(rows, run_id="replay", allow_empty=True).documents.folders()
+        rows = spark.read.schema(SCHEMAS[table]).parquet(path)
     return watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches) or 1)
 
 
