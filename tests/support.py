@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import datetime
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,3 +82,20 @@ def at(text: str) -> datetime.datetime:
 
 def day(text: str) -> datetime.date:
     return datetime.date.fromisoformat(text)
+
+
+def failing(df: DataFrame, column: str, when: str = "true") -> DataFrame:
+    """``df`` with a column that raises an error in the task that computes it."""
+    return df.withColumn(column, F.expr(f"if({when}, raise_error('made to fail'), {column})"))
+
+
+def stored_files(folder: str) -> dict[Path, bytes]:
+    """The content of every file below a folder, without checksums and success markers."""
+    paths = sorted(Path(folder).rglob("*"))
+    return {path: path.read_bytes() for path in paths if path.is_file() and path.name[0] not in "._"}
+
+
+def stored_documents(folder: str) -> list[list[dict]]:
+    """The JSON lines of each data file below a folder."""
+    contents = [content for path, content in stored_files(folder).items() if path.name.startswith("part-")]
+    return [[json.loads(line) for line in content.splitlines()] for content in contents if content]
