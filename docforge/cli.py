@@ -103,8 +103,11 @@ def _manage(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> dict:
     job = available_jobs()[options.name]
-    if options.target and "target_dir" not in inspect.signature(job).parameters:
+    target_dir = inspect.signature(job).parameters.get("target_dir")
+    if options.target and not target_dir:
         raise ConfigError(f"{options.name} stores no documents and takes no --target")
+    if not options.target and target_dir and target_dir.default is target_dir.empty:
+        raise ConfigError(f"{options.name} needs --target")
     if not options.target and not options.output:
         raise ConfigError("give --target, --output or both")
     result = job(spark, options.data, **({"target_dir": options.target} if options.target else {}))

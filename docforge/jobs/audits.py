@@ -1,10 +1,10 @@
-"""Finding source rows that the exports would drop, pad or overwrite without a word."""
+"""Finding source rows that the exports drop, pad, overwrite or have not caught up with."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.functions.serialize import fingerprint
-from docforge.indexes.catalog import COURSE_ID
+from docforge.indexes.catalog import CATALOG, COURSE_ID, reconcile
 from docforge.indexes.roles import CATEGORY_ID, PATH_ID, ROLE_TABLES, ROLES, SUB_CATEGORY_ID
 from docforge.jobs.extracts import SOURCE_TABLES
 from docforge.operators.frames import labelled, union_all
@@ -24,6 +24,11 @@ JOINS = {
 }
 
 
+def reconcile_catalog(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
+    """Compare a published catalog with its sources by control totals, to see which systems it lags behind."""
+    return reconcile(CATALOG.target(spark, target_dir).read(), read_tables(spark, data_dir, "courses", "course_tags"))
+
+
 def rows_lost_by_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per finding and id, the rows that the exports drop or pad because their id matches nothing."""
     frames = read_tables(spark, data_dir, *SOURCE_TABLES)

@@ -10,8 +10,8 @@ from docforge.indexes.catalog import CATALOG, COURSE_ID, course_documents, lates
 from docforge.operators.changes import upserted_rows
 from docforge.operators.fields import rename_columns
 from docforge.operators.joins import matching, with_full_key
-from docforge.operators.nesting import Children, nest_children, nest_in_pages
-from docforge.sinks.documents import Writer
+from docforge.operators.nesting import Children, LastUpdate, attach_children, nest_children, nest_in_pages
+from docforge.sinks.documents import Writer, read_documents
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import Connection, read_table, read_tables
 from docforge.storage import new_folder
@@ -32,10 +32,9 @@ def keyed_catalog_latest_version(spark: SparkSession, data_dir: str) -> DataFram
     frames = read_tables(spark, data_dir, "courses", "course_tags")
     latest = latest_versions(frames["courses"], newestVersion=F.max("update_date"))
     courses = rename_columns(latest, [*CATALOG.shape.parent.fields, "newestVersion"])
-    tags = nest_children(CATALOG.shape.children(frames)).withColumnRenamed("updateDate", "newestTag")
-    tagged = courses.join(tags, "trainingObjectId", "left")
-    stamped = tagged.withColumn("lastUpdateDate", F.greatest("newestVersion", "newestTag"))
-    return CATALOG.convert(stamped.drop("newestVersion", "newestTag"))
+    tags, last_update = CATALOG.shape.children(frames), LastUpdate("newestVersion", "lastUpdateDate")
+    documents = attach_children(courses, "trainingObjectId", tags, last_update, unique=True)
+    return CATALOG.convert(documents.drop("newestVersion"))
 
 
 def course_version_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +51,8 @@ def course_version_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_tag_pages(spark: SparkSession, data_dir: str, page_size: int = 500) -> DataFrame:
     """Cut each course's tag array into pages, for an index that cannot take the largest courses whole."""
-    frames = read_tables(spark, data_dir, "courses", "course_tags")
-    tags = matching(frames["course_tags"], frames["courses"], COURSE_ID)
-    return nest_in_pages(CATALOG.shape.children({"course_tags": tags}), page_size)
+    frames, shape = read_tables(spark, data_dir, "courses", "course_tags"), CATALOG.shape
+    return nest_in_pages(shape.parent.rows(frames), shape.parent.key, shape.children(frames), page_size)
 
 
 def append_course_documents(
@@ -62,10 +60,13 @@ def append_course_documents(
 ) -> DataFrame:
     """Append the courses, and then each upsert of their change log, to a target that has no document id."""
     frames = read_tables(spark, data_dir, "courses", "course_changes")
-    target = Target(spark, target_dir or new_folder(spark, "course-loads"), writer)
-    target.append(course_documents(frames["courses"]))
-    target.append(course_documents(upserted_rows(frames["course_changes"].dropDuplicates(["change_id"]))))
-    return target.read().select("trainingObjectId", "trainingTitle", "trainingPrice", "updateDate")
+    upserts = upserted_rows(frames["course_changes"].dropDuplicates(["change_id"]))
+    loads = [course_documents(frames["courses"]), course_documents(upserts)]
+    folder = target_dir or new_folder(spark, "course-loads")
+    for documents in loads:
+        writer.save(documents, folder)
+    stored = read_documents(spark, [folder], loads[0].schema, writer.format)
+    return stored.select("trainingObjectId", "trainingTitle", "trainingPrice", "updateDate")
 
 
 def quarantine_invalid_courses(

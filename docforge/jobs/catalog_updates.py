@@ -1,4 +1,7 @@
-"""Moving a published catalog forward: reloads, merges, deltas and migrations."""
+"""Moving a published catalog forward: reloads, merges, deltas and migrations.
+
+A job that finds its target new first publishes the catalog of the source tables there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,18 +10,22 @@ from docforge.functions.times import date_from_iso, epoch_seconds_from_iso
 from docforge.indexes import catalog
 from docforge.indexes.catalog import CATALOG
 from docforge.operators.frames import labelled
+from docforge.plans.config import BUNDLED, read_json
 from docforge.sinks.deltas import DeltaFeed
+from docforge.sinks.mapping import mapping_schema
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import Connection, read_tables
 from docforge.storage import new_folder
 
 TABLES_AND_LOGS = ("courses", "course_tags", "course_changes", "tag_changes")
+COMPACT_MAPPING = f"{BUNDLED}mappings/compact_catalog.json"
 
 
 def refresh_catalog_keep_previous(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish the catalog, reload it with the change logs applied, and summarize both snapshots."""
+    """Reload the catalog with the change logs applied, and summarize the new and the previous snapshot."""
     frames, target = read_tables(spark, data_dir, *TABLES_AND_LOGS), CATALOG.target(spark, target_dir)
-    CATALOG.publish(frames, target)
+    if target.is_new():
+        CATALOG.publish(frames, target)
     CATALOG.publish(catalog.with_changes_applied(frames), target)
     snapshots = {"current": target.read(), "previous": target.read_previous()}
     return labelled("snapshot", {name: catalog.summarize(documents) for name, documents in snapshots.items()})
@@ -43,22 +50,27 @@ def catalog_delta_since_watermark(
 
 
 def catalog_snapshot_diff(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Store the catalog before and after the change logs, and list the courses whose documents differ."""
-    frames, target = read_tables(spark, data_dir, *TABLES_AND_LOGS), CATALOG.target(spark, target_dir)
-    target.publish(CATALOG.documents(frames), allow_empty=True)
-    target.publish(CATALOG.documents(catalog.with_changes_applied(frames)), allow_empty=True)
+    """List the courses whose documents differ between the previous and the current snapshot.
+
+    In a new target those are the catalog before and after the change logs.
+    """
+    target = CATALOG.target(spark, target_dir)
+    if target.is_new():
+        frames = read_tables(spark, data_dir, *TABLES_AND_LOGS)
+        for extract in (frames, catalog.with_changes_applied(frames)):
+            target.publish(CATALOG.documents(extract), allow_empty=True)
     return catalog.compare(target.read_previous(), target.read())
 
 
 def reindex_to_new_mapping(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Publish the catalog, then migrate it to a compact mapping from its published documents alone."""
+    """Migrate the catalog to a compact mapping from its published documents alone, and switch readers."""
     live = CATALOG.target(spark, target_dir)
-    CATALOG.run(Connection(location=data_dir), live)
-    migrated = compact_documents(live.read())
-    if live.state().current is None:
-        return migrated
-    remapped = Target(spark, live.root, CATALOG.writer, migrated.schema)
-    remapped.publish(migrated)
+    if live.is_new():
+        CATALOG.run(Connection(location=data_dir), live)
+    schema = mapping_schema(read_json(COMPACT_MAPPING))
+    remapped = Target(spark, live.root, CATALOG.writer, schema)
+    if (published := remapped.read()).columns != schema.names:
+        remapped.publish(compact_documents(published), allow_empty=True)
     return remapped.read()
 
 

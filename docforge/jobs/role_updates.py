@@ -1,4 +1,7 @@
-"""Moving the role index forward from the path change log, and looking back through that log."""
+"""Moving the role index forward from the path change log, and looking back through that log.
+
+A job that finds its target new first publishes the documents of the role tables there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +32,10 @@ def refresh_roles_after_stop(spark: SparkSession, data_dir: str, target_dir: str
     """
     frames = read_tables(spark, data_dir, *ROLE_TABLES, "role_path_changes")
     target = ROLES.target(spark, target_dir)
-    ROLES.publish(frames, target)
-    ROLES.stage(roles.with_changes_applied(frames), target)
+    if target.is_new():
+        ROLES.publish(frames, target)
+    if not target.staged_runs():
+        ROLES.stage(roles.with_changes_applied(frames), target)
     while_stopped = target.read()
 
     restarted = ROLES.target(spark, target.root)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexerModel
+from pyspark.ml.feature import CountVectorizer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ def known_subjects(tags: DataFrame) -> DataFrame:
 class SubjectModel:
     """Complement naive Bayes (Rennie et al., 2003): one pass to train, and no bias towards big subjects."""
 
-    stages: PipelineModel | None
+    subjects: list[str]
+    stages: PipelineModel | None = None
 
     @classmethod
     def train(cls, examples: DataFrame) -> "SubjectModel":
@@ -40,24 +41,25 @@ class SubjectModel:
         examples = with_full_key(examples, "known_subject")
         subjects = sorted(row[0] for row in examples.select("known_subject").distinct().take(MAX_SUBJECTS + 1))
         if not subjects:
-            return cls(None)
+            return cls(subjects)
         if len(subjects) > MAX_SUBJECTS:
             raise ValueError(f"more than {MAX_SUBJECTS} subjects are too many to learn")
         vocabulary = min(MAX_VOCABULARY, MAX_WEIGHTS // len(subjects))
         stages = [
             CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocabulary, binary=True),
             NaiveBayes(modelType="complement", weightCol="weight"),
-            IndexToString(inputCol="prediction", outputCol="suggested_subject", labels=subjects),
         ]
         numbered = StringIndexerModel.from_labels(subjects, "known_subject", "label").transform(examples)
-        return cls(Pipeline(stages=stages).fit(_with_terms(numbered)))
+        return cls(subjects, Pipeline(stages=stages).fit(_with_terms(numbered)))
 
     def suggest(self, texts: DataFrame) -> DataFrame:
         """Add ``suggested_subject`` and its ``confidence`` to rows with ``words``; null if nothing was learnt."""
         if self.stages is None:
             return texts.selectExpr("*", "string(NULL) AS suggested_subject", "double(NULL) AS confidence")
-        confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-        return self.stages.transform(_with_terms(texts)).select(*texts.columns, "suggested_subject", confidence)
+        rated = self.stages.transform(_with_terms(texts)).withColumn("_chances", vector_to_array(F.col("probability")))
+        likeliest = F.element_at(F.lit(self.subjects), F.expr("int(array_position(_chances, array_max(_chances)))"))
+        confidence = F.array_max("_chances")
+        return rated.select(*texts.columns, likeliest.alias("suggested_subject"), confidence.alias("confidence"))
 
 
 def _with_terms(texts: DataFrame) -> DataFrame:

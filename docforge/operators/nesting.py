@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from docforge.functions.names import quoted
 from docforge.functions.serialize import record
-from docforge.operators.joins import lookup, with_full_key
+from docforge.operators.joins import lookup, matching, with_full_key
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Children:
     Attributes:
         rows: The child table.
         key: Its column that names the parent.
-        fields: The columns of each object. Objects ascend by them, nulls first.
+        fields: The columns of each object. Objects ascend by them, nulls first, so none may be a map.
         name: The array column to create.
         updated: Its column that says when a row last changed, if any.
         repeats: Whether equal children are common. If not, the shuffle that counts them is saved. The
@@ -69,34 +69,35 @@ def attach_children(
     would put all rows of a key in one task. ``unique`` promises that no key repeats, and saves that work.
     """
     runs = with_full_key(_runs(children), children.key).withColumnRenamed(children.key, key)
+    if last_update and not unique:
+        own_times = parents.selectExpr(quoted(key), f"{quoted(last_update.updated)} AS _newest")
+        runs = runs.unionByName(own_times, allowMissingColumns=True)
+    # Never broadcast: this table grows with the parents, and Spark cannot estimate the size of its arrays.
+    gathered = _gather(runs, key).hint("merge")
     if unique:
-        joined = parents.join(_gather(runs, key), key, "left").selectExpr(
-            *map(quoted, parents.columns), "_runs", "_newest"
-        )
+        joined = parents.join(gathered, key, "left").selectExpr(*map(quoted, parents.columns), "_runs", "_newest")
     else:
-        if last_update:
-            own_times = parents.selectExpr(quoted(key), f"{quoted(last_update.updated)} AS _newest")
-            runs = runs.unionByName(own_times, allowMissingColumns=True)
-        joined = lookup(parents, _gather(runs, key), key, match_nulls=True)
+        joined = lookup(parents, gathered, key, match_nulls=True)
     added = {children.name: _expanded_runs()}
     if last_update:
         added[last_update.name] = F.greatest(last_update.updated, "_newest")
     return joined.withColumns(added).drop("_runs", "_newest")
 
 
-def nest_in_pages(children: Children, page_size: int) -> DataFrame:
-    """Each key's array cut into rows of at most ``page_size`` objects, numbered from 1 in ``page``.
+def nest_in_pages(parents: DataFrame, key: str, children: Children, page_size: int) -> DataFrame:
+    """Each parent key's array cut into rows of at most ``page_size`` objects, numbered from 1 in ``page``.
 
-    The pages of a key, in order, make up the array of ``nest_children``, but that is never built.
+    The pages of a key, in order, make up the array of ``attach_children``, but that is never built.
     """
     if page_size < 1:
         raise ValueError(f"page_size must be positive, not {page_size}")
-    so_far = Window.partitionBy(children.key).orderBy("_run").rowsBetween(Window.unboundedPreceding, 0)
-    placed = _runs(children).withColumn("_end", F.sum("_run.copies").over(so_far))
+    so_far = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, 0)
+    runs = matching(_runs(children).withColumnRenamed(children.key, key), parents, key)
+    placed = runs.withColumn("_end", F.sum("_run.copies").over(so_far))
     pages = f"explode(sequence((_end - _run.copies) DIV {page_size} + 1, (_end - 1) DIV {page_size} + 1)) AS page"
     copies = f"least(_end, page * {page_size}) - greatest(_end - _run.copies, (page - 1) * {page_size})"
     pieces = placed.selectExpr("*", pages).withColumn("_run", F.col("_run").withField("copies", F.expr(copies)))
-    return _gather(pieces, children.key, "page").select(children.key, "page", _expanded_runs().alias(children.name))
+    return _gather(pieces, key, "page").select(key, "page", _expanded_runs().alias(children.name))
 
 
 def _runs(children: Children) -> DataFrame:

@@ -40,8 +40,12 @@ class Export:
 
     Attributes:
         name: The name of the target.
+        sources: The views to read, and ``steps`` the SQL that derives further views from them.
+        shape: How the views become documents.
         index: The index definition, whose mapping the documents must match.
         required_views: Views that must have rows for a run to publish.
+        on_overflow: Whether a whole number beyond ``integer_bits`` fails the run or becomes null.
+        spark_settings: Session settings for the length of a deployed run.
     """
 
     name: str
@@ -66,7 +70,8 @@ class Export:
 
     def target(self, spark: SparkSession, root: str | None = None) -> Target:
         """The export's target under ``root``, or a new one in the cluster's shared folder."""
-        return Target(spark, root or new_folder(spark, self.name), self.writer, self.schema)
+        key = [self.shape.id_field] if self.shape.id_field else []
+        return Target(spark, root or new_folder(spark, self.name), self.writer, self.schema, key)
 
     @contextmanager
     def open(self, spark: SparkSession, connection: Connection) -> Iterator[dict[str, DataFrame]]:
@@ -107,7 +112,7 @@ class Export:
 
     def load_if_new(self, frames: Frames, target: Target) -> None:
         """Give a new target the documents that updates start from, even none. Any other keeps its own."""
-        if target.state().current is None:
+        if target.is_new():
             target.publish(self.documents(frames), allow_empty=True)
 
     def run(self, connection: Connection, target: Target, run_id: str | None = None) -> Outcome:

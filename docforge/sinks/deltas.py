@@ -35,7 +35,7 @@ class DeltaFeed:
         folder, observed = f"deltas/{uuid.uuid4().hex}", Observation()
         self.writer.save(documents.observe(observed, F.max(time_field).alias("newest")), f"{self.root}/{folder}")
         if newest := observed.get["newest"]:
-            self._add_record({"watermark": newest, "delta": folder})
+            self._add_record({"watermark": max(newest, self.watermark()), "delta": folder})
         return read_documents(self.spark, [f"{self.root}/{folder}"], documents.schema, self.writer.format)
 
     def _records(self) -> list[str]:

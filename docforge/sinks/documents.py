@@ -60,4 +60,5 @@ class Writer:
 
 def read_documents(spark: SparkSession, folders: Sequence[str], schema: StructType, format: str = "json") -> DataFrame:
     """The documents written to ``folders``. A damaged one fails the read instead of turning into nulls."""
-    return spark.read.load(list(folders), format, schema, recursiveFileLookup="true", mode="FAILFAST")
+    reader = spark.read.options(recursiveFileLookup=True, mode="FAILFAST", maxStringLen=2**31 - 1)
+    return reader.load(list(folders), format, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from docforge.errors import ConfigError
 
-# The Spark type in which a document carries each kind of index field. Dates travel as text.
+# The Spark type in which a document carries each kind of index field. Times travel as text.
 FIELD_TYPES = {
     "keyword": T.StringType(),
     "text": T.StringType(),
@@ -22,6 +22,9 @@ FIELD_TYPES = {
     "binary": T.BinaryType(),
 }
 
+# Formats of a date field that holds a day without a time.
+DAY_FORMATS = ("date", "strict_date", "yyyy-MM-dd")
+
 
 def mapping_schema(index: Mapping[str, Any]) -> T.StructType:
     """The schema of the documents that an index definition describes, in the order of its fields.
@@ -44,6 +47,8 @@ def _field_type(definition: Mapping[str, Any], path: str) -> T.DataType:
     kind = definition.get("type", "object")
     if kind in ("object", "nested"):
         value = _object_type(definition, f"{path}.")
+    elif kind == "date" and definition.get("format") in DAY_FORMATS:
+        value = T.DateType()
     elif kind in FIELD_TYPES:
         value = FIELD_TYPES[kind]
     else:

@@ -61,6 +61,7 @@ class Target:
     Args:
         writer: How documents are stored.
         schema: The schema that documents must have. Also that of the empty frame read from a new target.
+        key: The fields by which documents are replaced. Without it the first update decides.
         max_updates: How many updates may pile up on a full load before they are folded together.
     """
 
@@ -70,10 +71,11 @@ class Target:
         root: str,
         writer: Writer = Writer(),
         schema: StructType | None = None,
+        key: Sequence[str] = (),
         max_updates: int = 8,
     ):
         self.spark, self.root = spark, root.rstrip("/")
-        self._no_documents = LayeredTable(spark, f"{self.root}/data", writer, max_updates, schema)
+        self._no_documents = LayeredTable(spark, f"{self.root}/data", writer, max_updates, schema, key=tuple(key))
         self._no_journal = LayeredTable(spark, f"{self.root}/data", Writer("parquet"), max_updates)
         self._files = Files(spark)
 
@@ -89,6 +91,10 @@ class Target:
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
         return self._read_commit(number) if number else Commit()
 
+    def is_new(self) -> bool:
+        """Whether nothing was ever published here."""
+        return not self._files.exists(self._commit_path(1))
+
     def read(self) -> DataFrame:
         """The documents that readers see now. The frame keeps showing them after later commits."""
         return self._tables(self.state().current)[0].read()
@@ -130,10 +136,6 @@ class Target:
         state = self.state()
         return self._commit(state, self._prepare(state, change, run_id))
 
-    def append(self, rows: DataFrame, run_id: str | None = None) -> Snapshot:
-        """Add documents and replace none."""
-        return self.update(lambda documents, journal: (documents.append(rows), journal), run_id)
-
     def upsert(self, rows: DataFrame, key: Sequence[str], run_id: str | None = None) -> Snapshot:
         """Add documents in place of all earlier ones with the same ``key``."""
         return self.update(lambda documents, journal: (documents.upsert(rows, key), journal), run_id)

@@ -108,6 +108,7 @@ def test_rollback_from_the_command_line(command):
 
 
 def test_an_unknown_environment_or_unreadable_configuration_fails(command, root, tmp_path):
+    # A cut-off file, made up for the test.
     (tmp_path / "broken.json").write_text("{")
     for arguments, message in [
         ({"environment": "staging"}, "staging"),

@@ -35,19 +35,20 @@ def test_a_rerun_replaces_the_catalog(spark, awkward_dir, root):
     assert bag(export_course_catalog(spark, awkward_dir, root)) == first == bag(Target(spark, root).read_previous())
 
 
-@pytest.mark.parametrize(
-    ("export", "emptied"), [(CATALOG, "courses"), (CATALOG, "course_tags"), (ROLES, "role_sub_categories")]
-)
-def test_an_empty_source_skips_the_run_and_writes_nothing(spark, frames, root, export, emptied):
-    outcome = export.publish(frames | {emptied: frames[emptied].limit(0)}, export.target(spark, root))
+@pytest.mark.parametrize("emptied", ["courses", "course_tags"])
+def test_an_empty_source_skips_the_catalog_and_writes_nothing(spark, frames, root, emptied):
+    outcome = CATALOG.publish(frames | {emptied: frames[emptied].limit(0)}, CATALOG.target(spark, root))
     assert (outcome.status, outcome.empty_views) == ("skipped", (emptied,))
     assert not Path(root).exists()
 
 
-def test_sources_that_give_no_document_skip_the_run(spark, frames, root):
-    frames["role_paths"] = frames["role_paths"].withColumn(SUB_CATEGORY_ID, F.lit(404).cast("bigint"))
-    outcome = ROLES.publish(frames, ROLES.target(spark, root))
-    assert outcome.status == "skipped" and outcome.rows_without_id > 0
+@pytest.mark.parametrize(
+    ("table", "kept"), [("role_sub_categories", "false"), ("role_paths", "false"), ("role_paths", f"{PATH_ID} IS NULL")]
+)
+def test_sources_that_give_no_document_skip_the_roles_and_write_nothing(spark, frames, root, table, kept):
+    outcome = ROLES.publish(frames | {table: frames[table].where(kept)}, ROLES.target(spark, root))
+    assert outcome.status == "skipped"
+    assert (outcome.rows_without_id > 0) == (table == "role_paths")
     assert not Path(root).exists()
 
 

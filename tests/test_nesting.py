@@ -56,4 +56,4 @@ def test_pages_are_bounded_and_add_up_to_the_array(spark, page_size):
         (0, start // page_size + 1, [(value,) for value in values[start : start + page_size]])
         for start in range(0, len(values), page_size)
     ]
-    assert bag(nest_in_pages(children, page_size)) == bag(expected)
+    assert bag(nest_in_pages(children.rows, "k", children, page_size)) == bag(expected)

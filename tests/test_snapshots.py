@@ -114,7 +114,7 @@ def test_rollback_restores_previous_once(spark, target):
 def test_updates_leave_earlier_files_untouched(spark, target):
     target.publish(dataset(spark, "x"))
     files = stored_files(target.root)
-    target.append(dataset(spark, "a", 1))
+    target.update(lambda documents, journal: (documents.append(dataset(spark, "a", 1)), journal))
     assert seen(target) == ("axxxxx", "xxxxx")
     target.upsert(dataset(spark, "u", 2), ["id"])
     assert seen(target) == ("uuxxx", "axxxxx")

@@ -4,8 +4,9 @@ from docforge.indexes import catalog, roles
 from docforge.indexes.catalog import CATALOG
 from docforge.indexes.roles import PATH_ID, ROLE_TABLES, ROLES
 from docforge.jobs import catalog_updates, role_updates
+from docforge.jobs.audits import reconcile_catalog
 from docforge.jobs.catalog_sql import PUBLISHED_CATALOG
-from docforge.jobs.catalog_updates_sql import CATALOG_AFTER_CHANGES
+from docforge.jobs.catalog_updates_sql import CATALOG_AFTER_CHANGES, CHANGED_COURSE_IDS
 from docforge.jobs.common_sql import CHANGED_TAGS, catalog_documents
 from docforge.jobs.role_updates_sql import ROLES_AFTER_CHANGES
 from docforge.jobs.roles_sql import ROLE_DOCUMENTS
@@ -70,6 +71,22 @@ def test_the_first_publication_stays_readable_as_previous(spark, awkward_dir, ro
     assert_matches_sql(Target(spark, root).read_previous(), previous, awkward_dir)
 
 
+def test_jobs_on_an_existing_target_work_from_what_it_holds(spark, awkward_dir, root):
+    catalog_updates.refresh_catalog_keep_previous(spark, awkward_dir, root)
+    changed = catalog_updates.catalog_snapshot_diff(spark, "/no/sources", root)
+    assert_matches_sql(changed, CHANGED_COURSE_IDS, awkward_dir)
+    for _ in range(2):
+        assert "courseId" in catalog_updates.reindex_to_new_mapping(spark, "/no/sources", root).columns
+    assert len(Target(spark, root).read_previous().columns) == 29
+
+
+def test_reconciling_finds_the_one_system_that_is_behind(spark, awkward_dir, root):
+    frames = read_tables(spark, awkward_dir, "courses", "course_tags")
+    CATALOG.publish(frames | {"courses": frames["courses"].dropna(subset="source_system")}, CATALOG.target(spark, root))
+    behind = reconcile_catalog(spark, awkward_dir, root).where("NOT in_sync")
+    assert bag(behind.select("source_system", "published_documents", "published_tags")) == bag([(None, 0, 0)])
+
+
 def test_the_watermark_advances_only_after_a_complete_delta_with_documents(spark, root):
     feed = DeltaFeed(spark, root)
     feed.start_at("2024-01-01T00:00:00Z")

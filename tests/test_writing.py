@@ -63,6 +63,14 @@ def test_a_task_that_dies_midway_is_neither_written_nor_counted_twice(spark, roo
     assert sorted(line["id"] for batch in stored_documents(root) for line in batch) == list(range(100))
 
 
+def test_a_document_far_above_the_byte_limit_is_stored_whole(spark, root):
+    documents = spark.range(3, numPartitions=1).selectExpr("repeat('x', if(id = 1, 21000000, 1)) AS text")
+    Writer(limits=BatchLimits(bytes=1000)).write(documents, root)
+    assert len(stored_files(root)) == 3
+    lengths = read_documents(spark, [root], documents.schema).selectExpr("length(text)")
+    assert bag(lengths) == bag(zip([1, 21_000_000, 1]))
+
+
 def test_a_writer_that_cannot_keep_its_promises_is_refused():
     with pytest.raises(ValueError, match="mode"):
         Writer(mode="overwrite")
