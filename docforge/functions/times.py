@@ -32,4 +32,4 @@ def date_from_iso(text: Column) -> Column:
 
 def epoch_seconds_from_iso(text: Column) -> Column:
     """A document's time text as whole seconds since 1970-01-01 UTC."""
-    return F.unix_seconds(text.cast("timestamp"))
+    return F.unix_seconds(text.cast("timestamp_ltz"))

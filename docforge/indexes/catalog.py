@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from docforge.functions.text import total_text_size
 from docforge.operators.changes import apply_changes, apply_latest_changes
 from docforge.operators.compare import compare_documents
-from docforge.operators.frames import labelled, union_all
+from docforge.operators.frames import Frames, labelled, union_all
 from docforge.operators.joins import lookup, matching, with_full_key
 from docforge.operators.keys import keep_greatest
 from docforge.plans.config import BUNDLED_EXPORTS, Config
-from docforge.plans.shapes import Frames
 from docforge.sinks.journal import record_changes
 from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from docforge.operators.changes import apply_changes, upserted_rows
+from docforge.operators.frames import Frames
 from docforge.operators.joins import with_full_key
 from docforge.plans.config import BUNDLED_EXPORTS, Config
-from docforge.plans.shapes import Frames
 from docforge.sinks.journal import record_changes
 from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target

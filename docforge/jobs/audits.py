@@ -7,11 +7,11 @@ from docforge.functions.serialize import fingerprint
 from docforge.indexes.catalog import CATALOG, COURSE_ID, reconcile
 from docforge.indexes.roles import CATEGORY_ID, PATH_ID, ROLE_TABLES, ROLES, SUB_CATEGORY_ID
 from docforge.jobs.extracts import SOURCE_TABLES
-from docforge.operators.frames import labelled, union_all
+from docforge.operators.frames import Frames, labelled, union_all
 from docforge.operators.joins import with_full_key
 from docforge.operators.periods import overlapping_periods, reversed_periods, uncovered_periods
-from docforge.plans.shapes import Frames
 from docforge.sources.connection import read_table, read_tables
+from docforge.storage import materialize
 
 # For each join of the exports: its key, and what an unmatched row of either table is called.
 JOINS = {
@@ -46,7 +46,7 @@ def _one_sided_keys(frames: Frames, key: str, findings: dict[str, str]) -> DataF
 
 def role_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the path ids under which flattened rows would overwrite each other, and the rows without an id."""
-    counts = ROLES.shape.hierarchy.count_flattened(read_tables(spark, data_dir, *ROLE_TABLES), distinct=True)
+    counts = ROLES.shape.hierarchy.count_flattened(read_tables(spark, data_dir, *ROLE_TABLES))
     per_path = counts.groupBy(F.col("key").alias(PATH_ID)).agg(
         F.expr("sum(flat_rows) AS flat_rows"),
         F.expr("sum(distinct_rows) AS distinct_rows"),
@@ -74,7 +74,7 @@ def role_validity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find path periods that are reversed, overlap each other or reach outside their sub-category's."""
     frames = read_tables(spark, data_dir, "role_sub_categories", "role_paths")
     paths = with_full_key(frames["role_paths"], PATH_ID)
-    periods = paths.select(PATH_ID, SUB_CATEGORY_ID, "from_date", "to_date").distinct()
+    periods = materialize(paths.select(PATH_ID, SUB_CATEGORY_ID, "from_date", "to_date").distinct())
     problems = {
         "reversed": reversed_periods(periods),
         "overlap": overlapping_periods(periods, PATH_ID),

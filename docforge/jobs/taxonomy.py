@@ -8,6 +8,7 @@ from docforge.indexes.catalog import CATALOG, COURSE_ID, LINEAGE
 from docforge.operators.cooccurrence import top_companions
 from docforge.operators.joins import lookup, matching, with_full_key
 from docforge.sources.connection import read_table, read_tables
+from docforge.storage import materialize
 
 FLAT_FACETS = ["trainingType", "deliveryMethod", "courseLevel", "trainingProvider"]
 
@@ -22,7 +23,9 @@ def taxonomy_node_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_tables(spark, data_dir, "courses", "course_tags")
     assigned = matching(_assignments(frames["course_tags"]), frames["courses"], COURSE_ID)
     levels = assigned.select(COURSE_ID, lineage_levels(F.col(LINEAGE)).alias("levels"))
-    steps = levels.selectExpr("*", "posexplode(levels) AS (above, name)").select(
+    # An inner explode would make Spark split every raw tag row as well, just to see if it has levels.
+    listed = levels.selectExpr("*", "posexplode_outer(levels) AS (above, name)").where("name IS NOT NULL")
+    steps = listed.select(
         COURSE_ID,
         F.nullif(join_levels(F.expr("slice(levels, 1, above)")), F.lit("")).alias("parent"),
         "name",
@@ -59,7 +62,7 @@ def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tags that case or spacing splits into several facet values, and each one's usual spelling."""
     tags = with_full_key(read_table(spark, data_dir, "course_tags"), LINEAGE)
     counts = tags.groupBy(F.col(LINEAGE).alias("spelling")).agg(F.count("*").alias("row_count"))
-    spellings = counts.select("spelling", folded_lineage(F.col("spelling")).alias("folded"), "row_count")
+    spellings = materialize(counts.select("spelling", folded_lineage(F.col("spelling")).alias("folded"), "row_count"))
     preferred = F.expr("min(struct(-row_count, spelling)).spelling AS preferred")
     forms = spellings.groupBy("folded").agg(preferred, F.count("*").alias("spellings"))
     return lookup(spellings, forms.where("spellings > 1 AND folded <> ''").drop("spellings"), "folded", "inner")

@@ -4,15 +4,15 @@ A log has the columns of its table after ``change_id``, ``changed_at`` and ``cha
 arrive late and more than once; rows with the same ``change_id`` are copies.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docforge.functions.names import quoted
 from docforge.functions.serialize import record
-from docforge.operators.joins import Key, key_columns, lookup, unmatched, with_full_key
+from docforge.operators.joins import Key, key_columns, lookup, matching, unmatched, with_full_key
 from docforge.operators.keys import keep_greatest
 from docforge.operators.normalize import as_text
-from docforge.storage import materialize
+from docforge.storage import materialize, materialize_measured
 
 CHANGE_COLUMNS = ("change_id", "changed_at", "change_type")
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -49,23 +49,24 @@ def changed_fields(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return compared.where("NOT old_value <=> new_value")
 
 
-def state_history(log: DataFrame, key: Key, max_rows_per_task: int = 1_000_000) -> DataFrame:
+def state_history(log: DataFrame, key: Key, busy_above: int = 10_000) -> DataFrame:
     """Every state of each key with ``valid_from``, ``valid_to`` and ``is_current``.
 
     A state lasts until the key's next change of any type, so a delete ends a period and opens none.
-    If some key has more than ``max_rows_per_task`` changes, they are ordered by several tasks.
+    The changes of a key that has more than ``busy_above`` of them are ordered by several tasks.
     """
     keys, keyed = key_columns(key), with_full_key(log, key)
-    changes = keyed.dropDuplicates(["change_id"])
-    if keyed.groupBy(*keys).count().where(F.col("count") > max_rows_per_task).isEmpty():
-        timed = changes.withColumn("valid_to", _next_time(keys))
-    else:
-        timed = _with_next_time_in_slices(changes, keys)
+    changes = keyed.dropDuplicates([*keys, "change_id"])
+    busy = keyed.groupBy(*keys).count().where(F.col("count") > busy_above)
+    busy, busy_keys = materialize_measured(busy, F.count("*"))
+    timed = unmatched(changes, busy, keys).withColumn("valid_to", _next_time(keys))
+    if busy_keys:
+        timed = timed.unionByName(_with_next_time_in_slices(matching(changes, busy, keys), keys))
     states = timed.where(f"NOT {IS_DELETE}").withColumnRenamed("changed_at", "valid_from").drop("change_type")
     return states.withColumn("is_current", F.isnull("valid_to"))
 
 
-def _next_time(partition: list[str]):
+def _next_time(partition: list[str]) -> Column:
     return F.lead("changed_at").over(Window.partitionBy(*partition).orderBy(*CHANGE_ORDER))
 
 

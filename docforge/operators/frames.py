@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Tables or views by name.
+Frames = Mapping[str, DataFrame]
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows. The limit lets Spark answer without starting any task."""
@@ -18,6 +21,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def labelled(label: str, frames: Frames) -> DataFrame:
     """All rows of the frames, with a leading column ``label`` that says which one each is from."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())

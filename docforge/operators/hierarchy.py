@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docforge.functions.names import quoted
 from docforge.functions.serialize import fingerprint
+from docforge.operators.frames import Frames
 from docforge.operators.joins import lookup, unmatched, with_full_key
 from docforge.operators.keys import keep_greatest
 
@@ -39,7 +40,7 @@ class Level:
         parent = quoted(self.parent_key) if self.parent_key else "NULL"
         return [f"{quoted(self.key)} AS _key", f"{parent} AS _parent"]
 
-    def rows(self, frames: Mapping[str, DataFrame]) -> DataFrame:
+    def rows(self, frames: Frames) -> DataFrame:
         fields = [f"{quoted(column)} AS {quoted(name)}" for column, name in self.fields.items()]
         return frames[self.view].selectExpr(*fields, *self.links())
 
@@ -52,6 +53,8 @@ class Hierarchy:
     anchor: str
 
     def __post_init__(self):
+        if len(self.levels) < 2:
+            raise ValueError("a hierarchy needs at least two levels")
         if self.anchor not in (level.view for level in self.levels):
             raise ValueError(f"the anchor {self.anchor!r} is not one of the levels")
         if unlinked := [level.view for level in self.levels[1:] if not level.parent_key]:
@@ -82,14 +85,14 @@ class Hierarchy:
             return paired
         return paired.unionByName(unmatched(upper, rows, "_parent"), allowMissingColumns=True)
 
-    def flatten(self, frames: Mapping[str, DataFrame]) -> DataFrame:
+    def flatten(self, frames: Frames) -> DataFrame:
         """One row per combination of linked rows. Repeated keys and rows multiply."""
         flat = self.levels[0].rows(frames)
         for depth, level in enumerate(self.levels[1:], start=1):
             flat = self._join(flat, level.rows(frames), depth)
         return flat.selectExpr(*self._fields_down_to(len(self.levels)))
 
-    def leaf_documents(self, frames: Mapping[str, DataFrame]) -> DataFrame:
+    def leaf_documents(self, frames: Frames) -> DataFrame:
         """One flattened row per non-null key of the bottom level.
 
         Below the anchor the highest parent key wins; after that, the greatest row by its fields. Each
@@ -105,26 +108,35 @@ class Hierarchy:
             winners = rows if level.unique else keep_greatest(rows, "_key", prefer)
         return winners.drop("_key", "_parent")
 
-    def count_flattened(self, frames: Mapping[str, DataFrame], distinct: bool = False) -> DataFrame:
-        """How many rows ``flatten`` gives for each ``key`` and ``parent_key`` of the bottom level.
+    def count_flattened(self, frames: Frames) -> DataFrame:
+        """Numbers that add up, per ``key`` and ``parent_key`` of the bottom level, to the rows of ``flatten``.
 
-        ``flat_rows`` counts all of them and, if asked for, ``distinct_rows`` the different ones. Counts
-        are multiplied level by level; the combinations themselves are never built.
+        ``flat_rows`` counts all of them, and ``distinct_rows`` those that differ in any source column.
         """
-        measures = ["flat_rows", "distinct_rows"] if distinct else ["flat_rows"]
-        counts = _count_level(self.levels[0], frames, distinct)
-        for depth, level in enumerate(self.levels[1:], start=1):
+        measures = ["flat_rows", "distinct_rows"]
+        counts = self._multiply([_distinct_rows(level, frames[level.view]) for level in self.levels], measures)
+        return counts.toDF("key", "parent_key", *measures)
+
+    def count_ids(self, frames: Frames) -> DataFrame:
+        """One row with the number of flattened rows ``with_id`` and ``without_id``, from key columns alone."""
+        *upper, bottom = (frames[level.view].selectExpr(*level.links(), "1L AS copies") for level in self.levels)
+        above = self._multiply(upper, ["copies"]).groupBy("_key").sum("copies").toDF("_parent", "copies")
+        leaves = bottom.groupBy("_parent").agg(F.expr("count(_key) AS ids"), F.expr("count_if(_key IS NULL) AS nulls"))
+        kept_side = "right" if self._is_below_anchor(len(upper)) else "left"
+        counts = leaves.join(above, "_parent", kept_side).fillna({"copies": 1, "ids": 0, "nulls": 1})
+        return counts.selectExpr("sum(ids * copies) AS with_id", "sum(nulls * copies) AS without_id").fillna(0)
+
+    def _multiply(self, levels: Sequence[DataFrame], measures: Sequence[str]) -> DataFrame:
+        """Multiply counts down the levels, instead of building the combinations that they count."""
+        counts = levels[0]
+        for depth, rows in enumerate(levels[1:], start=1):
             upper = counts.groupBy("_key").agg(*[F.sum(name).alias(f"upper_{name}") for name in measures])
             products = [f"coalesce({name}, 1) * coalesce(upper_{name}, 1) AS {name}" for name in measures]
-            joined = self._join(upper, _count_level(level, frames, distinct), depth)
-            counts = joined.selectExpr("_key", "_parent", *products)
-        return counts.toDF("key", "parent_key", *measures)
+            counts = self._join(upper, rows, depth).selectExpr("_key", "_parent", *products)
+        return counts
 
 
-def _count_level(level: Level, frames: Mapping[str, DataFrame], distinct: bool) -> DataFrame:
-    table = frames[level.view]
-    if not distinct:
-        return table.selectExpr(*level.links(), "1L AS flat_rows")
+def _distinct_rows(level: Level, table: DataFrame) -> DataFrame:
     rows = table.withColumn("_content", fingerprint(table.columns)).selectExpr(*level.links(), "_content")
     copies = rows.groupBy("_key", "_parent", "_content").count()
     return copies.selectExpr("_key", "_parent", "count AS flat_rows", "1L AS distinct_rows")

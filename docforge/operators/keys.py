@@ -10,6 +10,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docforge.functions.names import quoted
 from docforge.functions.serialize import record
 from docforge.operators.joins import Key, key_columns, with_full_key
 
@@ -27,12 +28,14 @@ def keep_greatest(
     """One row per key: the greatest by ``prefer``, then by all columns in order.
 
     Nulls are lowest and text goes by code point, so the choice never depends on the order of rows.
-    ``totals`` adds aggregates over all rows of the key, in the same shuffle.
+    ``totals`` adds aggregates over all rows of the key, in the same shuffle. The result stays partitioned
+    by the key.
     """
-    totals = totals or {}
-    ranked = F.struct(*prefer, record(df.columns).alias("_row"))
+    keys, totals = key_columns(by), totals or {}
+    ranked = F.struct(*prefer, record([name for name in df.columns if name not in keys]).alias("_row"))
     aggregates = [F.max(ranked).alias("_greatest"), *[total.alias(name) for name, total in totals.items()]]
-    return df.groupBy(*key_columns(by)).agg(*aggregates).select("_greatest._row.*", *totals)
+    columns = [quoted(name) if name in keys else f"_greatest._row.{quoted(name)}" for name in df.columns]
+    return df.groupBy(*keys).agg(*aggregates).selectExpr(*columns, *totals)
 
 
 def key_documents(

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from docforge.functions.numbers import Overflow
 from docforge.operators.fields import conform
+from docforge.operators.frames import Frames
 from docforge.operators.normalize import normalize_types
-from docforge.plans.shapes import Frames, Shape
+from docforge.plans.shapes import Shape
 from docforge.sinks.documents import Writer
 from docforge.sinks.mapping import mapping_schema
 from docforge.sinks.snapshots import Target

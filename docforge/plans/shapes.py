@@ -3,20 +3,19 @@
 A shape works on the sources' own types. They are converted afterwards, once per document.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from docforge.functions.names import quoted
 from docforge.operators.fields import FieldNames, rename_columns
+from docforge.operators.frames import Frames
 from docforge.operators.hierarchy import Hierarchy
 from docforge.operators.keys import MissingId, key_documents
 from docforge.operators.nesting import Children, LastUpdate, attach_children
 
-Frames = Mapping[str, DataFrame]
-
 
 class Forecast(NamedTuple):
     """What a run would write, found from key columns alone."""
@@ -102,7 +101,8 @@ class HierarchyShape:
         return self.hierarchy.leaf_documents(frames)
 
     def forecast(self, frames: Frames) -> Forecast:
-        return _forecast_ids(self.hierarchy.count_flattened(frames))
+        with_id, without_id = self.hierarchy.count_ids(frames).first()
+        return Forecast(with_id > 0, without_id)
 
 
 @dataclass(frozen=True)
@@ -128,10 +128,6 @@ class FlatShape:
     def forecast(self, frames: Frames) -> Forecast:
         rows = self._rows(frames)
         if self.id_field and MissingId(self.on_missing_id) is MissingId.DROP:
-            return _forecast_ids(rows.select(F.col(self.id_field).alias("key"), F.lit(1).alias("flat_rows")))
+            with_id, total = rows.selectExpr(f"count({quoted(self.id_field)})", "count(*)").first()
+            return Forecast(with_id > 0, total - with_id)
         return Forecast(not rows.isEmpty())
-
-
-def _forecast_ids(counts: DataFrame) -> Forecast:
-    totals = counts.selectExpr("count(key) > 0", "coalesce(sum(flat_rows) FILTER (WHERE key IS NULL), 0)")
-    return Forecast(*totals.first())

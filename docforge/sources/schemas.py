@@ -18,7 +18,7 @@ ROLE_PATHS = """
     job_role_sub_category_id BIGINT, from_date DATE, to_date DATE, active_inactive_flag STRING,
     job_role_path_family_id DECIMAL(38, 0), job_role_path_family_name STRING"""
 
-CHANGE_HEADER = "change_id BIGINT, changed_at TIMESTAMP, change_type STRING"
+CHANGE_HEADER = "change_id BIGINT, changed_at TIMESTAMP_LTZ, change_type STRING"
 
 SCHEMAS = {
     "courses": COURSES,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.errors import SourceError
-from docforge.operators.frames import labelled
+from docforge.operators.frames import Frames, labelled
 from docforge.sources.connection import Connection
 
 
@@ -90,7 +90,7 @@ def run_sql_steps(spark: SparkSession, steps: Iterable[SqlStep]) -> dict[str, Da
     return frames
 
 
-def empty_views(frames: Mapping[str, DataFrame]) -> list[str]:
+def empty_views(frames: Frames) -> list[str]:
     """Names of the frames without rows. Each is read only as far as its first row."""
     empty = []
     for view, frame in frames.items():
@@ -100,7 +100,7 @@ def empty_views(frames: Mapping[str, DataFrame]) -> list[str]:
     return empty
 
 
-def count_views(frames: Mapping[str, DataFrame]) -> DataFrame:
+def count_views(frames: Frames) -> DataFrame:
     """One row per frame with its ``column_names``, its ``row_count`` and whether it ``has_rows``."""
     counts = {
         view: frame.agg(F.lit(frame.columns).alias("column_names"), F.count("*").alias("row_count"))

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from docforge.indexes.catalog import COURSE_ID
 from docforge.operators.changes import CHANGE_COLUMNS, IS_DELETE
-from docforge.operators.frames import labelled
+from docforge.operators.frames import Frames, labelled
 from docforge.operators.joins import with_full_key
 from docforge.operators.normalize import normalize_types
-from docforge.plans.shapes import Frames
 from docforge.streaming.delivery import first_deliveries
 
 

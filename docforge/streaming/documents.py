@@ -9,8 +9,7 @@ from docforge.indexes import catalog, roles
 from docforge.indexes.catalog import CATALOG
 from docforge.operators.changes import IS_DELETE
 from docforge.operators.fields import rename_columns
-from docforge.operators.frames import empty_frame
-from docforge.plans.shapes import Frames
+from docforge.operators.frames import Frames, empty_frame
 from docforge.sinks.snapshots import Target
 from docforge.streaming.delivery import apply_batches, first_deliveries, start
 

@@ -59,6 +59,7 @@ def test_keys_of_different_number_types_match(spark, frames):
     [
         ("a", "{a} a LEFT JOIN {b} b ON b.up = a.id LEFT JOIN {c} c ON c.up = b.id LEFT JOIN {d} d ON d.up = c.id"),
         ("c", "{c} c LEFT JOIN {b} b ON c.up = b.id LEFT JOIN {a} a ON b.up = a.id LEFT JOIN {d} d ON d.up = c.id"),
+        ("d", "{d} d LEFT JOIN {c} c ON d.up = c.id LEFT JOIN {b} b ON c.up = b.id LEFT JOIN {a} a ON b.up = a.id"),
     ],
 )
 def test_any_depth_and_anchor_equals_plain_left_joins(spark, anchor, joins):
@@ -68,6 +69,7 @@ def test_any_depth_and_anchor_equals_plain_left_joins(spark, anchor, joins):
     expected = spark.sql(f"SELECT a.id AS a, b.id AS b, c.id AS c, d.id AS d FROM {joins}", **frames)
     assert bag(hierarchy.flatten(frames)) == bag(expected)
     assert bag(hierarchy.count_flattened(frames).groupBy("key").sum("flat_rows")) == bag(expected.groupBy("d").count())
+    assert bag(hierarchy.count_ids(frames)) == bag(expected.selectExpr("count(d)", "count_if(d IS NULL)"))
 
 
 def test_a_broken_chain_is_refused():

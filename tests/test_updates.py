@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from docforge.indexes import catalog, roles
 from docforge.indexes.catalog import CATALOG
@@ -110,9 +111,9 @@ def test_the_next_delta_starts_from_the_stored_watermark(spark, sample_dir, root
 
 def test_history_is_the_same_when_a_key_is_ordered_by_several_tasks(spark, sample_dir):
     log = read_table(spark, sample_dir, "role_path_changes")
-    crowded = log.withColumn(PATH_ID, log[PATH_ID] % 3)
+    crowded = log.withColumn(PATH_ID, F.expr(f"if({PATH_ID} % 5 < 3, {PATH_ID} % 5, {PATH_ID})"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert bag(state_history(crowded, PATH_ID, max_rows_per_task=10)) == bag(state_history(crowded, PATH_ID))
+        assert bag(state_history(crowded, PATH_ID, busy_above=10)) == bag(state_history(crowded, PATH_ID))
 
 
 def test_comparison_counts_copies_only_for_aspects_of_single_documents(spark):
