@@ -24,7 +24,7 @@ TARGET_COMMANDS: dict[str, tuple[Callable[[Deployment], object], str]] = {
     "status": (lambda _: None, "show what readers of an export see, and which folders nothing uses"),
     "resume": (Deployment.resume, "switch readers to a run that stopped after writing"),
     "rollback": (Deployment.rollback, "move readers back to the previous snapshot"),
-    "load": (Deployment.load_search_service, "load the search service again from the published documents"),
+    "load": (Deployment.load_search_service, "have the search service serve the published documents"),
     "compact": (lambda deployment: deployment.target.compact(), "fold all updates into one load, for faster reads"),
 }
 

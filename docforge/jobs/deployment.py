@@ -1,11 +1,14 @@
 """Running both indexes the way a scheduler does."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.operators.frames import labelled
 from docforge.plans.config import BUNDLED_EXPORTS
 from docforge.plans.runner import Deployment
+from docforge.sinks.bulk import write_bulk_requests
 from docforge.storage import new_folder
 
 INDEXES = ("catalog", "roles")
@@ -41,20 +44,19 @@ def load_search_service(
 ) -> DataFrame:
     """Publish both indexes, pack them into bulk requests and load the environment's search service.
 
-    Returns one row per request. Its ``status`` is ``loaded``, or ``prepared`` if the environment names no
-    service, as the bundled ones do not; the requests are then only stored.
+    Returns one row per request. Its ``status`` is ``loaded``, or ``stored`` if the environment names no
+    service, as the bundled ones do not. The request bodies are then only written to ``<target>/requests``.
     """
     reports = {}
     for deployment in _deployments(spark, data_dir, target_dir, config, environment):
-        outcome = deployment.publish()
-        requests = deployment.store_bulk_requests()
-        is_loaded = outcome.status == "published" and deployment.load_search_service(requests)
-        reports[deployment.export.name] = requests.selectExpr(
-            "writer",
-            "batch",
-            "regexp_count(body, '\\n') DIV 2 AS documents",
-            "bigint(octet_length(body)) AS bytes",
-            f"'{'loaded' if is_loaded else 'prepared'}' AS status",
+        is_published = deployment.run().status == "published"
+        documents = deployment.target.read()
+        entries = deployment.bulk_entries(documents if is_published else documents.limit(0))
+        status = "loaded" if deployment.environment.search else "stored"
+        if is_published and status == "stored":
+            write_bulk_requests(entries, f"{deployment.target.root}/requests/{uuid.uuid4().hex}")
+        reports[deployment.export.name] = entries.groupBy("writer", "batch").agg(
+            F.count("*").alias("documents"), F.sum("bytes").alias("bytes"), F.lit(status).alias("status")
         )
     return labelled("alias", reports)
 

@@ -13,7 +13,7 @@ from docforge.operators.joins import lookup, matching, with_full_key
 from docforge.operators.keys import most_frequent
 from docforge.operators.nesting import Children, attach_children
 from docforge.operators.periods import valid_on
-from docforge.sinks.bulk import bulk_entries, read_bulk_requests, write_bulk_requests
+from docforge.sinks.bulk import list_entries, pack_entries, read_bulk_requests, write_bulk_requests
 from docforge.sources.connection import Connection, read_tables
 from docforge.storage import new_folder
 
@@ -42,8 +42,8 @@ def role_bulk_batches(
     """Store the role documents as bulk requests within the limits, and list where each one went."""
     folder = target_dir or new_folder(spark, "role-requests")
     documents = ROLES.documents(read_tables(spark, data_dir, *ROLE_TABLES))
-    write_bulk_requests(documents, folder, ROLES.shape.id_field, limits)
-    return bulk_entries(read_bulk_requests(spark, folder), "jobRolePathId BIGINT, jobRoleSubCategoryId BIGINT")
+    write_bulk_requests(pack_entries(documents, ROLES.shape.id_field, limits), folder)
+    return list_entries(read_bulk_requests(spark, folder), "jobRolePathId BIGINT, jobRoleSubCategoryId BIGINT")
 
 
 def sub_category_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,42 +29,43 @@ def top_companions(memberships: DataFrame, count: int, tier_ratio: int = 8) -> D
     Repeated rows count once, and rows with a null not at all. Groups of one tier differ in size by less
     than ``tier_ratio``, which affects only the work done.
     """
-    members = materialize(_classified(memberships.toDF("group", "item").dropna().distinct(), tier_ratio))
-    item_classes = members.select("item", "class").distinct()
+    memberships = memberships.toDF("group", "item").dropna().distinct()
+    tiers = memberships.groupBy("group").agg(F.expr(f"int(log({tier_ratio}, count(*))) AS tier"))
+    tiered = materialize(lookup(memberships, tiers, "group", "inner"))
+    classes = materialize(_item_classes(tiered))
 
     # One more than asked for, because the item itself may be among them.
-    lowest = first_per_key(item_classes, "class", ["item"], count + 1).selectExpr("class AS other", "item AS companion")
-    offers = lookup(_shared_by_classes(members), lowest, "other", "inner")
+    lowest = materialize(first_per_key(classes, "class", ["item"], count + 1))
+    shared = _shared_by_classes(tiered, lowest.where("position = 1"))
+    offers = lookup(shared, lowest.selectExpr("class AS other", "item AS companion"), "other", "inner")
     best_first = [F.desc("shared"), "companion"]
     best_offers = first_per_key(offers, "class", best_first, count + 1)
 
-    candidates = lookup(item_classes, best_offers, "class", "inner").where("item <> companion")
+    candidates = lookup(classes, best_offers, "class", "inner").where("item <> companion")
     counted = candidates.groupBy("item", "companion").agg(F.max("shared").alias("shared"))
     return first_per_key(counted, "item", best_first, count).select("item", "position", "companion", "shared")
 
 
-def _classified(memberships: DataFrame, tier_ratio: int) -> DataFrame:
-    """Add the item's ``class`` at the group's tier, and its classes at the tiers ``above``.
+def _item_classes(tiered: DataFrame) -> DataFrame:
+    """Per ``item`` and ``tier`` in which it has a group: its ``class``, and its classes in the tiers ``above``.
 
     A class is named by a 128-bit digest of its groups, so no item's groups are ever gathered in a list.
     """
-    tiers = memberships.groupBy("group").agg(F.expr(f"int(log({tier_ratio}, count(*))) AS tier"))
-    tiered = lookup(memberships, tiers, "group", "inner")
     halves = [F.expr(f"bit_xor(xxhash64({seed}, group)) AS half{seed}") for seed in (0, 1)]
     downwards = Window.partitionBy("item").orderBy(F.desc("tier"))
     digest = F.struct(*[F.bit_xor(half).over(downwards).alias(half) for half in ("half0", "half1")])
     classes = tiered.groupBy("item", "tier").agg(*halves).select("item", "tier", digest.alias("class"))
     above = F.collect_list(F.struct("tier", "class")).over(downwards.rowsBetween(Window.unboundedPreceding, -1))
-    return lookup(tiered, classes.withColumn("above", above), ["item", "tier"], "inner")
+    return classes.withColumn("above", above)
 
 
-def _shared_by_classes(members: DataFrame) -> DataFrame:
+def _shared_by_classes(tiered: DataFrame, representatives: DataFrame) -> DataFrame:
     """For each ``class`` and ``other`` that meet in a group: their ``shared`` groups from that tier up."""
-    presence = members.select("group", "class").distinct()
+    presence = lookup(tiered, representatives, ["item", "tier"], "inner").select("group", "class")
     meetings = lookup(presence, presence.toDF("group", "other"), "group", "inner")
-    in_tier = meetings.groupBy("class", "other").agg(F.count("*").alias("shared"))
+    in_tier = materialize(meetings.groupBy("class", "other").agg(F.count("*").alias("shared")))
 
-    chains = members.select("class", "above").distinct()
+    chains = representatives.select("class", "above")
     chained = lookup(lookup(in_tier, chains, "class"), chains.toDF("other", "other_above"), "other")
     higher_pairs = "transform(above, up -> struct(up.class, try_element_at(map_from_entries(other_above), up.tier)))"
     climbed = chained.selectExpr("class", "other", "shared", f"inline_outer({higher_pairs}) AS (up, other_up)")

@@ -47,7 +47,7 @@ class Environment:
         target_location: The folder that holds one target per export.
         writer_options: Added to the options of every export's writer.
         search: The service that is loaded from each new publication, if there is one.
-        search_connector: A Spark connector that fills its indexes, instead of stored bulk requests.
+        search_connector: A Spark connector that fills its indexes, instead of the built-in bulk requests.
     """
 
     name: str

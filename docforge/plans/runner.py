@@ -1,7 +1,6 @@
 """Running a configured export in one of its environments."""
 
 import logging
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -11,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docforge.errors import PublishError
 from docforge.operators.batching import BatchLimits
+from docforge.operators.fields import conform
 from docforge.plans.config import Config, Environment
 from docforge.plans.export import Export, Outcome
-from docforge.sinks.bulk import REQUEST_LIMITS, read_bulk_requests, write_bulk_requests
-from docforge.sinks.search import IndexSwitch, reload_index, send_bulk_requests
+from docforge.sinks.bulk import REQUEST_LIMITS, pack_entries
+from docforge.sinks.search import IndexSwitch, build_index, send_entries, serve_version
 from docforge.sinks.snapshots import Target
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,8 @@ class Deployment:
 
     def run(self, run_id: str | None = None) -> Outcome:
         """Publish to the target and, if the environment has a search service, load that from it."""
-        outcome = self.publish(run_id)
+        with _session_settings(self.target.spark, self.export.spark_settings):
+            outcome = self.export.run(self.environment.source, self.target, run_id)
         if outcome.status == "published":
             self.load_search_service()
         return outcome
@@ -56,32 +57,28 @@ class Deployment:
         self.target.rollback()
         self.load_search_service()
 
-    def publish(self, run_id: str | None = None) -> Outcome:
-        """Read the environment's sources and publish to the target, under the export's Spark settings."""
-        with _session_settings(self.target.spark, self.export.spark_settings):
-            return self.export.run(self.environment.source, self.target, run_id)
-
-    def store_bulk_requests(self) -> DataFrame:
-        """Pack the target's current documents into request bodies beside them, and return those."""
+    def bulk_entries(self, documents: DataFrame) -> DataFrame:
+        """Documents packed into requests, within the target's batch limits or else the usual ones."""
         own = self.export.writer.limits
         limits = BatchLimits(own.documents or REQUEST_LIMITS.documents, own.bytes or REQUEST_LIMITS.bytes)
-        folder = f"{self.target.root}/requests/{uuid.uuid4().hex}"
-        write_bulk_requests(self.target.read(), folder, self.export.shape.id_field, limits)
-        return read_bulk_requests(self.target.spark, folder)
+        return pack_entries(documents, self.export.shape.id_field, limits)
 
-    def load_search_service(self, requests: DataFrame | None = None) -> IndexSwitch | None:
-        """Have the service, if there is one, serve the target's documents. ``requests`` may hold them already."""
+    def load_search_service(self) -> IndexSwitch | None:
+        """Have the environment's search service, if it has one, serve the target's current documents."""
         service, connector = self.environment.search, self.environment.search_connector
         if service is None:
             return None
-        if (current := self.target.state().current) is None:
+        # In a single layer the documents are read without a shuffle, so a retried task gives them the same ids.
+        if (current := self.target.compact()) is None:
             raise PublishError(f"nothing is published in {self.target.root}")
-        documents = current.documents
-        if connector and requests is None:
-            fill = partial(connector.save, documents.read())
+        (layer,) = current.documents.layers
+        documents = conform(current.documents.read(), self.export.schema)
+        if connector:
+            fill = partial(connector.save, documents)
         else:
-            fill = partial(send_bulk_requests, requests or self.store_bulk_requests(), service)
-        switch = reload_index(service, self.export.name, self.export.index, fill, documents.count())
+            fill = partial(send_entries, self.bulk_entries(documents), service)
+        build = partial(build_index, service, self.export.index, fill, layer.rows)
+        switch = serve_version(service, self.export.name, layer.folder, build)
         log.info("%s is served from %s; no longer needed: %s", self.export.name, switch.live, switch.retired)
         return switch
 

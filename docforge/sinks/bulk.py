@@ -1,8 +1,4 @@
-"""Documents as stored bulk requests: an id header and a JSON line per document, one file per request.
-
-Ids are fixed when the requests are stored. Sending a request twice, as a retried task does, therefore
-overwrites the same documents instead of doubling them.
-"""
+"""Documents as the bodies of bulk requests: an id header and a JSON line for each."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,18 +9,24 @@ from docforge.operators.batching import BatchLimits, assign_batches
 REQUEST_LIMITS = BatchLimits(documents=1000, bytes=5 * 1024 * 1024)
 
 
-def write_bulk_requests(
-    documents: DataFrame, folder: str, id_field: str | None = None, limits: BatchLimits = REQUEST_LIMITS
-) -> None:
-    """Store request bodies in a new ``folder``. Without ``id_field`` each document gets an id of its own."""
+def pack_entries(documents: DataFrame, id_field: str | None = None, limits: BatchLimits = REQUEST_LIMITS) -> DataFrame:
+    """Each document as an ``entry`` of so many ``bytes``, with its ``writer``, ``position`` and ``batch``.
+
+    Without ``id_field`` a document's id is its place in the input. For documents read from files that is the
+    same in every attempt of a task, so a retry overwrites what the failed attempt sent instead of doubling it.
+    """
     if id_field:
         document_id = F.coalesce(id_field, F.raise_error(f"a document has no {id_field}"))
     else:
         document_id = F.monotonically_increasing_id()
     header = F.to_json(F.struct(F.struct(document_id.cast("string").alias("_id")).alias("index")))
     entries = documents.select(F.concat_ws("\n", header, json_document(documents.columns)).alias("entry"))
-    packed = assign_batches(entries.withColumn("bytes", F.octet_length("entry") + 1), "bytes", limits)
-    ordered = packed.sortWithinPartitions("writer", "batch", "position").select("writer", "batch", "entry")
+    return assign_batches(entries.withColumn("bytes", F.octet_length("entry") + 1), "bytes", limits)
+
+
+def write_bulk_requests(entries: DataFrame, folder: str) -> None:
+    """Store packed entries in a new ``folder``, one file per request."""
+    ordered = entries.sortWithinPartitions("writer", "batch", "position").select("writer", "batch", "entry")
     ordered.write.partitionBy("writer", "batch").text(folder)
 
 
@@ -39,7 +41,7 @@ def read_bulk_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def bulk_entries(requests: DataFrame, fields: str) -> DataFrame:
+def list_entries(requests: DataFrame, fields: str) -> DataFrame:
     """One row per document in the requests: the ``fields`` given as DDL, and where and how large it is."""
     entries = F.regexp_extract_all("body", F.lit("[^\n]*\n[^\n]*\n"), 0)
     listed = requests.select("writer", "batch", F.posexplode(entries).alias("place", "entry"))

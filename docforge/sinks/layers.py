@@ -81,12 +81,6 @@ class LayeredTable:
         marked = lookup(rows, replaced, self.key, match_nulls=True)
         return marked.where("_layer >= coalesce(_replaced_in, 0)").drop("_layer", "_replaced_in")
 
-    def count(self) -> int:
-        """The number of rows, which is known without reading unless some were replaced."""
-        if any(layer.replaced_keys for layer in self.layers[1:]):
-            return self.read().count()
-        return sum(layer.rows for layer in self.layers)
-
     def read_last_layer(self) -> DataFrame:
         """Only the rows of the last write."""
         return replace(self, layers=self.layers[-1:]).read()

@@ -2,20 +2,21 @@
 
 Each load fills a new index. Once that holds every document, one request moves the readers' alias to it
 and a second alias, ``<alias>_previous``, to the index that was live. The old documents stay where they
-are, so keeping them as previous costs no copy.
+are, so keeping them as previous costs no copy, and going back to them costs no load.
 """
 
 import base64
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from docforge.errors import PublishError
 
@@ -83,32 +84,43 @@ class IndexSwitch:
     retired: tuple[str, ...]
 
 
-def send_bulk_requests(requests: DataFrame, service: SearchService, index: str) -> None:
-    """Send stored request bodies from the executors, each task one request at a time."""
-    requests.select("body").foreach(lambda request: service.call("POST", f"/{index}/_bulk", request.body))
+def send_entries(entries: DataFrame, service: SearchService, index: str) -> None:
+    """Send packed entries from the executors, each task one request at a time."""
 
+    def send(rows: Iterable[Row]) -> None:
+        for _, batch in groupby(rows, lambda row: row.batch):
+            service.call("POST", f"/{index}/_bulk", "".join(f"{row.entry}\n" for row in batch))
 
-def reload_index(
-    service: SearchService, alias: str, definition: Mapping[str, Any], fill: Callable[[str], None], documents: int
-) -> IndexSwitch:
-    """Create an index from ``definition``, have ``fill`` write to it, and move ``alias`` there.
+    entries.select("batch", "entry").foreachPartition(send)
 
-    The aliases stay as they are unless the new index ends up with exactly ``documents`` documents.
-    """
-    index, previous_alias = f"{alias}-{uuid.uuid4().hex}", f"{alias}_previous"
+
+def build_index(
+    service: SearchService, definition: Mapping[str, Any], fill: Callable[[str], None], documents: int, index: str
+) -> None:
+    """Create ``index``, have ``fill`` write to it, and fail unless it then holds exactly ``documents``."""
     service.call("PUT", f"/{index}", json.dumps(definition))
     fill(index)
     service.call("POST", f"/{index}/_refresh")
     if (found := service.call("GET", f"/{index}/_count")["count"]) != documents:
         raise PublishError(f"index {index} holds {found} documents instead of {documents}")
 
+
+def serve_version(service: SearchService, alias: str, version: str, build: Callable[[str], None]) -> IndexSwitch:
+    """Point ``alias`` at an index of ``version``, calling ``build`` unless the live or previous one is it."""
+    previous_alias, prefix = f"{alias}_previous", f"{alias}-{version}-"
     live = tuple(service.call("GET", f"/_alias/{alias}", missing_ok=True))
-    retired = tuple(service.call("GET", f"/_alias/{previous_alias}", missing_ok=True))
+    previous = tuple(service.call("GET", f"/_alias/{previous_alias}", missing_ok=True))
+    index = next((name for name in live + previous if name.startswith(prefix)), None)
+    if index in live:
+        return IndexSwitch(index, previous, ())
+    if index is None:
+        index = prefix + uuid.uuid4().hex[:8]
+        build(index)
     actions = [
-        *({"remove": {"index": name, "alias": previous_alias}} for name in retired),
+        *({"remove": {"index": name, "alias": previous_alias}} for name in previous),
         *({"remove": {"index": name, "alias": alias}} for name in live),
         *({"add": {"index": name, "alias": previous_alias}} for name in live),
         {"add": {"index": index, "alias": alias}},
     ]
     service.call("POST", "/_aliases", json.dumps({"actions": actions}))
-    return IndexSwitch(index, live, retired)
+    return IndexSwitch(index, live, tuple(name for name in previous if name != index))

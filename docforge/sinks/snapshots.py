@@ -143,8 +143,8 @@ class Target:
     def compact(self) -> Snapshot | None:
         """Fold all updates into one load, for faster reads. Neither snapshot's documents change."""
         state = self.state()
-        if state.current is None:
-            return None
+        if state.current is None or len(state.current.documents.layers) == 1:
+            return state.current
         compacted = Snapshot(state.current.run_id, *(table.compacted() for table in self._tables(state.current)))
         return self._rewrite(state, compacted, state.previous)
 

@@ -10,13 +10,14 @@ import pytest
 from pyspark import TaskContext
 
 from docforge.errors import PublishError
+from docforge.jobs.catalog_updates import merge_catalog_changes
 from docforge.jobs.deployment import load_search_service
 from docforge.jobs.deployment_sql import EXPORT_REPORT
 from docforge.plans.config import BUNDLED_EXPORTS
 from docforge.plans.runner import Deployment
 from docforge.sinks import search
 from docforge.sinks.documents import Writer
-from docforge.sinks.search import SearchService
+from docforge.sinks.search import IndexSwitch, SearchService
 from tests.support import bag, run_sql
 
 
@@ -58,6 +59,11 @@ class FolderService(SearchService):
         return 200, "{}"
 
 
+def publish_and_load(deployment: Deployment, documents: int) -> IndexSwitch:
+    deployment.target.publish(deployment.target.read().limit(documents))
+    return deployment.load_search_service()
+
+
 @pytest.fixture
 def service(tmp_path):
     return FolderService(str(tmp_path / "service"))
@@ -78,19 +84,26 @@ def test_each_load_fills_a_new_index_and_keeps_the_last_as_previous(deploy, serv
     deployment.run()
     first = service.aliases()["catalog"]
     assert bag(service.documents("catalog")) == bag(deployment.target.read())
-    second, third = (deployment.load_search_service() for _ in range(2))
+    second, third = (publish_and_load(deployment, documents) for documents in (3, 2))
     assert service.aliases() == {"catalog": third.live, "catalog_previous": second.live}
     assert (second.previous, third.retired) == ((first,), (first,))
+    assert deployment.load_search_service() == IndexSwitch(third.live, (second.live,), ())
 
 
-def test_a_rollback_also_moves_the_services_readers_back(deploy, service):
-    deployment = deploy("catalog")
+def test_a_rollback_moves_the_alias_back_without_loading(deploy, service):
+    deployment = deploy("roles")
     deployment.run()
-    good = bag(deployment.target.read())
-    deployment.target.publish(deployment.target.read().limit(1))
-    deployment.load_search_service()
+    good = service.aliases()["roles"]
+    publish_and_load(deployment, documents=1)
     deployment.rollback()
-    assert bag(service.documents("catalog")) == good
+    assert service.aliases()["roles"] == good
+
+
+def test_merged_changes_reach_the_service(spark, deploy, service, awkward_dir):
+    deployment = deploy("catalog")
+    merged = bag(merge_catalog_changes(spark, awkward_dir, deployment.target.root))
+    deployment.load_search_service()
+    assert bag(service.documents("catalog")) == merged
 
 
 def test_an_incomplete_index_never_gets_the_alias(deploy, service):
@@ -99,9 +112,9 @@ def test_an_incomplete_index_never_gets_the_alias(deploy, service):
     assert service.aliases() == {}
 
 
-def test_without_a_service_the_requests_are_only_prepared(spark, awkward_dir):
+def test_without_a_service_the_requests_are_only_stored(spark, awkward_dir):
     requests = load_search_service(spark, awkward_dir)
-    expected = run_sql(f"SELECT target, 'prepared', documents FROM ({EXPORT_REPORT})", awkward_dir)
+    expected = run_sql(f"SELECT target, 'stored', documents FROM ({EXPORT_REPORT})", awkward_dir)
     assert bag(requests.groupBy("alias", "status").sum("documents")) == bag(expected)
 
 

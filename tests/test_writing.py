@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from docforge.jobs.roles import role_bulk_batches
 from docforge.jobs.roles_sql import ROLE_DOCUMENTS
 from docforge.operators.batching import BatchLimits, assign_batches
-from docforge.sinks.bulk import write_bulk_requests
+from docforge.sinks.bulk import pack_entries, write_bulk_requests
 from docforge.sinks.documents import Writer, read_documents
 from tests.awkward import TEXTS
 from tests.support import bag, frame, run_sql, settings, stored_documents, stored_files
@@ -104,5 +104,5 @@ def test_role_requests_hold_each_complete_document_once(spark, data_dir, root):
 
 
 def test_equal_documents_without_an_id_field_get_different_ids(spark, root):
-    write_bulk_requests(frame(spark, "title string", [("same",)] * 6).repartition(2), root)
+    write_bulk_requests(pack_entries(frame(spark, "title string", [("same",)] * 6).repartition(2)), root)
     assert len({header["index"]["_id"] for lines in stored_documents(root) for header in lines[::2]}) == 6
