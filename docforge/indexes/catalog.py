@@ -76,8 +76,8 @@ def replace_courses(documents: LayeredTable, ids: DataFrame, frames: Frames) ->
     return documents.replace_keys(keys, CATALOG.documents(frames))
 
 
-def add_tags(target: Target, courses: DataFrame, tags: DataFrame, run_id: str | None = None) -> None:
-    """Add tag rows to a catalog that was loaded from ``courses`` without any.
+def add_tags(target: Target, frames: Frames, tags: DataFrame, run_id: str | None = None) -> None:
+    """Add tag rows to a catalog that was loaded from ``frames``.
 
     The rows go into the journal, and the courses that they name are rebuilt from all their tags so far.
     """
@@ -85,8 +85,8 @@ def add_tags(target: Target, courses: DataFrame, tags: DataFrame, run_id: str |
     def add(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
         journal = journal.append(with_full_key(tags, COURSE_ID))
         tagged = journal.read_last_layer()
-        frames = only_courses({"courses": courses, "course_tags": journal.read()}, tagged)
-        return replace_courses(documents, tagged, frames), journal
+        after = {**frames, "course_tags": frames["course_tags"].unionByName(journal.read())}
+        return replace_courses(documents, tagged, only_courses(after, tagged)), journal
 
     target.update(add, run_id)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docforge.indexes.catalog import CATALOG, COURSE_ID, summarize
 from docforge.indexes.roles import ROLES
+from docforge.operators.frames import empty_frame
 from docforge.sinks.documents import Writer, read_documents
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_table, read_tables
@@ -23,7 +24,8 @@ def stream_catalog_from_tags(spark: SparkSession, data_dir: str, target_dir: str
     """Keep the published catalog up to date as tag assignments stream in."""
     target = CATALOG.target(spark, target_dir)
     tags = replay_table(spark, data_dir, "course_tags", target.root)
-    documents.follow_tags(read_table(spark, data_dir, "courses"), tags, target).awaitTermination()
+    untagged = {"courses": read_table(spark, data_dir, "courses"), "course_tags": empty_frame(spark, tags.schema)}
+    documents.follow_tags(untagged, tags, target).awaitTermination()
     return target.read()
 
 

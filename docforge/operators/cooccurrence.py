@@ -21,6 +21,9 @@ from docforge.operators.joins import lookup
 from docforge.operators.keys import first_per_key
 from docforge.storage import materialize
 
+ITEMS_PER_TILE = 256
+MAX_TILES = 4096
+
 
 def top_companions(memberships: DataFrame, count: int, tier_ratio: int = 8) -> DataFrame:
     """For ``(group, item)`` rows: ``item``, ``position``, ``companion`` and the number of ``shared`` groups.
@@ -30,7 +33,10 @@ def top_companions(memberships: DataFrame, count: int, tier_ratio: int = 8) -> D
     than ``tier_ratio``, which affects only the work done.
     """
     memberships = memberships.toDF("group", "item").dropna().distinct()
-    tiers = memberships.groupBy("group").agg(F.expr(f"int(log({tier_ratio}, count(*))) AS tier"))
+    tiers = memberships.groupBy("group").agg(
+        F.expr(f"int(log({tier_ratio}, count(*))) AS tier"),
+        F.expr(f"least(ceil(count(*) / {ITEMS_PER_TILE}), {MAX_TILES}) AS tiles"),
+    )
     tiered = materialize(lookup(memberships, tiers, "group", "inner"))
     classes = materialize(_item_classes(tiered))
 
@@ -59,11 +65,20 @@ def _item_classes(tiered: DataFrame) -> DataFrame:
     return classes.withColumn("above", above)
 
 
+def _count_meetings(presence: DataFrame) -> DataFrame:
+    """The groups in which each ``class`` meets each ``other``, added up in the task that finds them.
+
+    A large group is cut into tiles. Spark would not split it, because its work is large but its bytes are few.
+    """
+    ours = presence.selectExpr("group", "class", "pmod(class.half0, tiles) AS tile")
+    theirs = presence.selectExpr("group", "class AS other", "explode(sequence(0, tiles - 1)) AS tile")
+    meetings = ours.join(theirs.hint("merge"), ["group", "tile"])
+    return meetings.groupBy("class", "other").agg(F.count("*").alias("shared"))
+
+
 def _shared_by_classes(tiered: DataFrame, representatives: DataFrame) -> DataFrame:
     """For each ``class`` and ``other`` that meet in a group: their ``shared`` groups from that tier up."""
-    presence = lookup(tiered, representatives, ["item", "tier"], "inner").select("group", "class")
-    meetings = lookup(presence, presence.toDF("group", "other"), "group", "inner")
-    in_tier = materialize(meetings.groupBy("class", "other").agg(F.count("*").alias("shared")))
+    in_tier = materialize(_count_meetings(lookup(tiered, representatives, ["item", "tier"], "inner")))
 
     chains = representatives.select("class", "above")
     chained = lookup(lookup(in_tier, chains, "class"), chains.toDF("other", "other_above"), "other")

@@ -2,7 +2,7 @@
 
 A configuration has ``jobs``, which say what to build, and ``environments``, which say where to read
 and write. An environment may contain ``${NAME}``, filled from given variables or else the process
-environment. Credentials are accepted only in that form.
+environment. Options named like a credential are accepted only in that form.
 """
 
 import json

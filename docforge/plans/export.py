@@ -23,6 +23,9 @@ from docforge.storage import new_folder
 
 log = logging.getLogger(__name__)
 
+# The file formats from which nested documents and their nulls can be read back exactly.
+SNAPSHOT_FORMATS = ("json", "parquet", "orc")
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -61,6 +64,8 @@ class Export:
     spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
+        if self.writer.format not in SNAPSHOT_FORMATS:
+            raise ValueError(f"a target is stored as one of {SNAPSHOT_FORMATS}, not as {self.writer.format!r}")
         defined = {part.view for part in (*self.sources, *self.steps)}
         if unknown := {*self.shape.views(), *self.required_views} - defined:
             raise ValueError(f"no source or step defines the views {sorted(unknown)}")

@@ -89,7 +89,7 @@ class Target:
         while not is_unused(beyond):
             beyond *= 2
         number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
-        return self._read_commit(number) if number else Commit()
+        return Commit(number, **self._read_record(self._commit_path(number))) if number else Commit()
 
     def is_new(self) -> bool:
         """Whether nothing was ever published here."""
@@ -156,9 +156,10 @@ class Target:
         return self._rewrite(state, state.previous, previous=None)
 
     def unused_folders(self) -> list[str]:
-        """Folders that neither snapshot uses, for the owner to expire when no run is open or staged."""
+        """Folders that no snapshot or staged run uses, for the owner to expire while no job is writing."""
         state = self.state()
-        tables = (*self._tables(state.current), *self._tables(state.previous))
+        staged = [self._read_record(self._staged_path(state, run_id))["current"] for run_id in self.staged_runs()]
+        tables = [table for snapshot in (state.current, state.previous, *staged) for table in self._tables(snapshot)]
         used = {layer.folder for table in tables for layer in table.layers}
         return [f"{self.root}/data/{name}" for name in self._files.names(f"{self.root}/data/*") if name not in used]
 
@@ -190,24 +191,24 @@ class Target:
         staged = self._staged_path(state, run_id)
         if not self._files.exists(staged):
             raise PublishError(f"run {run_id} has staged nothing on the current state of {self.root}")
-        self._files.rename(staged, self._commit_path(state.number + 1))
-        return self._read_commit(state.number + 1).current
+        committed = self._commit_path(state.number + 1)
+        self._files.rename(staged, committed)
+        return self._read_record(committed)["current"]
 
     def _rewrite(self, state: Commit, current: Snapshot, previous: Snapshot | None) -> Snapshot:
         self._files.create_text(self._commit_path(state.number + 1), _commit_record(current, previous))
         return current
 
-    def _read_commit(self, number: int) -> Commit:
-        snapshots = {
+    def _read_record(self, path: str) -> dict[str, Snapshot]:
+        return {
             role: Snapshot(
                 stored["run_id"],
                 self._no_documents.as_described(stored["documents"]),
                 self._no_journal.as_described(stored["journal"]),
             )
-            for role, stored in json.loads(self._files.read_text(self._commit_path(number))).items()
+            for role, stored in json.loads(self._files.read_text(path)).items()
             if stored
         }
-        return Commit(number, **snapshots)
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"

@@ -44,10 +44,14 @@ def apply_batches(
     """Call ``apply(batch, run_id)`` for each batch.
 
     After a stop Spark hands over the last batch again. It gets the same run id, which a target that has
-    already committed it ignores.
+    already committed it ignores. A query with new progress numbers its batches anew, so the id names both.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, n: apply(batch, f"batch-{n}"))
-    return start(writer, target.root, interval)
+
+    def apply_numbered(batch: DataFrame, number: int) -> None:
+        query_id = target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"{query_id}-batch-{number}")
+
+    return start(stream.writeStream.outputMode("update").foreachBatch(apply_numbered), target.root, interval)
 
 
 def upsert_batches(

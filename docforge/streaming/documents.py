@@ -1,5 +1,7 @@
 """Keeping search documents up to date from streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,28 +11,21 @@ from docforge.indexes import catalog, roles
 from docforge.indexes.catalog import CATALOG
 from docforge.operators.changes import IS_DELETE
 from docforge.operators.fields import rename_columns
-from docforge.operators.frames import Frames, empty_frame
+from docforge.operators.frames import Frames
 from docforge.sinks.snapshots import Target
 from docforge.streaming.delivery import apply_batches, first_deliveries, start
 
 
-def follow_tags(courses: DataFrame, tags: DataFrame, target: Target, interval: str | None = None) -> StreamingQuery:
-    """Publish all of a fixed ``courses`` table without tags, then add the ``tags`` as they stream in."""
-    CATALOG.load_if_new({"courses": courses, "course_tags": empty_frame(target.spark, tags.schema)}, target)
-
-    def add_tags(batch: DataFrame, run_id: str) -> None:
-        catalog.add_tags(target, courses, batch, run_id)
-
-    return apply_batches(tags, target, add_tags, interval)
+def follow_tags(frames: Frames, tags: DataFrame, target: Target, interval: str | None = None) -> StreamingQuery:
+    """Publish the catalog of ``frames``, then add further ``tags`` to it as they stream in."""
+    CATALOG.load_if_new(frames, target)
+    return apply_batches(tags, target, partial(catalog.add_tags, target, frames), interval)
 
 
 def follow_catalog_changes(frames: Frames, logs: Frames, target: Target, interval: str | None = None) -> StreamingQuery:
     """Publish the catalog of ``frames``, then merge the streams of both change ``logs`` into it."""
     CATALOG.load_if_new(frames, target)
-
-    def merge(batch: DataFrame, run_id: str) -> None:
-        catalog.merge_changes(target, frames, batch, run_id)
-
+    merge = partial(catalog.merge_changes, target, frames)
     return apply_batches(catalog.combined_changes(logs), target, merge, interval)
 
 
@@ -38,11 +33,7 @@ def follow_role_changes(
     frames: Frames, changes: DataFrame, target: Target, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert and delete role documents from a stream of path changes, looking up the levels in ``frames``."""
-
-    def upsert(batch: DataFrame, run_id: str) -> None:
-        roles.upsert_changes(target, frames, batch, run_id)
-
-    return apply_batches(changes, target, upsert, interval)
+    return apply_batches(changes, target, partial(roles.upsert_changes, target, frames), interval)
 
 
 def change_actions(course_changes: DataFrame, max_lateness: str | None = None, spread: int = 1) -> DataFrame:

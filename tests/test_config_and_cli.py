@@ -62,6 +62,7 @@ def test_an_export_needs_only_configuration(spark, awkward_dir, root, settings_f
         (lambda job, environment: job.update(required_views=["absent"]), "absent"),
         (lambda job, environment: job["shape"].update(view="absent"), "absent"),
         (lambda job, environment: job["target"].update(mapping="absent.json"), "absent.json"),
+        (lambda job, environment: job["target"].update(format="csv"), "csv"),
         (lambda job, environment: environment.update(target_location="${ELSEWHERE}"), "ELSEWHERE"),
         (lambda job, environment: environment["source"].update(options={"password": "made-up"}), "password"),
         (lambda job, environment: job["sources"][0].update(options={"auth.pass": "made-up"}), "auth.pass"),

@@ -30,6 +30,17 @@ def test_documents_are_stored_complete_in_bounded_batches(spark, sample_dir, roo
     assert {len(document) for batch in batches for document in batch} == {fields}
 
 
+@pytest.mark.parametrize("export", [CATALOG, ROLES], ids=["catalog", "roles"])
+def test_upper_case_names_decimal_ids_and_instants_give_the_same_documents(frames, export):
+    def like_a_warehouse(table):
+        types = {"bigint": "decimal(38, 0)", "timestamp_ntz": "timestamp"}
+        casts = [f"CAST({name} AS {types.get(kind, kind)}) AS {name.upper()}" for name, kind in table.dtypes]
+        return table.selectExpr(*casts)
+
+    warehouse = {view: like_a_warehouse(table) for view, table in frames.items()}
+    assert bag(export.documents(warehouse)) == bag(export.documents(frames))
+
+
 def test_a_rerun_replaces_the_catalog(spark, awkward_dir, root):
     first = bag(export_course_catalog(spark, awkward_dir, root))
     assert bag(export_course_catalog(spark, awkward_dir, root)) == first == bag(Target(spark, root).read_previous())

@@ -57,6 +57,7 @@ def test_a_stopped_run_is_finished_from_storage_alone(spark, target):
     target.stage(dataset(spark, "y"), run_id="2025-01-01T02:00/a.b")
     assert seen(target) == ("xxxxx", "")
     restarted = Target(spark, target.root)
+    assert restarted.unused_folders() == []
     assert restarted.resume().run_id == "2025-01-01T02:00/a.b"
     assert seen(restarted) == ("yyyyy", "xxxxx")
     assert restarted.resume() is None
