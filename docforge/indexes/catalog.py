@@ -20,6 +20,7 @@ CATALOG = Config(BUNDLED_EXPORTS).export("catalog")
 
 COURSE_ID = "training_object_id"
 LINEAGE = "tag_type_tag_lineage"
+VERSION_PREFERENCE = ("is_latest_training_version IS TRUE", "update_date")
 
 # For each source table: its change log, and the columns that name the row which a change is about.
 CHANGE_LOGS = {
@@ -41,8 +42,11 @@ def summarize(documents: DataFrame) -> DataFrame:
 
 def latest_versions(courses: DataFrame, **totals: Column) -> DataFrame:
     """One row per course id: flagged as latest if any is, then the newest. ``totals`` span all its rows."""
-    prefer = [F.expr("is_latest_training_version IS TRUE"), "update_date"]
-    return keep_greatest(with_full_key(courses, COURSE_ID), COURSE_ID, prefer, totals)
+    latest = keep_greatest(with_full_key(courses, COURSE_ID), COURSE_ID, VERSION_PREFERENCE)
+    if not totals:
+        return latest
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    return latest.join(courses.groupBy(COURSE_ID).agg(*aggregates), COURSE_ID, "left")
 
 
 def with_changes_applied(frames: Frames) -> dict[str, DataFrame]:

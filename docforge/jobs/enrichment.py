@@ -36,7 +36,7 @@ def suggest_course_subject(spark: SparkSession, data_dir: str, held_out_from: st
     totals = [_is_held_out(held_out_from).alias("held_out"), F.expr("1 / count(*) AS weight")]
     facts = frames["courses"].groupBy(COURSE_ID).agg(*totals)
     facts = facts.join(known_subjects(frames["course_tags"]), COURSE_ID, "left")
-    versions = lookup(frames["courses"], facts, COURSE_ID, "inner")
+    versions = lookup(frames["courses"], facts.hint("merge"), COURSE_ID, "inner")
     versions = materialize(versions.select(*facts.columns, distinct_words(*COURSE_TEXTS).alias("words")))
 
     suggested = SubjectModel.train(versions.where("NOT held_out")).suggest(versions)

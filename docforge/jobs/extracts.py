@@ -35,10 +35,16 @@ TAG_GROUP_STEPS = (
 )
 
 
-def extract_source_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_source_query(
+    spark: SparkSession,
+    data_dir: str,
+    source: Source = COURSE_EXTRACT,
+    format: str = "parquet",
+    pushdown: bool = False,
+) -> DataFrame:
     """Read course columns through a source query with pushdown off, in the source's exact types."""
-    with open_views(spark, Connection(location=data_dir, pushdown=False), [COURSE_EXTRACT]):
-        return spark.table(COURSE_EXTRACT.view)
+    with open_views(spark, Connection(format, data_dir, pushdown=pushdown), [source]):
+        return spark.table(source.view)
 
 
 def load_table_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from docforge.indexes.catalog import COURSE_ID, LINEAGE
 from docforge.operators.joins import with_full_key
 from docforge.operators.keys import most_frequent
 
-# The vocabulary is sized so that the model, which every task receives, stays within 64 MB.
+# The model keeps only the commonest words and subjects, so that it stays within 64 MB: every task receives it.
 MAX_VOCABULARY = 2**16
 MAX_WEIGHTS = 2**23
 MAX_SUBJECTS = 2**13
@@ -39,18 +39,17 @@ class SubjectModel:
     def train(cls, examples: DataFrame) -> "SubjectModel":
         """Learn ``known_subject`` from ``words``, each example counting by its ``weight``."""
         examples = with_full_key(examples, "known_subject")
-        subjects = sorted(row[0] for row in examples.select("known_subject").distinct().take(MAX_SUBJECTS + 1))
+        counts = examples.groupBy("known_subject").count().orderBy(F.desc("count"), "known_subject")
+        subjects = [row.known_subject for row in counts.take(MAX_SUBJECTS)]
         if not subjects:
             return cls(subjects)
-        if len(subjects) > MAX_SUBJECTS:
-            raise ValueError(f"more than {MAX_SUBJECTS} subjects are too many to learn")
         vocabulary = min(MAX_VOCABULARY, MAX_WEIGHTS // len(subjects))
         stages = [
             CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocabulary, binary=True),
             NaiveBayes(modelType="complement", weightCol="weight"),
         ]
-        numbered = StringIndexerModel.from_labels(subjects, "known_subject", "label").transform(examples)
-        return cls(subjects, Pipeline(stages=stages).fit(_with_terms(numbered)))
+        numbering = StringIndexerModel.from_labels(subjects, "known_subject", "label", handleInvalid="skip")
+        return cls(subjects, Pipeline(stages=stages).fit(_with_terms(numbering.transform(examples))))
 
     def suggest(self, texts: DataFrame) -> DataFrame:
         """Add ``suggested_subject`` and its ``confidence`` to rows with ``words``; null if nothing was learnt."""

@@ -1,17 +1,16 @@
 """Choosing rows per key.
 
-Every choice is made in each task before the shuffle and once more after it, so a key with very many
-rows sends only a few of them across the network.
+Spark applies a limit on ``row_number`` in each task before the shuffle and once more after it, so a key
+with very many rows sends only a few of them across the network.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docforge.functions.names import quoted
-from docforge.functions.serialize import record
 from docforge.operators.joins import Key, key_columns, with_full_key
 
 
@@ -22,27 +21,19 @@ class MissingId(str, Enum):
     DROP = "drop"
 
 
-def keep_greatest(
-    df: DataFrame, by: Key, prefer: Sequence[str | Column] = (), totals: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """One row per key: the greatest by ``prefer``, then by all columns in order.
+def keep_greatest(df: DataFrame, by: Key, prefer: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the greatest by the SQL expressions in ``prefer``, then by all columns in order.
 
     Nulls are lowest and text goes by code point, so the choice never depends on the order of rows.
-    ``totals`` adds aggregates over all rows of the key, in the same shuffle. The result stays partitioned
-    by the key.
     """
-    keys, totals = key_columns(by), totals or {}
-    ranked = F.struct(*prefer, record([name for name in df.columns if name not in keys]).alias("_row"))
-    aggregates = [F.max(ranked).alias("_greatest"), *[total.alias(name) for name, total in totals.items()]]
-    columns = [quoted(name) if name in keys else f"_greatest._row.{quoted(name)}" for name in df.columns]
-    return df.groupBy(*keys).agg(*aggregates).selectExpr(*columns, *totals)
+    keys = ", ".join(map(quoted, key_columns(by)))
+    order = ", ".join(f"{value} DESC NULLS LAST" for value in (*prefer, *map(quoted, df.columns)))
+    ranked = df.selectExpr("*", f"row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS _rank")
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def key_documents(
-    documents: DataFrame,
-    id_field: str,
-    prefer: Sequence[str | Column] = (),
-    on_missing_id: MissingId = MissingId.ERROR,
+    documents: DataFrame, id_field: str, prefer: Sequence[str] = (), on_missing_id: MissingId = MissingId.ERROR
 ) -> DataFrame:
     """One document per id, chosen here rather than by the order in which an index receives them."""
     if MissingId(on_missing_id) is MissingId.DROP:

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from docforge.storage import is_local
+
 # Applied only where the cluster or spark-submit has made no choice.
 DEFAULTS = {
     # Hash a per-key table whose partitions all prove this small, instead of sorting the wide documents.
@@ -21,7 +23,10 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     # Recording the Python line behind each column takes longer than planning a wide document does.
     builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULTS.items():
+    defaults = dict(DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

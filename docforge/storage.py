@@ -62,6 +62,11 @@ class Files:
             raise PublishError(f"cannot rename {source} to {destination}")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
@@ -71,7 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="docforge-"))
         folder = context.getCheckpointDir()

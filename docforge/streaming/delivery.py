@@ -7,29 +7,40 @@ what has arrived and stops, and its next start goes on from there.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docforge.sinks.snapshots import Target
 
 
-def first_deliveries(
-    changes: DataFrame, scope: Sequence[str] = (), max_lateness: str | None = None, spread: int = 1
-) -> DataFrame:
+def first_deliveries(changes: DataFrame, scope: Sequence[str] = (), max_lateness: str | None = None) -> DataFrame:
     """Each change once, by ``change_id`` within the ``scope`` columns.
 
-    Args:
-        max_lateness: If given, such as ``"4 days"``, ids older than this are forgotten and later changes
-            are dropped. By default every id is remembered and nothing is ever too late.
-        spread: For a source that floods the stream with copies of one change: the number of tasks among
-            which the copies are thinned out first.
+    By default every id is remembered and nothing is ever too late. With a ``max_lateness`` such as
+    ``"4 days"``, older ids are forgotten and changes that come later than that are dropped.
     """
-    key = [*scope, "change_id", "changed_at"]
+    changes = without_nearby_copies(changes, [*scope, "change_id"])
     if max_lateness:
         changes = changes.withWatermark("changed_at", max_lateness)
-    if spread > 1:
-        changes = changes.withColumn("_salt", F.spark_partition_id() % spread).dropDuplicates([*key, "_salt"])
-    return changes.drop("_salt").dropDuplicates(key)
+    return changes.dropDuplicates([*scope, "change_id", "changed_at"])
+
+
+def without_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key within each chunk of some thousand rows, without a shuffle or any state.
+
+    A stream's ``dropDuplicates`` shuffles every copy, so a flood of one change would all go to one task.
+    """
+
+    # Defined here so that it travels by value and needs nothing of this package on the executors.
+    def thin(chunks):
+        import numpy as np
+        import pyarrow as pa
+
+        for chunk in chunks:
+            numbered = pa.table(chunk.select(key).append_column("_row", np.arange(chunk.num_rows)))
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield chunk.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def start(writer: DataStreamWriter, root: str, interval: str | None = None) -> StreamingQuery:

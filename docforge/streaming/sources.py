@@ -19,17 +19,18 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill through a streaming job.
 
-    A table of enough files is read in place. Any other is first cut into pieces under ``work_dir``, once,
-    so that a resumed job finds the same files.
+    A table of enough files is read in place. Any other is first cut into pieces under ``work_dir``, once:
+    a resumed job finds the same pieces, whatever has become of the table.
     """
     path = Connection(location=data_dir).address(table)
     rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    if len(rows.inputFiles()) < batches:
+    files, pieces_dir = len(rows.inputFiles()), f"{work_dir}/replay/{table}"
+    if files < batches or not Target(spark, pieces_dir).is_new():
         piece = BatchLimits(documents=math.ceil(rows.count() / batches) or None)
-        pieces = Target(spark, f"{work_dir}/replay/{table}", Writer("parquet", limits=piece))
+        pieces = Target(spark, pieces_dir, Writer("parquet", limits=piece))
         (path,) = pieces.publish(rows, run_id="replay", allow_empty=True).documents.folders()
-        rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    return watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches) or 1)
+        files = len(pieces.read().inputFiles())
+    return watch_folder(spark, path, table, math.ceil(files / batches) or 1)
 
 
 def replay_tables(spark: SparkSession, data_dir: str, work_dir: str, *tables: str) -> dict[str, DataFrame]:
