@@ -14,7 +14,7 @@ from docforge.learning.hours import TRAITS, with_estimated_hours
 from docforge.learning.subjects import SubjectModel, known_subjects
 from docforge.operators.joins import lookup
 from docforge.operators.keys import MissingId, key_documents
-from docforge.operators.relevance import best_matches
+from docforge.operators.relevance import best_matches, weighted_terms
 from docforge.sources.connection import read_table, read_tables
 from docforge.storage import materialize
 
@@ -60,34 +60,37 @@ def match_courses_to_role_paths(spark: SparkSession, data_dir: str, count: int =
     """Recommend courses for each role path: those of its subject that share its most telling word.
 
     A path's subject is learnt from the tagged courses, and so is that of a course without a subject tag.
-    A course is judged by its latest version and all of its tags. ``matched_term`` says why it was chosen.
+    A path's words are sought in each course's latest version, and those of its name also in the course's tags.
+    ``matched_term`` says why a course was chosen.
     """
     frames = read_tables(spark, data_dir, "courses", "course_tags", "role_paths")
-    courses = materialize(_course_texts(frames["courses"], frames["course_tags"]))
+    latest = latest_versions(frames["courses"].select(COURSE_ID, *COURSE_TEXTS, *VERSION_ORDER))
+    tagged = latest.join(known_subjects(frames["course_tags"]), COURSE_ID, "left")
+    courses = materialize(tagged.select(*_as_words(COURSE_ID, COURSE_TEXTS), "known_subject"))
     model = SubjectModel.train(courses.withColumn("weight", F.lit(1.0)))
-    documents = model.suggest(courses).selectExpr(
-        f"{COURSE_ID} AS id",
-        "coalesce(known_subject, suggested_subject) AS topic",
-        "heading",
-        "array_union(words, coalesce(tag_words, array())) AS words",
-    )
-    paths = frames["role_paths"].select(PATH_ID, SUB_CATEGORY_ID, *PATH_TEXTS)
-    paths = key_documents(paths, PATH_ID, on_missing_id=MissingId.DROP).select(PATH_ID, *_split(PATH_TEXTS))
-    queries = model.suggest(paths).selectExpr(f"{PATH_ID} AS id", "suggested_subject AS topic", "heading", "words")
-    matches = best_matches(queries, materialize(documents), count)
+    courses = materialize(model.suggest(courses).withColumn("topic", F.coalesce("known_subject", "suggested_subject")))
+
+    paths = key_documents(frames["role_paths"], PATH_ID, [SUB_CATEGORY_ID], MissingId.DROP)
+    paths = model.suggest(paths.select(*_as_words(PATH_ID, PATH_TEXTS)))
+    paths = materialize(paths.withColumnRenamed("suggested_subject", "topic"))
+
+    queries = weighted_terms(paths).union(_as_tags(weighted_terms(paths.withColumn("words", F.col("heading")))))
+    postings = weighted_terms(courses).union(_as_tags(_tag_terms(frames["course_tags"], courses)))
+    matches = best_matches(queries, postings, courses.count(), count)
     return matches.toDF(PATH_ID, "position", COURSE_ID, "score", "subject", "matched_term")
 
 
-def _split(texts: tuple[str, ...]) -> list[Column]:
-    return [distinct_words(texts[0]).alias("heading"), distinct_words(*texts).alias("words")]
+def _as_words(key: str, texts: tuple[str, ...]) -> list[Column]:
+    return [F.col(key).alias("id"), distinct_words(texts[0]).alias("heading"), distinct_words(*texts).alias("words")]
 
 
-def _course_texts(courses: DataFrame, tags: DataFrame) -> DataFrame:
-    latest = latest_versions(courses.select(COURSE_ID, *COURSE_TEXTS, *VERSION_ORDER))
-    lineages = tags.select(COURSE_ID, LINEAGE).distinct()
-    tag_words = lineages.select(COURSE_ID, F.explode(distinct_words(LINEAGE)).alias("word")).groupBy(COURSE_ID)
-    return (
-        latest.select(COURSE_ID, *_split(COURSE_TEXTS))
-        .join(tag_words.agg(F.collect_set("word").alias("tag_words")), COURSE_ID, "left")
-        .join(known_subjects(tags), COURSE_ID, "left")
-    )
+def _tag_terms(tags: DataFrame, courses: DataFrame) -> DataFrame:
+    """The words of each course's tags, weighed as one text. They stay rows, as a course may have any number."""
+    lineages = tags.selectExpr(f"{COURSE_ID} AS id", LINEAGE).distinct()
+    terms = lineages.select("id", F.explode(distinct_words(LINEAGE)).alias("term")).distinct()
+    weights = terms.groupBy("id").agg(F.expr("1 / sqrt(count(*)) AS weight")).join(courses.select("id", "topic"), "id")
+    return lookup(terms, weights, "id", "inner").select("id", "topic", "term", "weight")
+
+
+def _as_tags(terms: DataFrame) -> DataFrame:
+    return terms.withColumn("term", F.concat(F.lit("tag:"), "term"))

@@ -28,8 +28,9 @@ def largest_documents(spark: SparkSession, data_dir: str, count: int = 100) -> D
     """List the largest catalog documents, which are the ones that may exceed a request limit."""
     sizes = document_sizes(read_tables(spark, data_dir, "courses", "course_tags"))
     largest_first = [F.desc("total_bytes"), F.asc_nulls_last(COURSE_ID)]
-    position = F.row_number().over(Window.orderBy(*largest_first)).alias("position")
     largest = sizes.orderBy(*largest_first).limit(count)
+    # Each task keeps only its own largest, so this window sees no more than ``count`` rows.
+    position = F.row_number().over(Window.orderBy(*largest_first)).alias("position")
     return largest.select(position, F.col(COURSE_ID).alias("trainingObjectId"), "total_bytes", "tag_bytes", "tag_count")
 
 

@@ -78,6 +78,7 @@ def _with_next_time_in_slices(changes: DataFrame, keys: list[str]) -> DataFrame:
     ranged = changes.repartitionByRange(*keys, *CHANGE_ORDER)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     firsts = sliced.groupBy("_slice").agg(F.min(record([*keys, "changed_at"])).alias("first"))
+    # One row per slice, so this window is as small as the number of tasks.
     following = firsts.withColumn("first", F.lead("first").over(Window.orderBy("_slice")))
     handover = following.select("_slice", "first.*").withColumnRenamed("changed_at", "_handover")
     joined = lookup(sliced, handover, ["_slice", *keys])

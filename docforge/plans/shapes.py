@@ -107,7 +107,10 @@ class HierarchyShape:
 
 @dataclass(frozen=True)
 class FlatShape:
-    """One document per row of a view, or one per id if ``id_field`` is given. Suits the result of SQL steps."""
+    """One document per row of a view, or one per id if ``id_field`` is given. Suits the result of SQL steps.
+
+    Among the rows of an id, the greatest by the SQL expressions in ``prefer`` wins.
+    """
 
     view: str
     fields: FieldNames | None = None

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from docforge.functions.serialize import json_document
 from docforge.operators.batching import BatchLimits, assign_batches
 
+# The most that one bulk request holds unless told otherwise: 1,000 documents and 5 MB.
 REQUEST_LIMITS = BatchLimits(documents=1000, bytes=5 * 1024 * 1024)
 
 

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from docforge.errors import PublishError
 from docforge.sinks.documents import Writer, read_documents
 from docforge.storage import Files
 
@@ -28,7 +29,9 @@ class DeltaFeed:
 
     def watermark(self) -> str:
         """The stored watermark, as UTC text like ``2024-07-01T12:00:00Z``."""
-        return json.loads(self._files.read_text(f"{self.root}/watermarks/{self._records()[-1]}"))["watermark"]
+        if not (records := self._records()):
+            raise PublishError(f"the feed in {self.root} has no watermark yet")
+        return json.loads(self._files.read_text(f"{self.root}/watermarks/{records[-1]}"))["watermark"]
 
     def export(self, documents: DataFrame, time_field: str) -> DataFrame:
         """Write a delta, advance the watermark to its newest ``time_field``, and return what was written."""

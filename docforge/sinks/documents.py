@@ -11,7 +11,7 @@ from docforge.functions.serialize import EXPLICIT_NULLS, json_document
 from docforge.operators.batching import BatchLimits, assign_batches
 
 # Overwriting is not offered: it destroys the old documents before the new ones are known to be good.
-WRITE_MODES = ("append", "errorifexists", "ignore")
+WRITE_MODES = ("append", "errorifexists")
 
 
 @dataclass(frozen=True)

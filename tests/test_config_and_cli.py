@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from docforge.cli import main
+from docforge.cli import available_jobs, main
 from docforge.errors import ConfigError
 from docforge.plans.config import BUNDLED_EXPORTS, Config
 from docforge.plans.runner import Deployment
@@ -121,6 +121,11 @@ def test_an_unknown_environment_or_unreadable_configuration_fails(command, root,
     assert not Path(root).exists()
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in available_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_ready_made_jobs_are_listed_and_run(spark, tiny_dir, root, capsys):
     assert main(["list"]) == 0
     assert "largest_documents: List the largest" in capsys.readouterr().out

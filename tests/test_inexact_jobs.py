@@ -18,7 +18,7 @@ from docforge.jobs.conversion import catalog_json_documents
 from docforge.jobs.sizing import approx_field_cardinality
 from docforge.jobs.sizing_sql import EXACT_CARDINALITIES
 from docforge.operators.profile import estimate_cardinalities, heavy_values
-from docforge.operators.relevance import best_matches
+from docforge.operators.relevance import best_matches, weighted_terms
 from tests.awkward import write_table
 from tests.support import assert_matches_sql, bag, day, frame, run_sql, stored_files
 
@@ -137,7 +137,8 @@ def test_best_matches_equal_scoring_every_pair(spark):
         return max((weight(query, term) * offer for term, offer in offers.items()), default=0)
 
     schema = "id int, topic string, heading array<string>, words array<string>"
-    matches = sorted(best_matches(frame(spark, schema, queries), frame(spark, schema, documents), 3).collect())
+    query_terms, postings = (weighted_terms(frame(spark, schema, texts)) for texts in (queries, documents))
+    matches = sorted(best_matches(query_terms, postings, len(documents), 3).collect())
     for query in queries:
         found = [match for match in matches if match.query == query[0]]
         best = sorted(filter(None, (score(query, document) for document in documents)), reverse=True)[:3]
@@ -146,6 +147,25 @@ def test_best_matches_equal_scoring_every_pair(spark):
         assert len({match.document for match in found}) == len(found)
 
 
+def test_a_course_is_found_by_its_title_its_description_or_its_tags(spark, tiny_dir, tmp_path):
+    tables = {
+        "courses": [
+            {"training_object_id": "titled", "training_title": "Audit"},
+            {"training_object_id": "described", "training_description2": "How to close a ledger in five easy steps"},
+            {"training_object_id": "tagged", "training_title": "Module 7"},
+            {"training_object_id": "unrelated", "training_title": "Cooking"},
+        ],
+        "course_tags": [{"training_object_id": "tagged", "tag_type_tag_lineage": "Skill > Audit"}],
+        "role_paths": [{"job_role_path_id": 1, "job_role_path_name": "Audit Lead", "job_role_path_desc": "Ledger"}],
+    }
+    for table, rows in tables.items():
+        write_table(tmp_path, table, rows, tiny_dir)
+    matches = enrichment.match_courses_to_role_paths(spark, str(tmp_path))
+    assert bag(matches.select("position", "training_object_id", "matched_term")) == bag(
+        [(1, "titled", "audit"), (2, "tagged", "tag:audit"), (3, "described", "ledger")]
+    )
+
+
 def test_paths_get_distinct_courses_of_their_subject(spark, data_dir, sample_dir):
     matches = enrichment.match_courses_to_role_paths(spark, data_dir).collect()
     subjects = {course: subject for course, subject, _ in bag(run_sql(enrichment_sql.KNOWN_SUBJECTS, data_dir))}
