@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docforge.functions.text import total_text_size
+from docforge.functions.text import is_one_of, total_text_size
 from docforge.operators.changes import apply_changes, apply_latest_changes
 from docforge.operators.compare import compare_documents
 from docforge.operators.frames import Frames, labelled, union_all
@@ -28,6 +28,9 @@ CHANGE_LOGS = {
     "course_tags": ("tag_changes", [COURSE_ID, LINEAGE]),
 }
 
+# The longest list of values that every common database accepts in a filter.
+MAX_FILTER_IDS = 1000
+
 
 def course_documents(courses: DataFrame) -> DataFrame:
     """Course rows as documents of their own fields, without tags."""
@@ -59,6 +62,19 @@ def only_courses(frames: Frames, ids: DataFrame, match_nulls: bool = False) -> d
     return {table: matching(frames[table], ids, COURSE_ID, match_nulls) for table in CHANGE_LOGS}
 
 
+def touched_courses(frames: Frames, journal: LayeredTable) -> dict[str, DataFrame]:
+    """``only_courses`` for those in the journal's last layer.
+
+    Few enough ids are also sent to the sources as a filter, so that a database or a table that is sorted
+    by id need not hand over all of its rows for a small update.
+    """
+    touched = journal.read_last_layer()
+    if journal.layers[-1].rows <= MAX_FILTER_IDS:
+        is_touched = is_one_of(COURSE_ID, {row[0] for row in touched.select(COURSE_ID).collect()})
+        frames = {table: frames[table].where(is_touched) for table in CHANGE_LOGS}
+    return only_courses(frames, touched)
+
+
 def documents_changed_since(frames: Frames, watermark: str) -> DataFrame:
     """The complete documents whose ``lastUpdateDate`` is at or after ``watermark``.
 
@@ -88,9 +104,8 @@ def add_tags(target: Target, frames: Frames, tags: DataFrame, run_id: str | None
 
     def add(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
         journal = journal.append(with_full_key(tags, COURSE_ID))
-        tagged = journal.read_last_layer()
         after = {**frames, "course_tags": frames["course_tags"].unionByName(journal.read())}
-        return replace_courses(documents, tagged, only_courses(after, tagged)), journal
+        return replace_courses(documents, journal.read_last_layer(), touched_courses(after, journal)), journal
 
     target.update(add, run_id)
 
@@ -111,7 +126,7 @@ def merge_changes(target: Target, frames: Frames, changes: DataFrame, run_id: st
     def merge(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
         journal = record_changes(journal, changes, COURSE_ID, ["changed_table", COURSE_ID, LINEAGE])
         latest = journal.read_last_layer()
-        before = only_courses(frames, latest)
+        before = touched_courses(frames, journal)
         after = {
             table: apply_latest_changes(before[table], latest.where(f"changed_table = '{table}'"), key)
             for table, (_, key) in CHANGE_LOGS.items()

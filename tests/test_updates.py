@@ -14,9 +14,11 @@ from docforge.jobs.roles_sql import ROLE_DOCUMENTS
 from docforge.operators.changes import state_history
 from docforge.operators.compare import compare_documents
 from docforge.sinks.deltas import DeltaFeed
+from docforge.sinks.documents import Writer
+from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_table, read_tables
-from tests.support import assert_matches_sql, bag, failing, frame, settings
+from tests.support import assert_matches_sql, bag, executed_plan, failing, frame, settings
 
 NEWER_FIRST = ["changed_at >= TIMESTAMP '2024-11-03 04:15:00Z'", "changed_at < TIMESTAMP '2024-11-03 04:15:00Z'"]
 
@@ -34,6 +36,18 @@ def test_merging_newer_changes_first_and_all_again_equals_a_reload(spark, awkwar
     assert_matches_sql(again, CATALOG_AFTER_CHANGES, awkward_dir)
 
 
+def test_a_small_update_asks_the_source_only_for_its_courses(spark, awkward_dir, root, monkeypatch):
+    frames = read_tables(spark, awkward_dir, "courses", "course_tags")
+    ids = frame(spark, "training_object_id string", zip(["c1 ", "", "😀", "it's \\"]))
+    journal = LayeredTable(spark, root, Writer("parquet"), max_updates=8).append(ids)
+    filtered = catalog.touched_courses(frames, journal)["course_tags"]
+    assert "In(training_object_id" in executed_plan(filtered)
+    monkeypatch.setattr(catalog, "MAX_FILTER_IDS", 3)
+    joined = catalog.touched_courses(frames, journal)["course_tags"]
+    assert "In(training_object_id" not in executed_plan(joined)
+    assert bag(filtered) == bag(joined) != bag([])
+
+
 def test_a_full_reload_forgets_the_changes_merged_before_it(spark, awkward_dir, root):
     frames, target = read_tables(spark, awkward_dir, *catalog_updates.TABLES_AND_LOGS), CATALOG.target(spark, root)
     catalog_updates.merge_catalog_changes(spark, awkward_dir, root)
