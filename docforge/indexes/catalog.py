@@ -119,19 +119,20 @@ def combined_changes(logs: Frames) -> DataFrame:
 def merge_changes(target: Target, frames: Frames, changes: DataFrame, run_id: str | None = None) -> None:
     """Bring a catalog that was loaded from ``frames`` up to date with ``combined_changes``.
 
-    Only the courses that the changes name are rebuilt, from their source rows and every change to them
+    Only the courses that the changes alter are rebuilt, from their source rows and every change to them
     so far. The result is that of a full reload, in whatever portions and order the changes come.
     """
 
     def merge(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
-        journal = record_changes(journal, changes, COURSE_ID, ["changed_table", COURSE_ID, LINEAGE])
-        latest = journal.read_last_layer()
-        before = touched_courses(frames, journal)
+        recorded = record_changes(journal, changes, COURSE_ID, ["changed_table", COURSE_ID, LINEAGE])
+        if not recorded.layers[-1].rows:
+            return documents, journal
+        latest, before = recorded.read_last_layer(), touched_courses(frames, recorded)
         after = {
             table: apply_latest_changes(before[table], latest.where(f"changed_table = '{table}'"), key)
             for table, (_, key) in CHANGE_LOGS.items()
         }
-        return replace_courses(documents, latest, after), journal
+        return replace_courses(documents, latest, after), recorded
 
     target.update(merge, run_id)
 

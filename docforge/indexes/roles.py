@@ -45,9 +45,11 @@ def upsert_changes(target: Target, frames: Frames, changes: DataFrame, run_id: s
     """
 
     def upsert(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
-        journal = record_changes(journal, with_full_key(changes, PATH_ID), PATH_ID, PATH_ID)
-        latest = journal.read_last_layer()
+        recorded = record_changes(journal, with_full_key(changes, PATH_ID), PATH_ID, PATH_ID)
+        if not recorded.layers[-1].rows:
+            return documents, journal
+        latest = recorded.read_last_layer()
         rebuilt = ROLES.documents({**frames, "role_paths": upserted_rows(latest)})
-        return documents.replace_keys(latest.selectExpr(f"{PATH_ID} AS jobRolePathId"), rebuilt), journal
+        return documents.replace_keys(latest.selectExpr(f"{PATH_ID} AS jobRolePathId"), rebuilt), recorded
 
     target.update(upsert, run_id)

@@ -18,7 +18,7 @@ from docforge.sources.connection import Connection, read_tables
 from docforge.storage import new_folder
 
 TABLES_AND_LOGS = ("courses", "course_tags", "course_changes", "tag_changes")
-COMPACT_MAPPING = f"{BUNDLED}mappings/compact_catalog.json"
+SLIM_MAPPING = f"{BUNDLED}mappings/slim_catalog.json"
 
 
 def refresh_catalog_keep_previous(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -63,18 +63,18 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str, target_dir: str |
 
 
 def reindex_to_new_mapping(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Migrate the catalog to a compact mapping from its published documents alone, and switch readers."""
+    """Migrate the catalog to a slimmer mapping from its published documents alone, and switch readers."""
     live = CATALOG.target(spark, target_dir)
     if live.is_new():
         CATALOG.run(Connection(location=data_dir), live)
-    schema = mapping_schema(read_json(COMPACT_MAPPING))
+    schema = mapping_schema(read_json(SLIM_MAPPING))
     remapped = Target(spark, live.root, CATALOG.writer, schema)
     if (published := remapped.read()).columns != schema.names:
-        remapped.publish(compact_documents(published), allow_empty=True)
+        remapped.publish(slim_documents(published), allow_empty=True)
     return remapped.read()
 
 
-def compact_documents(documents: DataFrame) -> DataFrame:
+def slim_documents(documents: DataFrame) -> DataFrame:
     """Catalog documents with a true date, a plain list of distinct tags and a numeric update time."""
     lineages = "array_distinct(array_compact(trainingTaxonomies.tagTypeTagLineage))"
     return documents.select(

@@ -35,7 +35,7 @@ CHANGED_COURSE_IDS = f"""
     UNION ALL
     SELECT trainingObjectId, 'removed', NULL, NULL, NULL FROM earlier ANTI JOIN later USING (trainingObjectId)"""
 
-COMPACT_CATALOG = f"""
+SLIM_CATALOG = f"""
     WITH tags AS (
         SELECT training_object_id, max(update_date) AS newest_tag,
                list_sort(list_distinct(list(tag_type_tag_lineage))) AS lineages

@@ -9,15 +9,18 @@ from docforge.sinks.layers import LayeredTable
 
 
 def record_changes(journal: LayeredTable, changes: DataFrame, entity: str, key: Key) -> LayeredTable:
-    """The journal with ``changes`` in it. Its last layer holds all it knows of the entities that they touch.
+    """The journal with ``changes`` in it. Its last layer holds all it knows of the entities that they alter.
 
-    Deletes stay in the journal, so an older change that arrives later undoes nothing. Recording the
-    same changes again, or in other portions, leaves the same journal.
+    A change that is already recorded, or older than the recorded one, alters nothing. Deletes stay in the
+    journal, so that holds for them too.
 
     Args:
         entity: The column that names the documents which a change affects.
         key: The columns, ``entity`` among them, that name the row which a change is about.
     """
-    if journal.layers:
-        changes = matching(journal.read(), changes, entity).unionByName(changes)
-    return journal.upsert(keep_greatest(changes, key, CHANGE_ORDER), [entity])
+    if not journal.layers:
+        return journal.upsert(keep_greatest(changes, key, CHANGE_ORDER), [entity])
+    known = matching(journal.read(), changes, entity).selectExpr("*", "true AS _known")
+    both = known.unionByName(changes.selectExpr("*", "false AS _known"))
+    latest = keep_greatest(both, key, [*CHANGE_ORDER, "_known"])
+    return journal.upsert(matching(latest, latest.where("NOT _known"), entity).drop("_known"), [entity])

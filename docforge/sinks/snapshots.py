@@ -131,10 +131,14 @@ class Target:
             raise PublishError(f"several runs are staged in {self.root}; promote one of {staged}")
         return self.promote(staged[0]) if staged else None
 
-    def update(self, change: Update, run_id: str | None = None) -> Snapshot:
-        """Commit, both or neither, the tables that ``change(documents, journal)`` makes of the current ones."""
+    def update(self, change: Update, run_id: str | None = None) -> Snapshot | None:
+        """Commit, both or neither, the tables that ``change(documents, journal)`` makes of the current ones.
+
+        If it returns them as they were, there is no commit and the previous snapshot stays what it is.
+        """
         state = self.state()
-        return self._commit(state, self._prepare(state, change, run_id))
+        run_id = self._prepare(state, change, run_id)
+        return self._commit(state, run_id) if self._has_written(state, run_id) else state.current
 
     def upsert(self, rows: DataFrame, key: Sequence[str], run_id: str | None = None) -> Snapshot:
         """Add documents in place of all earlier ones with the same ``key``."""
@@ -181,8 +185,10 @@ class Target:
     def _prepare(self, state: Commit, change: Update, run_id: str | None) -> str:
         run_id = run_id or uuid.uuid4().hex
         if not self._has_written(state, run_id):
-            changed = Snapshot(run_id, *change(*self._tables(state.current)))
-            self._files.create_text(self._staged_path(state, run_id), _commit_record(changed, state.current))
+            before = self._tables(state.current)
+            if (after := change(*before)) != before:
+                record = _commit_record(Snapshot(run_id, *after), state.current)
+                self._files.create_text(self._staged_path(state, run_id), record)
         return run_id
 
     def _commit(self, state: Commit, run_id: str) -> Snapshot:

@@ -60,7 +60,7 @@ STATEMENTS = {
     catalog_updates.catalog_delta_since_watermark: catalog_updates_sql.CATALOG_DELTA,
     catalog_updates.merge_catalog_changes: catalog_updates_sql.CATALOG_AFTER_CHANGES,
     catalog_updates.catalog_snapshot_diff: catalog_updates_sql.CHANGED_COURSE_IDS,
-    catalog_updates.reindex_to_new_mapping: catalog_updates_sql.COMPACT_CATALOG,
+    catalog_updates.reindex_to_new_mapping: catalog_updates_sql.SLIM_CATALOG,
     role_updates.refresh_roles_after_stop: role_updates_sql.ROLES_BEFORE_AND_AFTER_SWITCH,
     role_updates.upsert_role_documents: role_updates_sql.ROLES_AFTER_CHANGES,
     role_updates.role_field_diff: role_updates_sql.CHANGED_PATH_FIELDS,

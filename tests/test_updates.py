@@ -34,6 +34,16 @@ def test_merging_newer_changes_first_and_all_again_equals_a_reload(spark, awkwar
     assert_matches_sql(target.read(), CATALOG_AFTER_CHANGES, awkward_dir)
     again = catalog_updates.merge_catalog_changes(spark, awkward_dir, root)
     assert_matches_sql(again, CATALOG_AFTER_CHANGES, awkward_dir)
+    assert target.state().number == 1 + len(NEWER_FIRST)
+
+
+def test_many_small_merges_equal_a_reload_although_documents_and_journal_are_folded(spark, awkward_dir, root):
+    frames = read_tables(spark, awkward_dir, *catalog_updates.TABLES_AND_LOGS)
+    target = Target(spark, root, CATALOG.writer, CATALOG.schema, max_updates=1)
+    CATALOG.publish(frames, target)
+    for portion in ("change_id >= 6", "change_id < 2", "change_id < 4", "change_id < 6"):
+        catalog.merge_changes(target, frames, catalog.combined_changes(frames).where(portion))
+    assert_matches_sql(target.read(), CATALOG_AFTER_CHANGES, awkward_dir)
 
 
 def test_a_small_update_asks_the_source_only_for_its_courses(spark, awkward_dir, root, monkeypatch):
@@ -71,6 +81,7 @@ def test_upserting_newer_changes_first_and_all_again_equals_a_reload(spark, awkw
         roles.upsert_changes(target, frames, frames["role_path_changes"].where(portion))
     assert_matches_sql(target.read(), ROLES_AFTER_CHANGES, awkward_dir)
     assert_matches_sql(role_updates.upsert_role_documents(spark, awkward_dir, root), ROLES_AFTER_CHANGES, awkward_dir)
+    assert target.state().number == 1 + len(NEWER_FIRST)
 
 
 @pytest.mark.parametrize(
