@@ -1,8 +1,7 @@
 """Running a configured export in one of its environments."""
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,6 +12,7 @@ from docforge.operators.batching import BatchLimits
 from docforge.operators.fields import conform
 from docforge.plans.config import Config, Environment
 from docforge.plans.export import Export, Outcome
+from docforge.session import session_settings
 from docforge.sinks.bulk import REQUEST_LIMITS, pack_entries
 from docforge.sinks.search import IndexSwitch, build_index, send_entries, serve_version
 from docforge.sinks.snapshots import Target
@@ -41,7 +41,7 @@ class Deployment:
 
     def run(self, run_id: str | None = None) -> Outcome:
         """Publish to the target and, if the environment has a search service, load that from it."""
-        with _session_settings(self.target.spark, self.export.spark_settings):
+        with session_settings(self.target.spark, self.export.spark_settings):
             outcome = self.export.run(self.environment.source, self.target, run_id)
         if outcome.status == "published":
             self.load_search_service()
@@ -81,18 +81,3 @@ class Deployment:
         switch = serve_version(service, self.export.name, layer.folder, build)
         log.info("%s is served from %s; no longer needed: %s", self.export.name, switch.live, switch.retired)
         return switch
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

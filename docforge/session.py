@@ -1,11 +1,10 @@
 """A Spark session with settings that suit these jobs. The library works in any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from docforge.storage import is_local
-
 # Applied only where the cluster or spark-submit has made no choice.
 DEFAULTS = {
     # Hash a per-key table whose partitions all prove this small, instead of sorting the wide documents.
@@ -23,10 +22,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     # Recording the Python line behind each column takes longer than planning a wide document does.
     builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    defaults = dict(DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

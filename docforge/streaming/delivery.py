@@ -6,10 +6,14 @@ what has arrived and stops, and its next start goes on from there.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from docforge.session import session_settings
 from docforge.sinks.snapshots import Target
+from docforge.storage import is_local
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def first_deliveries(changes: DataFrame, scope: Sequence[str] = (), max_lateness: str | None = None) -> DataFrame:
@@ -43,10 +47,16 @@ def without_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema)
 
 
-def start(writer: DataStreamWriter, root: str, interval: str | None = None) -> StreamingQuery:
-    """Start a query whose progress is saved under ``root``."""
+def start(spark: SparkSession, writer: DataStreamWriter, root: str, interval: str | None = None) -> StreamingQuery:
+    """Start a query whose progress is saved under ``root``.
+
+    Its state has one partition per shuffle partition for good. A local session that has not chosen that
+    number gets one per core, since Spark's default of 200 is never coalesced for state.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
+    is_untuned = is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    with session_settings(spark, {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism} if is_untuned else {}):
+        return writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
 
 
 def apply_batches(
@@ -62,7 +72,8 @@ def apply_batches(
         query_id = target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(batch, f"{query_id}-batch-{number}")
 
-    return start(stream.writeStream.outputMode("update").foreachBatch(apply_numbered), target.root, interval)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_numbered)
+    return start(stream.sparkSession, writer, target.root, interval)
 
 
 def upsert_batches(

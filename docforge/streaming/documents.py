@@ -48,4 +48,4 @@ def change_actions(course_changes: DataFrame, max_lateness: str | None = None) -
 def append_actions(actions: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Append actions as JSON to ``<root>/actions``. Spark shows readers only the files of whole batches."""
     writer = actions.writeStream.format("json").options(path=f"{root}/actions", **EXPLICIT_NULLS)
-    return start(writer, root, interval)
+    return start(actions.sparkSession, writer, root, interval)

@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from docforge.session import build_session
+from docforge.session import build_session, session_settings
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import settings
 
 # Everything that a result must not depend on, set the other way.
 UNUSUAL_SESSION = {
@@ -59,7 +58,7 @@ def empty_dir(tmp_path_factory, tiny_dir) -> str:
 @pytest.fixture(scope="class", params=["sample", "awkward", "empty"])
 def data_dir(request, spark):
     """Each set of tables in turn, the awkward one in an unusual session."""
-    with settings(spark, UNUSUAL_SESSION if request.param == "awkward" else {}):
+    with session_settings(spark, UNUSUAL_SESSION if request.param == "awkward" else {}):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 

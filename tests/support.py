@@ -4,7 +4,6 @@ import datetime
 import json
 import math
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -57,19 +56,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert not unexpected and not missing, f"unexpected {str(unexpected)[:1500]}\nmissing {str(missing)[:1500]}"
 
 
-@contextmanager
-def settings(spark, values: dict):
-    """Session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def executed_plan(df: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     df.collect()

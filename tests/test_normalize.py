@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from docforge.functions.numbers import Overflow, narrow_integer
 from docforge.functions.times import date_from_iso, epoch_seconds_from_iso
 from docforge.operators.normalize import normalize_types
-from tests.support import at, bag, day, frame, settings
+from docforge.session import session_settings
+from tests.support import at, bag, day, frame
 
 
 @pytest.fixture(params=[("UTC", "true"), ("America/New_York", "false")], ids=["utc-strict", "new-york-lenient"])
 def any_session(request, spark):
     zone, ansi = request.param
-    with settings(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
+    with session_settings(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
         yield spark
 
 

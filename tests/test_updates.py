@@ -13,12 +13,13 @@ from docforge.jobs.role_updates_sql import ROLES_AFTER_CHANGES
 from docforge.jobs.roles_sql import ROLE_DOCUMENTS
 from docforge.operators.changes import state_history
 from docforge.operators.compare import compare_documents
+from docforge.session import session_settings
 from docforge.sinks.deltas import DeltaFeed
 from docforge.sinks.documents import Writer
 from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_table, read_tables
-from tests.support import assert_matches_sql, bag, executed_plan, failing, frame, settings
+from tests.support import assert_matches_sql, bag, executed_plan, failing, frame
 
 NEWER_FIRST = ["changed_at >= TIMESTAMP '2024-11-03 04:15:00Z'", "changed_at < TIMESTAMP '2024-11-03 04:15:00Z'"]
 
@@ -137,7 +138,7 @@ def test_the_next_delta_starts_from_the_stored_watermark(spark, sample_dir, root
 def test_history_is_the_same_when_a_key_is_ordered_by_several_tasks(spark, sample_dir):
     log = read_table(spark, sample_dir, "role_path_changes")
     crowded = log.withColumn(PATH_ID, F.expr(f"if({PATH_ID} % 5 < 3, {PATH_ID} % 5, {PATH_ID})"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert bag(state_history(crowded, PATH_ID, busy_above=10)) == bag(state_history(crowded, PATH_ID))
 
 

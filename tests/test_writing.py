@@ -8,10 +8,11 @@ from pyspark import TaskContext
 from docforge.jobs.roles import role_bulk_batches
 from docforge.jobs.roles_sql import ROLE_DOCUMENTS
 from docforge.operators.batching import BatchLimits, assign_batches
+from docforge.session import session_settings
 from docforge.sinks.bulk import pack_entries, write_bulk_requests
 from docforge.sinks.documents import Writer, read_documents
 from tests.awkward import TEXTS
-from tests.support import bag, frame, run_sql, settings, stored_documents, stored_files
+from tests.support import bag, frame, run_sql, stored_documents, stored_files
 
 
 def pack_one_by_one(sizes: list[int], limits: BatchLimits) -> list[int]:
@@ -35,7 +36,7 @@ def assert_packed(entries, limits: BatchLimits) -> None:
 @pytest.mark.parametrize("limits", [BatchLimits(4, 100), BatchLimits(7), BatchLimits(bytes=100), BatchLimits(1, 1)])
 def test_batches_end_exactly_at_the_limits_across_arrow_chunks(spark, limits):
     sizes = random.Random(2).choices([1, 1, 10, 50, 50, 99, 100, 101, 400], k=400)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         entries = assign_batches(frame(spark, "bytes int", zip(sizes)).repartition(3), "bytes", limits).collect()
     assert sorted(row.bytes for row in entries) == sorted(sizes)
     assert_packed(entries, limits)
