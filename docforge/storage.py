@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from docforge.errors import ConfigError, PublishError
+from docforge.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without this, Spark keeps a finished write's shuffle files until the next garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Files:
@@ -43,12 +46,15 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
-        """Create ``path`` so that readers see all of ``text`` or no file at all."""
+        self.create(path, text.encode("utf-8"))
+
+    def create(self, path: str, content: bytes) -> None:
+        """Create ``path`` so that readers see all of ``content`` or no file at all."""
         unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
         file_system, location = self.locate(unfinished)
         stream = file_system.create(location, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         self.rename(unfinished, path)
@@ -96,7 +102,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
-    df.write.mode("errorifexists").parquet(folder)
+    with session_settings(spark, RELEASE_SHUFFLES):
+        df.write.mode("errorifexists").parquet(folder)
     file_system, location = Files(spark).locate(folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(df.schema).parquet(folder)
