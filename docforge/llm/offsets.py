@@ -1,0 +1,25 @@
+"""Running totals within groups that may be far too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from docforge.operators.joins import lookup
+
+
+def with_offsets(rows: DataFrame, group: str, stripe: Column, order: Sequence[str], size: Column) -> DataFrame:
+    """Add ``offset``: the total ``size`` of the group's earlier rows, by ``stripe`` and then by ``order``.
+
+    A task sorts the rows of a stripe, and only one total per stripe meets the rest of its group.
+    """
+    striped = rows.withColumns({"_stripe": stripe, "_size": size.cast("long")})
+    totals = striped.groupBy(group, "_stripe").agg(F.sum("_size").alias("_size"))
+    starts = totals.select(group, "_stripe", _total_before([group], ["_stripe"]).alias("_start"))
+    placed = lookup(striped, starts, [group, "_stripe"], match_nulls=True)
+    return placed.select(*rows.columns, (F.col("_start") + _total_before([group, "_stripe"], order)).alias("offset"))
+
+
+def _total_before(keys: Sequence[str], order: Sequence[str]) -> Column:
+    window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("_size").over(window) - F.col("_size")

@@ -1,0 +1,25 @@
+"""Making the library importable on executors where it is not installed."""
+
+import io
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import docforge
+from docforge.storage import Files, new_folder
+
+ARCHIVE = "docforge-tasks.zip"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Add the library's source to the application, once. It lies in the shared folder for executors that join later."""
+    if any(path.endswith(ARCHIVE) for path in spark.sparkContext.listFiles):
+        return
+    package, content = Path(docforge.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    path = f"{new_folder(spark, 'code')}/{ARCHIVE}"
+    Files(spark).create(path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
