@@ -15,17 +15,17 @@ from docforge.plans.config import BUNDLED_EXPORTS, Config
 from docforge.sinks.journal import record_changes
 from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target
+from docforge.sources.schemas import TAG_COLUMN
 
 CATALOG = Config(BUNDLED_EXPORTS).export("catalog")
 
 COURSE_ID = "training_object_id"
-LINEAGE = "tag_type_tag_lineage"
 VERSION_PREFERENCE = ("is_latest_training_version IS TRUE", "update_date")
 
 # For each source table: its change log, and the columns that name the row which a change is about.
 CHANGE_LOGS = {
     "courses": ("course_changes", [COURSE_ID]),
-    "course_tags": ("tag_changes", [COURSE_ID, LINEAGE]),
+    "course_tags": ("tag_changes", [COURSE_ID, TAG_COLUMN]),
 }
 
 # The longest list of values that every common database accepts in a filter.
@@ -124,7 +124,7 @@ def merge_changes(target: Target, frames: Frames, changes: DataFrame, run_id: st
     """
 
     def merge(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
-        recorded = record_changes(journal, changes, COURSE_ID, ["changed_table", COURSE_ID, LINEAGE])
+        recorded = record_changes(journal, changes, COURSE_ID, ["changed_table", COURSE_ID, TAG_COLUMN])
         if not recorded.layers[-1].rows:
             return documents, journal
         latest, before = recorded.read_last_layer(), touched_courses(frames, recorded)
@@ -142,7 +142,7 @@ def document_sizes(frames: Frames) -> DataFrame:
 
     ``tag_bytes`` is the share of the tags. No document is built, and only numbers are shuffled.
     """
-    tag_totals = [F.count("*").alias("tag_count"), F.sum(F.octet_length(LINEAGE)).alias("tag_bytes")]
+    tag_totals = [F.count("*").alias("tag_count"), F.sum(F.octet_length(TAG_COLUMN)).alias("tag_bytes")]
     tags = frames["course_tags"].groupBy(COURSE_ID).agg(*tag_totals)
     own_bytes = total_text_size(frames["courses"].schema).alias("own_bytes")
     sizes = lookup(frames["courses"].select(COURSE_ID, "source_system", own_bytes), tags, COURSE_ID)

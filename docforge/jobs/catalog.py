@@ -14,6 +14,7 @@ from docforge.operators.nesting import Children, LastUpdate, attach_children, ne
 from docforge.sinks.documents import Writer, read_documents
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import Connection, read_table, read_tables
+from docforge.sources.schemas import TAG_FIELD
 from docforge.storage import new_folder
 
 # The longest value that a search index can hold as one term.
@@ -43,9 +44,9 @@ def course_version_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     version_fields = ["updateDate", "trainingTitle", "eventNumber", "trainingPrice", "createDate"]
     versions = nest_children(Children(course_documents(frames["courses"]), key, version_fields, "versions"))
 
-    tag_rows = with_full_key(CATALOG.shape.child.rows(frames), "tagTypeTagLineage")
-    newest = CATALOG.convert(tag_rows.groupBy(key, "tagTypeTagLineage").agg(F.max("updateDate").alias("updateDate")))
-    tags = nest_children(Children(newest, key, ["tagTypeTagLineage", "updateDate"], "tags", repeats=False))
+    tag_rows = with_full_key(CATALOG.shape.child.rows(frames), TAG_FIELD)
+    newest = CATALOG.convert(tag_rows.groupBy(key, TAG_FIELD).agg(F.max("updateDate").alias("updateDate")))
+    tags = nest_children(Children(newest, key, [TAG_FIELD, "updateDate"], "tags", repeats=False))
     return with_full_key(versions, key).join(tags, key, "left")
 
 

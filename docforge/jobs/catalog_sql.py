@@ -1,6 +1,7 @@
 """What the jobs in ``catalog`` return, as DuckDB SQL."""
 
 from docforge.jobs.common_sql import COURSE_FIELDS, both_have_rows, catalog_documents, first_per_key, iso, tag_groups
+from docforge.sources.schemas import TAG_COLUMN, TAG_FIELD
 
 PUBLISHED_CATALOG = f"SELECT * FROM ({catalog_documents()}) WHERE {both_have_rows('courses', 'course_tags')}"
 
@@ -20,11 +21,11 @@ VERSION_DOCUMENTS = f"""
                              trainingPrice NULLS FIRST, createDate NULLS FIRST) AS versions
         FROM version_rows WHERE trainingObjectId IS NOT NULL GROUP BY ALL),
     tag_rows AS (
-        SELECT training_object_id AS trainingObjectId, tag_type_tag_lineage AS tagTypeTagLineage,
+        SELECT training_object_id AS trainingObjectId, {TAG_COLUMN} AS {TAG_FIELD},
                {iso("max(update_date)")} AS updateDate
-        FROM course_tags WHERE tag_type_tag_lineage IS NOT NULL GROUP BY ALL),
+        FROM course_tags WHERE {TAG_COLUMN} IS NOT NULL GROUP BY ALL),
     tags AS (
-        SELECT trainingObjectId, list(struct_pack(tagTypeTagLineage, updateDate) ORDER BY tagTypeTagLineage) AS tags
+        SELECT trainingObjectId, list(struct_pack({TAG_FIELD}, updateDate) ORDER BY {TAG_FIELD}) AS tags
         FROM tag_rows GROUP BY ALL)
     SELECT * FROM versions LEFT JOIN tags USING (trainingObjectId)"""
 

@@ -15,6 +15,7 @@ from docforge.sinks.deltas import DeltaFeed
 from docforge.sinks.mapping import mapping_schema
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import Connection, read_tables
+from docforge.sources.schemas import TAG_FIELD
 from docforge.storage import new_folder
 
 TABLES_AND_LOGS = ("courses", "course_tags", "course_changes", "tag_changes")
@@ -76,11 +77,11 @@ def reindex_to_new_mapping(spark: SparkSession, data_dir: str, target_dir: str |
 
 def slim_documents(documents: DataFrame) -> DataFrame:
     """Catalog documents with a true date, a plain list of distinct tags and a numeric update time."""
-    lineages = "array_distinct(array_compact(trainingTaxonomies.tagTypeTagLineage))"
+    tag_paths = f"array_distinct(array_compact(trainingTaxonomies.{TAG_FIELD}))"
     return documents.select(
         F.col("trainingObjectId").alias("courseId"),
         F.col("trainingTitle").alias("title"),
         date_from_iso(F.col("createDate")).alias("createDate"),
-        F.expr(f"coalesce(sort_array({lineages}), array())").alias("tags"),
+        F.expr(f"coalesce(sort_array({tag_paths}), array())").alias("tags"),
         epoch_seconds_from_iso(F.col("lastUpdateDate")).alias("lastUpdateEpoch"),
     )

@@ -1,6 +1,7 @@
 """What the jobs in ``catalog_updates`` return, as DuckDB SQL."""
 
 from docforge.jobs.common_sql import CHANGED_COURSES, CHANGED_TAGS, both_have_rows, catalog_documents, catalog_summary
+from docforge.sources.schemas import TAG_COLUMN
 
 _FIRST_PUBLISHES = both_have_rows("courses", "course_tags")
 _RELOAD_PUBLISHES = both_have_rows(CHANGED_COURSES, CHANGED_TAGS)
@@ -38,10 +39,10 @@ CHANGED_COURSE_IDS = f"""
 SLIM_CATALOG = f"""
     WITH tags AS (
         SELECT training_object_id, max(update_date) AS newest_tag,
-               list_sort(list_distinct(list(tag_type_tag_lineage))) AS lineages
+               list_sort(list_distinct(list({TAG_COLUMN}))) AS tag_paths
         FROM course_tags GROUP BY ALL)
     SELECT training_object_id AS courseId, training_title AS title, creation_date AS createDate,
-           coalesce(lineages, []) AS tags,
+           coalesce(tag_paths, []) AS tags,
            floor(epoch(max(greatest(update_date, newest_tag)) OVER (PARTITION BY training_object_id)))::BIGINT
                AS lastUpdateEpoch
     FROM courses LEFT JOIN tags USING (training_object_id) WHERE {_FIRST_PUBLISHES}"""

@@ -4,6 +4,8 @@ The statements say what a job returns in the plainest way, with no regard for sc
 the jobs, so that they are an independent check.
 """
 
+from docforge.sources.schemas import TAG_COLUMN, TAG_FIELD
+
 
 def iso(value: str) -> str:
     return f"strftime({value}, '%Y-%m-%dT%H:%M:%SZ')"
@@ -13,8 +15,8 @@ def iso_instant(value: str) -> str:
     return iso(f"make_timestamp(epoch_us({value}))")
 
 
-def levels(lineage: str) -> str:
-    return f"[trim(piece, ' ') FOR piece IN string_split({lineage}, '>') IF trim(piece, ' ') <> '']"
+def levels(tag_path: str) -> str:
+    return f"[trim(piece, ' ') FOR piece IN string_split({tag_path}, '>') IF trim(piece, ' ') <> '']"
 
 
 def latest_changes(log: str, *key: str) -> str:
@@ -37,7 +39,7 @@ def after_changes(table: str, log: str, *key: str) -> str:
 
 
 CHANGED_COURSES = after_changes("courses", "course_changes", "training_object_id")
-CHANGED_TAGS = after_changes("course_tags", "tag_changes", "training_object_id", "tag_type_tag_lineage")
+CHANGED_TAGS = after_changes("course_tags", "tag_changes", "training_object_id", TAG_COLUMN)
 CHANGED_PATHS = after_changes("role_paths", "role_path_changes", "job_role_path_id")
 
 SOURCE_TABLES = ("courses", "course_tags", "role_categories", "role_sub_categories", "role_paths")
@@ -63,7 +65,7 @@ COURSE_FIELDS = f"""
 def tag_groups(tags: str) -> str:
     return f"""(
         SELECT training_object_id AS tagged_id, max(update_date) AS newest_tag,
-               list({{'tagTypeTagLineage': tag_type_tag_lineage}} ORDER BY tag_type_tag_lineage NULLS FIRST)
+               list({{'{TAG_FIELD}': {TAG_COLUMN}}} ORDER BY {TAG_COLUMN} NULLS FIRST)
                    AS trainingTaxonomies
         FROM {tags} GROUP BY training_object_id)"""
 

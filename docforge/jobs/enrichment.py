@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.functions.text import distinct_words
-from docforge.indexes.catalog import COURSE_ID, LINEAGE, latest_versions
+from docforge.indexes.catalog import COURSE_ID, latest_versions
 from docforge.indexes.roles import PATH_ID, SUB_CATEGORY_ID
 from docforge.learning.hours import TRAITS, with_estimated_hours
 from docforge.learning.subjects import SubjectModel, known_subjects
@@ -16,6 +16,7 @@ from docforge.operators.joins import lookup
 from docforge.operators.keys import MissingId, key_documents
 from docforge.operators.relevance import best_matches, weighted_terms
 from docforge.sources.connection import read_table, read_tables
+from docforge.sources.schemas import TAG_COLUMN
 from docforge.storage import materialize
 
 COURSE_TEXTS = ("training_title", "training_description1", "training_description2", "marketing_description")
@@ -86,8 +87,8 @@ def _as_words(key: str, texts: tuple[str, ...]) -> list[Column]:
 
 def _tag_terms(tags: DataFrame, courses: DataFrame) -> DataFrame:
     """The words of each course's tags, weighed as one text. They stay rows, as a course may have any number."""
-    lineages = tags.selectExpr(f"{COURSE_ID} AS id", LINEAGE).distinct()
-    terms = lineages.select("id", F.explode(distinct_words(LINEAGE)).alias("term")).distinct()
+    tag_paths = tags.selectExpr(f"{COURSE_ID} AS id", TAG_COLUMN).distinct()
+    terms = tag_paths.select("id", F.explode(distinct_words(TAG_COLUMN)).alias("term")).distinct()
     weights = terms.groupBy("id").agg(F.expr("1 / sqrt(count(*)) AS weight")).join(courses.select("id", "topic"), "id")
     return lookup(terms, weights, "id", "inner").select("id", "topic", "term", "weight")
 

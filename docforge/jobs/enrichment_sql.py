@@ -1,11 +1,12 @@
 """The columns of the ``enrichment`` jobs that do not come from a model, as DuckDB SQL."""
 
 from docforge.jobs.common_sql import levels
+from docforge.sources.schemas import TAG_COLUMN
 
 _HELD_OUT = "coalesce(min(creation_date) >= DATE '2024-01-01', false) AS held_out"
 
 KNOWN_SUBJECTS = f"""
-    WITH split AS (SELECT training_object_id, {levels("tag_type_tag_lineage")} AS levels FROM course_tags),
+    WITH split AS (SELECT training_object_id, {levels(TAG_COLUMN)} AS levels FROM course_tags),
     subjects AS (
         SELECT training_object_id, levels[2] AS known_subject FROM split
         WHERE levels[1] = 'Subject' AND len(levels) > 1 GROUP BY training_object_id, levels[2]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docforge.indexes.roles import ROLE_TABLES
 from docforge.operators.normalize import normalize_types
 from docforge.sources.connection import Connection
+from docforge.sources.schemas import TAG_FIELD
 from docforge.sources.views import Source, SqlStep, count_views, open_views, run_sql_steps
 from docforge.storage import materialize
 
@@ -17,18 +18,18 @@ COURSE_EXTRACT = Source(
 
 # The second step counts equal tags before it groups by course, so a course's repeats are never shuffled.
 TAG_GROUP_STEPS = (
-    SqlStep("tag_groups", "SELECT * FROM course_tags AS tags (trainingObjectId, tagTypeTagLineage, updateDate)"),
+    SqlStep("tag_groups", f"SELECT * FROM course_tags AS tags (trainingObjectId, {TAG_FIELD}, updateDate)"),
     SqlStep(
         "tag_groups",
-        """
+        f"""
         SELECT trainingObjectId,
                flatten(transform(sort_array(collect_list(struct(tag, copies))),
                                  run -> array_repeat(run.tag, int(run.copies)))) AS trainingTaxonomies,
                max(newest) AS updateDate
-        FROM (SELECT trainingObjectId, struct(tagTypeTagLineage) AS tag,
+        FROM (SELECT trainingObjectId, struct({TAG_FIELD}) AS tag,
                      count(*) AS copies, max(updateDate) AS newest
               FROM tag_groups
-              GROUP BY trainingObjectId, tagTypeTagLineage)
+              GROUP BY trainingObjectId, {TAG_FIELD})
         GROUP BY trainingObjectId
         """,
     ),

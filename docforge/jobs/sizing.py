@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docforge.indexes.catalog import COURSE_ID, LINEAGE, document_sizes
+from docforge.indexes.catalog import COURSE_ID, document_sizes
 from docforge.jobs.extracts import SOURCE_TABLES
 from docforge.operators.frames import labelled
 from docforge.operators.profile import estimate_cardinalities, heavy_values, profile_columns, size_percentiles
 from docforge.sources.connection import read_table, read_tables
+from docforge.sources.schemas import TAG_COLUMN
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,6 @@ def approx_document_size_quantiles(
 
 
 def approx_heavy_tag_keys(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Spot the course ids and lineages that dominate the tag table, an early sign of oversized arrays."""
-    heavy = heavy_values(read_table(spark, data_dir, "course_tags"), [COURSE_ID, LINEAGE], share)
+    """Spot the course ids and tags that dominate the tag table, an early sign of oversized arrays."""
+    heavy = heavy_values(read_table(spark, data_dir, "course_tags"), [COURSE_ID, TAG_COLUMN], share)
     return heavy.withColumnRenamed("rows", "estimated_rows")

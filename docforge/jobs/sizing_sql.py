@@ -1,6 +1,7 @@
 """What the jobs in ``sizing`` return or estimate, as DuckDB SQL."""
 
 from docforge.jobs.common_sql import SOURCE_TABLES
+from docforge.sources.schemas import TAG_COLUMN
 
 _COLUMNS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, name AS column_name, type FROM pragma_table_info('{table}')"
@@ -34,7 +35,7 @@ DOCUMENT_SIZES = f"""
     SELECT training_object_id, source_system, coalesce(tags, 0) AS tag_count, coalesce(bytes, 0)::BIGINT AS tag_bytes,
            own_bytes + tag_bytes AS total_bytes
     FROM (SELECT *, strlen(concat(*COLUMNS(* EXCLUDE ({_NOT_TEXT})))) AS own_bytes FROM courses)
-    LEFT JOIN (SELECT training_object_id, count(*) AS tags, sum(strlen(tag_type_tag_lineage)) AS bytes
+    LEFT JOIN (SELECT training_object_id, count(*) AS tags, sum(strlen({TAG_COLUMN})) AS bytes
                FROM course_tags GROUP BY ALL) USING (training_object_id)"""
 
 LARGEST_DOCUMENTS = f"""
@@ -50,7 +51,7 @@ SIZE_PERCENTILES = f"""
            ascending[ceil(len(ascending) * percentile / 100)::BIGINT] AS size_bytes
     FROM sizes"""
 
-HEAVY_TAG_KEYS = """
+HEAVY_TAG_KEYS = f"""
     SELECT field, value, count(*) AS estimated_rows
-    FROM course_tags UNPIVOT INCLUDE NULLS (value FOR field IN (training_object_id, tag_type_tag_lineage))
+    FROM course_tags UNPIVOT INCLUDE NULLS (value FOR field IN (training_object_id, {TAG_COLUMN}))
     GROUP BY ALL HAVING 200 * count(*) >= (SELECT count(*) FROM course_tags)"""

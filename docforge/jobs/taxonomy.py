@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docforge.functions.lineage import folded_lineage, join_levels, lineage_levels
-from docforge.indexes.catalog import CATALOG, COURSE_ID, LINEAGE
+from docforge.functions.tag_paths import folded_tag, join_levels, tag_levels
+from docforge.indexes.catalog import CATALOG, COURSE_ID
 from docforge.operators.cooccurrence import top_companions
 from docforge.operators.joins import lookup, matching, with_full_key
 from docforge.sources.connection import read_table, read_tables
+from docforge.sources.schemas import TAG_COLUMN, TAG_FIELD
 from docforge.storage import materialize
 
 FLAT_FACETS = ["trainingType", "deliveryMethod", "courseLevel", "trainingProvider"]
@@ -15,14 +16,14 @@ FLAT_FACETS = ["trainingType", "deliveryMethod", "courseLevel", "trainingProvide
 
 def _assignments(tags: DataFrame) -> DataFrame:
     """Each tag of each course once. This comes before any join, so repeats are never shuffled."""
-    return with_full_key(tags, [COURSE_ID, LINEAGE]).select(COURSE_ID, LINEAGE).distinct()
+    return with_full_key(tags, [COURSE_ID, TAG_COLUMN]).select(COURSE_ID, TAG_COLUMN).distinct()
 
 
 def taxonomy_node_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand tag lineages into a tree, with the number of courses at and below every node."""
+    """Expand tag paths into a tree, with the number of courses at and below every node."""
     frames = read_tables(spark, data_dir, "courses", "course_tags")
     assigned = matching(_assignments(frames["course_tags"]), frames["courses"], COURSE_ID)
-    levels = assigned.select(COURSE_ID, lineage_levels(F.col(LINEAGE)).alias("levels"))
+    levels = assigned.select(COURSE_ID, tag_levels(F.col(TAG_COLUMN)).alias("levels"))
     # An inner explode would make Spark split every raw tag row as well, just to see if it has levels.
     listed = levels.selectExpr("*", "posexplode_outer(levels) AS (above, name)").where("name IS NOT NULL")
     steps = listed.select(
@@ -47,7 +48,7 @@ def catalog_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = CATALOG.shape.parent.rows(frames).unpivot([], FLAT_FACETS, "facet", "value").selectExpr("*", "1L AS count")
     versions = frames["courses"].groupBy(COURSE_ID).count()
     tagged = lookup(_assignments(frames["course_tags"]), versions, COURSE_ID, "inner")
-    values = flat.union(tagged.selectExpr("'tagTypeTagLineage'", LINEAGE, "count"))
+    values = flat.union(tagged.select(F.lit(TAG_FIELD), TAG_COLUMN, "count"))
     return with_full_key(values, "value").groupBy("facet", "value").agg(F.sum("count").alias("documents"))
 
 
@@ -60,9 +61,9 @@ def related_tags(spark: SparkSession, data_dir: str, count: int = 5) -> DataFram
 
 def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tags that case or spacing splits into several facet values, and each one's usual spelling."""
-    tags = with_full_key(read_table(spark, data_dir, "course_tags"), LINEAGE)
-    counts = tags.groupBy(F.col(LINEAGE).alias("spelling")).agg(F.count("*").alias("row_count"))
-    spellings = materialize(counts.select("spelling", folded_lineage(F.col("spelling")).alias("folded"), "row_count"))
+    tags = with_full_key(read_table(spark, data_dir, "course_tags"), TAG_COLUMN)
+    counts = tags.groupBy(F.col(TAG_COLUMN).alias("spelling")).agg(F.count("*").alias("row_count"))
+    spellings = materialize(counts.select("spelling", folded_tag(F.col("spelling")).alias("folded"), "row_count"))
     preferred = F.expr("min(struct(-row_count, spelling)).spelling AS preferred")
     forms = spellings.groupBy("folded").agg(preferred, F.count("*").alias("spellings"))
     return lookup(spellings, forms.where("spellings > 1 AND folded <> ''").drop("spellings"), "folded", "inner")

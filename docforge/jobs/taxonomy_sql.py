@@ -1,13 +1,14 @@
 """What the jobs in ``taxonomy`` return, as DuckDB SQL."""
 
 from docforge.jobs.common_sql import levels
+from docforge.sources.schemas import TAG_COLUMN, TAG_FIELD
 
-_ASSIGNED = """
-    SELECT DISTINCT training_object_id AS id, tag_type_tag_lineage AS lineage
-    FROM course_tags SEMI JOIN courses USING (training_object_id) WHERE tag_type_tag_lineage IS NOT NULL"""
+_ASSIGNED = f"""
+    SELECT DISTINCT training_object_id AS id, {TAG_COLUMN} AS tag_path
+    FROM course_tags SEMI JOIN courses USING (training_object_id) WHERE {TAG_COLUMN} IS NOT NULL"""
 
 TAXONOMY_NODES = f"""
-    WITH split AS (SELECT id, {levels("lineage")} AS levels FROM ({_ASSIGNED})),
+    WITH split AS (SELECT id, {levels("tag_path")} AS levels FROM ({_ASSIGNED})),
     steps AS (SELECT *, unnest(generate_series(1, len(levels)))::INTEGER AS depth FROM split)
     SELECT array_to_string(levels[:depth], ' > ') AS node,
            CASE WHEN depth > 1 THEN array_to_string(levels[:depth - 1], ' > ') END AS parent, depth,
@@ -20,21 +21,21 @@ FACET_COUNTS = f"""
         UNION ALL SELECT 'deliveryMethod', delivery_method FROM courses
         UNION ALL SELECT 'courseLevel', course_level FROM courses
         UNION ALL SELECT 'trainingProvider', training_provider FROM courses
-        UNION ALL SELECT 'tagTypeTagLineage', lineage FROM courses JOIN ({_ASSIGNED}) ON id = training_object_id)
+        UNION ALL SELECT '{TAG_FIELD}', tag_path FROM courses JOIN ({_ASSIGNED}) ON id = training_object_id)
     SELECT facet, value, count(*) AS documents FROM facets WHERE value IS NOT NULL GROUP BY ALL"""
 
 RELATED_TAGS = f"""
     WITH assigned AS ({_ASSIGNED}),
     pairs AS (
-        SELECT a.lineage AS tag, b.lineage AS related_tag, count(*) AS shared_courses
-        FROM assigned a JOIN assigned b ON a.id = b.id AND a.lineage <> b.lineage GROUP BY ALL)
+        SELECT a.tag_path AS tag, b.tag_path AS related_tag, count(*) AS shared_courses
+        FROM assigned a JOIN assigned b ON a.id = b.id AND a.tag_path <> b.tag_path GROUP BY ALL)
     SELECT tag, (row_number() OVER (PARTITION BY tag ORDER BY shared_courses DESC, related_tag))::INTEGER AS position,
            related_tag, shared_courses
     FROM pairs QUALIFY position <= 5"""
 
 SPELLING_VARIANTS = f"""
     WITH spellings AS (
-        SELECT tag_type_tag_lineage AS spelling, count(*) AS row_count FROM course_tags GROUP BY ALL),
+        SELECT {TAG_COLUMN} AS spelling, count(*) AS row_count FROM course_tags GROUP BY ALL),
     forms AS (SELECT *, lower(array_to_string({levels("spelling")}, ' > ')) AS folded FROM spellings)
     SELECT spelling, folded, row_count,
            first_value(spelling) OVER (PARTITION BY folded ORDER BY row_count DESC, spelling) AS preferred

@@ -9,10 +9,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docforge.functions.lineage import lineage_levels
-from docforge.indexes.catalog import COURSE_ID, LINEAGE
+from docforge.functions.tag_paths import tag_levels
+from docforge.indexes.catalog import COURSE_ID
 from docforge.operators.joins import with_full_key
 from docforge.operators.keys import most_frequent
+from docforge.sources.schemas import TAG_COLUMN
 
 # The model keeps only the commonest words and subjects, so that it stays within 64 MB: every task receives it.
 MAX_VOCABULARY = 2**16
@@ -22,8 +23,8 @@ MAX_SUBJECTS = 2**13
 
 def known_subjects(tags: DataFrame) -> DataFrame:
     """Per course with Subject tags, the ``known_subject``: their commonest second level."""
-    mentioning = tags.where(F.col(LINEAGE).contains("Subject"))
-    levels = mentioning.select(COURSE_ID, lineage_levels(F.col(LINEAGE)).alias("levels"))
+    mentioning = tags.where(F.col(TAG_COLUMN).contains("Subject"))
+    levels = mentioning.select(COURSE_ID, tag_levels(F.col(TAG_COLUMN)).alias("levels"))
     subjects = levels.selectExpr(COURSE_ID, "if(get(levels, 0) = 'Subject', get(levels, 1), NULL) AS known_subject")
     return most_frequent(subjects, COURSE_ID, "known_subject")
 

@@ -1,5 +1,12 @@
 """Schemas of the warehouse views and their change logs. Streams need them before any data arrives."""
 
+import json
+from importlib import resources
+
+# What the warehouse calls the column that holds a tag, and what the index calls its field.
+_NAMES = json.loads(resources.files("docforge").joinpath("conf/names.json").read_text(encoding="utf-8"))
+TAG_COLUMN, TAG_FIELD = _NAMES["tag_column"], _NAMES["tag_field"]
+
 COURSES = """
     training_object_id STRING, training_type STRING, active_inactive_flag STRING, event_number DECIMAL(38, 0),
     training_title STRING, training_hours DECIMAL(10, 2), training_price DECIMAL(12, 2),
@@ -11,7 +18,7 @@ COURSES = """
     is_latest_training_version BOOLEAN, register_and_launch_deeplink STRING,
     training_version_relationship STRING"""
 
-COURSE_TAGS = "training_object_id STRING, tag_type_tag_lineage STRING, update_date TIMESTAMP_NTZ"
+COURSE_TAGS = f"training_object_id STRING, {TAG_COLUMN} STRING, update_date TIMESTAMP_NTZ"
 
 ROLE_PATHS = """
     job_role_path_id BIGINT, job_role_path_name STRING, job_role_path_desc STRING,

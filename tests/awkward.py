@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from docforge.sources.schemas import TAG_COLUMN
 from tests.support import at, day
 
 ROW_COUNTS = {
@@ -32,7 +33,7 @@ UNIQUE_KEYS = ("n_nationkey", "c_custkey", "o_orderkey")
 # U+FF5E sorts below the emoji by code point, but above it in UTF-16.
 TEXTS = [None, "", " ", "a", "A", " a", "\t", 'say "hi"\\', "a\nb\r\x00\x1f\u2028", "é", "e\u0301", "～", "😀", "null"]
 COURSE_IDS = [None, "", " ", "C1", "c1 ", "～", "😀", *(f"c{number}" for number in range(40))]
-LINEAGES = [
+TAG_PATHS = [
     None,
     "",
     " > ",
@@ -70,7 +71,7 @@ POOLS = {
     "training_object_id": COURSE_IDS + ["c0"] * 12,
     "training_version_relationship": [*COURSE_IDS, "unknown"] + [None] * 30,
     "training_description1": TEXTS + ["é" * 16383, "é" * 16383 + "x"],
-    "tag_type_tag_lineage": LINEAGES,
+    TAG_COLUMN: TAG_PATHS,
     "update_date": TIMES * 3 + [WATERMARK],
     "event_number": EVENT_NUMBERS,
     "job_role_category_id": [None, *range(5)],

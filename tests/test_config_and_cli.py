@@ -7,6 +7,7 @@ from docforge.cli import available_jobs, main
 from docforge.errors import ConfigError
 from docforge.plans.config import BUNDLED_EXPORTS, Config
 from docforge.plans.runner import Deployment
+from docforge.sources.schemas import TAG_COLUMN
 from tests.support import assert_matches_sql, stored_files
 
 
@@ -17,7 +18,7 @@ def settings_file(tmp_path):
     def write(alter=lambda job, environment: None) -> str:
         job = {
             "sources": [{"view": "tags", "table": "course_tags", "cache": True}],
-            "steps": [{"view": "tags", "sql": "SELECT tag_type_tag_lineage, update_date, int('x') FROM tags"}],
+            "steps": [{"view": "tags", "sql": f"SELECT {TAG_COLUMN}, update_date, int('x') FROM tags"}],
             "spark_settings": {"spark.sql.ansi.enabled": "false"},
             "shape": {
                 "kind": "flat",
@@ -45,8 +46,8 @@ def test_an_export_needs_only_configuration(spark, awkward_dir, root, settings_f
     deployment = Deployment.from_config(spark, "tags", settings_file(), "TEST", {"OUT": root})
     assert deployment.run().rows_without_id > 0
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
-    expected = """
-        SELECT tag_type_tag_lineage AS tag, strftime(max(update_date), '%Y-%m-%dT%H:%M:%SZ') AS lastUsed,
+    expected = f"""
+        SELECT {TAG_COLUMN} AS tag, strftime(max(update_date), '%Y-%m-%dT%H:%M:%SZ') AS lastUsed,
                NULL::INTEGER AS lenient
         FROM course_tags WHERE tag IS NOT NULL GROUP BY tag"""
     assert_matches_sql(deployment.target.read(), expected, awkward_dir)

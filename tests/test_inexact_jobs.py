@@ -19,6 +19,7 @@ from docforge.jobs.sizing import approx_field_cardinality
 from docforge.jobs.sizing_sql import EXACT_CARDINALITIES
 from docforge.operators.profile import estimate_cardinalities, heavy_values
 from docforge.operators.relevance import best_matches, weighted_terms
+from docforge.sources.schemas import TAG_COLUMN
 from tests.awkward import write_table
 from tests.support import assert_matches_sql, bag, day, frame, run_sql, stored_files
 
@@ -103,8 +104,8 @@ def test_models_learn_nothing_from_held_out_courses(spark, tiny_dir, tmp_path):
         {"training_object_id": "new", "training_hours": 9, "creation_date": day("2024-01-01"), "training_title": "law"},
     ]
     tags = [
-        {"training_object_id": "old", "tag_type_tag_lineage": "Subject > Tax"},
-        {"training_object_id": "new", "tag_type_tag_lineage": "Subject > Law"},
+        {"training_object_id": "old", TAG_COLUMN: "Subject > Tax"},
+        {"training_object_id": "new", TAG_COLUMN: "Subject > Law"},
     ]
     write_table(tmp_path, "courses", courses, tiny_dir)
     write_table(tmp_path, "course_tags", tags, tiny_dir)
@@ -155,7 +156,7 @@ def test_a_course_is_found_by_its_title_its_description_or_its_tags(spark, tiny_
             {"training_object_id": "tagged", "training_title": "Module 7"},
             {"training_object_id": "unrelated", "training_title": "Cooking"},
         ],
-        "course_tags": [{"training_object_id": "tagged", "tag_type_tag_lineage": "Skill > Audit"}],
+        "course_tags": [{"training_object_id": "tagged", TAG_COLUMN: "Skill > Audit"}],
         "role_paths": [{"job_role_path_id": 1, "job_role_path_name": "Audit Lead", "job_role_path_desc": "Ledger"}],
     }
     for table, rows in tables.items():
