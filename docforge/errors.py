@@ -12,7 +12,7 @@ class ConfigError(DocforgeError):
 class SourceError(DocforgeError):
     """A source or SQL step could not be read."""
 
-    def __init__(self, view: str, cause: Exception):
+    def __init__(self, view: str, cause: Exception | str):
         super().__init__(f"cannot read view {view!r}: {cause}")
         self.view = view
 
@@ -21,5 +21,9 @@ class FieldError(DocforgeError):
     """Columns do not agree with a list of field names or with an index mapping."""
 
 
+class ModelError(DocforgeError):
+    """A model cannot hold all that it would have to learn."""
+
+
 class PublishError(DocforgeError):
     """A target cannot be moved to the requested state. Its readers are unaffected."""

@@ -1,13 +1,14 @@
 """Backfilling the streaming jobs from stored tables.
 
 Each job replays its tables in several batches, waits for the end and returns what it has stored. Called again
-with the same ``target_dir``, it goes on from its saved progress.
+with the same ``target_dir``, it goes on from its saved progress with the files that the tables have gained.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docforge.errors import PublishError
 from docforge.indexes.catalog import CATALOG, COURSE_ID, summarize
 from docforge.indexes.roles import ROLES
 from docforge.operators.frames import empty_frame
@@ -16,15 +17,25 @@ from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_table, read_tables
 from docforge.storage import new_folder
 from docforge.streaming import activity, documents
-from docforge.streaming.delivery import upsert_batches
+from docforge.streaming.delivery import is_batch_run, upsert_batches
 from docforge.streaming.sources import replay_table, replay_tables
 
+UNTAGGED_LOAD = "before-any-tag"
+
 
 def stream_catalog_from_tags(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Keep the published catalog up to date as tag assignments stream in."""
+    """Keep the published catalog up to date as tag assignments stream in.
+
+    The stream starts from courses without tags. It refuses a catalog that another job has published, whose
+    documents would lose tags until it had caught up; ``follow_tags`` adds further tags to such a one.
+    """
     target = CATALOG.target(spark, target_dir)
+    live = target.state().current
+    if live and live.run_id != UNTAGGED_LOAD and not is_batch_run(target, live.run_id):
+        raise PublishError(f"the catalog in {target.root} was not published by this stream; use a new target")
     tags = replay_table(spark, data_dir, "course_tags", target.root)
     untagged = {"courses": read_table(spark, data_dir, "courses"), "course_tags": empty_frame(spark, tags.schema)}
+    CATALOG.load_if_new(untagged, target, UNTAGGED_LOAD)
     documents.follow_tags(untagged, tags, target).awaitTermination()
     return target.read()
 

@@ -31,7 +31,7 @@ SNAPSHOT_FORMATS = ("json", "parquet", "orc")
 class Outcome:
     """What a run did. Being skipped is not an error: readers keep the documents that they had."""
 
-    status: Literal["published", "staged", "skipped"]
+    status: Literal["published", "staged", "ready", "skipped"]
     run_id: str | None = None
     documents: int = 0
     rows_without_id: int = 0
@@ -49,6 +49,7 @@ class Export:
         index: The index definition, whose mapping the documents must match.
         required_views: Views that must have rows for a run to publish.
         on_overflow: Whether a whole number beyond ``integer_bits`` fails the run or becomes null.
+        write_nulls: Whether a search connector writes null fields out. Stored documents always have them.
         spark_settings: Session settings for the length of a deployed run.
     """
 
@@ -61,6 +62,7 @@ class Export:
     required_views: Sequence[str] = ()
     on_overflow: Overflow = Overflow.ERROR
     integer_bits: int = 64
+    write_nulls: bool = True
     spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -93,9 +95,8 @@ class Export:
         """The finished documents, checked against the mapping."""
         return conform(self.convert(self.shape.build(frames)), self.schema)
 
-    def stage(self, frames: Frames, target: Target, run_id: str | None = None) -> Outcome:
-        """Write the documents without switching readers. A skipped run writes nothing."""
-        documents = self.documents(frames)
+    def guard(self, frames: Frames) -> Outcome:
+        """Whether ``frames`` are ``ready`` to be published, or the run is to be ``skipped``. Nothing is written."""
         if empty := empty_views({view: frames[view] for view in self.required_views}):
             log.warning("%s is not published: no rows in %s", self.name, ", ".join(empty))
             return Outcome("skipped", empty_views=tuple(empty))
@@ -105,7 +106,14 @@ class Export:
         if not has_documents:
             log.warning("%s is not published: there are no documents", self.name)
             return Outcome("skipped", rows_without_id=rows_without_id)
-        return Outcome("staged", target.stage(documents, run_id), rows_without_id=rows_without_id)
+        return Outcome("ready", rows_without_id=rows_without_id)
+
+    def stage(self, frames: Frames, target: Target, run_id: str | None = None) -> Outcome:
+        """Write the documents without switching readers. A skipped run writes nothing."""
+        documents, outcome = self.documents(frames), self.guard(frames)
+        if outcome.status == "skipped":
+            return outcome
+        return replace(outcome, status="staged", run_id=target.stage(documents, run_id))
 
     def publish(self, frames: Frames, target: Target, run_id: str | None = None) -> Outcome:
         """Replace the target's documents by those of ``frames``."""
@@ -116,10 +124,10 @@ class Export:
         log.info("%s published %d documents to %s", self.name, documents, target.root)
         return replace(outcome, status="published", documents=documents)
 
-    def load_if_new(self, frames: Frames, target: Target) -> None:
+    def load_if_new(self, frames: Frames, target: Target, run_id: str | None = None) -> None:
         """Give a new target the documents that updates start from, even none. Any other keeps its own."""
         if target.is_new():
-            target.publish(self.documents(frames), allow_empty=True)
+            target.publish(self.documents(frames), run_id, allow_empty=True)
 
     def run(self, connection: Connection, target: Target, run_id: str | None = None) -> Outcome:
         """Read the sources and publish."""

@@ -1,44 +1,71 @@
 """A Spark session with settings that suit these jobs. The library works in any other session too."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster or spark-submit has made no choice.
-DEFAULTS = {
-    # Hash a per-key table whose partitions all prove this small, instead of sorting the wide documents.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams remember every change id, which is more than should live on the heap.
+# Streams remember every change id, which is more than should live on the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Applied only where the cluster or spark-submit has made no choice.
+DEFAULTS = {
+    # Hash a per-key table whose partitions all prove this small, instead of sorting the wide documents.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    **STATE_ON_DISK,
+}
+
+# Per session and setting: its own value, followed by the values of the blocks that are running.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session, started with ``settings`` if there is none yet."""
     # Recording the Python line behind each column takes longer than planning a wide document does.
     builder = SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in unchosen(spark, DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def unchosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply ``settings`` for the length of a block. Blocks of several threads may end in any order."""
+    with ExitStack() as applied:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            applied.enter_context(_override(spark, key, value))
+        yield
+
+
+@contextmanager
+def _override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _overrides_lock:
+        values = _overrides.get((spark, key)) or {None: spark.conf.get(key, None)}
+        spark.conf.set(key, value)
+        _overrides[spark, key], values[block] = values, value
+    try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _overrides_lock:
+            del values[block]
+            *earlier, latest = values.values()
+            if not earlier:
+                del _overrides[spark, key]
+            if latest is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, latest)

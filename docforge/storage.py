@@ -60,10 +60,11 @@ class Files:
         self.rename(unfinished, path)
 
     def rename(self, source: str, destination: str) -> None:
-        """Give a file its final name. It is refused if another run has taken that name."""
+        """Give a file or folder its final name. It is refused if another run has taken that name."""
         file_system, location = self.locate(destination)
         if file_system.exists(location):
             raise PublishError(f"another run has written {destination} in the meantime")
+        file_system.mkdirs(location.getParent())
         if not file_system.rename(self._path(source), location):
             raise PublishError(f"cannot rename {source} to {destination}")
 

@@ -31,18 +31,16 @@ def course_freshness(courses: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def hourly_change_volume(logs: Frames, max_lateness: str | None = None) -> DataFrame:
+def hourly_change_volume(logs: Frames) -> DataFrame:
     """Per log and UTC hour: the number of distinct ``changes`` and of ``deletes`` among them."""
     changes = labelled("change_log", {name: log.select(*CHANGE_COLUMNS) for name, log in logs.items()})
-    once = first_deliveries(changes, ["change_log"], max_lateness)
+    once = first_deliveries(changes, ["change_log"])
     hours = once.groupBy("change_log", F.window("changed_at", "1 hour"))
     counts = hours.agg(F.expr("count(*) AS changes"), F.expr(f"count_if({IS_DELETE}) AS deletes"))
     return counts.selectExpr("change_log", "window.start AS hour_start", "changes", "deletes")
 
 
-def activity_slots(
-    course_changes: DataFrame, tag_changes: DataFrame, gap_minutes: int, max_lateness: str | None = None
-) -> DataFrame:
+def activity_slots(course_changes: DataFrame, tag_changes: DataFrame, gap_minutes: int) -> DataFrame:
     """Each course's changes, summed up in fixed slots of ``gap_minutes``.
 
     No gap inside a slot is long enough to end a burst, so slots are all that ``editing_bursts`` needs.
@@ -50,7 +48,7 @@ def activity_slots(
     """
     logs = {"course": course_changes, "tag": tag_changes}
     changes = labelled("kind", {kind: log.select(COURSE_ID, "change_id", "changed_at") for kind, log in logs.items()})
-    once = first_deliveries(with_full_key(changes, COURSE_ID), ["kind"], max_lateness)
+    once = first_deliveries(with_full_key(changes, COURSE_ID), ["kind"])
     slots = once.groupBy(COURSE_ID, F.window("changed_at", f"{gap_minutes} minutes")).agg(
         F.expr("min(changed_at) AS first_change"),
         F.expr("max(changed_at) AS last_change"),

@@ -4,28 +4,22 @@ Every ``interval`` argument is a trigger interval such as ``"1 minute"``. Withou
 what has arrived and stops, and its next start goes on from there.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from docforge.session import session_settings
+from docforge.session import STATE_ON_DISK, session_settings, unchosen
 from docforge.sinks.snapshots import Target
-from docforge.storage import is_local
+from docforge.storage import Files, is_local
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def first_deliveries(changes: DataFrame, scope: Sequence[str] = (), max_lateness: str | None = None) -> DataFrame:
-    """Each change once, by ``change_id`` within the ``scope`` columns.
-
-    By default every id is remembered and nothing is ever too late. With a ``max_lateness`` such as
-    ``"4 days"``, older ids are forgotten and changes that come later than that are dropped.
-    """
-    changes = without_nearby_copies(changes, [*scope, "change_id"])
-    if max_lateness:
-        changes = changes.withWatermark("changed_at", max_lateness)
-    return changes.dropDuplicates([*scope, "change_id", "changed_at"])
+def first_deliveries(changes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each change once, by ``change_id`` within the ``scope`` columns. Every id is remembered, so none is too late."""
+    return without_nearby_copies(changes, [*scope, "change_id"]).dropDuplicates([*scope, "change_id", "changed_at"])
 
 
 def without_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -50,12 +44,13 @@ def without_nearby_copies(rows: DataFrame, key: list[str]) -> DataFrame:
 def start(spark: SparkSession, writer: DataStreamWriter, root: str, interval: str | None = None) -> StreamingQuery:
     """Start a query whose progress is saved under ``root``.
 
-    Its state has one partition per shuffle partition for good. A local session that has not chosen that
-    number gets one per core, since Spark's default of 200 is never coalesced for state.
+    Its state lives in RocksDB unless the session has chosen a store, and has one partition per shuffle partition
+    for good. A local session that has not chosen that number gets one per core, since Spark's default of 200 is
+    never coalesced for state.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    is_untuned = is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    with session_settings(spark, {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism} if is_untuned else {}):
+    per_core = {SHUFFLE_PARTITIONS: spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    with session_settings(spark, unchosen(spark, STATE_ON_DISK | per_core)):
         return writer.option("checkpointLocation", f"{root}/progress").trigger(**trigger).start()
 
 
@@ -76,6 +71,12 @@ def apply_batches(
     return start(stream.sparkSession, writer, target.root, interval)
 
 
+def is_batch_run(target: Target, run_id: str) -> bool:
+    """Whether ``run_id`` names a batch of the query whose progress is saved in the target."""
+    files, metadata = Files(target.spark), f"{target.root}/progress/metadata"
+    return files.exists(metadata) and run_id.startswith(f"{json.loads(files.read_text(metadata))['id']}-batch-")
+
+
 def upsert_batches(
     totals: DataFrame, target: Target, key: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:

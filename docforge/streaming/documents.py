@@ -36,10 +36,10 @@ def follow_role_changes(
     return apply_batches(changes, target, partial(roles.upsert_changes, target, frames), interval)
 
 
-def change_actions(course_changes: DataFrame, max_lateness: str | None = None) -> DataFrame:
+def change_actions(course_changes: DataFrame) -> DataFrame:
     """Each course change once, as an ``index`` or ``delete`` action with the course's document fields."""
     fields = CATALOG.shape.parent.fields
-    once = first_deliveries(course_changes, (), max_lateness)
+    once = first_deliveries(course_changes)
     named = rename_columns(once, ["change_id", "changedAt", "change_type", *fields])
     action = F.expr(f"if({IS_DELETE}, 'delete', 'index')")
     return CATALOG.convert(named.withColumn("action", action).selectExpr("change_id", "action", "changedAt", *fields))

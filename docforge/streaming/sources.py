@@ -1,38 +1,69 @@
 """Folders of Parquet files as streams."""
 
+import json
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docforge.errors import SourceError
 from docforge.operators.batching import BatchLimits
 from docforge.sinks.documents import Writer
-from docforge.sinks.snapshots import Target
 from docforge.sources.connection import Connection
 from docforge.sources.schemas import SCHEMAS
+from docforge.sources.views import naming_failures
+from docforge.storage import Files
 
+MAX_FILES_PER_BATCH = 1000
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+
+def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The rows of the files that are or will be in ``folder``, with the declared schema of ``table``."""
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill through a streaming job.
+    """A stored table as a stream, in which the rows that are new since the last call take about ``batches`` batches.
+
+    Each call takes in the table's files that no earlier one took, however many there are::
+
+        <work_dir>/replay/<table>/taken/000001/   their rows, cut into pieces, and the list of those files
 
-    A table of enough files is read in place. Any other is first cut into pieces under ``work_dir``, once:
-    a resumed job finds the same pieces, whatever has become of the table.
+    A file that was taken must stay as it is. Once a table is rewritten, nothing tells its old rows from new
+    ones, so the call fails rather than lose or double any.
     """
+    files, root = Files(spark), f"{work_dir}/replay/{table}"
     path = Connection(location=data_dir).address(table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
-    files, pieces_dir = len(rows.inputFiles()), f"{work_dir}/replay/{table}"
-    if files < batches or not Target(spark, pieces_dir).is_new():
-        piece = BatchLimits(documents=math.ceil(rows.count() / batches) or None)
-        pieces = Target(spark, pieces_dir, Writer("parquet", limits=piece))
-        (path,) = pieces.publish(rows, run_id="replay", allow_empty=True).documents.folders()
-        files = len(pieces.read().inputFiles())
-    return watch_folder(spark, path, table, math.ceil(files / batches) or 1)
+    intakes = [json.loads(files.read_text(f"{root}/taken/{name}/_files")) for name in files.names(f"{root}/taken/*")]
+    taken = {name: version for intake in intakes for name, version in intake["files"].items()}
+    with naming_failures(table):
+        present = _file_versions(spark, path)
+    if changed := sorted(name for name, version in taken.items() if present.get(name) != version):
+        raise SourceError(table, f"{path}{changed[0]} was replaced or removed after it was streamed; use a new target")
+
+    new = {name: version for name, version in present.items() if name not in taken}
+    if new or not intakes:
+        unfinished = f"{root}/unfinished/{uuid.uuid4().hex}"
+        with naming_failures(table):
+            rows = spark.read.schema(SCHEMAS[table]).parquet(*(path + name for name in new))
+            piece = BatchLimits(documents=math.ceil(rows.count() / batches) or None)
+            Writer("parquet", limits=piece).save(rows, unfinished)
+        intakes.append({"files": new, "pieces": len(files.names(f"{unfinished}/part-*"))})
+        files.create_text(f"{unfinished}/_files", json.dumps(intakes[-1]))
+        files.rename(unfinished, f"{root}/taken/{len(intakes):06d}")
+    files_per_batch = min(math.ceil(intakes[-1]["pieces"] / batches) or 1, MAX_FILES_PER_BATCH)
+    return watch_folder(spark, f"{root}/taken/*", table, files_per_batch)
 
 
 def replay_tables(spark: SparkSession, data_dir: str, work_dir: str, *tables: str) -> dict[str, DataFrame]:
     """Several stored tables as streams, by name."""
     return {table: replay_table(spark, data_dir, table, work_dir) for table in tables}
+
+
+def _file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and time of each data file, by what its path adds to the table's. No file is opened."""
+    file_system, location = Files(spark).locate(path)
+    prefix = file_system.makeQualified(location).toString()
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    versions = listed.selectExpr("path", "array(length, unix_millis(modificationTime))").collect()
+    return {name.removeprefix(prefix): version for name, version in versions}
