@@ -1,12 +1,14 @@
 """Reading from the warehouse: source queries, whole tables and SQL steps."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docforge.indexes.roles import ROLE_TABLES
 from docforge.operators.normalize import normalize_types
 from docforge.sources.connection import Connection
 from docforge.sources.schemas import TAG_FIELD
-from docforge.sources.views import Source, SqlStep, count_views, open_views, run_sql_steps
+from docforge.sources.views import Source, SqlStep, count_views, naming_failures, open_views, run_sql_steps
 from docforge.storage import materialize
 
 SOURCE_TABLES = ("courses", "course_tags", *ROLE_TABLES)
@@ -42,10 +44,18 @@ def extract_source_query(
     source: Source = COURSE_EXTRACT,
     format: str = "parquet",
     pushdown: bool = False,
+    options: Mapping[str, str] | None = None,
+    no_pushdown_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read course columns through a source query with pushdown off, in the source's exact types."""
-    with open_views(spark, Connection(format, data_dir, pushdown=pushdown), [source]):
-        return spark.table(source.view)
+    """Read course columns through a source query with pushdown off, in the source's exact types.
+
+    The query runs now and once. Later SQL finds its stored result under the source's view name.
+    """
+    rows = source.read(spark, Connection(format, data_dir, options or {}, pushdown, no_pushdown_options or {}))
+    with naming_failures(source.view):
+        extract = materialize(rows)
+    extract.createOrReplaceTempView(source.view)
+    return extract
 
 
 def load_table_views(spark: SparkSession, data_dir: str) -> DataFrame:

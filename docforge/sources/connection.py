@@ -1,11 +1,13 @@
 """Where source tables live: a folder of files, a JDBC database or any other Spark connector."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from string import Formatter
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from docforge.errors import ConfigError
+
 FILE_FORMATS = frozenset({"parquet", "orc", "json", "csv", "avro"})
 
 # Reader options that make a source hand over plain rows and leave all filtering to Spark.
@@ -19,6 +21,12 @@ NO_PUSHDOWN_OPTIONS = {
     ),
 }
 
+# A table's name in braces, or a stretch of SQL in which braces mean nothing: a literal, a quoted name or a comment.
+# Spark escapes quotes with a backslash, whereas standard SQL only doubles them.
+_PLACEHOLDER = r"\{(\w+)\}|--[^\n]*|/\*.*?\*/|`[^`]*`"
+STANDARD_SQL = re.compile(_PLACEHOLDER + r"""|"[^"]*"|'[^']*'""", re.DOTALL)
+SPARK_SQL = re.compile(_PLACEHOLDER + r"""|\b[rR](?:"[^"]*"|'[^']*')|"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'""", re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Connection:
@@ -27,14 +35,25 @@ class Connection:
     Attributes:
         format: A file format, ``jdbc``, or a connector that takes ``dbtable`` and ``query`` options.
         location: For files, the folder that holds ``<table>.<format>``. Otherwise the tables' schema.
-        options: Passed to the reader. Other connectors take their own pushdown switch here.
-        pushdown: Whether a JDBC or Parquet source may evaluate parts of a query itself.
+        options: Passed to the reader.
+        pushdown: Whether the source may evaluate parts of a query itself.
+        no_pushdown_options: The reader options by which this connector switches pushdown off. Those of JDBC and
+            Parquet are known. Any other format needs them, or else ``pushdown`` cannot be false.
     """
 
     format: str = "parquet"
     location: str = ""
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     pushdown: bool = True
+    no_pushdown_options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self):
+        if not self.pushdown and not self._pushdown_switches():
+            raise ConfigError(f"cannot switch pushdown off for {self.format!r}: name its no_pushdown_options")
+        given = {name.lower(): str(value).lower() for name, value in self.options.items()}
+        for name, value in self._pushdown_switches().items():
+            if given.get(name.lower()) not in (None, str(value).lower()):
+                raise ConfigError(f"the option {name} switches pushdown on again")
 
     def with_options(self, options: Mapping[str, str]) -> "Connection":
         return replace(self, options={**self.options, **options})
@@ -55,19 +74,29 @@ class Connection:
         """The result of SQL that names its tables in braces, as in ``SELECT id FROM {courses}``.
 
         A database runs the text itself. For files Spark runs it, and reads only the columns it uses.
+        Braces inside literals, quoted names and comments are left as they are.
         """
-        tables = {name for _, name, _, _ in Formatter().parse(sql) if name}
         if self.format in FILE_FORMATS:
-            return spark.sql(sql, **{table: self.read_table(spark, table) for table in tables})
-        sql = sql.format(**{table: self.address(table) for table in tables})
+            return self._query_files(spark, sql)
+        sql = STANDARD_SQL.sub(lambda found: self.address(found[1]) if found[1] else found[0], sql)
         if any(option.lower() == "partitioncolumn" for option in self.options):
             # JDBC divides a read among tasks only if it is given as a table.
             return self._reader(spark).option("dbtable", f"({sql}) source_query").load()
         return self._reader(spark).option("query", sql).load()
 
+    def _query_files(self, spark: SparkSession, sql: str) -> DataFrame:
+        def as_template(found: re.Match) -> str:
+            return f"{{table_{found[1]}}}" if found[1] else found[0].replace("{", "{{").replace("}", "}}")
+
+        tables = {f"table_{name}": self.read_table(spark, name) for name in set(SPARK_SQL.findall(sql)) if name}
+        return spark.sql(SPARK_SQL.sub(as_template, sql), **tables) if tables else spark.sql(sql)
+
+    def _pushdown_switches(self) -> Mapping[str, str]:
+        known = dict.fromkeys(NO_PUSHDOWN_OPTIONS.get(self.format, ()), "false")
+        return {} if self.pushdown else self.no_pushdown_options or known
+
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        switched_off = () if self.pushdown else NO_PUSHDOWN_OPTIONS.get(self.format, ())
-        return spark.read.format(self.format).options(**{**dict.fromkeys(switched_off, "false"), **self.options})
+        return spark.read.format(self.format).options(**{**self.options, **self._pushdown_switches()})
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

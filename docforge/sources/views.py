@@ -69,6 +69,9 @@ def open_views(
 
     The first source that fails stops the load. Cached sources are released when the block ends; their
     views stay usable and read from the source again.
+
+    A source can also fail only once its rows are read, deep inside a larger plan. So if Spark fails in the block,
+    each source is read alone, and the first that fails too is named as the cause.
     """
     with ExitStack() as caches:
         frames = {}
@@ -77,7 +80,13 @@ def open_views(
             frame.createOrReplaceTempView(source.view)
             if source.cache:
                 caches.callback(frame.persist().unpersist)
-        yield frames
+        try:
+            yield frames
+        except (PySparkException, Py4JJavaError):
+            for view, frame in frames.items():
+                with naming_failures(view):
+                    frame.write.format("noop").mode("append").save()
+            raise
 
 
 def run_sql_steps(spark: SparkSession, steps: Iterable[SqlStep]) -> dict[str, DataFrame]:
