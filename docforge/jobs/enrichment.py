@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from docforge.functions.text import distinct_words
 from docforge.indexes.catalog import COURSE_ID, latest_versions
-from docforge.indexes.roles import PATH_ID, SUB_CATEGORY_ID
+from docforge.indexes.roles import PATH_ID
 from docforge.learning.hours import TRAITS, with_estimated_hours
 from docforge.learning.subjects import SubjectModel, known_subjects
-from docforge.operators.joins import lookup
-from docforge.operators.keys import MissingId, key_documents
-from docforge.operators.relevance import best_matches, weighted_terms
+from docforge.operators.joins import lookup, with_full_key
+from docforge.operators.relevance import Ranking, weighted_terms
 from docforge.sources.connection import read_table, read_tables
 from docforge.sources.schemas import TAG_COLUMN
-from docforge.storage import materialize
+from docforge.storage import materialize, materialize_measured
 
 COURSE_TEXTS = ("training_title", "training_description1", "training_description2", "marketing_description")
 PATH_TEXTS = ("job_role_path_name", "job_role_path_desc")
@@ -57,27 +56,24 @@ def estimate_missing_hours(spark: SparkSession, data_dir: str, held_out_from: st
     return with_estimated_hours(courses, courses.where("NOT held_out")).drop(*TRAITS)
 
 
-def match_courses_to_role_paths(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Recommend courses for each role path: those of its subject that share its most telling word.
+def match_courses_to_role_paths(spark: SparkSession, data_dir: str, ranking: Ranking = Ranking()) -> DataFrame:
+    """Recommend courses for each role path: those whose texts and tags share the most telling words with it.
 
-    A path's subject is learnt from the tagged courses, and so is that of a course without a subject tag.
-    A path's words are sought in each course's latest version, and those of its name also in the course's tags.
-    ``matched_term`` says why a course was chosen.
+    All rows of a path and all versions of a course count, and a score adds up every word that they share. A
+    course of the path's subject gets a boost. That subject is learnt from the tagged courses, and so is that of a
+    course without a subject tag. ``matched_term`` is the word that contributed most.
     """
     frames = read_tables(spark, data_dir, "courses", "course_tags", "role_paths")
-    latest = latest_versions(frames["courses"].select(COURSE_ID, *COURSE_TEXTS, *VERSION_ORDER))
-    tagged = latest.join(known_subjects(frames["course_tags"]), COURSE_ID, "left")
-    courses = materialize(tagged.select(*_as_words(COURSE_ID, COURSE_TEXTS), "known_subject"))
-    model = SubjectModel.train(courses.withColumn("weight", F.lit(1.0)))
-    courses = materialize(model.suggest(courses).withColumn("topic", F.coalesce("known_subject", "suggested_subject")))
-
-    paths = key_documents(frames["role_paths"], PATH_ID, [SUB_CATEGORY_ID], MissingId.DROP)
-    paths = model.suggest(paths.select(*_as_words(PATH_ID, PATH_TEXTS)))
-    paths = materialize(paths.withColumnRenamed("suggested_subject", "topic"))
-
-    queries = weighted_terms(paths).union(_as_tags(weighted_terms(paths.withColumn("words", F.col("heading")))))
-    postings = weighted_terms(courses).union(_as_tags(_tag_terms(frames["course_tags"], courses)))
-    matches = best_matches(queries, postings, courses.count(), count)
+    versions = lookup(frames["courses"], known_subjects(frames["course_tags"]), COURSE_ID)
+    versions = materialize(versions.select(*_as_words(COURSE_ID, COURSE_TEXTS), "known_subject").distinct())
+    model = SubjectModel.train(versions.withColumn("weight", F.lit(1.0)))
+    courses, count = materialize_measured(_topics(model, versions, "known_subject"), F.count("*"))
+    tags = frames["course_tags"].select(COURSE_ID, TAG_COLUMN).distinct().select(*_as_words(COURSE_ID, (TAG_COLUMN,)))
+    postings = lookup(weighted_terms(versions).union(_as_tags(weighted_terms(tags))), courses, "id", "inner")
+
+    paths = materialize(frames["role_paths"].select(*_as_words(PATH_ID, PATH_TEXTS)))
+    words = materialize(lookup(weighted_terms(paths), _topics(model, paths), "id"))
+    matches = ranking.best_matches(words.union(_as_tags(words)), postings, count)
     return matches.toDF(PATH_ID, "position", COURSE_ID, "score", "subject", "matched_term")
 
 
@@ -85,12 +81,11 @@ def _as_words(key: str, texts: tuple[str, ...]) -> list[Column]:
     return [F.col(key).alias("id"), distinct_words(texts[0]).alias("heading"), distinct_words(*texts).alias("words")]
 
 
-def _tag_terms(tags: DataFrame, courses: DataFrame) -> DataFrame:
-    """The words of each course's tags, weighed as one text. They stay rows, as a course may have any number."""
-    tag_paths = tags.selectExpr(f"{COURSE_ID} AS id", TAG_COLUMN).distinct()
-    terms = tag_paths.select("id", F.explode(distinct_words(TAG_COLUMN)).alias("term")).distinct()
-    weights = terms.groupBy("id").agg(F.expr("1 / sqrt(count(*)) AS weight")).join(courses.select("id", "topic"), "id")
-    return lookup(terms, weights, "id", "inner").select("id", "topic", "term", "weight")
+def _topics(model: SubjectModel, texts: DataFrame, *known: str) -> DataFrame:
+    """Per id: its ``known`` subject, or else the one that the most telling of its rows suggests."""
+    surest = F.expr("max(struct(confidence, suggested_subject)).suggested_subject")
+    rated = model.suggest(with_full_key(texts, "id"))
+    return rated.groupBy("id").agg(F.coalesce(*map(F.max, known), surest).alias("topic"))
 
 
 def _as_tags(terms: DataFrame) -> DataFrame:

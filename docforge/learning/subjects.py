@@ -4,21 +4,22 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docforge.errors import ModelError
 from docforge.functions.tag_paths import tag_levels
 from docforge.indexes.catalog import COURSE_ID
 from docforge.operators.joins import with_full_key
 from docforge.operators.keys import most_frequent
 from docforge.sources.schemas import TAG_COLUMN
 
-# The model keeps only the commonest words and subjects, so that it stays within 64 MB: every task receives it.
-MAX_VOCABULARY = 2**16
+# Every task receives the model, which has one weight per subject and bucket of words. This keeps it within 64 MB.
 MAX_WEIGHTS = 2**23
-MAX_SUBJECTS = 2**13
+MAX_WORD_BUCKETS = 2**16
+MIN_WORD_BUCKETS = 2**9
 
 
 def known_subjects(tags: DataFrame) -> DataFrame:
@@ -38,18 +39,25 @@ class SubjectModel:
 
     @classmethod
     def train(cls, examples: DataFrame) -> "SubjectModel":
-        """Learn ``known_subject`` from ``words``, each example counting by its ``weight``."""
+        """Learn ``known_subject`` from ``words``, each example counting by its ``weight``.
+
+        Every subject, example and word counts. Words are hashed into as many buckets as the subjects leave room
+        for, and if that is too few the training fails.
+        """
         examples = with_full_key(examples, "known_subject")
         counts = examples.groupBy("known_subject").count().orderBy(F.desc("count"), "known_subject")
-        subjects = [row.known_subject for row in counts.take(MAX_SUBJECTS)]
+        most_subjects = MAX_WEIGHTS // MIN_WORD_BUCKETS
+        subjects = [row.known_subject for row in counts.take(most_subjects + 1)]
+        if len(subjects) > most_subjects:
+            raise ModelError(f"a model of more than {most_subjects} subjects does not fit {MAX_WEIGHTS} weights")
         if not subjects:
             return cls(subjects)
-        vocabulary = min(MAX_VOCABULARY, MAX_WEIGHTS // len(subjects))
+        buckets = min(MAX_WORD_BUCKETS, MAX_WEIGHTS // len(subjects))
         stages = [
-            CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=vocabulary, binary=True),
+            HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True),
             NaiveBayes(modelType="complement", weightCol="weight"),
         ]
-        numbering = StringIndexerModel.from_labels(subjects, "known_subject", "label", handleInvalid="skip")
+        numbering = StringIndexerModel.from_labels(subjects, "known_subject", "label", handleInvalid="error")
         return cls(subjects, Pipeline(stages=stages).fit(_with_terms(numbering.transform(examples))))
 
     def suggest(self, texts: DataFrame) -> DataFrame:

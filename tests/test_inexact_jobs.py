@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from docforge.errors import ModelError
 from docforge.functions.sampling import is_sampled
 from docforge.functions.text import distinct_words
 from docforge.jobs import enrichment, enrichment_sql
@@ -17,8 +18,9 @@ from docforge.jobs.common_sql import COURSE_FIELDS
 from docforge.jobs.conversion import catalog_json_documents
 from docforge.jobs.sizing import approx_field_cardinality
 from docforge.jobs.sizing_sql import EXACT_CARDINALITIES
+from docforge.learning.subjects import SubjectModel
 from docforge.operators.profile import estimate_cardinalities, heavy_values
-from docforge.operators.relevance import best_matches, weighted_terms
+from docforge.operators.relevance import Ranking, weighted_terms
 from docforge.sources.schemas import TAG_COLUMN
 from tests.awkward import write_table
 from tests.support import assert_matches_sql, bag, day, frame, run_sql, stored_files
@@ -86,6 +88,19 @@ def test_every_course_gets_a_learnt_subject_and_new_ones_beat_guessing(spark, da
         assert statistics.mean(row.known_subject == row.suggested_subject for row in new) >= guessing + 0.3
 
 
+def test_every_subject_is_learnt_or_the_training_fails(spark):
+    def examples(subjects: int):
+        words = "transform(sequence(1, 6), n -> n || ' of ' || id) AS words"
+        return spark.range(subjects, numPartitions=2).selectExpr("string(id) AS known_subject", words, "1D AS weight")
+
+    model = SubjectModel.train(examples(8300))
+    assert len(model.subjects) == model.stages.stages[-1].numClasses == 8300
+    last_by_name = model.suggest(examples(1000).where("known_subject >= '98'"))
+    assert last_by_name.where("suggested_subject <> known_subject").isEmpty()
+    with pytest.raises(ModelError, match="does not fit"):
+        SubjectModel.train(examples(20_000))
+
+
 def test_every_course_gets_hours_and_new_ones_beat_the_median(spark, data_dir, sample_dir):
     result = enrichment.estimate_missing_hours(spark, data_dir)
     assert_matches_sql(result.drop("estimated_hours"), enrichment_sql.KNOWN_HOURS, data_dir)
@@ -133,13 +148,14 @@ def test_best_matches_equal_scoring_every_pair(spark):
     frequency = Counter(term for document in documents for term in document[3])
 
     def score(query: tuple, document: tuple) -> float:
-        shared = set(query[3]) & set(document[3]) if query[1] == document[1] else ()
+        shared, boost = set(query[3]) & set(document[3]), 1.25 if query[1] and query[1] == document[1] else 1
         offers = {term: weight(document, term) * math.log(1 + 70 / frequency[term]) ** 2 for term in shared}
-        return max((weight(query, term) * offer for term, offer in offers.items()), default=0)
+        return boost * sum(weight(query, term) * offer for term, offer in offers.items())
 
     schema = "id int, topic string, heading array<string>, words array<string>"
-    query_terms, postings = (weighted_terms(frame(spark, schema, texts)) for texts in (queries, documents))
-    matches = sorted(best_matches(query_terms, postings, len(documents), 3).collect())
+    frames = (frame(spark, schema, texts) for texts in (queries, documents))
+    query_terms, postings = (weighted_terms(texts).join(texts.select("id", "topic"), "id") for texts in frames)
+    matches = sorted(Ranking(count=3).best_matches(query_terms, postings, len(documents)).collect())
     for query in queries:
         found = [match for match in matches if match.query == query[0]]
         best = sorted(filter(None, (score(query, document) for document in documents)), reverse=True)[:3]
@@ -167,12 +183,40 @@ def test_a_course_is_found_by_its_title_its_description_or_its_tags(spark, tiny_
     )
 
 
-def test_paths_get_distinct_courses_of_their_subject(spark, data_dir, sample_dir):
+def test_all_shared_words_count_and_another_subject_excludes_no_course(spark, tiny_dir, tmp_path):
+    titles = [("a", "audit x y"), ("b", "audit ledger"), ("b", "payroll"), ("c", "ledger payroll z"), ("d", "contract")]
+    tags = {"a": "Subject > Tax", "b": "Subject > Tax", "c": "Subject > Tax", "d": "Subject > Law > Patents"}
+    tables = {
+        "courses": [{"training_object_id": course, "training_title": title} for course, title in titles],
+        "course_tags": [{"training_object_id": course, TAG_COLUMN: tag} for course, tag in tags.items()],
+        "role_paths": [
+            {"job_role_path_id": 1, "job_role_path_name": "audit ledger payroll"},
+            {"job_role_path_id": 1, "job_role_path_desc": "patents"},
+        ],
+    }
+    for table, rows in tables.items():
+        write_table(tmp_path, table, rows, tiny_dir)
+    matches = sorted(enrichment.match_courses_to_role_paths(spark, str(tmp_path)).collect())
+    assert [row.training_object_id for row in matches if row.training_object_id != "d"] == ["b", "c", "a"]
+    assert ("d", "Tax", "tag:patents") in {(row.training_object_id, row.subject, row.matched_term) for row in matches}
+
+
+def test_the_candidates_hold_nearly_all_of_the_best_courses(spark, sample_dir):
+    exhaustive = Ranking(candidates=1, entries=2**30, list_length=2**30)
+    found, best = (
+        bag(enrichment.match_courses_to_role_paths(spark, sample_dir, ranking).drop("position"))
+        for ranking in (Ranking(), exhaustive)
+    )
+    assert (found & best).total() >= 0.95 * best.total()
+
+
+def test_paths_get_distinct_courses_mostly_of_their_subject(spark, data_dir, sample_dir):
     matches = enrichment.match_courses_to_role_paths(spark, data_dir).collect()
     subjects = {course: subject for course, subject, _ in bag(run_sql(enrichment_sql.KNOWN_SUBJECTS, data_dir))}
-    assert all(subjects[row.training_object_id] in (None, row.subject) and 1 <= row.position <= 5 for row in matches)
+    assert all(row.training_object_id in subjects and 1 <= row.position <= 5 for row in matches)
     assert len({(row.job_role_path_id, row.training_object_id) for row in matches}) == len(matches)
     if data_dir == sample_dir:
+        assert statistics.mean(subjects[row.training_object_id] in (None, row.subject) for row in matches) >= 0.6
         # The job never sees sub-categories, so their paths agree on a subject only if it is found in the text.
         paths = run_sql("FROM role_paths", data_dir).to_pylist()
         parents = {path["job_role_path_id"]: path["job_role_sub_category_id"] for path in paths}
