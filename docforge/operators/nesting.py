@@ -11,12 +11,14 @@ A finished document is still one row, which Spark limits to 2 GB. ``nest_in_page
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docforge.functions.names import quoted
 from docforge.functions.serialize import record
 from docforge.operators.joins import lookup, matching, with_full_key
+from docforge.operators.offsets import with_offsets
+from docforge.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -87,13 +89,16 @@ def attach_children(
 def nest_in_pages(parents: DataFrame, key: str, children: Children, page_size: int) -> DataFrame:
     """Each parent key's array cut into rows of at most ``page_size`` objects, numbered from 1 in ``page``.
 
-    The pages of a key, in order, make up the array of ``attach_children``, but that is never built.
+    The pages of a key, in order, make up the array of ``attach_children``, but that is never built. All
+    children are cut into even ranges, so that several tasks number those of a huge parent. The bounds come from
+    a sample, which is why the ranges are written down before they are read twice.
     """
     if page_size < 1:
         raise ValueError(f"page_size must be positive, not {page_size}")
-    so_far = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, 0)
     runs = matching(_runs(children).withColumnRenamed(children.key, key), parents, key)
-    placed = runs.withColumn("_end", F.sum("_run.copies").over(so_far))
+    ranged = runs.select(key, "_run").repartitionByRange(key, "_run").withColumn("_range", F.spark_partition_id())
+    placed = with_offsets(materialize(ranged), key, F.col("_range"), ["_run"], F.col("_run.copies"))
+    placed = placed.selectExpr("*", "offset + _run.copies AS _end", "NULL AS _newest")
     pages = f"explode(sequence((_end - _run.copies) DIV {page_size} + 1, (_end - 1) DIV {page_size} + 1)) AS page"
     copies = f"least(_end, page * {page_size}) - greatest(_end - _run.copies, (page - 1) * {page_size})"
     pieces = placed.selectExpr("*", pages).withColumn("_run", F.col("_run").withField("copies", F.expr(copies)))
