@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docforge.operators.joins import lookup
-from docforge.storage import materialize, materialize_measured
+from docforge.storage import materialize_measured
 
 JUMPS_PER_PASS = 3
+# One task gets through this many links sooner than the four shuffles of a pass could share them out.
+MAX_UNSHUFFLED_LINKS = 200_000
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -49,8 +51,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until no link moves.
     """
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges, moved = materialize(edges.distinct()), True
+    (edges, count), moved = materialize_measured(edges, F.count("*")), True
     while moved:
+        edges = edges.coalesce(1) if count <= MAX_UNSHUFFLED_LINKS else edges
         starred = _small_star(_large_star(edges)).groupBy("high", "low").agg(F.expr("max(moved) AS moved"))
         edges, moved = materialize_measured(starred, F.count_if("moved"))
     return edges.selectExpr("high AS node", "low AS component")
