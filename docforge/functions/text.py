@@ -1,7 +1,5 @@
 """Measuring and splitting text."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -36,12 +34,6 @@ def is_blank(text: Column) -> Column:
     return F.trim(text) == ""
 
 
-def is_one_of(column: str, texts: Collection[str]) -> Column:
-    """Like ``isin``, but built in one call to the JVM. The texts go as bytes, so none needs escaping."""
-    listed = ", ".join(f"string(X'{text.encode().hex()}')" for text in sorted(texts))
-    return F.expr(f"{quoted(column)} IN ({listed})" if texts else "false")
-
-
 def distinct_words(*texts: Column | str) -> Column:
     """The lower-cased words of some texts in any script, each once, without HTML tags and entities."""
     plain = F.lower(F.regexp_replace(F.concat_ws(" ", *texts), MARKUP, " "))

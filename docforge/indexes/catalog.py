@@ -4,8 +4,9 @@ import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from docforge.functions.text import is_one_of, total_text_size
+from docforge.functions.text import total_text_size
 from docforge.operators.changes import apply_changes, apply_latest_changes
 from docforge.operators.compare import compare_documents
 from docforge.operators.frames import Frames, labelled, union_all
@@ -15,7 +16,7 @@ from docforge.plans.config import BUNDLED_EXPORTS, Config
 from docforge.sinks.journal import record_changes
 from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target
-from docforge.sources.schemas import TAG_COLUMN
+from docforge.sources.schemas import CHANGE_HEADER, TAG_COLUMN
 
 CATALOG = Config(BUNDLED_EXPORTS).export("catalog")
 
@@ -28,8 +29,8 @@ CHANGE_LOGS = {
     "course_tags": ("tag_changes", [COURSE_ID, TAG_COLUMN]),
 }
 
-# The longest list of values that every common database accepts in a filter.
-MAX_FILTER_IDS = 1000
+# Tells the journal's copies of source rows from its changes. A change never replaces such a row there.
+IS_SOURCE_ROW = "is_source_row"
 
 
 def course_documents(courses: DataFrame) -> DataFrame:
@@ -62,19 +63,6 @@ def only_courses(frames: Frames, ids: DataFrame, match_nulls: bool = False) -> d
     return {table: matching(frames[table], ids, COURSE_ID, match_nulls) for table in CHANGE_LOGS}
 
 
-def touched_courses(frames: Frames, journal: LayeredTable) -> dict[str, DataFrame]:
-    """``only_courses`` for those in the journal's last layer.
-
-    Few enough ids are also sent to the sources as a filter, so that a database or a table that is sorted
-    by id need not hand over all of its rows for a small update.
-    """
-    touched = journal.read_last_layer()
-    if journal.layers[-1].rows <= MAX_FILTER_IDS:
-        is_touched = is_one_of(COURSE_ID, {row[0] for row in touched.select(COURSE_ID).collect()})
-        frames = {table: frames[table].where(is_touched) for table in CHANGE_LOGS}
-    return only_courses(frames, touched)
-
-
 def documents_changed_since(frames: Frames, watermark: str) -> DataFrame:
     """The complete documents whose ``lastUpdateDate`` is at or after ``watermark``.
 
@@ -99,13 +87,16 @@ def replace_courses(documents: LayeredTable, ids: DataFrame, frames: Frames) ->
 def add_tags(target: Target, frames: Frames, tags: DataFrame, run_id: str | None = None) -> None:
     """Add tag rows to a catalog that was loaded from ``frames``.
 
-    The rows go into the journal, and the courses that they name are rebuilt from all their tags so far.
+    The rows go into the journal, and the courses that they name are rebuilt from all that it holds of them.
     """
 
     def add(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
-        journal = journal.append(with_full_key(tags, COURSE_ID))
-        after = {**frames, "course_tags": frames["course_tags"].unionByName(journal.read())}
-        return replace_courses(documents, journal.read_last_layer(), touched_courses(after, journal)), journal
+        added = _source_rows({"courses": frames["courses"].limit(0), "course_tags": tags})
+        journal = _with_source_rows(journal, frames).append(added)
+        touched = journal.read_last_layer()
+        rows = journal.read_matching(touched)
+        latest = rows.where(f"NOT {IS_SOURCE_ROW}") if journal.key else rows.limit(0)
+        return replace_courses(documents, touched, _current_tables(rows, latest, frames)), journal
 
     target.update(add, run_id)
 
@@ -124,19 +115,46 @@ def merge_changes(target: Target, frames: Frames, changes: DataFrame, run_id: st
     """
 
     def merge(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
-        recorded = record_changes(journal, changes, COURSE_ID, ["changed_table", COURSE_ID, TAG_COLUMN])
+        entries, entity = changes.withColumn(IS_SOURCE_ROW, F.lit(False)), [COURSE_ID, IS_SOURCE_ROW]
+        key = [*entity, "changed_table", TAG_COLUMN]
+        recorded = record_changes(_with_source_rows(journal, frames), entries, entity, key)
         if not recorded.layers[-1].rows:
             return documents, journal
-        latest, before = recorded.read_last_layer(), touched_courses(frames, recorded)
-        after = {
-            table: apply_latest_changes(before[table], latest.where(f"changed_table = '{table}'"), key)
-            for table, (_, key) in CHANGE_LOGS.items()
-        }
+        latest = recorded.read_last_layer()
+        after = _current_tables(recorded.read_matching(latest, replaced_too=True), latest, frames)
         return replace_courses(documents, latest, after), recorded
 
     target.update(merge, run_id)
 
 
+def _with_source_rows(journal: LayeredTable, frames: Frames) -> LayeredTable:
+    """The first update after a load copies the source rows into the journal, clustered by course.
+
+    From then on an update reads only the parts that hold its courses, and never the sources.
+    """
+    if journal.layers:
+        return journal
+    expected_rows = union_all(frames[table].select() for table in CHANGE_LOGS).count()
+    return journal.clustered_by(COURSE_ID).append(_source_rows(frames), expected_rows)
+
+
+def _source_rows(frames: Frames) -> DataFrame:
+    """The rows of both tables that a change could concern, in the columns of the journal."""
+    rows = labelled("changed_table", {table: with_full_key(frames[table], COURSE_ID) for table in CHANGE_LOGS})
+    header = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(CHANGE_HEADER)}
+    return rows.withColumns({**header, IS_SOURCE_ROW: F.lit(True)})
+
+
+def _current_tables(entries: DataFrame, latest: DataFrame, frames: Frames) -> dict[str, DataFrame]:
+    """The source rows among some journal ``entries`` after the ``latest`` changes, in the columns of ``frames``."""
+    tables = {}
+    for table, (_, key) in CHANGE_LOGS.items():
+        is_own = F.col("changed_table") == table
+        rows = entries.where(is_own & F.col(IS_SOURCE_ROW)).select(*frames[table].columns)
+        tables[table] = apply_latest_changes(rows, latest.where(is_own), key)
+    return tables
+
+
 def document_sizes(frames: Frames) -> DataFrame:
     """Per course row: its id, ``source_system``, ``tag_count``, and the text in it as ``total_bytes``.
 

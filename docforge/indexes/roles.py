@@ -1,14 +1,17 @@
 """The job-role index: one document per role path, with its sub-category and category."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from docforge.operators.changes import apply_changes, upserted_rows
-from docforge.operators.frames import Frames
-from docforge.operators.joins import with_full_key
+from docforge.operators.changes import apply_changes, apply_latest_changes, upserted_rows
+from docforge.operators.frames import Frames, empty_frame, labelled
+from docforge.operators.joins import matching, with_full_key
 from docforge.plans.config import BUNDLED_EXPORTS, Config
 from docforge.sinks.journal import record_changes
 from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target
+from docforge.sources.schemas import SCHEMAS
+from docforge.storage import materialize
 
 ROLES = Config(BUNDLED_EXPORTS).export("roles")
 ROLE_TABLES = tuple(source.view for source in ROLES.sources)
@@ -18,6 +21,14 @@ SUB_CATEGORY_ID = "job_role_sub_category_id"
 PATH_ID = "job_role_path_id"
 FAMILY_ID = "job_role_path_family_id"
 
+# For each source table: its change log and the column that names the row which a change is about.
+CHANGE_LOGS = {
+    "role_categories": ("role_category_changes", CATEGORY_ID),
+    "role_sub_categories": ("role_sub_category_changes", SUB_CATEGORY_ID),
+    "role_paths": ("role_path_changes", PATH_ID),
+}
+UPPER_LEVELS = ("role_categories", "role_sub_categories")
+
 # The document fields of the role_paths columns, by position.
 PATH_FIELDS = (
     "jobRolePathId",
@@ -33,8 +44,9 @@ PATH_FIELDS = (
 
 
 def with_changes_applied(frames: Frames) -> dict[str, DataFrame]:
-    """The role tables as they stand at the end of the path log in ``frames``."""
-    return {**frames, "role_paths": apply_changes(frames["role_paths"], frames["role_path_changes"], PATH_ID)}
+    """The role tables as they stand at the end of those of their logs that are in ``frames``."""
+    logged = {table: (frames[log], key) for table, (log, key) in CHANGE_LOGS.items() if log in frames}
+    return {**frames, **{table: apply_changes(frames[table], *changes) for table, changes in logged.items()}}
 
 
 def upsert_changes(target: Target, frames: Frames, changes: DataFrame, run_id: str | None = None) -> None:
@@ -45,11 +57,55 @@ def upsert_changes(target: Target, frames: Frames, changes: DataFrame, run_id: s
     """
 
     def upsert(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
-        recorded = record_changes(journal, with_full_key(changes, PATH_ID), PATH_ID, PATH_ID)
+        recorded = _record(journal, {"role_paths": changes})
         if not recorded.layers[-1].rows:
             return documents, journal
         latest = recorded.read_last_layer()
-        rebuilt = ROLES.documents({**frames, "role_paths": upserted_rows(latest)})
+        above = {table: frames[table] for table in UPPER_LEVELS}
+        above = _after_journal(above, journal) if journal.layers else above
+        rebuilt = ROLES.documents({**above, "role_paths": upserted_rows(latest)})
         return documents.replace_keys(latest.selectExpr(f"{PATH_ID} AS jobRolePathId"), rebuilt), recorded
 
     target.update(upsert, run_id)
+
+
+def propagate_changes(target: Target, frames: Frames, run_id: str | None = None) -> None:
+    """Apply the category and sub-category logs in ``frames`` to documents that were loaded from its tables.
+
+    Only paths with a row under a changed sub-category or category are rebuilt, each from all of its rows. The
+    result is that of a full reload, in whatever portions and order the changes of all three levels come.
+    """
+
+    def propagate(documents: LayeredTable, journal: LayeredTable) -> tuple[LayeredTable, LayeredTable]:
+        recorded = _record(journal, {table: frames[CHANGE_LOGS[table][0]] for table in UPPER_LEVELS})
+        if not recorded.layers[-1].rows:
+            return documents, journal
+        latest = recorded.read_last_layer()
+        categories, sub_categories = (latest.where(f"changed_table = '{table}'") for table in UPPER_LEVELS)
+        after = _after_journal({table: frames[table] for table in CHANGE_LOGS}, recorded)
+        beneath = matching(after["role_sub_categories"], categories, CATEGORY_ID)
+        changed = sub_categories.select(SUB_CATEGORY_ID).union(beneath.select(SUB_CATEGORY_ID))
+        ids = with_full_key(matching(after["role_paths"], changed, SUB_CATEGORY_ID), PATH_ID).select(PATH_ID)
+        ids = materialize(ids.distinct())
+        rebuilt = ROLES.documents({**after, "role_paths": matching(after["role_paths"], ids, PATH_ID)})
+        return documents.replace_keys(ids.toDF("jobRolePathId"), rebuilt), recorded
+
+    target.update(propagate, run_id)
+
+
+def _record(journal: LayeredTable, logs: Frames) -> LayeredTable:
+    """The journal with the changes of some levels in it. All levels share it, so it has the columns of each."""
+    keyed = {}
+    for table, (log, key) in CHANGE_LOGS.items():
+        changes = logs[table] if table in logs else empty_frame(journal.spark, StructType.fromDDL(SCHEMAS[log]))
+        keyed[table] = with_full_key(changes, key).selectExpr("*", f"{key} AS changed_id")
+    entity = ["changed_id", "changed_table"]
+    return record_changes(journal, labelled("changed_table", keyed), entity, entity)
+
+
+def _after_journal(tables: Frames, journal: LayeredTable) -> dict[str, DataFrame]:
+    known = journal.read()
+    return {
+        table: apply_latest_changes(rows, known.where(f"changed_table = '{table}'"), CHANGE_LOGS[table][1])
+        for table, rows in tables.items()
+    }

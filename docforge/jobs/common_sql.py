@@ -40,6 +40,10 @@ def after_changes(table: str, log: str, *key: str) -> str:
 
 CHANGED_COURSES = after_changes("courses", "course_changes", "training_object_id")
 CHANGED_TAGS = after_changes("course_tags", "tag_changes", "training_object_id", TAG_COLUMN)
+CHANGED_LEVELS = {
+    "categories": after_changes("role_categories", "role_category_changes", "job_role_category_id"),
+    "sub_categories": after_changes("role_sub_categories", "role_sub_category_changes", "job_role_sub_category_id"),
+}
 CHANGED_PATHS = after_changes("role_paths", "role_path_changes", "job_role_path_id")
 
 SOURCE_TABLES = ("courses", "course_tags", "role_categories", "role_sub_categories", "role_paths")

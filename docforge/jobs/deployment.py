@@ -1,18 +1,36 @@
 """Running both indexes the way a scheduler does."""
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from docforge.operators.frames import labelled
+from docforge.functions.serialize import null_fields
+from docforge.operators.frames import empty_frame, labelled, union_all
 from docforge.plans.config import BUNDLED_EXPORTS
 from docforge.plans.runner import Deployment
-from docforge.sinks.bulk import write_bulk_requests
+from docforge.sinks import recorder
+from docforge.sinks.connector import SearchConnector
 from docforge.storage import new_folder
 
 INDEXES = ("catalog", "roles")
 
+LOAD_REPORT = "alias STRING, writer INT, batch BIGINT, documents BIGINT, bytes BIGINT, status STRING"
+CONNECTOR_REPORT = """
+    target STRING, source_id STRING, title STRING, tag_count BIGINT, document_id STRING,
+    max_batch_documents INT, max_batch_bytes BIGINT, fields INT"""
+# What that report shows of a document of each of the indexes.
+SUMMARIES = (
+    (
+        "trainingObjectId AS source_id",
+        "trainingTitle AS title",
+        "coalesce(array_size(trainingTaxonomies), 0) AS tag_count",
+    ),
+    ("string(jobRolePathId) AS source_id", "jobRolePathName AS title"),
+)
+
 
 def run_exports_from_config(
     spark: SparkSession,
@@ -45,20 +63,61 @@ def load_search_service(
     """Publish both indexes, pack them into bulk requests and load the environment's search service.
 
     Returns one row per request. Its ``status`` is ``loaded``, or ``stored`` if the environment names no
-    service, as the bundled ones do not. The request bodies are then only written to ``<target>/requests``.
+    service, as the bundled ones do not. The complete load, from creating the index to moving the alias, is then
+    written to a new folder in ``<target>/loads``, from which ``send_load`` can send it.
     """
-    reports = {}
+    reports = [empty_frame(spark, StructType.fromDDL(LOAD_REPORT))]
     for deployment in _deployments(spark, data_dir, target_dir, config, environment):
-        is_published = deployment.run().status == "published"
-        documents = deployment.target.read()
-        entries = deployment.bulk_entries(documents if is_published else documents.limit(0))
-        status = "loaded" if deployment.environment.search else "stored"
-        if is_published and status == "stored":
-            write_bulk_requests(entries, f"{deployment.target.root}/requests/{uuid.uuid4().hex}")
-        reports[deployment.export.name] = entries.groupBy("writer", "batch").agg(
-            F.count("*").alias("documents"), F.sum("bytes").alias("bytes"), F.lit(status).alias("status")
-        )
-    return labelled("alias", reports)
+        if deployment.publish().status == "skipped":
+            continue
+        receipts, status = [], "loaded"
+        if not deployment.load_search_service(receipts.append):
+            folder = f"{deployment.target.root}/loads/{uuid.uuid4().hex}"
+            receipts, status = [deployment.store_search_load(folder)], "stored"
+        labels = {"alias": F.lit(deployment.export.name), "status": F.lit(status)}
+        reports += [own.withColumns(labels) for own in receipts]
+    return union_all(reports)
+
+
+def export_through_connectors(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    config: str = BUNDLED_EXPORTS,
+    environment: str = "connectors",
+) -> DataFrame:
+    """Run both exports from the environment's source connector into its search connector.
+
+    The bundled environment names the recorder in place of a search service's connector. Returns one row per
+    document that the recorder has received, with the id and batch limits that came with it. Any other connector
+    keeps its documents to itself, and no rows are returned.
+    """
+    reports = [empty_frame(spark, StructType.fromDDL(CONNECTOR_REPORT))]
+    deployments = _deployments(spark, data_dir, target_dir, config, environment)
+    recorder.register(spark)
+    for deployment, summary in zip(deployments, SUMMARIES):
+        deployment.append_through_connector()
+        connector = deployment.environment.search_connector
+        if connector.format == recorder.FORMAT:
+            writes = recorder.recorded_writes(spark, connector.options["folder"], deployment.export.name)
+            reports += [_received(connector, options, documents, summary) for options, documents in writes]
+    return union_all(reports)
+
+
+def _received(
+    connector: SearchConnector, options: Mapping[str, str], documents: DataFrame, summary: Sequence[str]
+) -> DataFrame:
+    """Recorded documents as a service would see them under the ``options`` that came with them."""
+    id_field, has_nulls = options.get(connector.id_option.lower()), options[connector.nulls_option.lower()] == "true"
+    left_out = F.lit(0) if has_nulls else F.size(null_fields(documents.columns))
+    return documents.select(
+        F.lit(options["path"]).alias("target"),
+        *map(F.expr, summary),
+        (F.col(id_field) if id_field else F.lit(None)).cast("string").alias("document_id"),
+        F.lit(options.get(connector.max_documents_option.lower())).cast("int").alias("max_batch_documents"),
+        F.lit(options.get(connector.max_bytes_option.lower())).cast("long").alias("max_batch_bytes"),
+        (len(documents.columns) - left_out).alias("fields"),
+    )
 
 
 def _deployments(

@@ -1,20 +1,28 @@
-"""Moving the role index forward from the path change log, and looking back through that log.
+"""Moving the role index forward from the change logs, and looking back through them.
 
 A job that finds its target new first publishes the documents of the role tables there.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docforge.indexes import roles
 from docforge.indexes.roles import PATH_ID, ROLE_TABLES, ROLES, SUB_CATEGORY_ID
+from docforge.operators.batching import BatchLimits
 from docforge.operators.changes import changed_fields, latest_changes, state_history, upserted_rows
 from docforge.operators.frames import labelled
 from docforge.operators.keys import MissingId, key_documents
+from docforge.sinks.bulk import REQUEST_LIMITS, parse_requests
 from docforge.sinks.documents import Writer
+from docforge.sinks.loads import store_difference
+from docforge.sinks.search import SearchService, send_requests
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_table, read_tables
 from docforge.storage import new_folder
 
+UPPER_LOGS = ("role_category_changes", "role_sub_category_changes")
+
 
 def upsert_role_documents(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Upsert and delete stored role documents from the change log, leaving all other paths as they are."""
@@ -25,6 +33,38 @@ def upsert_role_documents(spark: SparkSession, data_dir: str, target_dir: str |
     return target.read()
 
 
+def propagate_level_changes(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Apply the category and sub-category logs to the stored role documents, rebuilding only the paths beneath."""
+    frames, target = read_tables(spark, data_dir, *ROLE_TABLES, *UPPER_LOGS), ROLES.target(spark, target_dir)
+    ROLES.load_if_new(frames, target)
+    roles.propagate_changes(target, frames)
+    return target.read()
+
+
+def sync_search_service(
+    spark: SparkSession,
+    data_dir: str,
+    target_dir: str | None = None,
+    service: SearchService | None = None,
+    limits: BatchLimits = REQUEST_LIMITS,
+) -> DataFrame:
+    """Turn the difference between the previous and the current snapshot into the fewest index and delete actions.
+
+    In a new target the snapshots are the roles before and after all three logs. The actions are stored as bulk
+    requests in a new folder in ``<target>/syncs``, sent to the ``service`` if there is one, and read back.
+    """
+    target, id_field = ROLES.target(spark, target_dir), ROLES.shape.id_field
+    if target.is_new():
+        frames = read_tables(spark, data_dir, *ROLE_TABLES, *UPPER_LOGS, "role_path_changes")
+        for extract in (frames, roles.with_changes_applied(frames)):
+            target.publish(ROLES.documents(extract), allow_empty=True)
+    folder = f"{target.root}/syncs/{uuid.uuid4().hex}"
+    requests = store_difference(target.read_previous(), target.read(), id_field, folder, limits)
+    if service:
+        send_requests(requests, service, ROLES.name)
+    return parse_requests(requests, ROLES.schema, id_field)
+
+
 def refresh_roles_after_stop(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Reload the roles in two separate halves, write and switch, and show what readers see after each.
 

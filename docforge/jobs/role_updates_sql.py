@@ -1,9 +1,18 @@
 """What the jobs in ``role_updates`` return, as DuckDB SQL."""
 
-from docforge.jobs.common_sql import CHANGED_PATHS, first_per_key, iso, role_documents, upserted
+from docforge.jobs.common_sql import CHANGED_LEVELS, CHANGED_PATHS, first_per_key, iso, role_documents, upserted
 
 ROLES_AFTER_CHANGES = role_documents(paths=CHANGED_PATHS)
 
+ROLES_AFTER_LEVEL_CHANGES = role_documents(**CHANGED_LEVELS)
+
+ACTIONS_BETWEEN_SNAPSHOTS = f"""
+    WITH earlier AS ({role_documents()}), later AS ({role_documents(**CHANGED_LEVELS, paths=CHANGED_PATHS)})
+    SELECT 'index' AS action, * FROM (FROM later EXCEPT FROM earlier)
+    UNION ALL BY NAME
+    SELECT 'delete' AS action, jobRolePathId FROM earlier ANTI JOIN later USING (jobRolePathId)
+    WHERE EXISTS (SELECT 1 FROM later)"""
+
 ROLES_BEFORE_AND_AFTER_SWITCH = f"""
     WITH earlier AS ({role_documents()}), later AS ({ROLES_AFTER_CHANGES})
     SELECT stage, jobRolePathId, jobRoleSubCategoryId, jobRolePathName, jobRoleCategoryId

@@ -13,7 +13,8 @@ from docforge.operators.joins import lookup, matching, with_full_key
 from docforge.operators.keys import most_frequent
 from docforge.operators.nesting import Children, attach_children
 from docforge.operators.periods import valid_on
-from docforge.sinks.bulk import list_entries, pack_entries, read_bulk_requests, write_bulk_requests
+from docforge.operators.timelines import timeline
+from docforge.sinks.bulk import index_entries, list_entries, pack_requests, store_requests
 from docforge.sources.connection import Connection, read_tables
 from docforge.storage import new_folder
 
@@ -36,14 +37,24 @@ def role_documents_as_of(spark: SparkSession, data_dir: str, day: str = "2024-06
     return ROLES.documents({table: valid_on(rows, date) for table, rows in frames.items()})
 
 
+def role_effective_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each path a timeline of the sub-category and category under which it stands, to filter roles by date."""
+    frames = read_tables(spark, data_dir, *ROLE_TABLES)
+    categories = timeline(frames["role_categories"], CATEGORY_ID)
+    sub_categories = timeline(frames["role_sub_categories"], SUB_CATEGORY_ID, categories, needs_parent=False)
+    paths = timeline(frames["role_paths"], PATH_ID, sub_categories)
+    runs = paths.select(PATH_ID, "from_date", "to_date", SUB_CATEGORY_ID, CATEGORY_ID)
+    return ROLES.convert(runs.toDF("jobRolePathId", "validFrom", "validTo", "jobRoleSubCategoryId", "jobRoleCategoryId"))
+
+
 def role_bulk_batches(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, limits: BatchLimits = ROLES.writer.limits
 ) -> DataFrame:
     """Store the role documents as bulk requests within the limits, and list where each one went."""
     folder = target_dir or new_folder(spark, "role-requests")
     documents = ROLES.documents(read_tables(spark, data_dir, *ROLE_TABLES))
-    write_bulk_requests(pack_entries(documents, ROLES.shape.id_field, limits), folder)
-    return list_entries(read_bulk_requests(spark, folder), "jobRolePathId BIGINT, jobRoleSubCategoryId BIGINT")
+    entries = index_entries(documents, ROLES.shape.id_field, listed=["jobRolePathId", "jobRoleSubCategoryId"])
+    return list_entries(store_requests(pack_requests(entries, limits), folder))
 
 
 def sub_category_documents(spark: SparkSession, data_dir: str) -> DataFrame:

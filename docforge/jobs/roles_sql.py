@@ -1,6 +1,6 @@
 """What the jobs in ``roles`` return, as DuckDB SQL."""
 
-from docforge.jobs.common_sql import flat_roles, iso, role_documents, with_integer_family
+from docforge.jobs.common_sql import flat_roles, iso, joined_roles, role_documents, with_integer_family
 
 ROLE_DOCUMENTS = role_documents()
 
@@ -46,3 +46,34 @@ FAMILY_DOCUMENTS = """
                        JOIN role_categories USING (job_role_category_id)
             WHERE family = f.family) AS categoryIds
     FROM (SELECT DISTINCT family FROM paths WHERE family IS NOT NULL) f"""
+
+
+def _valid(row: str) -> str:
+    return f"day BETWEEN coalesce({row}.from_date, DATE '0001-01-01') AND coalesce({row}.to_date, DATE '9999-12-31')"
+
+
+def _days_of_change(row: str) -> str:
+    return f"coalesce({row}.from_date, DATE '0001-01-01'), coalesce({row}.to_date, DATE '9999-12-31') + 1"
+
+
+PATH_TIMELINES = f"""
+    WITH days AS (
+        SELECT DISTINCT job_role_path_id AS path, unnest([{", ".join(map(_days_of_change, "psc"))}]) AS day
+        FROM {joined_roles()}),
+    placed AS (
+        SELECT path, day, (SELECT max(s.job_role_sub_category_id) FROM {joined_roles()}
+                           WHERE job_role_path_id = path AND {_valid("p")} AND {_valid("s")}) AS sub_category
+        FROM days),
+    states AS (
+        SELECT *, (SELECT max(job_role_category_id)
+                   FROM role_sub_categories s JOIN role_categories c USING (job_role_category_id)
+                   WHERE job_role_sub_category_id = sub_category AND {_valid("s")} AND {_valid("c")}) AS category
+        FROM placed),
+    changes AS (
+        SELECT * FROM states
+        QUALIFY [sub_category, category] IS DISTINCT FROM
+                lag([sub_category, category]) OVER (PARTITION BY path ORDER BY day))
+    SELECT path AS jobRolePathId, {iso("day")} AS validFrom,
+           {iso("lead(day) OVER (PARTITION BY path ORDER BY day) - 1")} AS validTo,
+           sub_category AS jobRoleSubCategoryId, category AS jobRoleCategoryId
+    FROM changes QUALIFY sub_category IS NOT NULL"""

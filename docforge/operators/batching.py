@@ -1,5 +1,6 @@
 """Packing entries into batches that are bounded in count and in bytes."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,12 @@ def assign_batches(entries: DataFrame, size_column: str, limits: BatchLimits) ->
     Where a batch ends depends on where the one before ended, which no window can express. The entries
     therefore stream through Arrow, without a shuffle and with one search per batch.
     """
+    schema = StructType([*entries.schema]).add("position", "long").add("batch", "long")
+    return entries.mapInArrow(batch_numbering(size_column, limits), schema).withColumn("writer", F.spark_partition_id())
+
+
+def batch_numbering(size_column: str, limits: BatchLimits) -> Callable[[Iterator], Iterator]:
+    """A function that adds ``position`` and ``batch`` to the Arrow chunks of one task."""
     unlimited = 2**62
     max_documents, max_bytes = limits.documents or unlimited, limits.bytes or unlimited
 
@@ -55,5 +62,4 @@ def assign_batches(entries: DataFrame, size_column: str, limits: BatchLimits) ->
             numbered += chunk.num_rows
             yield chunk.append_column("position", positions).append_column("batch", batches)
 
-    schema = StructType([*entries.schema]).add("position", "long").add("batch", "long")
-    return entries.mapInArrow(number, schema).withColumn("writer", F.spark_partition_id())
+    return number

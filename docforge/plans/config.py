@@ -2,7 +2,7 @@
 
 A configuration has ``jobs``, which say what to build, and ``environments``, which say where to read
 and write. An environment may contain ``${NAME}``, filled from given variables or else the process
-environment. Options named like a credential are accepted only in that form.
+environment. Credentials, as options or inside an address, are accepted only in that form.
 """
 
 import json
@@ -25,6 +25,7 @@ from docforge.operators.batching import BatchLimits
 from docforge.operators.hierarchy import Hierarchy, Level
 from docforge.plans.export import Export
 from docforge.plans.shapes import FlatShape, HierarchyShape, NestedShape, Part, Shape
+from docforge.sinks.connector import SearchConnector
 from docforge.sinks.documents import Writer
 from docforge.sinks.search import SearchService
 from docforge.sources.connection import Connection
@@ -36,7 +37,10 @@ BUNDLED = "bundled:/"
 BUNDLED_EXPORTS = f"{BUNDLED}exports.json"
 
 VARIABLE = re.compile(r"\$\{(\w+)\}")
-CREDENTIAL_NAME = re.compile(r"(pass|password|secret|token|private_key|api_?key)$", re.IGNORECASE)
+_SECRET = r"(?:pass|password|passwd|pwd|passphrase|secret|token|(?:secret|private|access|account|api)[._-]?key)"
+CREDENTIAL_NAME = re.compile(rf"{_SECRET}$|\.account\.key\.", re.IGNORECASE)
+# Inside an address: the value of a parameter with such a name, or the password of user:password@host.
+EMBEDDED_CREDENTIAL = re.compile(rf"[?&;:][\w.]*{_SECRET}=([^&;]+)|//[^/:@;?]+:([^/@;?]+)@", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class Environment:
         target_location: The folder that holds one target per export.
         writer_options: Added to the options of every export's writer.
         search: The service that is loaded from each new publication, if there is one.
-        search_connector: A Spark connector that fills its indexes, instead of the built-in bulk requests.
+        search_connector: A Spark connector that fills indexes, instead of the built-in bulk requests.
     """
 
     name: str
@@ -55,7 +59,7 @@ class Environment:
     target_location: str
     writer_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     search: SearchService | None = None
-    search_connector: Writer | None = None
+    search_connector: SearchConnector | None = None
 
 
 def read_json(location: str, spark: SparkSession | None = None) -> Any:
@@ -87,6 +91,7 @@ class Config:
             return Export(
                 name=target.pop("name"),
                 index=read_json(self._resolve(target.pop("mapping")), self._spark),
+                write_nulls=target.pop("write_nulls", True),
                 writer=Writer(limits=BatchLimits(**target.pop("batch", {})), **target),
                 sources=[Source(**source) for source in settings.pop("sources")],
                 steps=[SqlStep(**step) for step in settings.pop("steps", ())],
@@ -99,7 +104,7 @@ class Config:
         """The named environment. Only its own variables need a value."""
         with self._reading(f"environment {name!r}"):
             settings = _expand(self._choose("environments", name), {**os.environ, **(variables or {})})
-            parts = {"source": Connection, "search": SearchService, "search_connector": Writer}
+            parts = {"source": Connection, "search": SearchService, "search_connector": SearchConnector}
             parsed = {key: build(**settings[key]) for key, build in parts.items() if key in settings}
             return Environment(name.lower(), **settings | parsed)
 
@@ -155,5 +160,8 @@ def _refuse_credentials(value: Any) -> None:
         for key, item in value.items():
             if CREDENTIAL_NAME.search(key) and not VARIABLE.fullmatch(str(item)):
                 raise ConfigError(f"{key} must be given as a ${{VARIABLE}}, not written in the configuration")
-            if key != "shape":
+            if key not in ("shape", "query", "sql"):
                 _refuse_credentials(item)
+    elif isinstance(value, str):
+        if not all(VARIABLE.fullmatch(found[1] or found[2]) for found in EMBEDDED_CREDENTIAL.finditer(value)):
+            raise ConfigError("a password inside an address must be given as a ${VARIABLE}")

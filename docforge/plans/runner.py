@@ -1,20 +1,23 @@
 """Running a configured export in one of its environments."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from docforge.errors import PublishError
+from docforge.errors import ConfigError, PublishError
 from docforge.operators.batching import BatchLimits
 from docforge.operators.fields import conform
 from docforge.plans.config import Config, Environment
 from docforge.plans.export import Export, Outcome
 from docforge.session import session_settings
-from docforge.sinks.bulk import REQUEST_LIMITS, pack_entries
-from docforge.sinks.search import IndexSwitch, build_index, send_entries, serve_version
+from docforge.sinks.bulk import REQUEST_LIMITS, index_entries, pack_requests, receipts
+from docforge.sinks.layers import Layer
+from docforge.sinks.loads import store_load
+from docforge.sinks.mapping import with_room_for
+from docforge.sinks.search import IndexSwitch, build_index, new_index_name, send_requests, serve_version
 from docforge.sinks.snapshots import Target
 
 log = logging.getLogger(__name__)
@@ -39,10 +42,14 @@ class Deployment:
         export = replace(export, writer=writer)
         return cls(export, chosen, export.target(spark, f"{chosen.target_location}/{export.name}"))
 
+    def publish(self, run_id: str | None = None) -> Outcome:
+        """Read the sources and publish to the target."""
+        with session_settings(self.target.spark, self.export.spark_settings):
+            return self.export.run(self.environment.source, self.target, run_id)
+
     def run(self, run_id: str | None = None) -> Outcome:
         """Publish to the target and, if the environment has a search service, load that from it."""
-        with session_settings(self.target.spark, self.export.spark_settings):
-            outcome = self.export.run(self.environment.source, self.target, run_id)
+        outcome = self.publish(run_id)
         if outcome.status == "published":
             self.load_search_service()
         return outcome
@@ -57,27 +64,60 @@ class Deployment:
         self.target.rollback()
         self.load_search_service()
 
-    def bulk_entries(self, documents: DataFrame) -> DataFrame:
-        """Documents packed into requests, within the target's batch limits or else the usual ones."""
-        own = self.export.writer.limits
-        limits = BatchLimits(own.documents or REQUEST_LIMITS.documents, own.bytes or REQUEST_LIMITS.bytes)
-        return pack_entries(documents, self.export.shape.id_field, limits)
+    def append_through_connector(self) -> Outcome:
+        """Hand the documents straight to the environment's search connector, which appends them to the index."""
+        if self.environment.search_connector is None:
+            raise ConfigError(f"environment {self.environment.name!r} names no search_connector")
+        spark, export = self.target.spark, self.export
+        with session_settings(spark, export.spark_settings), export.open(spark, self.environment.source) as frames:
+            documents, outcome, written = export.documents(frames), export.guard(frames), Observation()
+            if outcome.status == "skipped":
+                return outcome
+            self._append(documents.observe(written, F.count("*").alias("documents")), export.name)
+        return replace(outcome, status="published", documents=written.get["documents"])
+
+    def load_search_service(self, on_sent: Callable[[DataFrame], object] = lambda _: None) -> IndexSwitch | None:
+        """Have the environment's search service, if it has one, serve the target's current documents.
 
-    def load_search_service(self) -> IndexSwitch | None:
-        """Have the environment's search service, if it has one, serve the target's current documents."""
-        service, connector = self.environment.search, self.environment.search_connector
-        if service is None:
+        ``on_sent`` gets the receipts of the bulk requests, if any were needed.
+        """
+        if (service := self.environment.search) is None:
             return None
-        # In a single layer the documents are read without a shuffle, so a retried task gives them the same ids.
-        if (current := self.target.compact()) is None:
-            raise PublishError(f"nothing is published in {self.target.root}")
-        (layer,) = current.documents.layers
-        documents = conform(current.documents.read(), self.export.schema)
-        if connector:
-            fill = partial(connector.save, documents)
-        else:
-            fill = partial(send_entries, self.bulk_entries(documents), service)
-        build = partial(build_index, service, self.export.index, fill, layer.rows)
+        layer, documents = self._current_documents()
+
+        def fill(index: str) -> None:
+            if self.environment.search_connector:
+                self._append(documents, index)
+            else:
+                on_sent(send_requests(self._requests(documents), service, index))
+
+        def build(index: str) -> None:
+            build_index(service, with_room_for(documents, self.export.index), fill, layer.rows, index)
+
         switch = serve_version(service, self.export.name, layer.folder, build)
         log.info("%s is served from %s; no longer needed: %s", self.export.name, switch.live, switch.retired)
         return switch
+
+    def store_search_load(self, folder: str) -> DataFrame:
+        """Store a complete load of the target's current documents for ``send_load``, and return its receipts."""
+        layer, documents = self._current_documents()
+        alias, definition = self.export.name, with_room_for(documents, self.export.index)
+        index = new_index_name(alias, layer.folder)
+        return receipts(store_load(folder, alias, index, definition, self._requests(documents), layer.rows))
+
+    def _current_documents(self) -> tuple[Layer, DataFrame]:
+        """In a single layer the documents are read without a shuffle, so a retried task gives them the same ids."""
+        if (current := self.target.compact()) is None:
+            raise PublishError(f"nothing is published in {self.target.root}")
+        (layer,) = current.documents.layers
+        return layer, conform(current.documents.read(), self.export.schema)
+
+    def _requests(self, documents: DataFrame) -> DataFrame:
+        """Documents packed within the target's batch limits, or else the usual ones."""
+        own = self.export.writer.limits
+        limits = BatchLimits(own.documents or REQUEST_LIMITS.documents, own.bytes or REQUEST_LIMITS.bytes)
+        return pack_requests(index_entries(documents, self.export.shape.id_field), limits)
+
+    def _append(self, documents: DataFrame, index: str) -> None:
+        export, connector = self.export, self.environment.search_connector
+        connector.append(documents, index, export.shape.id_field, export.writer.limits, export.write_nulls)

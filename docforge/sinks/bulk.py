@@ -1,57 +1,108 @@
-"""Documents as the bodies of bulk requests: an id header and a JSON line for each."""
+"""Documents as the bodies of bulk requests: an id header for each, and a JSON line unless it is deleted.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Requests are stored as a Parquet table with one file per writer and one row per request. Beside its ``body`` a row
+lists the request's entries, so what went where can be read without touching any body.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from docforge.functions.serialize import json_document
-from docforge.operators.batching import BatchLimits, assign_batches
+from docforge.operators.batching import BatchLimits, batch_numbering
 
 # The most that one bulk request holds unless told otherwise: 1,000 documents and 5 MB.
 REQUEST_LIMITS = BatchLimits(documents=1000, bytes=5 * 1024 * 1024)
 
+# One entry of a body: two lines to index a document, or one to delete it.
+ENTRY = r'\{"index"[^\n]*\n[^\n]*\n|[^\n]*\n'
+
+# Parquet otherwise takes at least 100 rows before it looks at their size, and a row here has megabytes.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "8"}
+
 
-def pack_entries(documents: DataFrame, id_field: str | None = None, limits: BatchLimits = REQUEST_LIMITS) -> DataFrame:
-    """Each document as an ``entry`` of so many ``bytes``, with its ``writer``, ``position`` and ``batch``.
+def index_entries(documents: DataFrame, id_field: str | None = None, listed: Sequence[str] = ()) -> DataFrame:
+    """Each document as an ``entry`` that indexes it, beside its ``listed`` fields.
 
     Without ``id_field`` a document's id is its place in the input. For documents read from files that is the
     same in every attempt of a task, so a retry overwrites what the failed attempt sent instead of doubling it.
     """
-    if id_field:
-        document_id = F.coalesce(id_field, F.raise_error(f"a document has no {id_field}"))
-    else:
-        document_id = F.monotonically_increasing_id()
-    header = F.to_json(F.struct(F.struct(document_id.cast("string").alias("_id")).alias("index")))
-    entries = documents.select(F.concat_ws("\n", header, json_document(documents.columns)).alias("entry"))
-    return assign_batches(entries.withColumn("bytes", F.octet_length("entry") + 1), "bytes", limits)
-
-
-def write_bulk_requests(entries: DataFrame, folder: str) -> None:
-    """Store packed entries in a new ``folder``, one file per request."""
-    ordered = entries.sortWithinPartitions("writer", "batch", "position").select("writer", "batch", "entry")
-    ordered.write.partitionBy("writer", "batch").text(folder)
-
-
-def read_bulk_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored request: its ``writer``, ``batch`` and ``body``."""
-    bodies = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    place = "/writer=([0-9]+)/batch=([0-9]+)/[^/]+$"
-    return bodies.select(
-        F.regexp_extract("_metadata.file_path", place, 1).cast("int").alias("writer"),
-        F.regexp_extract("_metadata.file_path", place, 2).cast("bigint").alias("batch"),
-        F.col("value").alias("body"),
-    )
+    header = _header("index", _checked_id(id_field) if id_field else F.monotonically_increasing_id())
+    return documents.select(F.concat(header, json_document(documents.columns), F.lit("\n")).alias("entry"), *listed)
+
+
+def delete_entries(documents: DataFrame, id_field: str) -> DataFrame:
+    """Each document as an ``entry`` that deletes it."""
+    return documents.select(_header("delete", _checked_id(id_field)).alias("entry"))
+
+
+def pack_requests(entries: DataFrame, limits: BatchLimits = REQUEST_LIMITS) -> DataFrame:
+    """One row per request, without a shuffle: its ``batch``, ``body``, ``entries`` and ``writer``.
+
+    Each of the ``entries`` has the other columns of its row, its size in ``bytes`` and its writer's ``position``.
+    """
+    number = batch_numbering("bytes", limits)
+
+    # Defined here so that it travels by value and needs nothing of this package on the executors.
+    def assemble(chunks):
+        from itertools import groupby
+
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
+        def stretches():
+            for chunk in number(chunks):
+                for batch, start, count in zip(*np.unique(chunk["batch"], return_index=True, return_counts=True)):
+                    yield batch, chunk.slice(start, count)
 
-def list_entries(requests: DataFrame, fields: str) -> DataFrame:
-    """One row per document in the requests: the ``fields`` given as DDL, and where and how large it is."""
-    entries = F.regexp_extract_all("body", F.lit("[^\n]*\n[^\n]*\n"), 0)
-    listed = requests.select("writer", "batch", F.posexplode(entries).alias("place", "entry"))
-    described = listed.select(
-        "writer",
-        "batch",
-        "place",
-        F.octet_length("entry").cast("bigint").alias("bytes"),
-        F.from_json(F.substring_index("entry", "\n", -2), fields).alias("document"),
+        for batch, own in groupby(stretches(), lambda stretch: stretch[0]):
+            rows = pa.concat_batches([chunk for _, chunk in own])
+            whole, listed = [0, len(rows)], rows.drop_columns(["entry", "batch"]).to_struct_array()
+            body = pc.binary_join(pa.ListArray.from_arrays(whole, rows["entry"]), pa.scalar("", rows["entry"].type))
+            yield pa.record_batch({"batch": [batch], "body": body, "entries": pa.ListArray.from_arrays(whole, listed)})
+
+    sized = entries.withColumn("bytes", F.octet_length("entry").cast("long"))
+    entry = StructType([*sized.drop("entry").schema]).add("position", "long")
+    schema = StructType().add("batch", "long").add("body", "string").add("entries", ArrayType(entry))
+    return sized.mapInArrow(assemble, schema).withColumn("writer", F.spark_partition_id())
+
+
+def store_requests(requests: DataFrame, folder: str) -> DataFrame:
+    """Store packed requests in a new ``folder``, and return them as they are read back from there."""
+    requests.write.options(**LARGE_ROWS).parquet(folder)
+    return requests.sparkSession.read.schema(requests.schema).parquet(folder)
+
+
+def list_entries(requests: DataFrame) -> DataFrame:
+    """One row per entry: its listed fields, ``writer``, ``position``, ``batch`` and ``bytes``."""
+    entries, place = requests.selectExpr("writer", "batch", "inline(entries)"), ["writer", "position", "batch", "bytes"]
+    return entries.select(*entries.drop(*place).columns, *place)
+
+
+def receipts(requests: DataFrame) -> DataFrame:
+    """One row per request: its ``writer`` and ``batch``, and how many ``documents`` and ``bytes`` it holds."""
+    total = "aggregate(entries.bytes, 0L, (total, bytes) -> total + bytes) AS bytes"
+    return requests.selectExpr("writer", "batch", "bigint(size(entries)) AS documents", total)
+
+
+def parse_requests(requests: DataFrame, schema: StructType, id_field: str) -> DataFrame:
+    """What the bodies say: each ``action`` with its document, of which a delete has only the id."""
+    entries = F.regexp_extract_all("body", F.lit(ENTRY), 0)
+    lines = requests.select(F.explode(entries).alias("entry")).select(F.split("entry", "\n").alias("lines"))
+    parsed = lines.select(
+        F.explode(F.from_json(F.col("lines")[0], "map<string, struct<_id: string>>")).alias("action", "header"),
+        F.from_json(F.expr("nullif(lines[1], '')"), schema, {"maxStringLen": str(2**31 - 1)}).alias("document"),
     )
-    position = F.row_number().over(Window.partitionBy("writer").orderBy("batch", "place")).cast("bigint")
-    return described.select("document.*", "writer", position.alias("position"), "batch", "bytes")
+    document_id = F.col("header._id").cast(schema[id_field].dataType)
+    return parsed.select("action", "header", "document.*").withColumn(id_field, document_id).drop("header")
+
+
+def _checked_id(id_field: str) -> Column:
+    return F.coalesce(id_field, F.raise_error(f"a document has no {id_field}"))
+
+
+def _header(action: str, document_id: Column) -> Column:
+    return F.concat(F.to_json(F.struct(F.struct(document_id.cast("string").alias("_id")).alias(action))), F.lit("\n"))

@@ -23,18 +23,22 @@ class Writer:
         mode: One of ``WRITE_MODES``. To replace documents, publish a snapshot.
         options: Passed to Spark's writer.
         limits: The most that one file may hold. Bytes can be limited only for JSON.
+        partition_by: Columns whose values name sub-folders, where bytes are not limited.
     """
 
     format: str = "json"
     mode: str = "append"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     limits: BatchLimits = BatchLimits()
+    partition_by: Sequence[str] = ()
 
     def __post_init__(self):
         if self.mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {self.mode!r}")
         if self.limits.bytes and self.format != "json":
             raise ValueError(f"a byte limit needs the json format, not {self.format!r}")
+        if self.limits.bytes and self.partition_by:
+            raise ValueError("a byte limit cannot be combined with partition_by")
 
     def write(self, documents: DataFrame, folder: str) -> int:
         """Write one document per row and return their number, counted on the way out."""
@@ -51,6 +55,8 @@ class Writer:
             writer = packed.select("line", "batch").write.format("text").partitionBy("batch")
         else:
             writer = documents.write.format(self.format)
+            if self.partition_by:
+                writer = writer.partitionBy(*self.partition_by)
             if self.format == "json":
                 writer = writer.options(**EXPLICIT_NULLS)
             if self.limits.documents:

@@ -3,24 +3,26 @@
 from pyspark.sql import DataFrame
 
 from docforge.operators.changes import CHANGE_ORDER
-from docforge.operators.joins import Key, matching
+from docforge.operators.joins import Key, key_columns, matching
 from docforge.operators.keys import keep_greatest
 from docforge.sinks.layers import LayeredTable
 
 
-def record_changes(journal: LayeredTable, changes: DataFrame, entity: str, key: Key) -> LayeredTable:
+def record_changes(journal: LayeredTable, changes: DataFrame, entity: Key, key: Key) -> LayeredTable:
     """The journal with ``changes`` in it. Its last layer holds all it knows of the entities that they alter.
 
     A change that is already recorded, or older than the recorded one, alters nothing. Deletes stay in the
     journal, so that holds for them too.
 
     Args:
-        entity: The column that names the documents which a change affects.
+        entity: The columns that name the documents which a change affects. The journal is clustered by the first.
         key: The columns, ``entity`` among them, that name the row which a change is about.
     """
-    if not journal.layers:
-        return journal.upsert(keep_greatest(changes, key, CHANGE_ORDER), [entity])
-    known = matching(journal.read(), changes, entity).selectExpr("*", "true AS _known")
+    entity = key_columns(entity)
+    journal = journal.clustered_by(entity[0])
+    if not journal.key:
+        return journal.upsert(keep_greatest(changes, key, CHANGE_ORDER), entity)
+    known = journal.read_matching(changes).where("change_id IS NOT NULL").selectExpr("*", "true AS _known")
     both = known.unionByName(changes.selectExpr("*", "false AS _known"))
     latest = keep_greatest(both, key, [*CHANGE_ORDER, "_known"])
-    return journal.upsert(matching(latest, latest.where("NOT _known"), entity).drop("_known"), [entity])
+    return journal.upsert(matching(latest, latest.where("NOT _known"), entity).drop("_known"), entity)

@@ -7,31 +7,40 @@
 
 A table is a list of such folders: a first load, then the updates. Reading joins away the replaced rows.
 Folders never change, so every update returns a new table and leaves the old one readable.
+
+A clustered table divides each large layer into ``rows/_part=N/`` by the leading bits of one column's hash. The
+rows with given values of that column are then read without touching any other part.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docforge.errors import PublishError
 from docforge.operators.fields import conform
 from docforge.operators.frames import empty_frame, union_all
-from docforge.operators.joins import lookup
+from docforge.operators.joins import lookup, matching
 from docforge.sinks.documents import Writer, read_documents
+from docforge.storage import Files
+
+ROWS_PER_PART = 1_000_000
+# Bounds the parts of a layer, and so the list of those that one read asks for.
+MAX_PART_BITS = 20
 
 
 @dataclass(frozen=True)
 class Layer:
-    """One folder, with the number of its rows and of the keys that it replaces."""
+    """One folder, with the number of its rows and of the keys that it replaces, in ``2 ** part_bits`` parts."""
 
     folder: str
     rows: int
     replaced_keys: int = 0
     lists_keys: bool = False
+    part_bits: int = 0
 
 
 @dataclass(frozen=True)
@@ -48,11 +57,13 @@ class LayeredTable:
     schema: StructType | None = None
     layers: tuple[Layer, ...] = ()
     key: tuple[str, ...] = ()
+    cluster: str | None = None
 
     def describe(self) -> dict:
         """What has to be stored to find the table's rows again."""
         schema, layers = self.schema and self.schema.jsonValue(), list(map(asdict, self.layers))
-        return {"format": self.writer.format, "schema": schema, "layers": layers, "key": self.key}
+        layout = {"format": self.writer.format, "key": self.key, "cluster": self.cluster}
+        return {**layout, "schema": schema, "layers": layers}
 
     def as_described(self, stored: dict) -> "LayeredTable":
         """The table under the same root that ``describe`` was called on."""
@@ -62,33 +73,40 @@ class LayeredTable:
             schema=stored["schema"] and StructType.fromJson(stored["schema"]),
             layers=tuple(Layer(**layer) for layer in stored["layers"]),
             key=tuple(stored["key"]),
+            cluster=stored.get("cluster"),
         )
 
+    def clustered_by(self, column: str) -> "LayeredTable":
+        """The table whose further layers are divided by ``column``, unless it is divided by another already."""
+        return replace(self, cluster=self.cluster or column)
+
     def folders(self) -> list[str]:
         """Where the rows of each layer lie."""
         return [f"{self.root}/{layer.folder}/rows" for layer in self.layers]
 
     def read(self) -> DataFrame:
         """All rows that no later layer has replaced."""
-        if not self.layers:
-            if self.schema is None:
-                raise PublishError(f"there is no such snapshot in {self.root}")
-            return empty_frame(self.spark, self.schema)
-        replaced = self._replaced_keys()
-        if replaced is None:
-            return self._scan(self.folders(), self.schema)
-        rows = _numbered({number: self._scan([folder], self.schema) for number, folder in enumerate(self.folders())})
-        marked = lookup(rows, replaced, self.key, match_nulls=True)
-        return marked.where("_layer >= coalesce(_replaced_in, 0)").drop("_layer", "_replaced_in")
+        return self._read()
+
+    def read_matching(self, values: DataFrame, replaced_too: bool = False) -> DataFrame:
+        """The rows whose cluster column has one of the ``values`` in the column of that name.
+
+        ``replaced_too`` saves a join for a caller that wants only rows which nothing ever replaces.
+        """
+        slots = None
+        if any(layer.part_bits for layer in self.layers):
+            slots = {row[0] for row in values.select(self._part(MAX_PART_BITS)).distinct().collect()}
+        rows = self._scan(self.layers, self.schema, slots) if replaced_too else self._read(slots)
+        return matching(rows, values, self.cluster)
 
     def read_last_layer(self) -> DataFrame:
         """Only the rows of the last write."""
         return replace(self, layers=self.layers[-1:]).read()
 
-    def append(self, rows: DataFrame) -> "LayeredTable":
-        """Add rows and replace none."""
+    def append(self, rows: DataFrame, expected_rows: int = 0) -> "LayeredTable":
+        """Add rows and replace none. ``expected_rows`` spares a clustered table from writing many of them twice."""
         table = self._ready_for(rows, ())
-        return replace(table, layers=(*table.layers, table._write(rows)))
+        return replace(table, layers=(*table.layers, table._write(rows, expected_rows=expected_rows)))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> "LayeredTable":
         """Add rows in place of all earlier ones with the same ``key``."""
@@ -105,6 +123,18 @@ class LayeredTable:
         """The same rows in one layer, which is read without a join."""
         return replace(self, layers=(self._write(self.read()),)) if len(self.layers) > 1 else self
 
+    def _read(self, slots: set[int] | None = None) -> DataFrame:
+        if not self.layers:
+            if self.schema is None:
+                raise PublishError(f"there is no such snapshot in {self.root}")
+            return empty_frame(self.spark, self.schema)
+        replaced = self._replaced_keys(slots)
+        if replaced is None:
+            return self._scan(self.layers, self.schema, slots)
+        rows = _numbered({number: self._scan([layer], self.schema, slots) for number, layer in enumerate(self.layers)})
+        marked = lookup(rows, replaced, self.key, match_nulls=True)
+        return marked.where("_layer >= coalesce(_replaced_in, 0)").drop("_layer", "_replaced_in")
+
     def _ready_for(self, rows: DataFrame, key: tuple[str, ...]) -> "LayeredTable":
         if key and self.key and key != self.key:
             raise PublishError(f"the table in {self.root} has the key {self.key}, not {key}")
@@ -120,31 +150,56 @@ class LayeredTable:
         keys = None if replaced is None else replaced.drop("_replaced_in")
         return replace(self, layers=(load, self._write(replace(self, layers=tuple(updates)).read(), keys)))
 
-    def _write(self, rows: DataFrame, keys: DataFrame | None = None) -> Layer:
-        folder = uuid.uuid4().hex
-        written = self.writer.write(conform(rows, self.schema), f"{self.root}/{folder}/rows")
+    def _write(self, rows: DataFrame, keys: DataFrame | None = None, expected_rows: int = 0) -> Layer:
+        layer = self._write_parts(conform(rows, self.schema), self._part_bits(expected_rows))
+        if layer.part_bits < self._part_bits(layer.rows):
+            layer = self._write_parts(self._scan([layer], self.schema), self._part_bits(layer.rows))
         if keys is None:
-            return Layer(folder, written)
-        listed = Writer("parquet").write(conform(keys, self._key_schema()), f"{self.root}/{folder}/keys")
-        return Layer(folder, written, listed, lists_keys=True)
-
-    def _replaced_keys(self) -> DataFrame | None:
+            return layer
+        listed = Writer("parquet").write(conform(keys, self._key_schema()), f"{self.root}/{layer.folder}/keys")
+        return replace(layer, replaced_keys=listed, lists_keys=True)
+
+    def _write_parts(self, rows: DataFrame, bits: int) -> Layer:
+        folder, writer = uuid.uuid4().hex, self.writer
+        if bits:
+            # Unlike a repartition, a rebalance lets several tasks write the part of a hot value.
+            rows = rows.withColumn("_part", self._part(bits)).hint("rebalance", "_part")
+            writer = replace(writer, partition_by=("_part",))
+        return Layer(folder, writer.write(rows, f"{self.root}/{folder}/rows"), part_bits=bits)
+
+    def _part_bits(self, rows: int) -> int:
+        return min((rows // ROWS_PER_PART).bit_length(), MAX_PART_BITS) if self.cluster else 0
+
+    def _part(self, bits: int) -> Column:
+        value = F.col(self.cluster).cast(self.schema[self.cluster].dataType)
+        return F.shiftrightunsigned(F.xxhash64(value), 64 - bits)
+
+    def _replaced_keys(self, slots: set[int] | None = None) -> DataFrame | None:
         """Each key that an update replaced, with the number of the last layer that did."""
         updates = enumerate(self.layers[1:], start=1)
-        keys = {number: self._keys_of(layer) for number, layer in updates if layer.replaced_keys}
+        keys = {number: self._keys_of(layer, slots) for number, layer in updates if layer.replaced_keys}
         return _numbered(keys).groupBy(*self.key).agg(F.expr("max(_layer) AS _replaced_in")) if keys else None
 
-    def _keys_of(self, layer: Layer) -> DataFrame:
+    def _keys_of(self, layer: Layer, slots: set[int] | None) -> DataFrame:
         if layer.lists_keys:
             return read_documents(self.spark, [f"{self.root}/{layer.folder}/keys"], self._key_schema(), "parquet")
-        return self._scan([f"{self.root}/{layer.folder}/rows"], self._key_schema())
+        return self._scan([layer], self._key_schema(), slots)
 
     def _key_schema(self) -> StructType:
         return StructType([self.schema[name] for name in self.key])
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, layers: Sequence[Layer], schema: StructType, slots: set[int] | None = None) -> DataFrame:
+        folders = [folder for layer in layers for folder in self._folders_of(layer, slots)]
         return read_documents(self.spark, folders, schema, self.writer.format)
 
+    def _folders_of(self, layer: Layer, slots: set[int] | None) -> list[str]:
+        """Where the layer keeps the hashes that start with one of the ``slots``, or all of them."""
+        rows = f"{self.root}/{layer.folder}/rows"
+        if slots is None or not layer.part_bits:
+            return [rows]
+        parts = {slot >> (MAX_PART_BITS - layer.part_bits) for slot in slots}
+        return list(filter(Files(self.spark).exists, (f"{rows}/_part={part}" for part in sorted(parts))))
+
 
 def _numbered(frames: dict[int, DataFrame]) -> DataFrame:
     return union_all(frame.selectExpr("*", f"{number} AS _layer") for number, frame in frames.items())

@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docforge.errors import ConfigError
+from docforge.errors import ConfigError, FieldError
 
 # The Spark type in which a document carries each kind of index field. Times travel as text.
 FIELD_TYPES = {
@@ -25,6 +27,9 @@ FIELD_TYPES = {
 # Formats of a date field that holds a day without a time.
 DAY_FORMATS = ("date", "strict_date", "yyyy-MM-dd")
 
+# How many nested objects a search service takes in one document unless the index says otherwise.
+NESTED_LIMIT_SETTING, DEFAULT_NESTED_LIMIT = "index.mapping.nested_objects.limit", 10_000
+
 
 def mapping_schema(index: Mapping[str, Any]) -> T.StructType:
     """The schema of the documents that an index definition describes, in the order of its fields.
@@ -38,6 +43,43 @@ def mapping_schema(index: Mapping[str, Any]) -> T.StructType:
         raise ConfigError(f"not an index definition with mappings and properties: {error!r}") from error
 
 
+def with_room_for(documents: DataFrame, index: Mapping[str, Any]) -> Mapping[str, Any]:
+    """The index definition with a limit on nested objects that every one of the documents keeps.
+
+    One refused document would fail a whole load. A limit that the definition sets itself is not raised: the
+    load then fails before anything is sent.
+    """
+    counts = _nested_counts(index["mappings"], F.struct("*"))
+    needed = (documents.agg(F.max(sum(counts))).first()[0] or 0) if counts else 0
+    settings = index.get("settings", {})
+    if needed <= int(settings.get(NESTED_LIMIT_SETTING, DEFAULT_NESTED_LIMIT)):
+        return index
+    if NESTED_LIMIT_SETTING in settings:
+        raise FieldError(f"a document has {needed} nested objects, which is more than {NESTED_LIMIT_SETTING} allows")
+    return {**index, "settings": {**settings, NESTED_LIMIT_SETTING: needed}}
+
+
+def _nested_counts(definition: Mapping[str, Any], value: Column) -> list[Column]:
+    """For each field of an object that holds nested objects at any depth: how many."""
+    counts = []
+    for name, field in definition.get("properties", {}).items():
+        if _is_list(field) and "properties" in field:
+            counts.append(_nested_in_list(field, value[name]))
+        else:
+            counts += _nested_counts(field, value[name])
+    return counts
+
+
+def _nested_in_list(field: Mapping[str, Any], objects: Column) -> Column:
+    own = int(field.get("type") == "nested")
+    total = F.aggregate(objects, F.lit(0), lambda so_far, one: sum(_nested_counts(field, one), so_far + own))
+    return F.coalesce(total, F.lit(0))
+
+
+def _is_list(definition: Mapping[str, Any]) -> bool:
+    return definition.get("type") == "nested" or definition.get("meta", {}).get("list") == "true"
+
+
 def _object_type(definition: Mapping[str, Any], prefix: str) -> T.StructType:
     properties = definition["properties"].items()
     return T.StructType([T.StructField(name, _field_type(field, prefix + name)) for name, field in properties])
@@ -53,5 +95,4 @@ def _field_type(definition: Mapping[str, Any], path: str) -> T.DataType:
         value = FIELD_TYPES[kind]
     else:
         raise ConfigError(f"field {path} has the unsupported type {kind!r}")
-    is_list = kind == "nested" or definition.get("meta", {}).get("list") == "true"
-    return T.ArrayType(value) if is_list else value
+    return T.ArrayType(value) if _is_list(definition) else value

@@ -7,18 +7,22 @@ are, so keeping them as previous costs no copy, and going back to them costs no
 
 import base64
 import json
+import re
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
+from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from docforge.errors import PublishError
+from docforge.shipping import ship_library
+from docforge.sinks.bulk import ENTRY, receipts
+from docforge.storage import materialize
 
 NOT_FOUND = 404
 BUSY = frozenset({429, 502, 503, 504})
@@ -48,31 +52,52 @@ class SearchService:
         except HTTPError as refusal:
             return refusal.code, refusal.read().decode("utf-8", "replace")
 
-    def call(self, method: str, path: str, body: str | None = None, missing_ok: bool = False) -> dict:
-        """The answer to a request that succeeded, in a bulk request for every one of its documents."""
+    def call(
+        self,
+        method: str,
+        path: str,
+        body: str | None = None,
+        missing_ok: bool = False,
+        is_done: Callable[[], bool] | None = None,
+    ) -> dict:
+        """The answer to a request that succeeded, in a bulk request for every one of its entries.
+
+        Of a bulk request only the refused entries are sent again. Any other request may have taken effect although
+        its answer was lost, so one that must not be repeated says how to find out whether it ``is_done``.
+        """
         problem = None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+                if is_done and is_done():
+                    return {}
             try:
                 status, text = self.exchange(method, path, body)
-            except OSError as error:
+            except (OSError, HTTPException) as error:
                 problem = error
                 continue
             if status == NOT_FOUND and missing_ok:
                 return {}
-            answer = json.loads(text) if status < 300 else None
-            failures = [{"status": status, "error": text}] if answer is None else _failed_items(answer)
+            answer = json.loads(text) if status < 300 else {}
+            refused = _refused_items(answer)
+            failures = list(refused.values()) if status < 300 else [{"status": status, "error": text}]
             if not failures:
                 return answer
             problem = next((failure for failure in failures if failure["status"] not in BUSY), failures[0])
             if problem["status"] not in BUSY:
                 break
+            if refused:
+                body = "".join(entry for place, entry in enumerate(re.findall(ENTRY, body)) if place in refused)
         raise PublishError(f"{method} {path} failed: {problem}")
 
+    def indexes_of(self, alias: str) -> tuple[str, ...]:
+        """The indexes to which an alias points."""
+        return tuple(self.call("GET", f"/_alias/{alias}", missing_ok=True))
 
-def _failed_items(answer: dict) -> list[dict]:
-    return [result for item in answer.get("items", ()) for result in item.values() if "error" in result]
+
+def _refused_items(answer: dict) -> dict[int, dict]:
+    items = enumerate(answer.get("items", ()))
+    return {place: result for place, item in items for result in item.values() if "error" in result}
 
 
 @dataclass(frozen=True)
@@ -84,43 +109,61 @@ class IndexSwitch:
     retired: tuple[str, ...]
 
 
-def send_entries(entries: DataFrame, service: SearchService, index: str) -> None:
-    """Send packed entries from the executors, each task one request at a time."""
+def send_requests(requests: DataFrame, service: SearchService, index: str) -> DataFrame:
+    """Send packed requests from the executors, each task one at a time, and return a receipt for each."""
 
-    def send(rows: Iterable[Row]) -> None:
-        for _, batch in groupby(rows, lambda row: row.batch):
-            service.call("POST", f"/{index}/_bulk", "".join(f"{row.entry}\n" for row in batch))
+    def send(chunks):
+        for chunk in chunks:
+            for body in chunk["body"]:
+                service.call("POST", f"/{index}/_bulk", body.as_py())
+            yield chunk.drop_columns(["body"])
 
-    entries.select("batch", "entry").foreachPartition(send)
+    ship_library(requests.sparkSession)
+    return materialize(receipts(requests.mapInArrow(send, requests.drop("body").schema)))
 
 
 def build_index(
-    service: SearchService, definition: Mapping[str, Any], fill: Callable[[str], None], documents: int, index: str
+    service: SearchService, definition: Mapping[str, Any], fill: Callable[[str], object], documents: int, index: str
 ) -> None:
-    """Create ``index``, have ``fill`` write to it, and fail unless it then holds exactly ``documents``."""
-    service.call("PUT", f"/{index}", json.dumps(definition))
+    """Create ``index`` unless it exists, have ``fill`` write to it, and fail unless it then holds ``documents``."""
+
+    def exists() -> bool:
+        return bool(service.call("GET", f"/{index}", missing_ok=True))
+
+    if not exists():
+        service.call("PUT", f"/{index}", json.dumps(definition), is_done=exists)
     fill(index)
     service.call("POST", f"/{index}/_refresh")
     if (found := service.call("GET", f"/{index}/_count")["count"]) != documents:
         raise PublishError(f"index {index} holds {found} documents instead of {documents}")
 
 
+def new_index_name(alias: str, version: str) -> str:
+    """A name that no earlier attempt to load this version has used."""
+    return f"{alias}-{version}-{uuid.uuid4().hex[:8]}"
+
+
 def serve_version(service: SearchService, alias: str, version: str, build: Callable[[str], None]) -> IndexSwitch:
     """Point ``alias`` at an index of ``version``, calling ``build`` unless the live or previous one is it."""
-    previous_alias, prefix = f"{alias}_previous", f"{alias}-{version}-"
-    live = tuple(service.call("GET", f"/_alias/{alias}", missing_ok=True))
-    previous = tuple(service.call("GET", f"/_alias/{previous_alias}", missing_ok=True))
-    index = next((name for name in live + previous if name.startswith(prefix)), None)
+    known = service.indexes_of(alias) + service.indexes_of(f"{alias}_previous")
+    index = next((name for name in known if name.startswith(f"{alias}-{version}-")), None)
+    if index is None:
+        build(index := new_index_name(alias, version))
+    return serve_index(service, alias, index)
+
+
+def serve_index(service: SearchService, alias: str, index: str) -> IndexSwitch:
+    """Point ``alias`` at ``index`` and keep the one that was live as previous, in one request."""
+    previous_alias = f"{alias}_previous"
+    live, previous = service.indexes_of(alias), service.indexes_of(previous_alias)
     if index in live:
         return IndexSwitch(index, previous, ())
-    if index is None:
-        index = prefix + uuid.uuid4().hex[:8]
-        build(index)
     actions = [
         *({"remove": {"index": name, "alias": previous_alias}} for name in previous),
         *({"remove": {"index": name, "alias": alias}} for name in live),
         *({"add": {"index": name, "alias": previous_alias}} for name in live),
         {"add": {"index": index, "alias": alias}},
     ]
-    service.call("POST", "/_aliases", json.dumps({"actions": actions}))
+    body = json.dumps({"actions": actions})
+    service.call("POST", "/_aliases", body, is_done=lambda: index in service.indexes_of(alias))
     return IndexSwitch(index, live, tuple(name for name in previous if name != index))

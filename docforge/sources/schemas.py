@@ -20,6 +20,14 @@ COURSES = """
 
 COURSE_TAGS = f"training_object_id STRING, {TAG_COLUMN} STRING, update_date TIMESTAMP_NTZ"
 
+ROLE_CATEGORIES = """
+    job_role_category_id BIGINT, job_role_category_name STRING, job_role_category_desc STRING,
+    job_role_category_code STRING, from_date DATE, to_date DATE, active_inactive_flag STRING"""
+
+ROLE_SUB_CATEGORIES = """
+    job_role_sub_category_id BIGINT, job_role_sub_category_name STRING, job_role_sub_category_desc STRING,
+    job_role_category_id BIGINT, from_date DATE, to_date DATE, active_inactive_flag STRING"""
+
 ROLE_PATHS = """
     job_role_path_id BIGINT, job_role_path_name STRING, job_role_path_desc STRING,
     job_role_sub_category_id BIGINT, from_date DATE, to_date DATE, active_inactive_flag STRING,
@@ -32,5 +40,7 @@ SCHEMAS = {
     "course_tags": COURSE_TAGS,
     "course_changes": f"{CHANGE_HEADER}, {COURSES}",
     "tag_changes": f"{CHANGE_HEADER}, {COURSE_TAGS}",
+    "role_category_changes": f"{CHANGE_HEADER}, {ROLE_CATEGORIES}",
+    "role_sub_category_changes": f"{CHANGE_HEADER}, {ROLE_SUB_CATEGORIES}",
     "role_path_changes": f"{CHANGE_HEADER}, {ROLE_PATHS}",
 }

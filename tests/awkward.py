@@ -27,6 +27,8 @@ ROW_COUNTS = {
     "customer": 12,
     "orders": 25,
     "lineitem": 60,
+    "role_category_changes": 3,
+    "role_sub_category_changes": 8,
 }
 UNIQUE_KEYS = ("n_nationkey", "c_custkey", "o_orderkey")
 

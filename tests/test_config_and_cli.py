@@ -66,6 +66,9 @@ def test_an_export_needs_only_configuration(spark, awkward_dir, root, settings_f
         (lambda job, environment: job["target"].update(format="csv"), "csv"),
         (lambda job, environment: environment.update(target_location="${ELSEWHERE}"), "ELSEWHERE"),
         (lambda job, environment: environment["source"].update(options={"password": "made-up"}), "password"),
+        (lambda job, environment: environment.update(writer_options={"fs.s3a.secret.key": "made-up"}), "secret.key"),
+        (lambda job, environment: environment["source"].update(options={"url": "jdbc:x://h?pwd=made-up"}), "address"),
+        (lambda job, environment: environment.update(search={"url": "https://me:made-up@h.invalid"}), "address"),
         (lambda job, environment: job["sources"][0].update(options={"auth.pass": "made-up"}), "auth.pass"),
     ],
 )

@@ -45,7 +45,9 @@ STATEMENTS = {
     roles.flatten_role_hierarchy: roles_sql.FLATTENED_ROLES,
     roles.sub_category_documents: roles_sql.SUB_CATEGORY_DOCUMENTS,
     roles.role_family_documents: roles_sql.FAMILY_DOCUMENTS,
+    roles.role_effective_periods: roles_sql.PATH_TIMELINES,
     roles.role_documents_as_of: roles_sql.ROLE_DOCUMENTS_IN_MID_2024,
+    deployment.export_through_connectors: deployment_sql.DOCUMENTS_AT_THE_CONNECTOR,
     deployment.run_exports_from_config: deployment_sql.EXPORT_REPORT,
     orders.export_orders_with_lines: orders_sql.ORDERS_WITH_LINES,
     orders.export_order_hierarchy: orders_sql.ORDER_HIERARCHY,
@@ -63,6 +65,8 @@ STATEMENTS = {
     catalog_updates.reindex_to_new_mapping: catalog_updates_sql.SLIM_CATALOG,
     role_updates.refresh_roles_after_stop: role_updates_sql.ROLES_BEFORE_AND_AFTER_SWITCH,
     role_updates.upsert_role_documents: role_updates_sql.ROLES_AFTER_CHANGES,
+    role_updates.propagate_level_changes: role_updates_sql.ROLES_AFTER_LEVEL_CHANGES,
+    role_updates.sync_search_service: role_updates_sql.ACTIONS_BETWEEN_SNAPSHOTS,
     role_updates.role_field_diff: role_updates_sql.CHANGED_PATH_FIELDS,
     role_updates.role_path_history: role_updates_sql.PATH_HISTORY,
     taxonomy.taxonomy_node_documents: taxonomy_sql.TAXONOMY_NODES,

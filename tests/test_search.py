@@ -9,16 +9,23 @@ from urllib.error import HTTPError, URLError
 import pytest
 from pyspark import TaskContext
 
-from docforge.errors import PublishError
+from docforge.errors import ConfigError, FieldError, PublishError
+from docforge.indexes.roles import ROLES
+from docforge.jobs.catalog_sql import PUBLISHED_CATALOG
 from docforge.jobs.catalog_updates import merge_catalog_changes
-from docforge.jobs.deployment import load_search_service
+from docforge.jobs.deployment import export_through_connectors, load_search_service
 from docforge.jobs.deployment_sql import EXPORT_REPORT
-from docforge.plans.config import BUNDLED_EXPORTS
+from docforge.jobs.role_updates import sync_search_service
+from docforge.jobs.roles_sql import ROLE_DOCUMENTS
+from docforge.operators.batching import BatchLimits
+from docforge.plans.config import BUNDLED, BUNDLED_EXPORTS, read_json
 from docforge.plans.runner import Deployment
-from docforge.sinks import search
-from docforge.sinks.documents import Writer
-from docforge.sinks.search import IndexSwitch, SearchService
-from tests.support import bag, run_sql
+from docforge.sinks import recorder, search
+from docforge.sinks.connector import SearchConnector
+from docforge.sinks.loads import send_load, store_difference
+from docforge.sinks.mapping import NESTED_LIMIT_SETTING, with_room_for
+from docforge.sinks.search import IndexSwitch, SearchService, build_index, serve_index
+from tests.support import assert_matches_sql, bag, run_sql
 
 
 @dataclass(frozen=True)
@@ -39,11 +46,16 @@ class FolderService(SearchService):
                 assert "mappings" in json.loads(body)
                 Path(self.url, index).mkdir(parents=True)
             case "POST", index, "_bulk":
-                lines = body.encode().splitlines()
-                for header, document in zip(lines[::2], lines[1::2], strict=True):
-                    Path(self.url, index, json.loads(header)["index"]["_id"]).write_bytes(document)
+                folder, lines = Path(self.url, aliases.get(index, index)), iter(body.encode().splitlines())
+                for header in map(json.loads, lines):
+                    if "index" in header:
+                        (folder / header["index"]["_id"]).write_bytes(next(lines))
+                    else:
+                        (folder / header["delete"]["_id"]).unlink(missing_ok=True)
                 if TaskContext.get().attemptNumber() == 0:
                     raise RuntimeError("made to fail")
+            case "GET", index:
+                return (200, json.dumps({index: {}})) if Path(self.url, index).exists() else (404, "{}")
             case "GET", index, "_count":
                 return 200, json.dumps({"count": len(list(Path(self.url, index).iterdir()))})
             case "GET", "_alias", alias:
@@ -108,14 +120,95 @@ def test_merged_changes_reach_the_service(spark, deploy, service, awkward_dir):
 
 def test_an_incomplete_index_never_gets_the_alias(deploy, service):
     with pytest.raises(PublishError, match="holds 0 documents"):
-        deploy("roles", search_connector=Writer("noop")).run()
+        deploy("roles", search_connector=SearchConnector("noop")).run()
     assert service.aliases() == {}
 
 
-def test_without_a_service_the_requests_are_only_stored(spark, awkward_dir):
-    requests = load_search_service(spark, awkward_dir)
+def test_without_a_service_a_complete_load_is_stored_and_can_be_sent_later(spark, awkward_dir, root, deploy, service):
+    deploy("roles").run()
+    earlier = service.aliases()["roles"]
+    requests = load_search_service(spark, awkward_dir, root)
     expected = run_sql(f"SELECT target, 'stored', documents FROM ({EXPORT_REPORT})", awkward_dir)
     assert bag(requests.groupBy("alias", "status").sum("documents")) == bag(expected)
+    for alias, sql in {"catalog": PUBLISHED_CATALOG, "roles": ROLE_DOCUMENTS}.items():
+        (folder,) = Path(root, "dev", alias, "loads").iterdir()
+        assert send_load(spark, str(folder), service).live == send_load(spark, str(folder), service).live
+        assert bag(service.documents(alias)) == bag(run_sql(sql, awkward_dir))
+    assert service.aliases()["roles_previous"] == earlier
+
+
+def test_receipts_count_what_was_sent(deploy, service):
+    deployment, receipts = deploy("roles"), []
+    deployment.publish()
+    deployment.load_search_service(receipts.append)
+    assert sum(row.documents for row in receipts[0].collect()) == len(service.documents("roles")) > 0
+
+
+def test_a_sync_turns_the_served_snapshot_into_the_new_one_even_if_repeated(spark, awkward_dir, deploy, service):
+    deploy("roles").run()
+    target = ROLES.target(spark)
+    for _ in range(2):
+        actions = sync_search_service(spark, awkward_dir, target.root, service, BatchLimits(documents=4))
+        assert bag(service.documents("roles")) == bag(target.read()) != bag(target.read_previous())
+    assert set(bag(actions.select("action"))) == {("index",), ("delete",)}
+    for number, new in enumerate([target.read(), target.read().limit(0)]):
+        assert store_difference(target.read(), new, "jobRolePathId", f"{target.root}/{number}").isEmpty()
+
+
+def test_each_job_hands_the_connector_its_own_settings_and_whole_documents(spark, awkward_dir, root):
+    export_through_connectors(spark, awkward_dir, root)
+    folder = f"{root}/recorded"
+    both = {"folder": folder, "opensearch.batch.size.entries": "1000", "opensearch.spark.dataframe.write.null": "true"}
+    keyed = {"opensearch.mapping.id": "jobRolePathId", "opensearch.batch.size.bytes": "5242880"}
+    for index, own, sql in (("catalog", {}, PUBLISHED_CATALOG), ("roles", keyed, ROLE_DOCUMENTS)):
+        ((options, documents),) = recorder.recorded_writes(spark, folder, index)
+        assert options == {"path": index, **both, **own}
+        assert_matches_sql(documents, sql, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("part", "changed", "message"),
+    [
+        ("source", {"format": "orc", "no_pushdown_options": {}}, "cannot switch pushdown off"),
+        ("search_connector", {"options": {"opensearch.mapping.id": "jobRolePathId"}}, "belong to a job"),
+    ],
+)
+def test_connectors_that_cannot_do_as_configured_are_refused(spark, awkward_dir, tmp_path, root, part, changed, message):
+    settings = read_json(BUNDLED_EXPORTS)
+    settings["environments"]["connectors"][part] |= changed
+    (tmp_path / "exports.json").write_text(json.dumps(settings).replace("mappings/", f"{BUNDLED}mappings/"))
+    with pytest.raises(ConfigError, match=message):
+        export_through_connectors(spark, awkward_dir, root, str(tmp_path / "exports.json"))
+    assert not Path(root).exists()
+
+
+def test_the_index_gets_room_for_the_most_nested_document(spark):
+    inner = {"type": "nested", "properties": {"n": {"type": "long"}}}
+    index = {"mappings": {"properties": {"outer": {"type": "nested", "properties": {"inner": inner}}}}}
+    objects = "array_repeat(struct(array_repeat(struct(id AS n), 2) AS inner), int(nullif(id, 0) * 2000))"
+    documents = spark.range(3).selectExpr(f"{objects} AS outer")
+    assert with_room_for(documents.limit(2), index) == index
+    assert with_room_for(documents, index)["settings"] == {NESTED_LIMIT_SETTING: 12_000}
+    with pytest.raises(FieldError, match="12000 nested objects"):
+        with_room_for(documents, index | {"settings": {NESTED_LIMIT_SETTING: 11_999}})
+
+
+class ForgetfulService(FolderService):
+    """Creates indexes and moves aliases, but its answers to that are lost."""
+
+    def exchange(self, method, path, body):
+        answer = super().exchange(method, path, body)
+        if method == "PUT" or path == "/_aliases":
+            raise TimeoutError("made to fail")
+        return answer
+
+
+def test_a_request_that_took_effect_is_not_repeated_after_a_lost_answer(tmp_path):
+    service = ForgetfulService(str(tmp_path), first_pause_seconds=0)
+    for index in ("first", "second"):
+        build_index(service, {"mappings": {}}, lambda _: None, 0, index)
+        serve_index(service, "roles", index)
+    assert service.aliases() == {"roles": "second", "roles_previous": "first"}
 
 
 @pytest.fixture
@@ -159,6 +252,14 @@ def test_a_busy_or_unreachable_service_is_tried_again(answering):
     assert requests[-1].get_header("Authorization").startswith("Basic ")
 
 
+def test_only_the_refused_entries_are_sent_again(answering):
+    entries = ['{"index":{"_id":"1"}}\n{"index":1}\n', '{"delete":{"_id":"2"}}\n', '{"index":{"_id":"3"}}\n{}\n']
+    accepted, (busy,) = {"index": {"status": 201}}, rejected(429)["items"]
+    requests = answering({"items": [accepted, busy, busy]}, {"items": [accepted, busy]}, {"items": [accepted]})
+    CLIENT.call("POST", "/roles/_bulk", "".join(entries))
+    assert [request.data.decode() for request in requests] == ["".join(entries[start:]) for start in range(3)]
+
+
 @pytest.mark.parametrize(
     ("answers", "message"), [([401], "401"), ([rejected(429, 400)], "reason 400"), ([429] * 4, "429")]
 )

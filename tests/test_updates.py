@@ -2,24 +2,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from docforge.indexes import catalog, roles
-from docforge.indexes.catalog import CATALOG
-from docforge.indexes.roles import PATH_ID, ROLE_TABLES, ROLES
+from docforge.indexes.catalog import CATALOG, COURSE_ID
+from docforge.indexes.roles import PATH_ID, ROLE_TABLES, ROLES, SUB_CATEGORY_ID
 from docforge.jobs import catalog_updates, role_updates
 from docforge.jobs.audits import reconcile_catalog
 from docforge.jobs.catalog_sql import PUBLISHED_CATALOG
 from docforge.jobs.catalog_updates_sql import CATALOG_AFTER_CHANGES, CHANGED_COURSE_IDS
-from docforge.jobs.common_sql import CHANGED_TAGS, catalog_documents
+from docforge.jobs.common_sql import CHANGED_LEVELS, CHANGED_PATHS, CHANGED_TAGS, catalog_documents, role_documents
 from docforge.jobs.role_updates_sql import ROLES_AFTER_CHANGES
 from docforge.jobs.roles_sql import ROLE_DOCUMENTS
 from docforge.operators.changes import state_history
 from docforge.operators.compare import compare_documents
 from docforge.session import session_settings
+from docforge.sinks import layers
 from docforge.sinks.deltas import DeltaFeed
-from docforge.sinks.documents import Writer
-from docforge.sinks.layers import LayeredTable
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_table, read_tables
-from tests.support import assert_matches_sql, bag, executed_plan, failing, frame
+from docforge.sources.schemas import TAG_COLUMN
+from tests.support import assert_matches_sql, bag, failing, frame
 
 NEWER_FIRST = ["changed_at >= TIMESTAMP '2024-11-03 04:15:00Z'", "changed_at < TIMESTAMP '2024-11-03 04:15:00Z'"]
 
@@ -47,16 +47,45 @@ def test_many_small_merges_equal_a_reload_although_documents_and_journal_are_fol
     assert_matches_sql(target.read(), CATALOG_AFTER_CHANGES, awkward_dir)
 
 
-def test_a_small_update_asks_the_source_only_for_its_courses(spark, awkward_dir, root, monkeypatch):
-    frames = read_tables(spark, awkward_dir, "courses", "course_tags")
-    ids = frame(spark, "training_object_id string", zip(["c1 ", "", "😀", "it's \\"]))
-    journal = LayeredTable(spark, root, Writer("parquet"), max_updates=8).append(ids)
-    filtered = catalog.touched_courses(frames, journal)["course_tags"]
-    assert "In(training_object_id" in executed_plan(filtered)
-    monkeypatch.setattr(catalog, "MAX_FILTER_IDS", 3)
-    joined = catalog.touched_courses(frames, journal)["course_tags"]
-    assert "In(training_object_id" not in executed_plan(joined)
-    assert bag(filtered) == bag(joined) != bag([])
+def test_an_update_of_many_changes_reads_only_the_parts_of_its_courses(spark, sample_dir, root, monkeypatch):
+    monkeypatch.setattr(layers, "ROWS_PER_PART", 200)
+    frames, target = read_tables(spark, sample_dir, *catalog_updates.TABLES_AND_LOGS), CATALOG.target(spark, root)
+    catalog_updates.merge_catalog_changes(spark, sample_dir, root)
+    source_rows, changes = target.state().current.journal.layers
+    assert source_rows.part_bits > changes.part_bits >= 3
+
+    course = frames["tag_changes"].groupBy(COURSE_ID).count().orderBy(F.desc("count")).first()[0]
+    burst = spark.range(10**9, 10**9 + 1500).selectExpr(
+        "id AS change_id",
+        "timestamp_seconds(2 * id) AS changed_at",
+        "if(id % 4 = 0, 'delete', 'upsert') AS change_type",
+        f"'{course}' AS {COURSE_ID}",
+        f"'Skill > ' || id % 100 AS {TAG_COLUMN}",
+        "TIMESTAMP_NTZ '2030-01-01' AS update_date",
+    )
+    later = {"course_changes": frames["course_changes"].limit(0), "tag_changes": burst}
+    scanned, read_documents = set(), layers.read_documents
+
+    def recording(spark, folders, *how):
+        scanned.update(folders)
+        return read_documents(spark, folders, *how)
+
+    monkeypatch.setattr(layers, "read_documents", recording)
+    unreadable = {table: failing(rows, COURSE_ID) for table, rows in frames.items()}
+    catalog.merge_changes(target, unreadable, catalog.combined_changes(later))
+    for layer in (source_rows, changes):
+        (folder,) = (folder for folder in scanned if layer.folder in folder)
+        assert "/_part=" in folder
+    everything = frames | {"tag_changes": frames["tag_changes"].union(burst)}
+    assert bag(target.read()) == bag(CATALOG.documents(catalog.with_changes_applied(everything)))
+
+
+def test_added_tags_do_not_undo_merged_changes(spark, awkward_dir, root):
+    frames, target = read_tables(spark, awkward_dir, *catalog_updates.TABLES_AND_LOGS), CATALOG.target(spark, root)
+    catalog_updates.merge_catalog_changes(spark, awkward_dir, root)
+    catalog.add_tags(target, frames, frames["course_tags"])
+    doubled = frames | {"course_tags": frames["course_tags"].union(frames["course_tags"])}
+    assert bag(target.read()) == bag(CATALOG.documents(catalog.with_changes_applied(doubled)))
 
 
 def test_a_full_reload_forgets_the_changes_merged_before_it(spark, awkward_dir, root):
@@ -85,6 +114,30 @@ def test_upserting_newer_changes_first_and_all_again_equals_a_reload(spark, awkw
     assert target.state().number == 1 + len(NEWER_FIRST)
 
 
+def test_changes_of_all_three_levels_equal_a_reload_in_any_order(spark, awkward_dir, root):
+    frames = read_tables(spark, awkward_dir, *ROLE_TABLES, *role_updates.UPPER_LOGS, "role_path_changes")
+    target = ROLES.target(spark, root)
+    ROLES.publish(frames, target)
+    for portion in NEWER_FIRST:
+        roles.propagate_changes(target, frames | {log: frames[log].where(portion) for log in role_updates.UPPER_LOGS})
+        roles.upsert_changes(target, frames, frames["role_path_changes"].where(portion))
+    commits = target.state().number
+    again = role_updates.propagate_level_changes(spark, awkward_dir, root)
+    assert_matches_sql(again, role_documents(**CHANGED_LEVELS, paths=CHANGED_PATHS), awkward_dir)
+    assert target.state().number == commits
+
+
+def test_a_level_change_rebuilds_only_the_paths_beneath_it(spark, sample_dir, root):
+    frames, target = read_tables(spark, sample_dir, *ROLE_TABLES, *role_updates.UPPER_LOGS), ROLES.target(spark, root)
+    ROLES.publish(frames, target)
+    with_paths = frames["role_sub_category_changes"].join(frames["role_paths"], SUB_CATEGORY_ID, "left_semi")
+    is_changed = F.col(SUB_CATEGORY_ID) == with_paths.first()[0]
+    logs = {"role_category_changes": F.lit(False), "role_sub_category_changes": is_changed}
+    roles.propagate_changes(target, frames | {log: frames[log].where(kept) for log, kept in logs.items()})
+    beneath = frames["role_paths"].where(is_changed).select(PATH_ID).dropna().distinct()
+    assert target.state().current.documents.layers[-1].replaced_keys == beneath.count() > 0
+
+
 @pytest.mark.parametrize(
     ("job", "previous"),
     [

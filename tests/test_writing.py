@@ -1,7 +1,9 @@
 import json
 import random
+import re
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
@@ -9,10 +11,10 @@ from docforge.jobs.roles import role_bulk_batches
 from docforge.jobs.roles_sql import ROLE_DOCUMENTS
 from docforge.operators.batching import BatchLimits, assign_batches
 from docforge.session import session_settings
-from docforge.sinks.bulk import pack_entries, write_bulk_requests
+from docforge.sinks.bulk import index_entries, pack_requests
 from docforge.sinks.documents import Writer, read_documents
 from tests.awkward import TEXTS
-from tests.support import bag, frame, run_sql, stored_documents, stored_files
+from tests.support import bag, executed_plan, frame, run_sql, stored_documents, stored_files
 
 
 def pack_one_by_one(sizes: list[int], limits: BatchLimits) -> list[int]:
@@ -83,19 +85,21 @@ def test_a_writer_that_cannot_keep_its_promises_is_refused():
 
 def test_role_requests_hold_each_complete_document_once(spark, data_dir, root):
     limits = BatchLimits(documents=60, bytes=70_000)
-    entries = role_bulk_batches(spark, data_dir, root, limits).collect()
+    manifest = role_bulk_batches(spark, data_dir, root, limits)
+    entries = manifest.collect()
     assert_packed(entries, limits)
+    assert not re.search("body|Exchange|Window", executed_plan(manifest))
+    assert len(stored_files(root)) <= len({row.writer for row in entries}) + 1
 
     expected = {document["jobRolePathId"]: document for document in run_sql(ROLE_DOCUMENTS, data_dir).to_pylist()}
     stored = []
-    for path, body in stored_files(root).items():
-        lines = body.splitlines(keepends=True)
+    for request in pq.read_table(root).to_pylist():
+        lines, writer, batch = request["body"].encode().splitlines(keepends=True), request["writer"], request["batch"]
         for header, line in zip(lines[::2], lines[1::2], strict=True):
             document = json.loads(line)
             path_id = document["jobRolePathId"]
             assert json.loads(header) == {"index": {"_id": str(path_id)}}
             assert list(document.items()) == list(expected.pop(path_id).items())
-            writer, batch = (int(folder.partition("=")[2]) for folder in path.parts[-3:-1])
             stored.append((writer, batch, path_id, document["jobRoleSubCategoryId"], len(header + line)))
     assert not expected
     assert sorted(stored, key=lambda entry: entry[:2]) == [
@@ -104,6 +108,13 @@ def test_role_requests_hold_each_complete_document_once(spark, data_dir, root):
     ]
 
 
-def test_equal_documents_without_an_id_field_get_different_ids(spark, root):
-    write_bulk_requests(pack_entries(frame(spark, "title string", [("same",)] * 6).repartition(2)), root)
-    assert len({header["index"]["_id"] for lines in stored_documents(root) for header in lines[::2]}) == 6
+def test_equal_documents_without_an_id_field_get_different_ids(spark):
+    requests = pack_requests(index_entries(frame(spark, "title string", [("same",)] * 6).repartition(2))).collect()
+    assert len({header for request in requests for header in request.body.splitlines()[::2]}) == 6
+
+
+def test_a_request_is_assembled_across_arrow_chunks(spark):
+    entries = spark.range(23, numPartitions=1).selectExpr("id || ',' AS entry")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        bodies = [request.body for request in pack_requests(entries, BatchLimits(documents=10)).collect()]
+    assert bodies == ["".join(f"{number}," for number in range(23)[start : start + 10]) for start in (0, 10, 20)]
