@@ -73,16 +73,15 @@ class MinHash:
         """A column of signatures in bytes as rows of symbols."""
         return np.frombuffer(b"".join(signatures.to_numpy(zero_copy_only=False)), "<u2").reshape(-1, self.symbols)
 
-    def key_positions(self) -> np.ndarray:
-        """For each key, the positions of the symbols that it is made of."""
-        kept = np.array(list(combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)))
-        return np.concatenate([kept + start for start in range(0, self.symbols, self.chunk_symbols)])
+    def are_close(self, signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each row, whether it lies within ``max_distance`` of the other."""
+        return (signatures != others).sum(axis=1) <= self.max_distance
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
-        """One row of keys per signature. Modulo their number, the key in column ``i`` is ``i``."""
-        positions = self.key_positions()
-        hashes = np.zeros((len(signatures), len(positions)), np.uint64)
+        """One row of 64-bit keys per signature. Each hashes some symbols of one chunk, and which those are."""
+        kept = np.array(list(combinations(range(self.chunk_symbols), self.chunk_symbols - self.chunk_errors)))
+        positions = np.concatenate([kept + start for start in range(0, self.symbols, self.chunk_symbols)])
+        hashes = scramble(np.arange(1, len(positions) + 1, dtype=np.uint64))
         for chosen in positions.T:
             hashes = (hashes + signatures[:, chosen]) * np.uint64(FIRST_BASE)
-        spread = (scramble(hashes) >> (len(positions).bit_length() + 1)).astype(np.int64)
-        return spread * len(positions) + np.arange(len(positions))
+        return scramble(hashes).view(np.int64)

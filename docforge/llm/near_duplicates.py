@@ -5,12 +5,13 @@ bucket. A pair becomes a link only if its full shingle sets are similar enough.
 there are pairs, so a bucket is never expanded into all of them:
 
 1. Documents with equal sets are represented by one of them.
-2. Every member of a bucket is compared with the bucket's first. That joins most of even a huge group.
-3. Only members that are still in different groups are compared with each other, in tiles of bounded size:
-   first each with its few closest partners, and then with all that remain apart.
+2. Every member of a bucket is compared with the bucket's smallest id, its hub. That joins most of even a huge
+   group. Similar documents share many keys, so the buckets of one hub are merged into one neighbourhood.
+3. Only neighbours that are still in different groups are compared with each other. This happens inside tiles of
+   bounded size, which return just the links that join two groups.
 
-A passage that many unrelated documents share also fills buckets. Their members' shingles are counted first,
-which proves for most of them that they cannot be linked at all.
+A passage that many unrelated documents share also fills neighbourhoods. There the shingles are counted first,
+which proves for most of the documents that they cannot be linked at all.
 """
 
 import hashlib
@@ -24,13 +25,14 @@ from pyspark.sql import functions as F
 
 from docforge.llm.corpus import texts, without
 from docforge.llm.minhash import MinHash
-from docforge.llm.words import bounds_of, map_texts
+from docforge.llm.words import bounds_of, map_texts, ranges, segment_sums
 from docforge.operators.graph import connected_components
-from docforge.operators.joins import lookup, matching
+from docforge.operators.joins import lookup
 from docforge.storage import materialize, materialize_measured
 
-CLOSEST_PARTNERS = 4
 SIGNATURES_PER_SLICE = 2048
+# In a tile a document takes one place, and one more for every so many of its shingles.
+SHINGLES_PER_PLACE = 1024
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,12 @@ class NearDuplicates:
         threshold: A pair exactly at it is linked. Below 0.75, give ``minhash`` more errors per chunk or
             shorter chunks, so that such pairs still lie within its distance.
         minhash: The shingles, signatures and keys.
-        tile: About how many members of a bucket lie on each side of a tile. It changes only the cost.
+        tile: About how many places each side of a tile has. It changes only the cost.
     """
 
     threshold: float = 0.75
     minhash: MinHash = MinHash()
-    tile: int = 256
+    tile: int = 512
 
     def groups(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, the smallest id that it is linked to as ``component_id``, ``kept``.
@@ -70,73 +72,50 @@ class NearDuplicates:
         return without(docs, materialize(dropped), id_col)
 
     def _components(self, corpus: DataFrame, signed: DataFrame, copies: DataFrame) -> DataFrame:
-        keys = signed.select("doc_id", "signature").mapInArrow(self._keys, "key long, doc_id long")
-        buckets = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-        members = lookup(keys, materialize(buckets.where("size > 1")), "key", "inner")
-        members = materialize(members.where("doc_id <> first"))
-        star = materialize(members.selectExpr("first AS a", "doc_id AS b").distinct())
-        involved = materialize(star.selectExpr("explode(array(a, b)) AS doc_id").distinct())
-        involved = materialize(corpus.join(involved, "doc_id", "left_semi"))
-
-        close = _with_both(star, signed).mapInArrow(self._close_pairs, "a long, b long")
-        components = connected_components(self._confirmed(close, involved).union(copies))
-        members = members.where("size > 2").select("key", "doc_id")
-        for partners in (CLOSEST_PARTNERS, None):
-            pairs = self._pairs_across_groups(_with_component(members, components), signed, involved, partners)
-            pairs, unfinished = materialize_measured(pairs, F.count_if("has_more"))
-            links, found = materialize_measured(self._confirmed(pairs.select("a", "b"), involved), F.count("*"))
-            if found:
-                components = connected_components(links.union(components))
-            if not unfinished:
-                break
-            members = matching(members, pairs.where("has_more"), "key")
-        return components
-
-    def _pairs_across_groups(
-        self, members: DataFrame, signed: DataFrame, corpus: DataFrame, partners: int | None
-    ) -> DataFrame:
-        """Close pairs from different groups: each outsider's closest ``partners`` in each tile, or all of them."""
-        mixed, most_outsiders = materialize_measured(_in_mixed_buckets(members), F.max("outsiders"))
-        if (most_outsiders or 0) > self.tile:
-            mixed = materialize(self._without_loners(mixed, corpus))
-        else:
-            mixed = mixed.withColumn("n_shared", F.lit(None).cast("long"))
-        described = lookup(mixed, signed, "doc_id").withColumn("n_shared", F.least("n_shared", "n_shingles"))
-        schema = "key long, a long, b long, has_more boolean"
-        return _tiles(described, self.tile).mapInArrow(lambda tiles: self._compare_tiles(tiles, partners), schema)
-
-    def _without_loners(self, mixed: DataFrame, corpus: DataFrame) -> DataFrame:
-        """Count, as ``n_shared``, the shingles that members of crowded buckets share with other groups there.
-
-        No intersection with such a partner can be larger, so a member that shares too few leaves those buckets.
-        """
-        crowded = F.col("outsiders") > self.tile
-        crowd = corpus.join(mixed.where(crowded).select("doc_id", "component").distinct(), "doc_id")
-        schema = "doc_id long, component long, n_shingles long, shingle long"
-        shingles = materialize(map_texts(crowd, self._each_shingle, schema))
-        shared = shingles.groupBy("shingle").agg(F.expr("min(component) <> max(component) AS shared")).where("shared")
-        counts = lookup(shingles, shared, "shingle", "left_semi").groupBy("doc_id")
-        counts = counts.agg(F.count("*").alias("n_shared"), F.min("n_shingles").alias("n_shingles"))
-        sociable = materialize(counts.where(F.col("n_shared") / F.col("n_shingles") >= self.threshold))
-        remaining = lookup(mixed.where(crowded), sociable.drop("n_shingles"), "doc_id", "inner")
-        remaining = _in_mixed_buckets(remaining.select("key", "doc_id", "component", "n_shared"))
-        return mixed.where(~crowded).unionByName(remaining, allowMissingColumns=True)
+        spokes = materialize(self._spokes(signed))
+        involved = materialize(spokes.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct())
+        corpus = materialize(corpus.join(involved, "doc_id", "left_semi"))
 
-    def _confirmed(self, pairs: DataFrame, corpus: DataFrame) -> DataFrame:
-        """The pairs whose full sets reach the threshold."""
+        close = _with_both(spokes.where("is_close").select("hub", "doc_id"), corpus)
+        components = connected_components(map_texts(close, self._confirm, "hub long, doc_id long"))
 
-        def confirm(batch: pa.RecordBatch) -> dict:
-            both = pa.concat_arrays([batch["text"], batch["text_b"]]).dictionary_encode()
-            sets, similar = self.minhash.shingle_sets(both.dictionary), []
-            for a, b in both.indices.to_numpy().reshape(2, -1).T:
-                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                similar.append(self._reaches(common, len(sets[a]), len(sets[b])))
-            return {side: batch[side].filter(similar) for side in "ab"}
+        members = self._undecided(_with_component(spokes.drop("is_close"), components), corpus)
+        tiles = _tiles(lookup(members, corpus, "doc_id"), self.tile).groupBy("hub", "i", "j")
+        links = tiles.applyInArrow(lambda tile: self._link_tile(tile), "a long, b long")
+        return connected_components(links.union(components).union(copies))
 
-        return map_texts(_with_both(pairs, corpus).withColumnRenamed("text_a", "text"), confirm, "a long, b long")
+    def _spokes(self, signed: DataFrame) -> DataFrame:
+        """Each ``hub`` with each ``doc_id`` in its buckets, the latter's ``n_shingles``, and if it ``is_close``."""
+        keys = signed.select("doc_id", "signature").mapInArrow(self._keys, "key long, doc_id long")
+        buckets = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
+        members = lookup(keys, materialize(buckets.where("size > 1").drop("size")), "key", "inner")
+        pairs = _with_both(members.where("doc_id <> hub").select("hub", "doc_id").distinct(), signed)
+        return pairs.mapInArrow(self._measure, "hub long, doc_id long, n_shingles long, is_close boolean")
+
+    def _undecided(self, members: DataFrame, corpus: DataFrame) -> DataFrame:
+        """The members of neighbourhoods in which two groups may still be linked."""
+        mixed, most_outsiders = materialize_measured(_in_mixed_neighbourhoods(members), F.max("outsiders"))
+        if (most_outsiders or 0) <= self.tile:
+            return mixed
+        is_crowded = F.col("outsiders") > self.tile
+        crowd = mixed.where(is_crowded).select(*members.columns)
+        crowd = materialize(lookup(crowd, self._linkable(crowd, corpus), "doc_id", "left_semi"))
+        # What remains of the crowds around one passage is much the same, so they are merged under new hubs.
+        hubs = crowd.groupBy("hub").agg(F.min("doc_id").alias("new_hub"))
+        merged = lookup(crowd, hubs, "hub").withColumn("hub", F.col("new_hub")).drop("new_hub").distinct()
+        return mixed.where(~is_crowded).unionByName(_in_mixed_neighbourhoods(materialize(merged)))
+
+    def _linkable(self, crowd: DataFrame, corpus: DataFrame) -> DataFrame:
+        """The documents that share enough shingles for a link with all other groups of the crowd taken together."""
+        members = corpus.join(crowd.drop("hub").distinct(), "doc_id")
+        shingles = map_texts(members, self._each_shingle, "doc_id long, component long, n_shingles long, shingle long")
+        shingles = materialize(shingles)
+        shared = shingles.groupBy("shingle").agg(F.expr("min(component) <> max(component) AS shared")).where("shared")
+        counts = lookup(shingles, shared, "shingle", "left_semi").groupBy("doc_id", "n_shingles").count()
+        return counts.where(F.col("count") / F.col("n_shingles") >= self.threshold).select("doc_id")
 
-    def _reaches(self, common, size_a, size_b):
-        return common / np.maximum(size_a + size_b - common, 1) >= self.threshold
+    def _reaches(self, common, size, other_size):
+        return common / np.maximum(size + other_size - common, 1) >= self.threshold
 
     def _sign(self, batch: pa.RecordBatch) -> dict:
         sets = self.minhash.shingle_sets(batch["text"])
@@ -165,41 +144,40 @@ class NearDuplicates:
                 ids = np.repeat(rows["doc_id"].to_numpy(), keys.shape[1])
                 yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "doc_id": ids})
 
-    def _close_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            differ = self.minhash.unpack(batch["signature_a"]) != self.minhash.unpack(batch["signature_b"])
-            sizes = batch["n_shingles_a"].to_numpy(), batch["n_shingles_b"].to_numpy()
-            close = (differ.sum(axis=1) <= self.minhash.max_distance) & self._reaches(np.minimum(*sizes), *sizes)
-            yield batch.select(["a", "b"]).filter(close)
-
-    def _compare_tiles(self, batches: Iterator[pa.RecordBatch], partners: int | None) -> Iterator[pa.RecordBatch]:
-        positions = self.minhash.key_positions()
-        for batch in batches:
-            members = batch["members"].flatten()
-            signatures = self.minhash.unpack(members.field("signature"))
-            ids, groups, sizes, shared, outside, asks = (
-                members.field(name).to_numpy(zero_copy_only=False)
-                for name in ("doc_id", "component", "n_shingles", "n_shared", "is_outsider", "asks")
-            )
-            bounds = bounds_of(batch["members"].value_lengths().to_numpy())
-            for key, start, stop in zip(batch["key"].to_numpy(), bounds, bounds[1:]):
-                rows = np.arange(start, stop)
-                asking, asked = rows[asks[rows]], rows[~asks[rows]]
-                a, b = asking[:, None], asked[None, :]
-                possible = (groups[a] != groups[b]) & (~outside[b] | (ids[b] < ids[a]))
-                a, b = np.nonzero(possible & self._reaches(np.minimum(shared[a], shared[b]), sizes[a], sizes[b]))
-                a, b = asking[a], asked[b]
-                differ = signatures[a] != signatures[b]
-                distances = differ.sum(axis=1)
-                close = np.flatnonzero(distances <= self.minhash.max_distance)
-                # A pair is left to the bucket of the first key that it shares.
-                close = close[differ[close][:, positions.T].any(axis=1).argmin(axis=1) == key % len(positions)]
-                if len(close):
-                    close = close[np.lexsort((ids[b[close]], distances[close], a[close]))]
-                    ranks = np.arange(len(close)) - np.searchsorted(a[close], a[close])
-                    taken = close if partners is None else close[ranks < partners]
-                    columns = np.broadcast_arrays(key, ids[a[taken]], ids[b[taken]], len(taken) < len(close))
-                    yield pa.record_batch([values.copy() for values in columns], ["key", "a", "b", "has_more"])
+            close = self.minhash.are_close(*map(self.minhash.unpack, (batch["signature"], batch["hub_signature"])))
+            yield batch.select(["hub", "doc_id", "n_shingles"]).append_column("is_close", close)
+
+    def _confirm(self, batch: pa.RecordBatch) -> dict:
+        both = pa.concat_arrays([batch["text"], batch["hub_text"]]).dictionary_encode()
+        sets, similar = self.minhash.shingle_sets(both.dictionary), []
+        for member, hub in both.indices.to_numpy().reshape(2, -1).T:
+            common = len(np.intersect1d(sets[member], sets[hub], assume_unique=True))
+            similar.append(self._reaches(common, len(sets[member]), len(sets[hub])))
+        return {name: batch[name].filter(similar) for name in ("hub", "doc_id")}
+
+    def _link_tile(self, tile: pa.Table) -> pa.Table:
+        """Compare each asking document with the asked ones that are not yet in its group."""
+        ids, asks, outside = (tile[name].to_numpy() for name in ("doc_id", "asks", "is_outsider"))
+        groups = tile["component"].to_numpy().copy()
+        sets = self.minhash.shingle_sets(tile["text"].combine_chunks())
+        signatures, sizes = self.minhash.signatures(sets), np.array([len(own) for own in sets])
+        distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+        bounds, last_asker, asked, links = bounds_of(sizes), np.full(len(distinct), -1), np.flatnonzero(~asks), []
+        for asker in np.flatnonzero(asks):
+            # Of two outsiders only the larger id asks.
+            others = asked[(groups[asked] != groups[asker]) & (~outside[asked] | (ids[asked] < ids[asker]))]
+            others = others[self.minhash.are_close(signatures[others], signatures[asker])]
+            if not len(others):
+                continue
+            last_asker[shingles[bounds[asker] : bounds[asker + 1]]] = asker
+            is_common = last_asker[shingles[ranges(bounds[others], sizes[others])]] == asker
+            common = segment_sums(is_common, bounds_of(sizes[others]))
+            for group in np.unique(groups[others[self._reaches(common, sizes[asker], sizes[others])]]):
+                links.append((groups[asker], group))
+                groups[groups == group] = groups[asker]
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -207,31 +185,31 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _with_both(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pairs of ``a`` and ``b`` with both documents' columns, whose names end in ``_a`` and ``_b``."""
-    for side in "ba":
-        names = [side if name == "doc_id" else f"{name}_{side}" for name in documents.columns]
-        pairs = lookup(pairs, documents.toDF(*names), side, "inner")
-    return pairs
+def _with_both(spokes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The spokes with their document's columns, and with their hub's under names that start with ``hub_``."""
+    hubs = documents.toDF(*("hub" if name == "doc_id" else f"hub_{name}" for name in documents.columns))
+    return lookup(lookup(spokes, documents, "doc_id", "inner"), hubs, "hub", "inner")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups. Those not in a bucket's largest group are its outsiders."""
-    groups = members.groupBy("key", "component").count().groupBy("key")
-    buckets = groups.agg(
-        F.expr("max(struct(count, component)).component AS largest"),
-        F.expr("sum(count) AS size"),
-        F.expr("sum(count) - max(count) AS outsiders"),
+def _in_mixed_neighbourhoods(members: DataFrame) -> DataFrame:
+    """The members of neighbourhoods that hold several groups, with the places that all and the outsiders take.
+
+    A member ``is_outsider`` unless it belongs to the largest group there, within which nothing needs comparing.
+    """
+    groups = members.groupBy("hub", "component").agg(F.expr(f"sum(1 + n_shingles div {SHINGLES_PER_PLACE}) AS own"))
+    totals = groups.groupBy("hub").agg(
+        F.expr("max(struct(own, component)).component AS largest"),
+        F.expr("sum(own) AS places"),
+        F.expr("sum(own) - max(own) AS outsiders"),
     )
-    mixed = lookup(members, buckets.where("outsiders > 0"), "key", "inner")
+    mixed = lookup(members, totals.where("outsiders > 0"), "hub", "inner")
     return mixed.withColumn("is_outsider", F.expr("component <> largest")).drop("largest")
 
 
-def _tiles(mixed: DataFrame, side: int) -> DataFrame:
-    """The ``members`` of each tile, in which one block of a bucket's outsiders asks one block of all its members."""
-    blocks = mixed.withColumns({"height": F.ceil(F.col("outsiders") / side), "width": F.ceil(F.col("size") / side)})
+def _tiles(members: DataFrame, side: int) -> DataFrame:
+    """The members of each tile, in which block ``i`` of a hub's outsiders asks block ``j`` of all its members."""
+    sized = members.withColumns({"height": F.ceil(F.col("outsiders") / side), "width": F.ceil(F.col("places") / side)})
     asking = "transform(sequence(0, width - 1), j -> (pmod(xxhash64(doc_id), height) AS i, j AS j, true AS asks))"
     asked = "transform(sequence(0, height - 1), i -> (i AS i, pmod(xxhash64(doc_id), width) AS j, false AS asks))"
-    placed = blocks.selectExpr("*", f"inline(if(is_outsider, concat({asking}, {asked}), {asked}))")
-    member = F.struct("doc_id", "component", "n_shingles", "n_shared", "is_outsider", "asks", "signature")
-    return placed.groupBy("key", "i", "j").agg(F.collect_list(member).alias("members")).drop("i", "j")
+    tiles = f"inline(if(is_outsider, concat({asking}, {asked}), {asked}))"
+    return sized.selectExpr("hub", "doc_id", "component", "is_outsider", "text", tiles)
