@@ -22,9 +22,17 @@ def texts(docs: DataFrame, id_col: str, text_col: str, *others: Column) -> DataF
     return identified.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"), *others)
 
 
+def per_document(facts: DataFrame) -> DataFrame:
+    """A narrow table with a row per document, made ready for a join with the texts.
+
+    It grows with the corpus, so it is never broadcast. Each task hashes its share, which spares sorting the texts.
+    """
+    return facts.hint("shuffle_hash")
+
+
 def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The unchanged rows of ``docs`` that have an id, and whose id is no ``doc_id`` of ``dropped``."""
-    ids = dropped.select(F.col("doc_id").alias(id_col))
+    ids = per_document(dropped.select(F.col("doc_id").alias(id_col)))
     return docs.where(column(id_col).isNotNull()).join(ids, id_col, "left_anti").select(*map(column, docs.columns))
 
 

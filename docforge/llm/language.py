@@ -13,13 +13,16 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docforge.llm.corpus import column, text_of, texts
-from docforge.llm.words import FIRST_BASE, Words, bounds_of, map_texts, segment_sums
+from docforge.llm.words import FIRST_BASE, Words, bounds_of, map_texts, segment_sums, text_slices
+from docforge.shipping import ship_library
 
 UNDETERMINED = "und"
+MIN_SCORE = 0.6
+VERDICT = "struct<language: string, score: double, rejected: boolean>"
 MAX_LANGUAGES = 4096
 SUBWORD_CHARS = range(2, 6)
 # Each training example is this many subwords, drawn evenly from the whole of its text.
@@ -128,7 +131,7 @@ class LanguageModel:
         return model._calibrated(features[aside], evidence[aside], labels[aside]) if aside.any() else model
 
     def predict(
-        self, docs: DataFrame, min_score: float = 0.6, id_col: str = "doc_id", text_col: str = "text"
+        self, docs: DataFrame, min_score: float = MIN_SCORE, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
         """Per row: ``doc_id``, the likeliest ``language``, its probability as ``score``, and ``rejected``.
 
@@ -136,34 +139,44 @@ class LanguageModel:
         score 0 and is rejected. A model that knows no language calls every text ``und`` but has no grounds to
         reject those with letters. Ties go to the first language by name, and rows without an id are left out.
         """
-        corpus = texts(docs, id_col, text_col)
+        verdict = self._verdict(docs.sparkSession, F.col("text"), min_score)
+        return texts(docs, id_col, text_col).withColumn("verdict", verdict).select("doc_id", "verdict.*")
+
+    def accepted(
+        self, docs: DataFrame, min_score: float = MIN_SCORE, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
+        """The unchanged rows of ``docs`` that ``predict`` does not reject or leave out. Nothing is shuffled."""
+        verdict = self._verdict(docs.sparkSession, text_of(text_col), min_score)
+        return docs.where(column(id_col).isNotNull() & ~verdict["rejected"])
+
+    def _verdict(self, spark: SparkSession, text: Column, min_score: float) -> Column:
         if not self.languages:
-            rejected = ~F.col("text").rlike(r"\p{L}")
-            columns = {"language": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": rejected}
-            return corpus.withColumns(columns).drop("text")
+            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), ~text.rlike(r"\p{L}")).cast(VERDICT)
 
         # Averaging and the output layer are both linear, so the average is taken where there are fewer columns.
         table, output = self.embeddings, self.output
         if len(self.languages) < len(output):
             table, output = table @ output, np.eye(len(self.languages))
-        shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(table.T, np.float64))
+        shared = spark.sparkContext.broadcast(np.ascontiguousarray(table.T, np.float64))
         names, bucket_bits = np.array([*self.languages, UNDETERMINED], object), len(table).bit_length() - 1
         calibration = self.sharpness, self.half_evidence
 
-        def identify(batch: pa.RecordBatch) -> dict:
-            subwords = Subwords.of(batch["text"], bucket_bits)
+        def identify(batch: pa.Array) -> pa.Array:
+            subwords = Subwords.of(batch, bucket_bits)
             counts = subwords.counts()
             logits = subwords.sums(shared.value) / np.maximum(counts, 1)[:, None] @ output
             chances = _chances(logits, counts, *calibration)
             scores = np.where(counts > 0, chances.max(axis=1).round(9), 0.0)
-            return {
-                "doc_id": batch["doc_id"],
-                "language": pa.array(names[np.where(counts > 0, chances.argmax(axis=1), -1)], pa.string()),
-                "score": scores,
-                "rejected": (scores < min_score) | (counts == 0),
-            }
-
-        return map_texts(corpus, identify, "doc_id long, language string, score double, rejected boolean")
+            languages = pa.array(names[np.where(counts > 0, chances.argmax(axis=1), -1)], pa.string())
+            rejected = (scores < min_score) | (counts == 0)
+            return pa.StructArray.from_arrays([languages, scores, rejected], ["language", "score", "rejected"])
+
+        @F.arrow_udf(VERDICT)
+        def verdicts(batch: pa.Array) -> pa.Array:
+            return pa.concat_arrays([identify(batch[part]) for part in text_slices(batch)])
+
+        ship_library(spark)
+        return verdicts(text)
 
     def _calibrated(self, features: np.ndarray, evidence: np.ndarray, labels: np.ndarray) -> "LanguageModel":
         """Minimise the log loss. As in Platt scaling the targets are softened, so few examples give no certainty."""

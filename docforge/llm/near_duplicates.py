@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docforge.llm.corpus import texts, without
+from docforge.llm.corpus import per_document, texts, without
 from docforge.llm.minhash import MinHash
 from docforge.llm.words import bounds_of, map_texts, ranges, segment_sums
 from docforge.operators.graph import connected_components
@@ -60,7 +60,7 @@ class NearDuplicates:
         schema = "doc_id long, n_shingles long, digest binary, signature binary"
         signed = materialize(map_texts(corpus, self._sign, schema))
         firsts = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-        classed = materialize(lookup(signed, firsts, "digest").drop("digest"))
+        classed = materialize(lookup(signed, per_document(firsts), "digest").drop("digest"))
         distinct = classed.where("doc_id = first").drop("first")
         copies = classed.where("doc_id <> first").select("doc_id", "first")
         labelled = _with_component(classed, self._components(corpus, distinct, copies))
@@ -69,12 +69,12 @@ class NearDuplicates:
     def drop(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """The unchanged rows of ``docs`` whose id is the smallest of their group."""
         dropped = self.groups(docs, id_col, text_col).where("NOT kept").select("doc_id")
-        return without(docs, materialize(dropped), id_col)
+        return without(docs, dropped, id_col)
 
     def _components(self, corpus: DataFrame, signed: DataFrame, copies: DataFrame) -> DataFrame:
         spokes = materialize(self._spokes(signed))
-        involved = materialize(spokes.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct())
-        corpus = materialize(corpus.join(involved, "doc_id", "left_semi"))
+        involved = per_document(spokes.selectExpr("explode(array(hub, doc_id)) AS doc_id").distinct())
+        corpus = materialize(corpus.join(involved, "doc_id", "left_semi")).hint("merge")
 
         close = _with_both(spokes.where("is_close").select("hub", "doc_id"), corpus)
         components = connected_components(map_texts(close, self._confirm, "hub long, doc_id long"))
@@ -89,7 +89,7 @@ class NearDuplicates:
         keys = signed.select("doc_id", "signature").mapInArrow(self._keys, "key long, doc_id long")
         buckets = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
         members = lookup(keys, materialize(buckets.where("size > 1").drop("size")), "key", "inner")
-        pairs = _with_both(members.where("doc_id <> hub").select("hub", "doc_id").distinct(), signed)
+        pairs = _with_both(members.where("doc_id <> hub").select("hub", "doc_id").distinct(), signed.hint("merge"))
         return pairs.mapInArrow(self._measure, "hub long, doc_id long, n_shingles long, is_close boolean")
 
     def _undecided(self, members: DataFrame, corpus: DataFrame) -> DataFrame:

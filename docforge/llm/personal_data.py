@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docforge.llm.corpus import texts
+from docforge.llm.corpus import per_document, texts
 from docforge.operators.joins import lookup
 from docforge.storage import materialize, materialize_measured
 
@@ -84,7 +84,7 @@ def find_personal_data(
     candidates = mentions.where(F.col("kind") == CANDIDATE).drop("kind")
     found = by_rule.unionByName(lookup(candidates, _known_values(mentions, bootstrap), "value", "inner"))
     span = F.struct("start", "end", "kind", "confidence", "iteration")
-    spans = materialize(found.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("spans")))
+    spans = per_document(found.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_list(span)).alias("spans")))
     return corpus.join(spans, DOCUMENT, "left").selectExpr("doc_id", "text", "coalesce(spans, array()) AS spans")
 
 
@@ -97,14 +97,14 @@ def _mentions(corpus: DataFrame) -> DataFrame:
 
     searched = corpus.where(F.col("text").rlike(TELLTALE))
     searched = searched.select(*DOCUMENT, F.inline(F.array(*map(matches_of, SHAPES, SHAPES.values()))))
-    matches = searched.select(*DOCUMENT, "kind", "gaps", F.posexplode("found").alias("number", "value")).selectExpr(
+    matches = searched.select("*", F.posexplode("found").alias("number", "value")).selectExpr(
         *DOCUMENT,
         "kind",
         "number",
         "value",
         "length(gaps[number]) AS skipped",
-        f"right(gaps[number], {CONTEXT_CHARS}) AS before",
-        f"left(gaps[number + 1], {CONTEXT_CHARS}) AS after",
+        _context("right", "get(gaps, number - 1)", "get(found, number - 1)", "gaps[number]") + " AS before",
+        _context("left", "gaps[number + 1]", "get(found, number + 1)", "get(gaps, number + 2)") + " AS after",
     )
     # Matches and the gaps between them make up the whole text, so their lengths add up to positions.
     reached = F.sum(F.expr("skipped + length(value)")).over(Window.partitionBy(*DOCUMENT, "kind").orderBy("number"))
@@ -116,6 +116,12 @@ def _mentions(corpus: DataFrame) -> DataFrame:
     )
 
 
+def _context(end: str, *parts: str) -> str:
+    """SQL for the ``left`` or ``right`` end of consecutive parts of a text, of which any may be missing."""
+    ends = ", ".join(f"{end}({part}, {CONTEXT_CHARS})" for part in parts)
+    return f"{end}(concat_ws('', {ends}), {CONTEXT_CHARS})"
+
+
 def _is_valid(kind: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     is_address = F.forall(F.split(value, r"\."), lambda part: part.rlike("^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"))

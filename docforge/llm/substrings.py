@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docforge.llm.corpus import texts
+from docforge.llm.corpus import per_document, texts
 from docforge.llm.fm_index import FMIndex
 from docforge.llm.words import SECOND_BASE, SpanHashes, Words, map_texts, ranges, run_starts, segment_sums
 from docforge.operators.joins import lookup
@@ -64,7 +64,8 @@ class RepeatedPassages:
         corpus = texts(docs, id_col, text_col).selectExpr("doc_id AS id", "xxhash64(text) AS version", "text")
         repeats = self._repeats(corpus.selectExpr("*", "id AS first", "id AS last"))
         spans = materialize(repeats.groupBy(*TEXT).agg(F.collect_list(F.struct("start", "length")).alias("spans")))
-        marked = corpus.join(spans, TEXT, "left").selectExpr("id", "text", "coalesce(spans, array()) AS spans")
+        marked = corpus.join(per_document(spans), TEXT, "left")
+        marked = marked.selectExpr("id", "text", "coalesce(spans, array()) AS spans")
         return map_texts(marked, _without_spans, "doc_id long, n_words long, n_removed long, text string")
 
     def _repeats(self, corpus: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ class RepeatedPassages:
         piece = F.struct("place.start", "length", *PIECE, "first", "last", "crowded")
         wanted = materialize(pieces.groupBy("place.id", "place.version").agg(F.collect_list(piece).alias("spans")))
         schema = "length int, anchor long, digest long, first long, last long, crowded boolean, text string"
-        return map_texts(corpus.join(wanted, TEXT).select("text", "spans"), _span_texts, schema)
+        return map_texts(corpus.join(per_document(wanted), TEXT).select("text", "spans"), _span_texts, schema)
 
     def _cut(self, batch: pa.RecordBatch) -> dict:
         words = Words.of(batch["text"])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from docforge.llm.shipping import ship_library
+from docforge.shipping import ship_library
 
 # A task works on about this much text at a time, however large Spark's batches are.
 SLICE_BYTES = 2 << 20
@@ -22,15 +22,20 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: s
     """Turn slices of whole rows, each with a bounded amount of ``text``, into the columns that ``work`` returns."""
 
     def by_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            starts = run_starts(np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // SLICE_BYTES)
-            for start, stop in zip(starts, [*starts[1:], len(batch)]):
-                yield pa.RecordBatch.from_pydict(work(batch[start:stop]))
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                yield pa.RecordBatch.from_pydict(work(batch[part]))
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(by_slices, schema)
 
 
+def text_slices(texts: pa.Array) -> list[slice]:
+    """Runs of whole texts that have about ``SLICE_BYTES`` together."""
+    starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES)
+    return list(map(slice, starts, [*starts[1:], len(texts)]))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     begins = np.ones(len(values), bool)
