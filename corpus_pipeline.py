@@ -7,7 +7,6 @@ return some of their input rows unchanged, with whatever columns these have. The
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docforge.llm.corpus import without
 from docforge.llm.decontamination import decontaminate
 from docforge.llm.hash_index import HashIndex
 from docforge.llm.language import LanguageModel
@@ -20,10 +19,9 @@ from docforge.storage import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learnt from ``lang`` rejects, among them those that are null or letterless.
 
-    A null ``lang`` only keeps a row out of training. Rows that share an id go if any of them is rejected.
+    A null ``lang`` only keeps a row out of training. Each row is judged alone, so repeated rows stay or go alike.
     """
-    rejected = LanguageModel.fit(docs).predict(docs).where("rejected").select("doc_id")
-    return without(docs, materialize(rejected))
+    return LanguageModel.fit(docs).accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
