@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from docforge.llm.corpus import column, shuffle_partitions, texts
 from docforge.operators.joins import lookup
-from docforge.storage import Files, materialize, materialize_measured, new_folder
+from docforge.storage import Files, materialize, materialize_measured, scratch_folder
 
 KEY_BITS = 62
 # At most 2**22 slots and as many heavy keys, which bounds the two tables that are broadcast.
@@ -71,12 +71,12 @@ class HashIndex:
         bucket_bytes: int = 128 << 20,
         key_bits: int = KEY_BITS,
     ) -> "HashIndex":
-        """Index ``docs`` in the new folder ``path``, by default one in the cluster's shared folder.
+        """Index ``docs`` in the new folder ``path``. Without one the index lasts as long as the application.
 
         Fewer ``key_bits`` make chains longer but change no result.
         """
         spark = docs.sparkSession
-        path = path or new_folder(spark, "hash-index")
+        path = path or scratch_folder(spark, "hash-index")
         fields = {name: f"c{position}" for position, name in enumerate(docs.columns)}
         whole_row = F.struct(*(column(name).alias(field) for name, field in fields.items())).alias("row")
         rows = texts(docs, id_col, text_col, whole_row).withColumn("key", _key(F.col("text"), key_bits))
