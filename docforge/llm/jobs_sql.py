@@ -10,7 +10,9 @@ _WORD = r"[^\x20\x09-\x0D]+"
 def _runs(length: int) -> str:
     """Each run of at most so many words that starts at a row of ``words``."""
     frame = f"PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {length - 1} FOLLOWING"
-    return f"(SELECT doc_id, place, string_agg(word, ' ') OVER ({frame}) AS run, count(*) OVER ({frame}) AS n FROM words)"
+    return f"""(
+        SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead AS n
+        FROM words WINDOW ahead AS ({frame}))"""
 
 
 def _words(text: str) -> str:
@@ -29,7 +31,8 @@ NEAR_COPY_GROUPS = f"""
     shingles AS (SELECT DISTINCT doc_id, run FROM {_runs(5)} WHERE n = 5 OR place = 1),
     sizes AS (SELECT doc_id, count(run) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     pairs AS (
-        SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common FROM shingles a JOIN shingles b USING (run) GROUP BY ALL),
+        SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common
+        FROM shingles a JOIN shingles b USING (run) GROUP BY ALL),
     links AS MATERIALIZED (
         SELECT a, b FROM pairs JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
         WHERE 100 * common >= 75 * (x.size + y.size - common)),

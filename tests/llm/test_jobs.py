@@ -82,9 +82,7 @@ def test_the_training_order_holds_every_character_once_in_its_first_epoch(spark,
     assert bag(pieces.groupBy("doc_id").sum("size")) == bag([(doc_id, len(text)) for doc_id, text in sample_docs])
 
 
-@pytest.mark.parametrize(
-    "job", [jobs.exact_copies, jobs.benchmark_leaks, jobs.personal_data_report, jobs.page_texts], ids=lambda j: j.__name__
-)
+@pytest.mark.parametrize("job", [jobs.exact_copies, jobs.benchmark_leaks, jobs.personal_data_report, jobs.page_texts])
 def test_no_step_runs_python_or_pairs_all_rows(spark, tiny_dir, root, monkeypatch, job):
     plans, write = [], DataFrameWriter.parquet
 

@@ -14,7 +14,8 @@ from tests.support import bag
 
 
 def owned_sequences(largest: int):
-    return st.lists(st.tuples(st.lists(st.integers(0, largest), max_size=25), st.integers(0, 4)), min_size=1, max_size=6)
+    sequences = st.lists(st.integers(0, largest), max_size=25)
+    return st.lists(st.tuples(sequences, st.integers(0, 4)), min_size=1, max_size=6)
 
 
 def as_arrays(owned: list[tuple[list[int], int]]) -> tuple:
