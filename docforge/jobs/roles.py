@@ -43,8 +43,8 @@ def role_effective_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = timeline(frames["role_categories"], CATEGORY_ID)
     sub_categories = timeline(frames["role_sub_categories"], SUB_CATEGORY_ID, categories, needs_parent=False)
     paths = timeline(frames["role_paths"], PATH_ID, sub_categories)
-    runs = paths.select(PATH_ID, "from_date", "to_date", SUB_CATEGORY_ID, CATEGORY_ID)
-    return ROLES.convert(runs.toDF("jobRolePathId", "validFrom", "validTo", "jobRoleSubCategoryId", "jobRoleCategoryId"))
+    runs = ROLES.convert(paths.select(PATH_ID, "from_date", "to_date", SUB_CATEGORY_ID, CATEGORY_ID))
+    return runs.toDF("jobRolePathId", "validFrom", "validTo", "jobRoleSubCategoryId", "jobRoleCategoryId")
 
 
 def role_bulk_batches(

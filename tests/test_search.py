@@ -173,7 +173,7 @@ def test_each_job_hands_the_connector_its_own_settings_and_whole_documents(spark
         ("search_connector", {"options": {"opensearch.mapping.id": "jobRolePathId"}}, "belong to a job"),
     ],
 )
-def test_connectors_that_cannot_do_as_configured_are_refused(spark, awkward_dir, tmp_path, root, part, changed, message):
+def test_an_impossible_connector_setting_is_refused(spark, awkward_dir, tmp_path, root, part, changed, message):
     settings = read_json(BUNDLED_EXPORTS)
     settings["environments"]["connectors"][part] |= changed
     (tmp_path / "exports.json").write_text(json.dumps(settings).replace("mappings/", f"{BUNDLED}mappings/"))

@@ -71,7 +71,8 @@ def test_the_latest_version_goes_by_flag_then_time_then_values(run):
 
 def test_versions_ascend_by_their_converted_values_and_tags_keep_their_newest_time(run):
     same_second = at("2024-07-01 12:00:00.1")
-    courses = [course("a", "z", same_second), *[course("a", "b", NEW, event_number=2**63)] * 2, course("a"), course("b")]
+    courses = [course("a", "z", same_second), *[course("a", "b", NEW, event_number=2**63)] * 2]
+    courses += [course("a"), course("b")]
     tags = [tag("a", "x", OLD), tag("a", "x", NEW), tag("a", "X"), tag("a", None, NEW), tag("b", None)]
     blank, twice, last = [None] * 5, [NEW_TEXT, "b", None, None, None], [NEW_TEXT, "z", None, None, None]
     assert bag(run(catalog.course_version_documents, courses=courses, course_tags=tags)) == bag(
@@ -166,7 +167,8 @@ def test_null_and_padded_ids_are_lost_by_joins(run):
 
 
 def test_a_course_counts_once_at_every_node_above_its_tags(run):
-    tags = [tag("a", "S > T > U"), tag("a", " S>>T "), tag("a", "S > T"), tag("b", "S>t"), tag("b", " > "), tag("B", "S")]
+    tags = [tag("a", "S > T > U"), tag("a", " S>>T "), tag("a", "S > T")]
+    tags += [tag("b", "S>t"), tag("b", " > "), tag("B", "S")]
     found = run(taxonomy.taxonomy_node_documents, courses=[course("a"), course("a"), course("b")], course_tags=tags)
     assert bag(found) == bag(
         [("S", None, 1, 0, 2), ("S > T", "S", 2, 1, 1), ("S > t", "S", 2, 1, 1), ("S > T > U", "S > T", 3, 1, 1)]
