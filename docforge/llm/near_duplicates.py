@@ -99,20 +99,21 @@ class NearDuplicates:
             return mixed
         is_crowded = F.col("outsiders") > self.tile
         crowd = mixed.where(is_crowded).select(*members.columns)
-        crowd = materialize(lookup(crowd, self._linkable(crowd, corpus), "doc_id", "left_semi"))
+        crowd = lookup(crowd, self._shared_shingles(crowd, corpus), "component")
+        crowd = materialize(crowd.where(F.col("shared") / F.col("n_shingles") >= self.threshold).drop("shared"))
         # What remains of the crowds around one passage is much the same, so they are merged under new hubs.
         hubs = crowd.groupBy("hub").agg(F.min("doc_id").alias("new_hub"))
         merged = lookup(crowd, hubs, "hub").withColumn("hub", F.col("new_hub")).drop("new_hub").distinct()
         return mixed.where(~is_crowded).unionByName(_in_mixed_neighbourhoods(materialize(merged)))
 
-    def _linkable(self, crowd: DataFrame, corpus: DataFrame) -> DataFrame:
-        """The documents that share enough shingles for a link with all other groups of the crowd taken together."""
-        members = corpus.join(crowd.drop("hub").distinct(), "doc_id")
-        shingles = map_texts(members, self._each_shingle, "doc_id long, component long, n_shingles long, shingle long")
-        shingles = materialize(shingles)
-        shared = shingles.groupBy("shingle").agg(F.expr("min(component) <> max(component) AS shared")).where("shared")
-        counts = lookup(shingles, shared, "shingle", "left_semi").groupBy("doc_id", "n_shingles").count()
-        return counts.where(F.col("count") / F.col("n_shingles") >= self.threshold).select("doc_id")
+    def _shared_shingles(self, crowd: DataFrame, corpus: DataFrame) -> DataFrame:
+        """Per ``component``: how many of its shingles are ``shared`` with any other. No intersection is larger."""
+        members = corpus.join(crowd.select("doc_id", "component").distinct(), "doc_id")
+        held = materialize(map_texts(members, self._each_shingle, "component long, shingle long").distinct())
+        holders = held.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("holders"))
+        private = holders.where("holders = 1")
+        tallies = held.selectExpr("component", "1 AS n").union(private.selectExpr("component", "-1 AS n"))
+        return tallies.groupBy("component").agg(F.sum("n").alias("shared"))
 
     def _reaches(self, common, size, other_size):
         return common / np.maximum(size + other_size - common, 1) >= self.threshold
@@ -128,13 +129,8 @@ class NearDuplicates:
 
     def _each_shingle(self, batch: pa.RecordBatch) -> dict:
         sets = self.minhash.shingle_sets(batch["text"])
-        sizes = [len(own) for own in sets]
-        return {
-            "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-            "component": np.repeat(batch["component"].to_numpy(), sizes),
-            "n_shingles": np.repeat(sizes, sizes),
-            "shingle": np.concatenate(sets).view(np.int64),
-        }
+        components = np.repeat(batch["component"].to_numpy(), [len(own) for own in sets])
+        return {"component": components, "shingle": np.concatenate(sets).view(np.int64)}
 
     def _keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
