@@ -5,6 +5,8 @@ return some of their input rows unchanged, with whatever columns these have. The
 ``lang`` and ``source``. Rows without an id go in every stage, texts are read whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docforge.llm.decontamination import decontaminate
@@ -12,6 +14,7 @@ from docforge.llm.hash_index import HashIndex
 from docforge.llm.language import LanguageModel
 from docforge.llm.mixing import mix_sources, with_piece_texts
 from docforge.llm.near_duplicates import NearDuplicates
+from docforge.session import build_session
 from docforge.sources.connection import read_table
 from docforge.storage import materialize
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the training order")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).orderBy("slot", "place").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
