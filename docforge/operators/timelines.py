@@ -1,7 +1,7 @@
 """Where the members of a hierarchy stand from day to day, given the validity periods of every level.
 
-No period is ever expanded into days. A member's rows are cut only where one of them starts or ends, after equal
-ones have been merged, so the work for a member is bounded by the calendar however often its rows repeat.
+No period is ever expanded into days. A member's rows are cut only where one of them starts or ends, after those
+with equal periods have been merged, so the work for a member depends on its distinct periods and not on its rows.
 """
 
 from collections.abc import Sequence
@@ -51,9 +51,10 @@ def _longest_runs(periods: DataFrame, by: Sequence[str]) -> DataFrame:
 def _highest_claims(claims: DataFrame, key: str, ancestors: Sequence[str]) -> DataFrame:
     """Sweep each key's days of change in order, and give every stretch between two of them to its highest claim."""
     days = "explode(array(unix_date(from_date), unix_date(to_date) + 1)) AS _day"
-    edges = claims.withColumn("_claim", record(ancestors)).selectExpr(key, "_claim", "from_date", "to_date", days)
+    highest = claims.groupBy(key, "from_date", "to_date").agg(F.max(record(ancestors)).alias("_claim"))
+    edges = highest.selectExpr("*", days)
     numbered = edges.withColumn("_stretch", F.dense_rank().over(Window.partitionBy(key).orderBy("_day")))
-    end = F.max("_stretch").over(Window.partitionBy(key, "_claim", "from_date", "to_date"))
+    end = F.max("_stretch").over(Window.partitionBy(key, "from_date", "to_date"))
     # A claim's first edge stands for all stretches that it covers. Every edge also dates its own stretch.
     covered = numbered.withColumn("_end", end).selectExpr(
         "*", "explode(sequence(_stretch, greatest(_stretch, _end - 1))) AS _covered"
