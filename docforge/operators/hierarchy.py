@@ -120,10 +120,13 @@ class Hierarchy:
     def count_ids(self, frames: Frames) -> DataFrame:
         """One row with the number of flattened rows ``with_id`` and ``without_id``, from key columns alone."""
         *upper, bottom = (frames[level.view].selectExpr(*level.links(), "1L AS copies") for level in self.levels)
-        above = self._multiply(upper, ["copies"]).groupBy("_key").sum("copies").toDF("_parent", "copies")
-        leaves = bottom.groupBy("_parent").agg(F.expr("count(_key) AS ids"), F.expr("count_if(_key IS NULL) AS nulls"))
-        kept_side = "right" if self._is_below_anchor(len(upper)) else "left"
-        counts = leaves.join(above, "_parent", kept_side).fillna({"copies": 1, "ids": 0, "nulls": 1})
+        # Both sides meet in one aggregation instead of a join. There null keys must be kept apart.
+        above = self._multiply(upper, ["copies"]).selectExpr("_key AS _parent", "false AS orphan", "copies")
+        leaves = bottom.selectExpr("_parent", "_parent IS NULL AS orphan", "int(_key IS NOT NULL) AS ids")
+        sums = [F.expr("sum(copies) AS copies"), F.expr("sum(ids) AS ids"), F.expr("sum(1 - ids) AS nulls")]
+        counts = above.unionByName(leaves, allowMissingColumns=True).groupBy("_parent", "orphan").agg(*sums)
+        kept_side = "copies" if self._is_below_anchor(len(upper)) else "ids"
+        counts = with_full_key(counts, kept_side).fillna({"copies": 1, "ids": 0, "nulls": 1})
         return counts.selectExpr("sum(ids * copies) AS with_id", "sum(nulls * copies) AS without_id").fillna(0)
 
     def _multiply(self, levels: Sequence[DataFrame], measures: Sequence[str]) -> DataFrame:
