@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docforge.llm.corpus import texts, without
+from docforge.operators.frames import union_all
 from docforge.operators.joins import lookup
 from docforge.storage import materialize, materialize_measured
 
 FINGERPRINT_BITS = 64
-# The benchmark's shingles go to every task if there are no more than this. Otherwise they are joined by shuffle.
+# Every task receives about this many of the benchmark's shingles at most. More take further passes over the corpus.
 MAX_BROADCAST_SHINGLES = 4_000_000
 
 
@@ -65,7 +66,7 @@ def find_leaks(
     items = items.withColumn("size", F.size("words")).where(F.col("size") >= width)
     items = materialize(with_fingerprints(items, width))
     corpus = texts(docs, id_col, text_col)
-    windows = materialize(with_fingerprints(_windows(corpus, _window_starts(corpus, items, matching)), width))
+    windows = materialize(with_fingerprints(_windows(corpus, items, matching), width))
 
     near = within_radius(windows, items, matching.radius, matching.blocks)
     item_words = items.selectExpr("size", "fingerprint AS item_fingerprint", "item_id", "words AS item_words")
@@ -148,26 +149,38 @@ def _each_shingle(rows: DataFrame, width: int, *kept: str) -> DataFrame:
     )
 
 
-def _window_starts(corpus: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The ``doc_id``, ``size`` and ``start`` of each window that holds enough benchmark shingles for a match."""
+def _windows(corpus: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The ``doc_id``, ``size``, ``start`` and ``words`` of each window with enough benchmark shingles for a match.
+
+    The windows of a size are taken in stretches of as many starts. The words of a stretch are cut out by the task
+    that finds a benchmark shingle in it, so no document is ever shuffled.
+    """
     width = matching.shingle_words
+    hits = union_all(_hits(corpus, known, width) for known in _benchmark_shingles(items, width))
+    stretches = hits.groupBy("doc_id", "size", "offset", "words").agg(
+        F.expr("collect_set(struct(position - offset AS place, weight)) AS hits"), F.expr("min(item_weight) AS needed")
+    )
+    shared = f"aggregate(hits, 0L, (total, h) -> total + if(h.place BETWEEN s AND s + size - {width}, h.weight, 0))"
+    enough = f"s -> {shared} / needed >= {float(matching.min_similarity)}D"
+    steps = F.expr(f"filter(sequence(0, greatest(size(words) - size, 0)), {enough})")
+    # Partitioned by document, the windows get their fingerprints without a further shuffle.
+    windows = stretches.repartition("doc_id").withColumn("step", F.explode(steps))
+    return windows.selectExpr("doc_id", "size", "offset + step AS start", "slice(words, step + 1, size) AS words")
+
+
+def _benchmark_shingles(items: DataFrame, width: int) -> list[DataFrame]:
+    """Each shingle per item size, with the weight of the lightest such item, in tables small enough to broadcast."""
     weighed = items.withColumn("item_weight", F.length(F.array_join(_shingles("words", width), "")))
     known = _each_shingle(weighed, width, "size", "item_weight").groupBy("shingle", "size", "weight")
     known, count = materialize_measured(known.agg(F.min("item_weight").alias("item_weight")), F.count("*"))
-    if count <= MAX_BROADCAST_SHINGLES:
-        known = F.broadcast(known)
-
-    split = corpus.select("doc_id", _words().alias("words"))
-    hits = _each_shingle(split, width, "doc_id", "size(words) AS n_words").drop("weight").join(known, "shingle")
-    covering = f"sequence(greatest(position + {width} - size, 0), least(position, greatest(n_words - size, 0)))"
-    shared = hits.withColumn("start", F.explode(F.expr(covering))).groupBy("doc_id", "size", "start")
-    enough = F.sum("weight") / F.min("item_weight") >= matching.min_similarity
-    return shared.agg(enough.alias("enough")).where("enough").drop("enough")
-
-
-def _windows(corpus: DataFrame, starts: DataFrame) -> DataFrame:
-    """The ``words`` of the windows. They stay in their document's task until they have their fingerprints."""
-    wanted = materialize(starts.groupBy("doc_id").agg(F.collect_list(F.struct("size", "start")).alias("windows")))
-    suspects = corpus.join(wanted, "doc_id").repartition("doc_id").withColumn("words", _words())
-    located = suspects.selectExpr("doc_id", "words", "inline(filter(windows, w -> w.start < size(words)))")
-    return located.selectExpr("doc_id", "size", "start", "slice(words, start + 1, size) AS words")
+    passes = count // MAX_BROADCAST_SHINGLES + 1
+    return [F.broadcast(known.where(F.pmod("shingle", F.lit(passes)) == number)) for number in range(passes)]
+
+
+def _hits(corpus: DataFrame, known: DataFrame, width: int) -> DataFrame:
+    """Each ``known`` shingle in a document, with the ``offset`` and ``words`` of each stretch that holds it."""
+    shingles = _each_shingle(corpus.select("doc_id", _words().alias("words")), width, "doc_id", "words")
+    first, last = f"greatest(position + {width} - size, 0)", "least(position, greatest(size(words) - size, 0))"
+    offsets = F.expr(f"sequence({first} - {first} % size, {last}, size)")
+    hits = shingles.drop("weight").join(known, "shingle").withColumn("offset", F.explode(offsets))
+    return hits.withColumn("words", F.expr("slice(words, offset + 1, 2 * size - 1)"))
