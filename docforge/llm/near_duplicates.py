@@ -86,8 +86,11 @@ class NearDuplicates:
 
     def _spokes(self, signed: DataFrame) -> DataFrame:
         """Each ``hub`` with each ``doc_id`` in its buckets, the latter's ``n_shingles``, and if it ``is_close``."""
-        keys = signed.select("doc_id", "signature").mapInArrow(self._keys, "key long, doc_id long")
-        buckets = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
+        signatures = signed.select("doc_id", "signature")
+        # Nearly all keys are distinct, so Spark's own partial aggregation would only fill the memory and spill.
+        parts = signatures.mapInArrow(self._bucket_parts, "key long, hub long, size long").repartition("key")
+        buckets = parts.groupBy("key").agg(F.min("hub").alias("hub"), F.sum("size").alias("size"))
+        keys = signatures.mapInArrow(self._keys, "key long, doc_id long")
         members = lookup(keys, materialize(buckets.where("size > 1").drop("size")), "key", "inner")
         pairs = _with_both(members.where("doc_id <> hub").select("hub", "doc_id").distinct(), signed.hint("merge"))
         return pairs.mapInArrow(self._measure, "hub long, doc_id long, n_shingles long, is_close boolean")
@@ -140,6 +143,12 @@ class NearDuplicates:
                 ids = np.repeat(rows["doc_id"].to_numpy(), keys.shape[1])
                 yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "doc_id": ids})
 
+    def _bucket_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each key once per slice of signatures, which is enough to thin out a hot one."""
+        for keys in self._keys(batches):
+            parts = pa.table(keys).group_by("key", use_threads=False).aggregate([("doc_id", "min"), ([], "count_all")])
+            yield from parts.rename_columns({"doc_id_min": "hub", "count_all": "size"}).to_batches()
+
     def _measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             close = self.minhash.are_close(*map(self.minhash.unpack, (batch["signature"], batch["hub_signature"])))
