@@ -164,15 +164,13 @@ class NearDuplicates:
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         """Compare each asking document with the asked ones that are not yet in its group."""
-        ids, asks, outside = (tile[name].to_numpy() for name in ("doc_id", "asks", "is_outsider"))
-        groups = tile["component"].to_numpy().copy()
+        asks, groups = tile["asks"].to_numpy(), tile["component"].to_numpy().copy()
         sets = self.minhash.shingle_sets(tile["text"].combine_chunks())
         signatures, sizes = self.minhash.signatures(sets), np.array([len(own) for own in sets])
         distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
         bounds, last_asker, asked, links = bounds_of(sizes), np.full(len(distinct), -1), np.flatnonzero(~asks), []
         for asker in np.flatnonzero(asks):
-            # Of two outsiders only the larger id asks.
-            others = asked[(groups[asked] != groups[asker]) & (~outside[asked] | (ids[asked] < ids[asker]))]
+            others = asked[groups[asked] != groups[asker]]
             others = others[self.minhash.are_close(signatures[others], signatures[asker])]
             if not len(others):
                 continue
@@ -212,9 +210,18 @@ def _in_mixed_neighbourhoods(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, side: int) -> DataFrame:
-    """The members of each tile, in which block ``i`` of a hub's outsiders asks block ``j`` of all its members."""
-    sized = members.withColumns({"height": F.ceil(F.col("outsiders") / side), "width": F.ceil(F.col("places") / side)})
-    asking = "transform(sequence(0, width - 1), j -> (pmod(xxhash64(doc_id), height) AS i, j AS j, true AS asks))"
-    asked = "transform(sequence(0, height - 1), i -> (i AS i, pmod(xxhash64(doc_id), width) AS j, false AS asks))"
+    """The members of each tile, in which block ``i`` of a neighbourhood asks a block ``j`` that is not above it.
+
+    Only outsiders ask. Their blocks are numbered upwards from 0, and those of the largest group downwards.
+    """
+    blocks = {
+        "top": f"(outsiders - 1) div {side}",
+        "bottom": f"-((places - outsiders - 1) div {side})",
+        "own": "if(is_outsider, pmod(xxhash64(doc_id), top + 1), -pmod(xxhash64(doc_id), 1 - bottom))",
+    }
+    for name, block in blocks.items():
+        members = members.withColumn(name, F.expr(block))
+    asking = "transform(sequence(bottom, own), j -> (own AS i, j AS j, true AS asks))"
+    asked = "transform(sequence(greatest(own, 0), top), i -> (i AS i, own AS j, false AS asks))"
     tiles = f"inline(if(is_outsider, concat({asking}, {asked}), {asked}))"
-    return sized.selectExpr("hub", "doc_id", "component", "is_outsider", "text", tiles)
+    return members.selectExpr("hub", "component", "text", tiles)
