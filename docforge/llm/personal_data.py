@@ -88,6 +88,27 @@ def find_personal_data(
     return corpus.join(spans, DOCUMENT, "left").selectExpr("doc_id", "text", "coalesce(spans, array()) AS spans")
 
 
+def redact(found: DataFrame) -> DataFrame:
+    """The result of ``find_personal_data`` as ``doc_id`` and ``text``, with a mark such as ``[EMAIL]`` for each span.
+
+    Spans that overlap are replaced together, by the mark of the first. A text without spans stays as it is.
+    """
+    text, spans = F.col("text"), F.col("spans")
+
+    def state(written: Column, reached: Column) -> Column:
+        return F.struct(written.alias("written"), reached.cast("int").alias("reached"))
+
+    def hide(done: Column, span: Column) -> Column:
+        gap = F.substr(text, done["reached"] + 1, (span["start"] - done["reached"]).cast("int"))
+        marked = F.when(span["start"] >= done["reached"], F.format_string("%s[%s]", gap, F.upper(span["kind"])))
+        return state(F.concat_ws("", done["written"], marked), F.greatest(done["reached"], span["end"]))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["written"], F.substr(text, done["reached"] + 1))
+
+    return found.select("doc_id", F.aggregate(spans, state(F.lit(""), F.lit(0)), hide, finish).alias("text"))
+
+
 def _mentions(corpus: DataFrame) -> DataFrame:
     """Every valid match of a rule and every candidate beside them, with its place and its ``patterns``."""
 

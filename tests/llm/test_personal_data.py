@@ -2,9 +2,10 @@
 
 import random
 
-from docforge.llm.personal_data import Bootstrap, find_personal_data
+from docforge.llm.personal_data import Bootstrap, find_personal_data, redact
 from tests.llm import plain
 from tests.llm.corpora import LONG_TEXT, corpus
+from tests.support import bag
 
 TRICKY = [
     "😀é write to a.b+c@mail.example.com. or x@y.z_w@v.u or no@dot",
@@ -71,5 +72,20 @@ def test_cues_seed_kinds_without_a_rule_and_copies_are_no_evidence(spark):
     assert discovered(spans_of(spark, enumerate(texts))) == {("made-up-0001", "secret", 1)}
 
 
+def test_redaction_replaces_every_span_and_nothing_else(spark):
+    redacted = {
+        "😀é me@example.com, then 10.0.0.1": "😀é [EMAIL], then [IP]",
+        "+1 202 555 0100 has the token made-up-0001.": "[PHONE] has the token [SECRET].",
+        "inside me@10.0.0.1 and across +1 202 555 0100a@b.c!": "inside [EMAIL] and across [PHONE]!",
+        f"{LONG_TEXT} me@example.com": f"{LONG_TEXT} [EMAIL]",
+        "100% clean": "100% clean",
+        "": "",
+        None: "",
+    }
+    docs = [*enumerate(redacted), *enumerate(redacted)]
+    assert bag(redact(find_personal_data(corpus(spark, docs)))) == bag([(n, redacted[text]) for n, text in docs])
+
+
 def test_an_empty_table_has_no_spans(spark):
-    assert spans_of(spark, []) == []
+    found = find_personal_data(corpus(spark, []))
+    assert found.collect() == redact(found).collect() == []
