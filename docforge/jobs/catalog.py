@@ -85,11 +85,15 @@ def quarantine_invalid_courses(
 
     root = target_dir or new_folder(spark, "checked-courses")
     accepted = course_documents(checked.where("size(reasons) = 0").drop("reasons"))
-    quarantined = checked.where("size(reasons) > 0")
-    Target(spark, f"{root}/quarantined", Writer("parquet")).publish(quarantined, allow_empty=True)
+    quarantine = Target(spark, f"{root}/quarantined", Writer("parquet"))
+    quarantine.publish(checked.where("size(reasons) > 0"), allow_empty=True)
     Target(spark, f"{root}/accepted", CATALOG.writer).publish(accepted, allow_empty=True)
+
+    # Whatever is not in quarantine was accepted, so the report need not read the texts again.
+    refused = quarantine.read().select(COURSE_ID, "update_date", "reasons")
+    passed = courses.select(COURSE_ID, "update_date").exceptAll(refused.drop("reasons"))
     status = "if(size(reasons) = 0, 'accepted', 'quarantined') AS status"
-    return checked.selectExpr(COURSE_ID, "update_date", status, "reasons")
+    return refused.union(passed.selectExpr("*", "array()")).selectExpr(COURSE_ID, "update_date", status, "reasons")
 
 
 def sample_catalog_for_testing(
