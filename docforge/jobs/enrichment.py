@@ -65,20 +65,22 @@ def match_courses_to_role_paths(spark: SparkSession, data_dir: str, ranking: Ran
     """
     frames = read_tables(spark, data_dir, "courses", "course_tags", "role_paths")
     versions = lookup(frames["courses"], known_subjects(frames["course_tags"]), COURSE_ID)
-    versions = materialize(versions.select(*_as_words(COURSE_ID, COURSE_TEXTS), "known_subject").distinct())
+    versions = materialize(_as_words(versions, COURSE_ID, COURSE_TEXTS, "known_subject"))
     model = SubjectModel.train(versions.withColumn("weight", F.lit(1.0)))
     courses, count = materialize_measured(_topics(model, versions, "known_subject"), F.count("*"))
-    tags = frames["course_tags"].select(COURSE_ID, TAG_COLUMN).distinct().select(*_as_words(COURSE_ID, (TAG_COLUMN,)))
+    tags = _as_words(frames["course_tags"], COURSE_ID, (TAG_COLUMN,))
     postings = lookup(weighted_terms(versions).union(_as_tags(weighted_terms(tags))), courses, "id", "inner")
 
-    paths = materialize(frames["role_paths"].select(*_as_words(PATH_ID, PATH_TEXTS)))
+    paths = materialize(_as_words(frames["role_paths"], PATH_ID, PATH_TEXTS))
     words = materialize(lookup(weighted_terms(paths), _topics(model, paths), "id"))
     matches = ranking.best_matches(words.union(_as_tags(words)), postings, count)
     return matches.toDF(PATH_ID, "position", COURSE_ID, "score", "subject", "matched_term")
 
 
-def _as_words(key: str, texts: tuple[str, ...]) -> list[Column]:
-    return [F.col(key).alias("id"), distinct_words(texts[0]).alias("heading"), distinct_words(*texts).alias("words")]
+def _as_words(rows: DataFrame, key: str, texts: tuple[str, ...], *kept: str) -> DataFrame:
+    """The distinct rows as ``id``, ``heading`` and ``words``. They are shuffled as texts, which are the smaller."""
+    words = [distinct_words(texts[0]).alias("heading"), distinct_words(*texts).alias("words")]
+    return rows.select(key, *texts, *kept).distinct().select(F.col(key).alias("id"), *words, *kept)
 
 
 def _topics(model: SubjectModel, texts: DataFrame, *known: str) -> DataFrame:
