@@ -5,19 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docforge.operators.joins import lookup
-
 
 def with_offsets(rows: DataFrame, group: str, stripe: Column, order: Sequence[str], size: Column) -> DataFrame:
     """Add ``offset``: the total ``size`` of the group's earlier rows, by ``stripe`` and then by ``order``.
 
-    A task sorts the rows of a stripe, and only one total per stripe meets the rest of its group.
+    A task sorts the rows of a stripe, and only one total per stripe meets the rest of its group. What precedes a
+    stripe comes back as one extra row at its head, so the rows need no join and are shuffled once.
     """
-    striped = rows.withColumns({"_stripe": stripe, "_size": size.cast("long")})
+    striped = rows.withColumns({"_stripe": stripe, "_size": size.cast("long"), "_is_row": F.lit(True)})
     totals = striped.groupBy(group, "_stripe").agg(F.sum("_size").alias("_size"))
-    starts = totals.select(group, "_stripe", _total_before([group], ["_stripe"]).alias("_start"))
-    placed = lookup(striped, starts, [group, "_stripe"], match_nulls=True)
-    return placed.select(*rows.columns, (F.col("_start") + _total_before([group, "_stripe"], order)).alias("offset"))
+    heads = totals.select(group, "_stripe", _total_before([group], ["_stripe"]).alias("_size")).where("_size != 0")
+    headed = striped.unionByName(heads.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+    placed = headed.withColumn("offset", _total_before([group, "_stripe"], ["_is_row", *order]))
+    return placed.where("_is_row").select(*rows.columns, "offset")
 
 
 def _total_before(keys: Sequence[str], order: Sequence[str]) -> Column:
