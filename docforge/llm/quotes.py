@@ -9,6 +9,7 @@ import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,7 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s")
 WORD = re.compile(r"\w+")
 
 UNKNOWN_ROLE = "unknown"
+PART = ["conv_id", "part"]
 PARSED = "struct<content: string, passages: array<struct<level: int, passage: long, weight: int>>>"
 
 
@@ -46,13 +48,7 @@ def format_conversations(
 
     Odd rows are treated as in ``link_replies``.
     """
-    message = F.struct("position", "role", "content", "replies_to", "linked")
-    linked = link_replies(messages, part_messages, id_col, turn_col, role_col, text_col)
-    parts = linked.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_messages"),
-        F.count_if("linked").alias("n_linked"),
-        F.sort_array(F.collect_list(message)).alias("messages"),
-    )
+    parts = _linked_parts(_numbered(messages, part_messages, id_col, turn_col, role_col, text_col))
     order = F.udf(reply_order, "array<int>", useArrow=True)(
         F.expr("transform(messages, m -> coalesce(m.replies_to - messages[0].position, -1))")
     )
@@ -71,27 +67,13 @@ def link_replies(
     """Per message: ``conv_id``, ``position``, ``part``, ``role``, ``content``, ``replies_to`` and ``linked``.
 
     A message that quotes no earlier message of its thread answers the one before it. Positions count from 0 by
-    turn, with null turns first and ties settled by role and content. A null role is ``unknown``, a null text is
-    empty, a repeated row is a further message, and rows without a conversation id are left out.
+    turn, with ties settled by role and text. Null turns come first, in an order that their texts fix. A null role
+    is ``unknown``, a null text is empty, a repeated row is a further message, and rows without a conversation id
+    are left out. Texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    ship_library(messages.sparkSession)
-    parsed = messages.where(column(id_col).isNotNull()).select(
-        column(id_col).alias("conv_id"),
-        column(turn_col).cast("long").alias("turn"),
-        F.coalesce(column(role_col).cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.udf(parse_message, PARSED, useArrow=True)(text_of(text_col)).alias("parsed"),
-    )
-    parsed = materialize(parsed.select("conv_id", "turn", "role", "parsed.*"))
-    stripe = F.expr("if(turn IS NULL, shiftleft(-1L, 62) + pmod(xxhash64(content), 1024), shiftright(turn, 10))")
-    numbered = with_offsets(parsed, "conv_id", stripe, ["turn", "role", "content", "passages"], F.lit(1))
-    numbered = materialize(
-        numbered.selectExpr(
-            "conv_id", "offset AS position", f"offset div {part_messages} AS part", "role", "content", "passages"
-        )
-    )
-    answered = numbered.drop("passages").join(_quoted_messages(numbered), ["conv_id", "position"], "left")
-    replies_to = F.expr("coalesce(quoted, nullif(position - 1, -1))")
-    return answered.withColumns({"replies_to": replies_to, "linked": F.col("quoted").isNotNull()}).drop("quoted")
+    parts = _linked_parts(_numbered(messages, part_messages, id_col, turn_col, role_col, text_col))
+    linked = parts.selectExpr("conv_id", "part", "inline(messages)")
+    return linked.select("conv_id", "position", "part", "role", "content", "replies_to", "linked")
 
 
 def chat_ml(messages: Column) -> Column:
@@ -110,7 +92,7 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, int, int]]]:
             lines.pop()
         if level == 0:
             own += lines
-        passages.update((level, _hash(passage), len(passage)) for passage in _passages(lines))
+        passages.update((level, *passage) for passage in _hashed_passages(tuple(lines)))
     return "\n".join(own).strip(), sorted(passages)
 
 
@@ -135,28 +117,83 @@ def _levels(text: str) -> Iterator[tuple[int, str]]:
         yield (marks[0].count(">"), line[marks.end() :]) if marks else (0, line)
 
 
-def _passages(lines: list[str]) -> set[str]:
-    """Sentences survive the re-wrapping of a quotation, and lines serve where there is no punctuation."""
+@lru_cache(maxsize=16)
+def _hashed_passages(lines: tuple[str, ...]) -> tuple[tuple[int, int], ...]:
+    """The hash and length of each passage. They are kept for a moment, as the next messages tend to quote them.
+
+    Sentences survive the re-wrapping of a quotation, and lines serve where there is no punctuation.
+    """
     pieces = {*lines, *SENTENCE_END.split(" ".join(lines))}
-    return {" ".join(WORD.findall(piece.casefold())) for piece in pieces} - {""}
+    passages = {" ".join(WORD.findall(piece.casefold())) for piece in pieces} - {""}
+    return tuple((_hash(passage), len(passage)) for passage in passages)
 
 
 def _hash(passage: str) -> int:
     return int.from_bytes(hashlib.blake2b(passage.encode(), digest_size=8).digest(), "big", signed=True)
 
 
+def _numbered(
+    messages: DataFrame, part_messages: int, id_col: str, turn_col: str, role_col: str, text_col: str
+) -> DataFrame:
+    """The stored messages, each with its ``position`` and ``part``, its own ``content`` and its ``passages``."""
+    if part_messages < 1:
+        raise ValueError(f"part_messages must be positive, not {part_messages}")
+    ship_library(messages.sparkSession)
+    turns = messages.where(column(id_col).isNotNull()).select(
+        column(id_col).alias("conv_id"),
+        column(turn_col).cast("long").alias("turn"),
+        F.coalesce(column(role_col).cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
+        text_of(text_col).alias("text"),
+    )
+    stripe = F.expr("if(turn IS NULL, shiftleft(-1L, 62) + pmod(xxhash64(text), 1024), shiftright(turn, 10))")
+    placed = with_offsets(turns, "conv_id", stripe, ["turn", "role", "text"], F.lit(1))
+    parsed = placed.withColumn("parsed", F.udf(parse_message, PARSED, useArrow=True)("text"))
+    part = f"offset div {part_messages} AS part"
+    return materialize(parsed.selectExpr("conv_id", "offset AS position", part, "role", "parsed.*"))
+
+
+def _linked_parts(numbered: DataFrame) -> DataFrame:
+    """Per part: ``n_messages``, ``n_linked`` and its ``messages`` by position. Their texts are shuffled once."""
+    written = F.expr("sort_array(collect_list(struct(position, role, content))) AS written")
+    links = F.expr("map_from_entries(collect_list(struct(position, quoted))) AS links")
+    parts = numbered.groupBy(*PART).agg(F.count("*").alias("n_messages"), written)
+    linked = _quoted_messages(numbered).groupBy(*PART).agg(F.count("*").alias("n_linked"), links)
+    message = """struct(m.position AS position, m.role AS role, m.content AS content,
+                        coalesce(try_element_at(links, m.position), nullif(m.position - 1, -1)) AS replies_to,
+                        try_element_at(links, m.position) IS NOT NULL AS linked)"""
+    return parts.join(linked.hint("shuffle_hash"), PART, "left").selectExpr(
+        *PART, "n_messages", "coalesce(n_linked, 0) AS n_linked", f"transform(written, m -> {message}) AS messages"
+    )
+
+
 def _quoted_messages(numbered: DataFrame) -> DataFrame:
     """For each message with a traceable quotation: the position of the message that it ``quoted``.
 
     A passage that several messages wrote is credited to its latest author in the same part, or else to its
     first. So each quotation meets one original, however often a thread repeats a phrase.
     """
-    passages = numbered.selectExpr("conv_id", "position", "part", "inline(passages)")
-    earlier = Window.partitionBy("conv_id", "part", "passage").orderBy("position")
-    earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
+    quotations = lookup(_latest_authors(numbered), _first_authors(numbered), ["passage", "conv_id"])
+    traced = quotations.withColumn("quoted", F.coalesce("latest", "first")).where("quoted < position")
+    votes = traced.repartition(*PART).groupBy(*PART, "position", "level", "quoted").agg(F.sum("weight").alias("weight"))
+    return votes.groupBy(*PART, "position").agg(F.expr("max(struct(-level, weight, quoted)).quoted AS quoted"))
+
+
+def _latest_authors(numbered: DataFrame) -> DataFrame:
+    """An as-of join, by hash, of each quoted passage with its ``latest`` earlier author in the same part.
+
+    The passages that a message takes from one author are added up. Those without an author keep a row each.
+    """
+    by_part = numbered.select(*PART, "position", "passages").repartition(*PART)
+    passages = by_part.selectExpr(*PART, "position", "inline(passages)")
+    earlier = Window.partitionBy("passage", *PART).orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
     latest = F.max(F.expr("if(level = 0, position, NULL)")).over(earlier)
-    originals = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("position").alias("first"))
-    quotations = lookup(passages.withColumn("latest", latest).where("level > 0"), originals, ["passage", "conv_id"])
-    traced = quotations.where("first < position").withColumn("quoted", F.coalesce("latest", "first"))
-    votes = traced.groupBy("conv_id", "position", "level", "quoted").agg(F.sum("weight").alias("weight"))
-    return votes.groupBy("conv_id", "position").agg(F.expr("max(struct(-level, weight, quoted)).quoted AS quoted"))
+    quotations = passages.withColumn("latest", latest).where("level > 0")
+    sources = quotations.groupBy(*PART, "position", "level", "latest", F.expr("nvl2(latest, NULL, passage) AS sought"))
+    return sources.agg(F.min("passage").alias("passage"), F.sum("weight").alias("weight")).drop("sought")
+
+
+def _first_authors(numbered: DataFrame) -> DataFrame:
+    """The ``first`` author of each passage, in the threads where a quotation can come from another part."""
+    long_threads = materialize(numbered.where("part = 1").select("conv_id").distinct())
+    passages = lookup(numbered, long_threads, "conv_id", "left_semi").selectExpr("*", "inline(passages)")
+    return passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("position").alias("first"))

@@ -78,3 +78,10 @@ def test_marks_that_quote_nothing_stay(text):
 
 def test_a_deep_chain_is_ordered_without_recursion():
     assert reply_order(list(range(-1, 9999))) == list(range(10_000))
+
+
+def test_links_do_not_depend_on_where_parts_are_cut(spark):
+    whole, *cut = (bag(link_replies(thread(spark, THREAD), size).drop("part")) for size in (1000, 1, 2))
+    assert cut == [whole, whole]
+    with pytest.raises(ValueError, match="part_messages"):
+        link_replies(thread(spark, THREAD), 0)
