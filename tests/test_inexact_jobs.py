@@ -19,11 +19,13 @@ from docforge.jobs.conversion import catalog_json_documents
 from docforge.jobs.sizing import approx_field_cardinality
 from docforge.jobs.sizing_sql import EXACT_CARDINALITIES
 from docforge.learning.subjects import SubjectModel
+from docforge.operators import relevance
 from docforge.operators.profile import estimate_cardinalities, heavy_values
 from docforge.operators.relevance import Ranking, weighted_terms
+from docforge.session import session_settings
 from docforge.sources.schemas import TAG_COLUMN
 from tests.awkward import write_table
-from tests.support import assert_matches_sql, bag, day, frame, run_sql, stored_files
+from tests.support import assert_matches_sql, bag, day, frame, run_sql, shuffled_rows, stored_files
 
 
 def test_json_lines_parse_back_to_the_rows(spark, data_dir, root):
@@ -164,6 +166,20 @@ def test_best_matches_equal_scoring_every_pair(spark):
         assert len({match.document for match in found}) == len(found)
 
 
+def test_matching_shuffles_texts_instead_of_pairs_and_blocks_change_no_result(spark, monkeypatch):
+    chance, words = random.Random(7), [f"w{number}" for number in range(80)]
+    rows = [(number, chance.choice([None, "x", "y"]), [], chance.sample(words, 30)) for number in range(100)]
+    texts = frame(spark, "id int, topic string, heading array<string>, words array<string>", rows)
+    postings = weighted_terms(texts).join(texts.select("id", "topic"), "id")
+    unknown = [(100, [f"u{number}" for number in range(2000)], [1.0] * 2000, "z"), (101, [], [], None)]
+    queries = postings.union(frame(spark, "id int, terms array<string>, weights array<double>, topic string", unknown))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = Ranking().best_matches(queries, postings, len(rows))
+        assert shuffled_rows(matches) <= 5 * len(rows) == matches.count()
+    monkeypatch.setattr(relevance, "BLOCK_TERMS", 100)
+    assert bag(Ranking().best_matches(queries, postings, len(rows))) == bag(matches)
+
+
 def test_a_course_is_found_by_its_title_its_description_or_its_tags(spark, tiny_dir, tmp_path):
     tables = {
         "courses": [
