@@ -59,7 +59,12 @@ def nest_children(children: Children) -> DataFrame:
 
 
 def attach_children(
-    parents: DataFrame, key: str, children: Children, last_update: LastUpdate | None = None, unique: bool = False
+    parents: DataFrame,
+    key: str,
+    children: Children,
+    last_update: LastUpdate | None = None,
+    unique: bool = False,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Add the array of its children to every parent row, and optionally the last-update time.
 
@@ -69,17 +74,23 @@ def attach_children(
 
     The shared time comes from the children's aggregation and not from a window over the parents, which
     would put all rows of a key in one task. ``unique`` promises that no key repeats, and saves that work.
+
+    ``only`` has a column ``key``. If it is given, just the parents with one of its non-null values are returned,
+    and they are chosen by the same join that gives them their children.
     """
     runs = with_full_key(_runs(children), children.key).withColumnRenamed(children.key, key)
     if last_update and not unique:
         own_times = parents.selectExpr(quoted(key), f"{quoted(last_update.updated)} AS _newest")
         runs = runs.unionByName(own_times, allowMissingColumns=True)
+    gathered, how = _gather(runs, key), "left"
+    if only is not None:
+        gathered, how = with_full_key(only, key).select(key).distinct().hint("merge").join(gathered, key, how), "inner"
     # Never broadcast: this table grows with the parents, and Spark cannot estimate the size of its arrays.
-    gathered = _gather(runs, key).hint("merge")
+    gathered = gathered.hint("merge")
     if unique:
-        joined = parents.join(gathered, key, "left").selectExpr(*map(quoted, parents.columns), "_runs", "_newest")
+        joined = parents.join(gathered, key, how).selectExpr(*map(quoted, parents.columns), "_runs", "_newest")
     else:
-        joined = lookup(parents, gathered, key, match_nulls=True)
+        joined = lookup(parents, gathered, key, how, match_nulls=True)
     added = {children.name: _expanded_runs()}
     if last_update:
         added[last_update.name] = F.greatest(last_update.updated, "_newest")

@@ -93,7 +93,11 @@ class Export:
 
     def documents(self, frames: Frames) -> DataFrame:
         """The finished documents, checked against the mapping."""
-        return conform(self.convert(self.shape.build(frames)), self.schema)
+        return self.finish(self.shape.build(frames))
+
+    def finish(self, shaped: DataFrame) -> DataFrame:
+        """Rows that the shape has built, converted and checked against the mapping."""
+        return conform(self.convert(shaped), self.schema)
 
     def guard(self, frames: Frames) -> Outcome:
         """Whether ``frames`` are ``ready`` to be published, or the run is to be ``skipped``. Nothing is written."""

@@ -75,9 +75,9 @@ class NestedShape:
         child, name = self.child, self.array_field
         return Children(child.rows(frames), child.key, self.nested_fields, name, child.updated, self.repeated_children)
 
-    def build(self, frames: Frames) -> DataFrame:
-        parent, last_update = self.parent, LastUpdate(self.parent.updated, self.last_update_field)
-        return attach_children(parent.rows(frames), parent.key, self.children(frames), last_update, self.unique_parents)
+    def build(self, frames: Frames, only: DataFrame | None = None) -> DataFrame:
+        parents, last_update = self.parent.rows(frames), LastUpdate(self.parent.updated, self.last_update_field)
+        return attach_children(parents, self.parent.key, self.children(frames), last_update, self.unique_parents, only)
 
     def forecast(self, frames: Frames) -> Forecast:
         return Forecast(not frames[self.parent.view].isEmpty())

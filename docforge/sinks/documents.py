@@ -1,7 +1,7 @@
 """Writing documents to a folder or through a Spark connector."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,16 @@ class Writer:
         if self.limits.bytes and self.partition_by:
             raise ValueError("a byte limit cannot be combined with partition_by")
 
+    def compressed(self) -> "Writer":
+        """The writer with a compact codec, unless its options choose one.
+
+        A gzip file is read by a single task, so JSON is compressed only if the size of its files is limited.
+        """
+        codecs = {"parquet": "zstd", "json": "gzip" if self.limits != BatchLimits() else None}
+        if not codecs.get(self.format) or any(name.lower().endswith("compression") for name in self.options):
+            return self
+        return replace(self, options={**self.options, "compression": codecs[self.format]})
+
     def write(self, documents: DataFrame, folder: str) -> int:
         """Write one document per row and return their number, counted on the way out."""
         written = Observation()

@@ -24,12 +24,17 @@ from docforge.errors import PublishError
 from docforge.operators.fields import conform
 from docforge.operators.frames import empty_frame, union_all
 from docforge.operators.joins import lookup, matching
+from docforge.operators.screens import screen
 from docforge.sinks.documents import Writer, read_documents
 from docforge.storage import Files
 
 ROWS_PER_PART = 1_000_000
 # Bounds the parts of a layer, and so the list of those that one read asks for.
 MAX_PART_BITS = 20
+# Up to here every task writes its own file of each part. With more parts those files would be too small.
+MAX_UNSHUFFLED_PART_BITS = 6
+# Fewer rows are joined sooner than they are screened.
+MIN_SCREENED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,11 @@ class LayeredTable:
         return self._read()
 
     def read_matching(self, values: DataFrame, replaced_too: bool = False) -> DataFrame:
-        """The rows whose cluster column has one of the ``values`` in the column of that name.
+        """The rows whose cluster column has one of the ``values`` in the column of that name."""
+        return matching(self.read_covering(values, replaced_too), values, self.cluster)
+
+    def read_covering(self, values: DataFrame, replaced_too: bool = False) -> DataFrame:
+        """The rows of ``read_matching`` and all those of some other values, which spares them its shuffle.
 
         ``replaced_too`` saves a join for a caller that wants only rows which nothing ever replaces.
         """
@@ -97,7 +106,7 @@ class LayeredTable:
         if any(layer.part_bits for layer in self.layers):
             slots = {row[0] for row in values.select(self._part(MAX_PART_BITS)).distinct().collect()}
         rows = self._scan(self.layers, self.schema, slots) if replaced_too else self._read(slots)
-        return matching(rows, values, self.cluster)
+        return screen(rows, values, self.cluster).possible if _row_count(self.layers) >= MIN_SCREENED_ROWS else rows
 
     def read_last_layer(self) -> DataFrame:
         """Only the rows of the last write."""
@@ -131,9 +140,27 @@ class LayeredTable:
         replaced = self._replaced_keys(slots)
         if replaced is None:
             return self._scan(self.layers, self.schema, slots)
-        rows = _numbered({number: self._scan([layer], self.schema, slots) for number, layer in enumerate(self.layers)})
-        marked = lookup(rows, replaced, self.key, match_nulls=True)
-        return marked.where("_layer >= coalesce(_replaced_in, 0)").drop("_layer", "_replaced_in")
+        *earlier, last = (self._scan([layer], self.schema, slots) for layer in self.layers)
+        return self._without_replaced(_numbered(dict(enumerate(earlier))), replaced).drop("_layer").unionByName(last)
+
+    def _without_replaced(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Those ``rows`` of all layers but the last whose key was not ``replaced`` in a later one.
+
+        Only the smaller share of a large table goes through the join whole. If few keys were replaced, the rows of
+        the others pass it by. If many were, the rows that remain are first found by their keys alone.
+        """
+
+        def remaining(some: DataFrame) -> DataFrame:
+            marked = lookup(some, replaced, self.key, match_nulls=True)
+            return marked.where("_layer >= coalesce(_replaced_in, 0)").drop("_replaced_in")
+
+        count, identity = _row_count(self.layers[:-1]), [*self.key, "_layer"]
+        if count < MIN_SCREENED_ROWS:
+            return remaining(rows)
+        if 2 * sum(layer.replaced_keys for layer in self.layers[1:]) < count:
+            possible, untouched = screen(rows, replaced, self.key)
+            return untouched.unionByName(remaining(possible))
+        return remaining(screen(rows, remaining(rows.select(*identity)), identity).possible)
 
     def _ready_for(self, rows: DataFrame, key: tuple[str, ...]) -> "LayeredTable":
         if key and self.key and key != self.key:
@@ -160,11 +187,12 @@ class LayeredTable:
         return replace(layer, replaced_keys=listed, lists_keys=True)
 
     def _write_parts(self, rows: DataFrame, bits: int) -> Layer:
-        folder, writer = uuid.uuid4().hex, self.writer
+        folder, writer = uuid.uuid4().hex, self.writer.compressed()
         if bits:
+            rows, writer = rows.withColumn("_part", self._part(bits)), replace(writer, partition_by=("_part",))
+        if bits > MAX_UNSHUFFLED_PART_BITS:
             # Unlike a repartition, a rebalance lets several tasks write the part of a hot value.
-            rows = rows.withColumn("_part", self._part(bits)).hint("rebalance", "_part")
-            writer = replace(writer, partition_by=("_part",))
+            rows = rows.hint("rebalance", "_part")
         return Layer(folder, writer.write(rows, f"{self.root}/{folder}/rows"), part_bits=bits)
 
     def _part_bits(self, rows: int) -> int:
@@ -201,5 +229,9 @@ class LayeredTable:
         return list(filter(Files(self.spark).exists, (f"{rows}/_part={part}" for part in sorted(parts))))
 
 
+def _row_count(layers: Sequence[Layer]) -> int:
+    return sum(layer.rows for layer in layers)
+
+
 def _numbered(frames: dict[int, DataFrame]) -> DataFrame:
     return union_all(frame.selectExpr("*", f"{number} AS _layer") for number, frame in frames.items())

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import datetime
+import gzip
 import json
 import math
 from collections import Counter
@@ -100,5 +101,6 @@ def stored_files(folder: str) -> dict[Path, bytes]:
 
 def stored_documents(folder: str) -> list[list[dict]]:
     """The JSON lines of each data file below a folder."""
-    contents = [content for path, content in stored_files(folder).items() if path.name.startswith("part-")]
+    files = {path: content for path, content in stored_files(folder).items() if path.name.startswith("part-")}
+    contents = [gzip.decompress(content) if path.suffix == ".gz" else content for path, content in files.items()]
     return [[json.loads(line) for line in content.splitlines()] for content in contents if content]
