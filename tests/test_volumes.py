@@ -18,7 +18,7 @@ from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_tables
 from docforge.sources.schemas import TAG_COLUMN
 from tests.awkward import write_table
-from tests.support import at, bag, frame, shuffled_rows, stored_files
+from tests.support import at, bag, failing, frame, shuffled_rows, stored_files
 
 COURSES, CHANGED = 200, 10
 
@@ -99,3 +99,13 @@ def test_a_read_shuffles_only_the_smaller_share_of_an_updated_table(spark, root,
     target.upsert(new, ["key"])
     assert bag(target.read()) == bag(new) + bag(old.where(f"key >= {replaced}"))
     assert shuffled_rows(target.read(), "text") == 10
+
+
+def test_a_restarted_run_and_its_predecessor_are_stored_compressed(spark, frames, root):
+    target = CATALOG.target(spark, root)
+    CATALOG.load_if_new(frames, target)
+    with pytest.raises(Exception, match="made to fail"):
+        target.publish(failing(target.read(), "trainingTitle"), "reload")
+    target.publish(target.read(), "reload")
+    state = target.state()
+    assert compressed_documents(state.current.documents) == compressed_documents(state.previous.documents) == COURSES
