@@ -109,3 +109,9 @@ def test_a_restarted_run_and_its_predecessor_are_stored_compressed(spark, frames
     target.publish(target.read(), "reload")
     state = target.state()
     assert compressed_documents(state.current.documents) == compressed_documents(state.previous.documents) == COURSES
+
+
+def test_a_merged_catalog_is_read_without_shuffling_unchanged_documents(spark, source_dir, frames, root):
+    merged = catalog_updates.merge_catalog_changes(spark, source_dir, root)
+    assert shuffled_rows(merged, "description") == CHANGED
+    assert bag(merged) == bag(CATALOG.documents(catalog.with_changes_applied(frames)))
