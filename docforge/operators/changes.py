@@ -12,6 +12,7 @@ from docforge.functions.serialize import record
 from docforge.operators.joins import Key, key_columns, lookup, matching, unmatched, with_full_key
 from docforge.operators.keys import keep_greatest
 from docforge.operators.normalize import as_text
+from docforge.operators.screens import screen
 from docforge.storage import materialize, materialize_measured
 
 CHANGE_COLUMNS = ("change_id", "changed_at", "change_type")
@@ -35,8 +36,9 @@ def apply_latest_changes(rows: DataFrame, latest: DataFrame, key: Key) -> DataFr
 
 
 def apply_changes(rows: DataFrame, log: DataFrame, key: Key) -> DataFrame:
-    """The table as it stands at the end of its log."""
-    return apply_latest_changes(rows, latest_changes(log, key), key)
+    """The table as it stands at the end of its log. Rows that the log cannot name are not shuffled."""
+    possible, untouched = screen(rows, log, key)
+    return untouched.unionByName(apply_latest_changes(possible, latest_changes(log, key), key))
 
 
 def changed_fields(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -115,3 +115,9 @@ def test_a_merged_catalog_is_read_without_shuffling_unchanged_documents(spark, s
     merged = catalog_updates.merge_catalog_changes(spark, source_dir, root)
     assert shuffled_rows(merged, "description") == CHANGED
     assert bag(merged) == bag(CATALOG.documents(catalog.with_changes_applied(frames)))
+
+
+def test_applying_a_log_shuffles_only_its_changes_and_the_rows_that_they_name(frames):
+    courses = catalog.with_changes_applied(frames)["courses"]
+    assert shuffled_rows(courses, "description") <= 3 * CHANGED
+    assert bag(courses.select("training_title")) == {("New",): CHANGED, (None,): COURSES - CHANGED}
