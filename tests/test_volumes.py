@@ -121,3 +121,9 @@ def test_applying_a_log_shuffles_only_its_changes_and_the_rows_that_they_name(fr
     courses = catalog.with_changes_applied(frames)["courses"]
     assert shuffled_rows(courses, "description") <= 3 * CHANGED
     assert bag(courses.select("training_title")) == {("New",): CHANGED, (None,): COURSES - CHANGED}
+
+
+def test_compared_snapshots_are_stored_compressed(spark, source_dir, root):
+    assert catalog_updates.catalog_snapshot_diff(spark, source_dir, root).count() == CHANGED
+    state = CATALOG.target(spark, root).state()
+    assert compressed_documents(state.current.documents) == compressed_documents(state.previous.documents) == COURSES
