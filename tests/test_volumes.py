@@ -8,7 +8,7 @@ import pytest
 
 from docforge.indexes import catalog
 from docforge.indexes.catalog import CATALOG, COURSE_ID
-from docforge.jobs import catalog_updates
+from docforge.jobs import catalog_updates, streams
 from docforge.operators.batching import BatchLimits
 from docforge.operators.screens import screen
 from docforge.session import session_settings
@@ -127,3 +127,9 @@ def test_compared_snapshots_are_stored_compressed(spark, source_dir, root):
     assert catalog_updates.catalog_snapshot_diff(spark, source_dir, root).count() == CHANGED
     state = CATALOG.target(spark, root).state()
     assert compressed_documents(state.current.documents) == compressed_documents(state.previous.documents) == COURSES
+
+
+def test_a_streamed_catalog_is_summarized_without_shuffling_unchanged_documents(spark, source_dir, root):
+    summary = streams.stream_catalog_changes(spark, source_dir, root)
+    assert shuffled_rows(summary, "title") <= 3 * CHANGED
+    assert bag(summary.select("trainingTitle", "tag_count")) == {("New", 2): CHANGED, (None, 1): COURSES - CHANGED}
