@@ -133,3 +133,10 @@ def test_a_streamed_catalog_is_summarized_without_shuffling_unchanged_documents(
     summary = streams.stream_catalog_changes(spark, source_dir, root)
     assert shuffled_rows(summary, "title") <= 3 * CHANGED
     assert bag(summary.select("trainingTitle", "tag_count")) == {("New", 2): CHANGED, (None, 1): COURSES - CHANGED}
+
+
+def test_documents_in_batches_of_limited_bytes_are_stored_compressed(spark, root):
+    target, documents = Target(spark, root, Writer(limits=BatchLimits(bytes=100))), spark.range(50, numPartitions=1)
+    stored = target.publish(documents).documents
+    assert compressed_documents(stored) == 50 and bag(target.read()) == bag(documents)
+    assert all(len(gzip.decompress(content)) <= 100 for content in stored_files(*stored.folders()).values())
