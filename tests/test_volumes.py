@@ -140,3 +140,12 @@ def test_documents_in_batches_of_limited_bytes_are_stored_compressed(spark, root
     stored = target.publish(documents).documents
     assert compressed_documents(stored) == 50 and bag(target.read()) == bag(documents)
     assert all(len(gzip.decompress(content)) <= 100 for content in stored_files(*stored.folders()).values())
+
+
+def test_a_rollback_returns_to_compressed_documents_and_copies_none(spark, frames, root):
+    target = CATALOG.target(spark, root)
+    CATALOG.load_if_new(frames, target)
+    target.publish(target.read().limit(1))
+    files = stored_files(f"{root}/data")
+    assert compressed_documents(target.rollback().documents) == COURSES
+    assert stored_files(f"{root}/data") == files
