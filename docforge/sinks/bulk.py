@@ -72,7 +72,7 @@ def pack_requests(entries: DataFrame, limits: BatchLimits = REQUEST_LIMITS) -> D
 
 def store_requests(requests: DataFrame, folder: str) -> DataFrame:
     """Store packed requests in a new ``folder``, and return them as they are read back from there."""
-    requests.write.options(**LARGE_ROWS).parquet(folder)
+    requests.write.options(**LARGE_ROWS).parquet(folder, compression="zstd")
     return requests.sparkSession.read.schema(requests.schema).parquet(folder)
 
 

@@ -12,7 +12,7 @@ from docforge.jobs import catalog_updates, streams
 from docforge.operators.batching import BatchLimits
 from docforge.operators.screens import screen
 from docforge.session import session_settings
-from docforge.sinks import layers
+from docforge.sinks import bulk, layers
 from docforge.sinks.documents import Writer
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_tables
@@ -149,3 +149,9 @@ def test_a_rollback_returns_to_compressed_documents_and_copies_none(spark, frame
     files = stored_files(f"{root}/data")
     assert compressed_documents(target.rollback().documents) == COURSES
     assert stored_files(f"{root}/data") == files
+
+
+def test_bulk_requests_are_stored_with_a_compact_codec(spark, root):
+    requests = bulk.pack_requests(bulk.index_entries(spark.range(50, numPartitions=1), "id"))
+    assert bag(bulk.store_requests(requests, root)) == bag(requests)
+    assert parquet_codecs(root) == {"ZSTD"}
