@@ -3,13 +3,14 @@
 A document has to hold all of its children, but they need not travel that way. Equal children are
 counted where they are read and cross the network as runs, one per distinct child. The runs are
 expanded only in the last projection, so a parent that was given the same few tags millions of times
-costs a few rows in each shuffle.
+costs a few rows in each shuffle. Counting takes a shuffle of its own, which ``counting_frequent_keys``
+spares the children of all ordinary parents.
 
 A finished document is still one row, which Spark limits to 2 GB. ``nest_in_pages`` has no such limit.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from docforge.operators.joins import lookup, matching, with_full_key
 from docforge.operators.offsets import with_offsets
 from docforge.storage import materialize
 
+# A key with at most this share of all children cannot unbalance a shuffle, even if none of them is counted.
+FREQUENT_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class Children:
@@ -33,6 +37,7 @@ class Children:
         updated: Its column that says when a row last changed, if any.
         repeats: Whether equal children are common. If not, the shuffle that counts them is saved. The
             result is the same either way.
+        counted: A SQL condition, never null, for the only rows that are worth counting. It changes no result.
     """
 
     rows: DataFrame
@@ -41,6 +46,7 @@ class Children:
     name: str
     updated: str | None = None
     repeats: bool = True
+    counted: str | None = None
 
 
 @dataclass(frozen=True)
@@ -51,6 +57,20 @@ class LastUpdate:
     name: str
 
 
+def counting_frequent_keys(children: Children) -> Children:
+    """The same children, of which only those of frequent keys go through the shuffle that counts them.
+
+    This reads the key column at once. Its summary holds the hash of every key with more than ``FREQUENT_SHARE`` of
+    the rows, and at most ``1 / FREQUENT_SHARE`` hashes however large the table is.
+    """
+    if not children.repeats:
+        return children
+    digest = f"xxhash64({quoted(children.key)})"
+    frequent = children.rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], FREQUENT_SHARE).first()[0]
+    listed = ", ".join(f"{value}L" for value in sorted(frequent))
+    return replace(children, counted=f"{digest} IN ({listed})") if frequent else replace(children, repeats=False)
+
+
 def nest_children(children: Children) -> DataFrame:
     """One row per key, null being one, with its array and the newest ``updated`` time, if asked for."""
     nested = _gather(_runs(children), children.key).withColumn(children.name, _expanded_runs())
@@ -119,13 +139,22 @@ def nest_in_pages(parents: DataFrame, key: str, children: Children, page_size: i
 def _runs(children: Children) -> DataFrame:
     """Rows of a key, a ``_run`` of equal children and their ``_newest`` time."""
     updated = quoted(children.updated) if children.updated else "NULL"
-    if children.repeats:
-        equal = children.rows.groupBy(*dict.fromkeys([children.key, *children.fields]))
-        counted = equal.agg(F.expr("count(*) AS _copies"), F.expr(f"max({updated}) AS _newest"))
-    else:
-        counted = children.rows.selectExpr("*", "1L AS _copies", f"{updated} AS _newest")
     run = F.struct(record(children.fields).alias("child"), F.expr("_copies AS copies"))
-    return counted.select(children.key, run.alias("_run"), "_newest")
+    columns = [children.key, run.alias("_run"), "_newest"]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        equal = rows.groupBy(*dict.fromkeys([children.key, *children.fields]))
+        return equal.agg(F.expr("count(*) AS _copies"), F.expr(f"max({updated}) AS _newest")).select(*columns)
+
+    def single(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "1L AS _copies", f"{updated} AS _newest").select(*columns)
+
+    if not children.repeats:
+        return single(children.rows)
+    if children.counted is None:
+        return counted(children.rows)
+    is_counted = F.expr(children.counted)
+    return counted(children.rows.where(is_counted)).unionByName(single(children.rows.where(~is_counted)))
 
 
 def _gather(runs: DataFrame, *key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from docforge.operators.fields import FieldNames, rename_columns
 from docforge.operators.frames import Frames
 from docforge.operators.hierarchy import Hierarchy
 from docforge.operators.keys import MissingId, key_documents
-from docforge.operators.nesting import Children, LastUpdate, attach_children
+from docforge.operators.nesting import Children, LastUpdate, attach_children, counting_frequent_keys
 
 
 class Forecast(NamedTuple):
@@ -75,9 +75,19 @@ class NestedShape:
         child, name = self.child, self.array_field
         return Children(child.rows(frames), child.key, self.nested_fields, name, child.updated, self.repeated_children)
 
-    def build(self, frames: Frames, only: DataFrame | None = None) -> DataFrame:
+    def build(self, frames: Frames) -> DataFrame:
+        return self._attach(frames, counting_frequent_keys(self.children(frames)))
+
+    def build_selection(self, frames: Frames, only: DataFrame | None = None) -> DataFrame:
+        """The same documents for rows that joins have picked, and just for the keys in ``only`` if that is given.
+
+        All children are counted, since looking for frequent keys would run those joins once more.
+        """
+        return self._attach(frames, self.children(frames), only)
+
+    def _attach(self, frames: Frames, children: Children, only: DataFrame | None = None) -> DataFrame:
         parents, last_update = self.parent.rows(frames), LastUpdate(self.parent.updated, self.last_update_field)
-        return attach_children(parents, self.parent.key, self.children(frames), last_update, self.unique_parents, only)
+        return attach_children(parents, self.parent.key, children, last_update, self.unique_parents, only)
 
     def forecast(self, frames: Frames) -> Forecast:
         return Forecast(not frames[self.parent.view].isEmpty())

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from docforge.session import build_session, session_settings
-from tests.awkward import write_awkward_tables, write_empty_tables
+from docforge.sources.schemas import TAG_COLUMN
+from tests.awkward import write_awkward_tables, write_empty_tables, write_table
 
 # Everything that a result must not depend on, set the other way.
 UNUSUAL_SESSION = {
@@ -73,3 +74,15 @@ def data_dir(request, spark):
 def root(tmp_path) -> str:
     """A path that does not exist yet."""
     return str(tmp_path / "target")
+
+
+@pytest.fixture(scope="session")
+def many_courses_dir(tmp_path_factory, tiny_dir) -> str:
+    """Thousands of courses with four tags each, none of them frequent. All other tables are empty."""
+    folder = tmp_path_factory.mktemp("many-courses")
+    courses = [{"training_object_id": f"c{number}"} for number in range(3000)]
+    tags = [{**course, TAG_COLUMN: f"Skill > {number}"} for course in courses for number in range(4)]
+    write_empty_tables(folder, like=tiny_dir)
+    write_table(folder, "courses", courses, tiny_dir)
+    write_table(folder, "course_tags", tags, tiny_dir)
+    return str(folder)

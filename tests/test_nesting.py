@@ -2,7 +2,14 @@ from dataclasses import replace
 
 import pytest
 
-from docforge.operators.nesting import Children, LastUpdate, attach_children, nest_children, nest_in_pages
+from docforge.operators.nesting import (
+    Children,
+    LastUpdate,
+    attach_children,
+    counting_frequent_keys,
+    nest_children,
+    nest_in_pages,
+)
 from tests.support import bag, frame
 
 LAST_UPDATE = LastUpdate("updated", "newest")
@@ -57,3 +64,17 @@ def test_pages_are_bounded_and_add_up_to_the_array(spark, page_size):
         for start in range(0, len(values), page_size)
     ]
     assert bag(nest_in_pages(children.rows, "k", children, page_size)) == bag(expected)
+
+
+@pytest.mark.parametrize("counted", ["true", "false", "course <=> 'c1'", "updated <=> 1"])
+def test_it_changes_no_document_which_children_are_counted(spark, tags, counted):
+    parents = frame(spark, "id string, updated int", [("c1", 10), ("c1", 30), ("c2", 5), ("c4", None), (None, 1)])
+    some = attach_children(parents, "id", replace(tags, counted=counted), LAST_UPDATE)
+    assert bag(some) == bag(attach_children(parents, "id", tags, LAST_UPDATE))
+
+
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_frequent_key_is_counted_and_most_others_are_not(spark, hot):
+    rows = spark.range(20_000, numPartitions=4).selectExpr(f"if(id % 100 = 0, {hot}, id) AS k", "1 AS v")
+    counted = rows.where(counting_frequent_keys(Children(rows, "k", ["v"], "items")).counted)
+    assert counted.where(f"k <=> {hot}").count() == 200 and counted.count() < 1200

@@ -155,3 +155,13 @@ def test_bulk_requests_are_stored_with_a_compact_codec(spark, root):
     requests = bulk.pack_requests(bulk.index_entries(spark.range(50, numPartitions=1), "id"))
     assert bag(bulk.store_requests(requests, root)) == bag(requests)
     assert parquet_codecs(root) == {"ZSTD"}
+
+
+def test_only_the_tags_of_frequent_courses_are_shuffled_to_be_counted(spark, many_courses_dir):
+    frames = read_tables(spark, many_courses_dir, "courses", "course_tags")
+    tags = frames["course_tags"]
+    flood = spark.range(100_000, numPartitions=2).selectExpr("'c0'", "'Skill > Same'", "NULL")
+    frames["course_tags"] = tags.union(flood)
+    documents = CATALOG.documents(frames)
+    assert shuffled_rows(documents, "count") < tags.count() / 2
+    assert documents.where("trainingObjectId = 'c0'").first().trainingTaxonomies.count(("Skill > Same",)) == 100_000
