@@ -19,10 +19,10 @@ def record_changes(journal: LayeredTable, changes: DataFrame, entity: Key, key:
         key: The columns, ``entity`` among them, that name the row which a change is about.
     """
     entity = key_columns(entity)
-    journal = journal.clustered_by(entity[0])
+    journal, expected_rows = journal.clustered_by(entity[0]), changes.count()
     if not journal.key:
-        return journal.upsert(keep_greatest(changes, key, CHANGE_ORDER), entity)
+        return journal.upsert(keep_greatest(changes, key, CHANGE_ORDER), entity, expected_rows)
     known = journal.read_matching(changes).where("change_id IS NOT NULL").selectExpr("*", "true AS _known")
     both = known.unionByName(changes.selectExpr("*", "false AS _known"))
     latest = keep_greatest(both, key, [*CHANGE_ORDER, "_known"])
-    return journal.upsert(matching(latest, latest.where("NOT _known"), entity).drop("_known"), entity)
+    return journal.upsert(matching(latest, latest.where("NOT _known"), entity).drop("_known"), entity, expected_rows)

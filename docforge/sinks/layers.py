@@ -117,10 +117,10 @@ class LayeredTable:
         table = self._ready_for(rows, ())
         return replace(table, layers=(*table.layers, table._write(rows, expected_rows=expected_rows)))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> "LayeredTable":
-        """Add rows in place of all earlier ones with the same ``key``."""
+    def upsert(self, rows: DataFrame, key: Sequence[str], expected_rows: int = 0) -> "LayeredTable":
+        """Add rows in place of all earlier ones with the same ``key``. ``expected_rows`` is as for ``append``."""
         table = self._ready_for(rows, tuple(key))
-        layer = table._write(rows)
+        layer = table._write(rows, expected_rows=expected_rows)
         return replace(table, layers=(*table.layers, replace(layer, replaced_keys=layer.rows)))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> "LayeredTable":

@@ -2,6 +2,7 @@
 
 import gzip
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from docforge.operators.screens import screen
 from docforge.session import session_settings
 from docforge.sinks import bulk, layers
 from docforge.sinks.documents import Writer
+from docforge.sinks.journal import record_changes
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_tables
 from docforge.sources.schemas import TAG_COLUMN
@@ -165,3 +167,12 @@ def test_only_the_tags_of_frequent_courses_are_shuffled_to_be_counted(spark, man
     documents = CATALOG.documents(frames)
     assert shuffled_rows(documents, "count") < tags.count() / 2
     assert documents.where("trainingObjectId = 'c0'").first().trainingTaxonomies.count(("Skill > Same",)) == 100_000
+
+
+def test_changes_that_fill_several_parts_are_written_once(spark, frames, root, monkeypatch):
+    monkeypatch.setattr(layers, "ROWS_PER_PART", 4)
+    journal, log = layers.LayeredTable(spark, root, Writer("parquet"), max_updates=8), frames["course_changes"]
+    for portion in ("change_id % 2 = 0", "change_id % 2 = 1"):
+        journal = record_changes(journal, log.where(portion), COURSE_ID, COURSE_ID)
+    assert all(layer.part_bits for layer in journal.layers) and bag(journal.read()) == bag(log)
+    assert {path.name for path in Path(root).iterdir()} == {layer.folder for layer in journal.layers}
