@@ -16,7 +16,7 @@ def compare_documents(old: DataFrame, new: DataFrame, key: str, per_document: As
     """One row per non-null key that was ``added``, ``removed`` or ``changed``, with a flag per aspect.
 
     An aspect is a named group of fields, and its flag is null unless the key changed. Documents cross
-    the network only as digests.
+    the network once and only as digests, which each task has first combined into one row per key.
 
     Args:
         per_document: Aspects for which it matters how many of the key's documents have each value.
@@ -24,12 +24,25 @@ def compare_documents(old: DataFrame, new: DataFrame, key: str, per_document: As
     """
     aspects = {**per_document, **per_key}
     both = with_full_key(labelled("_side", {"old": old, "new": new}), key)
-    digests = F.posexplode(F.array(*map(fingerprint, aspects.values()))).alias("aspect", "digest")
-    tallies = [F.expr(f"count_if(_side = '{side}') AS {side}") for side in ("old", "new")]
-    counts = both.select(key, "_side", digests).groupBy(key, "aspect", "digest").agg(*tallies)
-
-    differs = f"if(aspect < {len(per_document)}, old <> new, least(old, new) = 0)"
-    flags = [F.expr(f"max(aspect = {number} AND {differs})").alias(name) for number, name in enumerate(aspects)]
-    change = F.expr("CASE WHEN max(old) = 0 THEN 'added' WHEN max(new) = 0 THEN 'removed' ELSE 'changed' END")
-    keys = counts.groupBy(key).agg(change.alias("change"), *flags).where(F.array_contains(F.array(*aspects), True))
+    digests = [fingerprint(fields).alias(f"_digest_{number}") for number, fields in enumerate(aspects.values())]
+    digested = both.select(key, F.expr("_side = 'new' AS _is_new"), *digests)
+
+    flags = [
+        F.expr((_sets_differ if name in per_key else _multisets_differ)(f"_digest_{number}")).alias(name)
+        for number, name in enumerate(aspects)
+    ]
+    change = F.expr("CASE WHEN min(_is_new) THEN 'added' WHEN max(_is_new) THEN 'changed' ELSE 'removed' END")
+    keys = digested.groupBy(key).agg(change.alias("change"), *flags).where(F.array_contains(F.array(*aspects), True))
     return keys.withColumns({name: F.when(F.col("change") == "changed", F.col(name)) for name in aspects})
+
+
+def _multisets_differ(digest: str) -> str:
+    """SQL for whether the sides' digests have different sums, which take the same room for any number of rows."""
+    words = [f"cast(conv(hex(substring({digest}, {start}, 8)), 16, 10) AS decimal(20, 0))" for start in (1, 9, 17, 25)]
+    return " OR ".join(f"sum(if(_is_new, {word}, -{word})) <> 0" for word in words)
+
+
+def _sets_differ(digest: str) -> str:
+    """SQL for whether a digest occurs on one side only."""
+    sides = [f"sort_array(collect_set(if({side}, {digest}, NULL)))" for side in ("NOT _is_new", "_is_new")]
+    return " <> ".join(sides)

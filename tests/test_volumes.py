@@ -11,6 +11,7 @@ from docforge.indexes import catalog
 from docforge.indexes.catalog import CATALOG, COURSE_ID
 from docforge.jobs import catalog_updates, streams
 from docforge.operators.batching import BatchLimits
+from docforge.operators.compare import compare_documents
 from docforge.operators.screens import screen
 from docforge.session import session_settings
 from docforge.sinks import bulk, layers
@@ -176,3 +177,14 @@ def test_changes_that_fill_several_parts_are_written_once(spark, frames, root, m
         journal = record_changes(journal, log.where(portion), COURSE_ID, COURSE_ID)
     assert all(layer.part_bits for layer in journal.layers) and bag(journal.read()) == bag(log)
     assert {path.name for path in Path(root).iterdir()} == {layer.folder for layer in journal.layers}
+
+
+def test_a_comparison_shuffles_one_row_per_key_and_side_however_many_documents_share_the_key(spark):
+    rows = spark.range(1000, numPartitions=1)
+    old = rows.selectExpr("id % 5 AS key", "id AS own", "1 AS shared")
+    # Key 0 gets its values in another order, and two values of key 1 change while their sum stays.
+    own = "CASE WHEN id % 5 = 0 THEN 995 - id WHEN id IN (1, 11) THEN 6 ELSE id END AS own"
+    new = rows.selectExpr("id % 5 AS key", own, "if(id = 2, 2, 1) AS shared")
+    changes = compare_documents(old, new, "key", {"a": ["own"]}, {"b": ["shared"]})
+    assert bag(changes) == bag([(1, "changed", True, False), (2, "changed", False, True)])
+    assert shuffled_rows(changes) <= 2 * 5
