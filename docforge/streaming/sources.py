@@ -47,7 +47,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, work_dir: str,
         with naming_failures(table):
             rows = spark.read.schema(SCHEMAS[table]).parquet(*(path + name for name in new))
             piece = BatchLimits(documents=math.ceil(rows.count() / batches) or None)
-            Writer("parquet", limits=piece).save(rows, unfinished)
+            Writer("parquet", limits=piece).compressed().save(rows, unfinished)
         intakes.append({"files": new, "pieces": len(files.names(f"{unfinished}/part-*"))})
         files.create_text(f"{unfinished}/_files", json.dumps(intakes[-1]))
         files.rename(unfinished, f"{root}/taken/{len(intakes):06d}")

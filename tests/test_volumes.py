@@ -20,6 +20,7 @@ from docforge.sinks.journal import record_changes
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_tables
 from docforge.sources.schemas import TAG_COLUMN
+from docforge.streaming.sources import replay_table
 from tests.awkward import write_table
 from tests.support import at, bag, failing, frame, shuffled_rows, stored_files
 
@@ -188,3 +189,9 @@ def test_a_comparison_shuffles_one_row_per_key_and_side_however_many_documents_s
     changes = compare_documents(old, new, "key", {"a": ["own"]}, {"b": ["shared"]})
     assert bag(changes) == bag([(1, "changed", True, False), (2, "changed", False, True)])
     assert shuffled_rows(changes) <= 2 * 5
+
+
+def test_a_replayed_log_is_copied_whole_with_a_compact_codec(spark, source_dir, frames, root):
+    replay_table(spark, source_dir, "course_changes", root)
+    assert bag(spark.read.parquet(f"{root}/replay/course_changes/taken/*")) == bag(frames["course_changes"])
+    assert parquet_codecs(root) == {"ZSTD"}
