@@ -15,6 +15,10 @@ from docforge.functions.serialize import fingerprint
 from docforge.operators.frames import Frames
 from docforge.operators.joins import lookup, unmatched, with_full_key
 from docforge.operators.keys import keep_greatest
+from docforge.operators.screens import screen
+
+# Fewer leaves are ranked sooner than their repeated keys are found.
+MIN_SCREENED_LEAVES = 100_000
 
 
 @dataclass(frozen=True)
@@ -92,22 +96,39 @@ class Hierarchy:
             flat = self._join(flat, level.rows(frames), depth)
         return flat.selectExpr(*self._fields_down_to(len(self.levels)))
 
-    def leaf_documents(self, frames: Frames) -> DataFrame:
+    def leaf_documents(self, frames: Frames, expected_leaves: int = 0) -> DataFrame:
         """One flattened row per non-null key of the bottom level.
 
         Below the anchor the highest parent key wins; after that, the greatest row by its fields. Each
         level is reduced to its winners before the next is joined, so repeated keys never multiply.
+
+        ``expected_leaves`` is the size of the bottom level and changes no result. Of many leaves, only those whose
+        key may repeat are shuffled to be ranked, at the price of reading that level again.
         """
         winners = None
         for depth, level in enumerate(self.levels):
-            rows = with_full_key(level.rows(frames), "_key")
-            if winners is not None:
-                rows = self._join(winners, rows, depth, padded=False)
-                rows = rows.selectExpr(*self._fields_down_to(depth), "_key", "_parent")
-            prefer = ["_parent"] if self._is_below_anchor(depth) else []
-            winners = rows if level.unique else keep_greatest(rows, "_key", prefer)
+            screened = depth == len(self.levels) - 1 and expected_leaves >= MIN_SCREENED_LEAVES
+            winners = self._winners(winners, with_full_key(level.rows(frames), "_key"), depth, screened)
         return winners.drop("_key", "_parent")
 
+    def _winners(self, upper: DataFrame | None, rows: DataFrame, depth: int, screened: bool) -> DataFrame:
+        """One of a level's ``rows`` per key, joined to the winners of the levels above."""
+
+        def joined(some: DataFrame) -> DataFrame:
+            flat = some if upper is None else self._join(upper, some, depth, padded=False)
+            return flat.selectExpr(*self._fields_down_to(depth), "_key", "_parent")
+
+        def ranked(some: DataFrame) -> DataFrame:
+            return keep_greatest(joined(some), "_key", ["_parent"] if self._is_below_anchor(depth) else [])
+
+        if self.levels[depth].unique:
+            return joined(rows)
+        # A cast can make different keys above equal, and then even a single row has rivals after the join.
+        if not screened or upper.schema["_key"].dataType != rows.schema["_parent"].dataType:
+            return ranked(rows)
+        contested, unrivalled = screen(rows, rows.groupBy("_key").count().where("count > 1"), "_key")
+        return joined(unrivalled).unionByName(ranked(contested))
+
     def count_flattened(self, frames: Frames) -> DataFrame:
         """Numbers that add up, per ``key`` and ``parent_key`` of the bottom level, to the rows of ``flatten``.
 

@@ -108,6 +108,14 @@ class HierarchyShape:
         return [level.view for level in self.hierarchy.levels]
 
     def build(self, frames: Frames) -> DataFrame:
+        bottom = self.hierarchy.levels[-1]
+        return self.hierarchy.leaf_documents(frames, 0 if bottom.unique else frames[bottom.view].count())
+
+    def build_selection(self, frames: Frames) -> DataFrame:
+        """The same documents for rows that an update has picked.
+
+        All leaves are ranked, since looking for repeated keys would pick those rows once more.
+        """
         return self.hierarchy.leaf_documents(frames)
 
     def forecast(self, frames: Frames) -> Forecast:

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from docforge.operators.hierarchy import Hierarchy, Level
+from docforge.operators.hierarchy import MIN_SCREENED_LEAVES, Hierarchy, Level
 from docforge.operators.keys import MissingId, key_documents
 from docforge.plans.shapes import HierarchyShape
 from tests.support import bag, frame
@@ -72,6 +72,22 @@ def test_any_depth_and_anchor_equals_plain_left_joins(spark, anchor, joins):
     assert bag(hierarchy.count_ids(frames)) == bag(expected.selectExpr("count(d)", "count_if(d IS NULL)"))
 
 
+@pytest.mark.parametrize("anchor", "abc")
+def test_it_changes_no_document_how_many_leaves_are_expected(spark, anchor):
+    chance, keys, frames = random.Random(5), [None, *range(9)], {}
+    for view, ids, count in (("a", keys, 10), ("b", keys, 10), ("c", [None, None, *range(40)], 60)):
+        rows = [(chance.choice(ids), chance.choice(keys), chance.choice([None, "x", "y"])) for _ in range(count)]
+        frames[view] = frame(spark, "id int, up int, text string", rows + rows[:3])
+    levels = [Level(view, "id", {"id": view, "text": f"{view}_text"}, None if view == "a" else "up") for view in "abc"]
+    hierarchy = Hierarchy(levels, anchor)
+    assert bag(hierarchy.leaf_documents(frames, MIN_SCREENED_LEAVES)) == bag(hierarchy.leaf_documents(frames))
+
+
+def test_a_leaf_that_matches_two_parents_through_a_cast_gets_one_document(spark):
+    frames = {"a": frame(spark, "id string", [("1",), ("01",)]), "b": frame(spark, "id int, up int", [(7, 1)])}
+    assert bag(chain("a", "b", anchor="a").leaf_documents(frames, MIN_SCREENED_LEAVES)) == bag([("1", 7)])
+
+
 def test_a_broken_chain_is_refused():
     with pytest.raises(ValueError, match="anchor"):
         chain("a", "b", anchor="z")
