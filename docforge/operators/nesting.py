@@ -96,15 +96,18 @@ def attach_children(
     would put all rows of a key in one task. ``unique`` promises that no key repeats, and saves that work.
 
     ``only`` has a column ``key``. If it is given, just the parents with one of its non-null values are returned,
-    and they are chosen by the same join that gives them their children.
+    and they are chosen by the same aggregation and join that give them their children.
     """
     runs = with_full_key(_runs(children), children.key).withColumnRenamed(children.key, key)
     if last_update and not unique:
         own_times = parents.selectExpr(quoted(key), f"{quoted(last_update.updated)} AS _newest")
         runs = runs.unionByName(own_times, allowMissingColumns=True)
-    gathered, how = _gather(runs, key), "left"
-    if only is not None:
-        gathered, how = with_full_key(only, key).select(key).distinct().hint("merge").join(gathered, key, how), "inner"
+    if only is None:
+        gathered, how = _gather(runs, key), "left"
+    else:
+        chosen = with_full_key(only, key).selectExpr(quoted(key), "true AS _chosen")
+        gathered = _gather(runs.unionByName(chosen, allowMissingColumns=True), key, _chosen=F.max("_chosen"))
+        gathered, how = gathered.where("_chosen").drop("_chosen"), "inner"
     # Never broadcast: this table grows with the parents, and Spark cannot estimate the size of its arrays.
     gathered = gathered.hint("merge")
     if unique:
@@ -157,8 +160,9 @@ def _runs(children: Children) -> DataFrame:
     return counted(children.rows.where(is_counted)).unionByName(single(children.rows.where(~is_counted)))
 
 
-def _gather(runs: DataFrame, *key: str) -> DataFrame:
-    return runs.groupBy(*key).agg(F.expr("sort_array(collect_list(_run)) AS _runs"), F.expr("max(_newest) AS _newest"))
+def _gather(runs: DataFrame, *key: str, **further: Column) -> DataFrame:
+    totals = {"_runs": F.expr("sort_array(collect_list(_run))"), "_newest": F.max("_newest"), **further}
+    return runs.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def _expanded_runs() -> Column:

@@ -48,6 +48,15 @@ class Layer:
     part_bits: int = 0
 
 
+@dataclass(frozen=True)
+class KeyList:
+    """The ``count`` keys that a layer will replace, as they are stored in its ``folder``."""
+
+    folder: str
+    keys: DataFrame
+    count: int
+
+
 @dataclass(frozen=True)
 class LayeredTable:
     """The layers of a table under ``root``, oldest first. A new table takes the schema of its first rows.
@@ -123,9 +132,18 @@ class LayeredTable:
         layer = table._write(rows, expected_rows=expected_rows)
         return replace(table, layers=(*table.layers, replace(layer, replaced_keys=layer.rows)))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> "LayeredTable":
+    def list_keys(self, keys: DataFrame) -> KeyList:
+        """Store the keys for one ``replace_keys`` ahead of its rows, so that building those can read them back."""
+        schema = StructType([(self.schema or keys.schema)[name] for name in keys.columns])
+        folder = uuid.uuid4().hex
+        path = f"{self.root}/{folder}/keys"
+        count = Writer("parquet").write(conform(keys, schema), path)
+        return KeyList(folder, read_documents(self.spark, [path], schema, "parquet"), count)
+
+    def replace_keys(self, keys: DataFrame | KeyList, rows: DataFrame) -> "LayeredTable":
         """Add rows in place of all whose key is a row of ``keys``. A key that gets none is deleted."""
-        table = self._ready_for(rows, tuple(keys.columns))
+        columns = keys.keys.columns if isinstance(keys, KeyList) else keys.columns
+        table = self._ready_for(rows, tuple(columns))
         return replace(table, layers=(*table.layers, table._write(rows, keys)))
 
     def compacted(self) -> "LayeredTable":
@@ -177,17 +195,16 @@ class LayeredTable:
         keys = None if replaced is None else replaced.drop("_replaced_in")
         return replace(self, layers=(load, self._write(replace(self, layers=tuple(updates)).read(), keys)))
 
-    def _write(self, rows: DataFrame, keys: DataFrame | None = None, expected_rows: int = 0) -> Layer:
-        layer = self._write_parts(conform(rows, self.schema), self._part_bits(expected_rows))
+    def _write(self, rows: DataFrame, keys: DataFrame | KeyList | None = None, expected_rows: int = 0) -> Layer:
+        rows = conform(rows, self.schema)
+        listed = self.list_keys(keys) if isinstance(keys, DataFrame) else keys
+        layer = self._write_parts(rows, self._part_bits(expected_rows), listed.folder if listed else uuid.uuid4().hex)
         if layer.part_bits < self._part_bits(layer.rows):
-            layer = self._write_parts(self._scan([layer], self.schema), self._part_bits(layer.rows))
-        if keys is None:
-            return layer
-        listed = Writer("parquet").write(conform(keys, self._key_schema()), f"{self.root}/{layer.folder}/keys")
-        return replace(layer, replaced_keys=listed, lists_keys=True)
-
-    def _write_parts(self, rows: DataFrame, bits: int) -> Layer:
-        folder, writer = uuid.uuid4().hex, self.writer.compressed()
+            return self._write(self._scan([layer], self.schema), listed and listed.keys, layer.rows)
+        return replace(layer, replaced_keys=listed.count, lists_keys=True) if listed else layer
+
+    def _write_parts(self, rows: DataFrame, bits: int, folder: str) -> Layer:
+        writer = self.writer.compressed()
         if bits:
             rows, writer = rows.withColumn("_part", self._part(bits)), replace(writer, partition_by=("_part",))
         if bits > MAX_UNSHUFFLED_PART_BITS:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -80,6 +81,17 @@ def shuffled_rows(df: DataFrame, column: str = "") -> int:
     return rows
 
 
+def counting_reads(df: DataFrame, rows: Accumulator) -> DataFrame:
+    """``df``, adding its number of rows to ``rows`` each time that it is computed."""
+
+    def count(chunks):
+        for chunk in chunks:
+            rows.add(chunk.num_rows)
+            yield chunk
+
+    return df.mapInArrow(count, df.schema)
+
+
 def at(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text)
 

@@ -88,6 +88,18 @@ def test_added_tags_do_not_undo_merged_changes(spark, awkward_dir, root):
     assert bag(target.read()) == bag(CATALOG.documents(catalog.with_changes_applied(doubled)))
 
 
+@pytest.mark.parametrize("as_id", [COURSE_ID, f"try_cast(substr({COURSE_ID}, 2) AS int)"], ids=["text", "number"])
+def test_adding_no_tags_tags_without_an_id_and_repeated_tags_equals_a_reload(spark, awkward_dir, root, as_id):
+    tables = read_tables(spark, awkward_dir, "courses", "course_tags")
+    frames = {name: rows.withColumn(COURSE_ID, F.expr(as_id)) for name, rows in tables.items()}
+    tags, target = frames["course_tags"], CATALOG.target(spark, root)
+    untagged = frames | {"course_tags": tags.limit(0)}
+    CATALOG.load_if_new(untagged, target)
+    for batch in (tags.limit(0), tags.where(F.isnull(COURSE_ID)), tags.union(tags)):
+        catalog.add_tags(target, untagged, batch)
+    assert bag(target.read()) == bag(CATALOG.documents(frames | {"course_tags": tags.union(tags)}))
+
+
 def test_a_full_reload_forgets_the_changes_merged_before_it(spark, awkward_dir, root):
     frames, target = read_tables(spark, awkward_dir, *catalog_updates.TABLES_AND_LOGS), CATALOG.target(spark, root)
     catalog_updates.merge_catalog_changes(spark, awkward_dir, root)

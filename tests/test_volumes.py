@@ -22,7 +22,7 @@ from docforge.sources.connection import read_tables
 from docforge.sources.schemas import TAG_COLUMN
 from docforge.streaming.sources import replay_table
 from tests.awkward import write_table
-from tests.support import at, bag, failing, frame, shuffled_rows, stored_files
+from tests.support import at, bag, counting_reads, failing, frame, shuffled_rows, stored_files
 
 COURSES, CHANGED = 200, 10
 
@@ -95,6 +95,19 @@ def test_added_tags_shuffle_only_their_courses_and_those_once(spark, frames, roo
     assert parquet_codecs(current.journal.folders()[0]) == {"ZSTD"}
 
 
+def test_added_tags_are_searched_for_their_courses_once_and_courses_are_read_only_to_be_copied(
+    spark, frames, root, monkeypatch
+):
+    target, read_last_layer = CATALOG.target(spark, root), layers.LayeredTable.read_last_layer
+    added, courses = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(layers.LayeredTable, "read_last_layer", lambda it: counting_reads(read_last_layer(it), added))
+    CATALOG.load_if_new(frames, target)
+    catalog.add_tags(target, frames | {"courses": counting_reads(frames["courses"], courses)}, frames["course_tags"])
+    assert (added.value, courses.value) == (COURSES, COURSES)
+    assert bag(catalog.summarize(target.read()).select("tag_count")) == {(2,): COURSES}
+    assert target.unused_folders() == []
+
+
 @pytest.mark.parametrize("replaced", [10, 90])
 def test_a_read_shuffles_only_the_smaller_share_of_an_updated_table(spark, root, replaced):
     old, new = (spark.range(count).selectExpr("nullif(id, 0) AS key", f"{count} AS text") for count in (100, replaced))
@@ -180,6 +193,13 @@ def test_changes_that_fill_several_parts_are_written_once(spark, frames, root, m
     assert {path.name for path in Path(root).iterdir()} == {layer.folder for layer in journal.layers}
 
 
+def test_a_layer_that_is_written_again_in_more_parts_keeps_its_keys(spark, root, monkeypatch):
+    monkeypatch.setattr(layers, "ROWS_PER_PART", 4)
+    table = layers.LayeredTable(spark, root, Writer("parquet"), max_updates=8).clustered_by("id")
+    table = table.append(spark.range(20)).replace_keys(spark.range(15), spark.range(10))
+    assert table.layers[-1].part_bits and bag(table.read()) == bag(zip([*range(10), *range(15, 20)]))
+
+
 def test_a_comparison_shuffles_one_row_per_key_and_side_however_many_documents_share_the_key(spark):
     rows = spark.range(1000, numPartitions=1)
     old = rows.selectExpr("id % 5 AS key", "id AS own", "1 AS shared")
