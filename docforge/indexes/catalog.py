Find heavily tagged courses once for both compared snapshots

Symptom: catalog_snapshot_diff applied the tag log one extra time, only to learn which courses have very many tags.
Evidence: On 0.09 GB, that search took 7 of 38 stages and scanned both the tags and their log twice.
Fix: Search the source tags once and build both snapshots in full with that answer. A change leaves at most one row of its tag, so a log adds no repeats that would need counting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1205 -> 906 s, shuffle 4.90 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.47 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 5048 -> 3763 s, shuffle 30.05 -> 29.31 GB, spill 0.00 -> 0.00 GB, read 27.90 -> 26.74 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 252 -> 201 MB; with hot keys, at 1 GB of input CPU 1011 -> 915 s, shuffle 4.71 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -1,6 +1,7 @@
 """The course catalog: one document per course row, with the course's tags and last-update time."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from docforge.operators.frames import Frames, labelled, union_all
 from docforge.operators.joins import lookup, matching, with_full_key
 from docforge.operators.keys import keep_greatest
 from docforge.plans.config import BUNDLED_EXPORTS, Config
+from docforge.plans.export import Export
 from docforge.sinks.journal import record_changes
 from docforge.sinks.layers import KeyList, LayeredTable
 from docforge.sinks.snapshots import Target
@@ -33,6 +35,14 @@ CHANGE_LOGS = {
 IS_SOURCE_ROW = "is_source_row"
 
 
+def export_for(tags: DataFrame) -> Export:
+    """The catalog export that knows which courses have so many of ``tags`` that their repeats are worth counting.
+
+    It suits those tags after any change log too: a change leaves at most one row of its tag, so it adds no repeats.
+    """
+    return replace(CATALOG, shape=CATALOG.shape.with_frequent_keys_of({"course_tags": tags}))
+
+
 def course_documents(courses: DataFrame) -> DataFrame:
     """Course rows as documents of their own fields, without tags."""
     return CATALOG.convert(CATALOG.shape.parent.rows({"courses": courses}))

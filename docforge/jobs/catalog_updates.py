@@ -58,8 +58,9 @@ def catalog_snapshot_diff(spark: SparkSession, data_dir: str, target_dir: str |
     target = CATALOG.target(spark, target_dir)
     if target.is_new():
         frames = read_tables(spark, data_dir, *TABLES_AND_LOGS)
+        export = catalog.export_for(frames["course_tags"])
         for extract in (frames, catalog.with_changes_applied(frames)):
-            target.publish(CATALOG.documents(extract), allow_empty=True)
+            target.publish(export.documents(extract), allow_empty=True)
     return catalog.compare(target.read_previous(), target.read())
 
 

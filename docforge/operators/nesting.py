@@ -61,9 +61,10 @@ def counting_frequent_keys(children: Children) -> Children:
     """The same children, of which only those of frequent keys go through the shuffle that counts them.
 
     This reads the key column at once. Its summary holds the hash of every key with more than ``FREQUENT_SHARE`` of
-    the rows, and at most ``1 / FREQUENT_SHARE`` hashes however large the table is.
+    the rows, and at most ``1 / FREQUENT_SHARE`` hashes however large the table is. Nothing is read if the children
+    already say which of them are ``counted``.
     """
-    if not children.repeats:
+    if not children.repeats or children.counted is not None:
         return children
     digest = f"xxhash64({quoted(children.key)})"
     frequent = children.rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], FREQUENT_SHARE).first()[0]

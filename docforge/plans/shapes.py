@@ -4,7 +4,7 @@ A shape works on the sources' own types. They are converted afterwards, once per
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
@@ -55,7 +55,7 @@ class NestedShape:
     """One document per parent row, with its children as an array and the time that either last changed.
 
     ``unique_parents`` promises that no parent key repeats. ``repeated_children`` says whether a parent often
-    has equal children. Each can save a shuffle.
+    has equal children. Each can save a shuffle. ``counted_children`` is what ``with_frequent_keys_of`` has found.
     """
 
     parent: Part
@@ -65,6 +65,7 @@ class NestedShape:
     last_update_field: str
     unique_parents: bool = False
     repeated_children: bool = True
+    counted_children: str | None = None
 
     id_field = None
 
@@ -73,7 +74,13 @@ class NestedShape:
 
     def children(self, frames: Frames) -> Children:
         child, name = self.child, self.array_field
-        return Children(child.rows(frames), child.key, self.nested_fields, name, child.updated, self.repeated_children)
+        repeats, counted = self.repeated_children, self.counted_children
+        return Children(child.rows(frames), child.key, self.nested_fields, name, child.updated, repeats, counted)
+
+    def with_frequent_keys_of(self, frames: Frames) -> "NestedShape":
+        """The shape whose builds count the children of the frequent keys in ``frames``, without looking again."""
+        found = counting_frequent_keys(self.children(frames))
+        return replace(self, repeated_children=found.repeats, counted_children=found.counted)
 
     def build(self, frames: Frames) -> DataFrame:
         return self._attach(frames, counting_frequent_keys(self.children(frames)))

@@ -172,6 +172,13 @@ def test_jobs_on_an_existing_target_work_from_what_it_holds(spark, awkward_dir,
     assert len(Target(spark, root).read_previous().columns) == 29
 
 
+@pytest.mark.parametrize("known", ["true", "false", f"{COURSE_ID} IS NULL"], ids=["all", "none", "without-id"])
+def test_changed_documents_are_the_same_whichever_tags_their_export_knows(spark, awkward_dir, known):
+    frames = read_tables(spark, awkward_dir, *catalog_updates.TABLES_AND_LOGS)
+    export = catalog.export_for(frames["course_tags"].where(known))
+    assert_matches_sql(export.documents(catalog.with_changes_applied(frames)), CATALOG_AFTER_CHANGES, awkward_dir)
+
+
 def test_reconciling_finds_the_one_system_that_is_behind(spark, awkward_dir, root):
     frames = read_tables(spark, awkward_dir, "courses", "course_tags")
     CATALOG.publish(frames | {"courses": frames["courses"].dropna(subset="source_system")}, CATALOG.target(spark, root))

@@ -146,6 +146,19 @@ def test_compared_snapshots_are_stored_compressed(spark, source_dir, root):
     assert compressed_documents(state.current.documents) == compressed_documents(state.previous.documents) == COURSES
 
 
+def test_compared_snapshots_share_one_search_for_frequent_courses(spark, source_dir, frames, root, monkeypatch):
+    searched, frame_type = [], type(frames["course_tags"])
+    frequent_items = frame_type.freqItems
+
+    def recording(rows, *how):
+        searched.append(rows.inputFiles())
+        return frequent_items(rows, *how)
+
+    monkeypatch.setattr(frame_type, "freqItems", recording)
+    assert catalog_updates.catalog_snapshot_diff(spark, source_dir, root).count() == CHANGED
+    assert searched == [frames["course_tags"].inputFiles()]
+
+
 def test_a_streamed_catalog_is_summarized_without_shuffling_unchanged_documents(spark, source_dir, root):
     summary = streams.stream_catalog_changes(spark, source_dir, root)
     assert shuffled_rows(summary, "title") <= 3 * CHANGED
