@@ -22,7 +22,9 @@ def record_changes(journal: LayeredTable, changes: DataFrame, entity: Key, key:
     journal, expected_rows = journal.clustered_by(entity[0]), changes.count()
     if not journal.key:
         return journal.upsert(keep_greatest(changes, key, CHANGE_ORDER), entity, expected_rows)
-    known = journal.read_matching(changes).where("change_id IS NOT NULL").selectExpr("*", "true AS _known")
+    # A replaced entry is never newer than the one in its place, so the ranking drops it without a join.
+    entries = journal.read_matching(changes, replaced_too=True)
+    known = entries.where("change_id IS NOT NULL").selectExpr("*", "true AS _known")
     both = known.unionByName(changes.selectExpr("*", "false AS _known"))
     latest = keep_greatest(both, key, [*CHANGE_ORDER, "_known"])
     return journal.upsert(matching(latest, latest.where("NOT _known"), entity).drop("_known"), entity, expected_rows)

@@ -24,8 +24,8 @@ def follow_tags(frames: Frames, tags: DataFrame, target: Target, interval: str |
 
 def follow_catalog_changes(frames: Frames, logs: Frames, target: Target, interval: str | None = None) -> StreamingQuery:
     """Publish the catalog of ``frames``, then merge the streams of both change ``logs`` into it."""
-    CATALOG.load_if_new(frames, target)
-    merge = partial(catalog.merge_changes, target, frames)
+    tag_rows = catalog.load_counting_tags(frames, target)
+    merge = partial(catalog.merge_changes, target, frames, tag_rows=tag_rows)
     return apply_batches(catalog.combined_changes(logs), target, merge, interval)
 
 

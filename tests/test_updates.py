@@ -16,6 +16,8 @@ from docforge.operators.compare import compare_documents
 from docforge.session import session_settings
 from docforge.sinks import layers
 from docforge.sinks.deltas import DeltaFeed
+from docforge.sinks.documents import Writer
+from docforge.sinks.journal import record_changes
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_table, read_tables
 from docforge.sources.schemas import TAG_COLUMN
@@ -80,6 +82,25 @@ def test_an_update_of_many_changes_reads_only_the_parts_of_its_courses(spark, sa
     assert bag(target.read()) == bag(CATALOG.documents(catalog.with_changes_applied(everything)))
 
 
+def test_a_replaced_change_stays_replaced_when_it_comes_again(spark, root):
+    schema = "change_id long, changed_at int, change_type string, course string, tag string"
+    added, deleted = (1, 10, "upsert", "c1", "a"), (2, 20, "delete", "c1", "a")
+    late, untagged = (3, 15, "upsert", "c1", "a"), (4, None, "upsert", "c1", None)
+    journal = layers.LayeredTable(spark, root, Writer("parquet"), max_updates=8)
+    for batch in ([added, added], [deleted], [], [added, late], [added, untagged]):
+        journal = record_changes(journal, frame(spark, schema, batch), "course", ["course", "tag"])
+    assert [layer.rows for layer in journal.layers] == [1, 1, 0, 0, 2]
+    assert bag(journal.read()) == bag([deleted, untagged])
+
+
+@pytest.mark.parametrize("kept", ["true", "false", f"{COURSE_ID} = 'absent'"], ids=["all", "none", "none-found"])
+def test_a_first_load_counts_every_tag_row_and_a_later_one_does_nothing(spark, awkward_dir, root, kept):
+    frames, target = read_tables(spark, awkward_dir, "courses", "course_tags"), CATALOG.target(spark, root)
+    frames["course_tags"] = frames["course_tags"].where(kept)
+    assert catalog.load_counting_tags(frames, target) == frames["course_tags"].count()
+    assert catalog.load_counting_tags(frames, target) is None and target.state().number == 1
+
+
 def test_added_tags_do_not_undo_merged_changes(spark, awkward_dir, root):
     frames, target = read_tables(spark, awkward_dir, *catalog_updates.TABLES_AND_LOGS), CATALOG.target(spark, root)
     catalog_updates.merge_catalog_changes(spark, awkward_dir, root)

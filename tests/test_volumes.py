@@ -20,7 +20,8 @@ from docforge.sinks.journal import record_changes
 from docforge.sinks.snapshots import Target
 from docforge.sources.connection import read_tables
 from docforge.sources.schemas import TAG_COLUMN
-from docforge.streaming.sources import replay_table
+from docforge.streaming.documents import follow_catalog_changes
+from docforge.streaming.sources import replay_table, replay_tables
 from tests.awkward import write_table
 from tests.support import at, bag, counting_reads, failing, frame, shuffled_rows, stored_files
 
@@ -165,6 +166,28 @@ def test_a_streamed_catalog_is_summarized_without_shuffling_unchanged_documents(
     assert bag(summary.select("trainingTitle", "tag_count")) == {("New", 2): CHANGED, (None, 1): COURSES - CHANGED}
 
 
+def test_a_stream_of_changes_reads_the_source_tags_only_to_load_and_copy_them(spark, source_dir, frames, root):
+    in_load, in_stream = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    tags, target = frames["course_tags"], CATALOG.target(spark, root)
+    CATALOG.documents(frames | {"course_tags": counting_reads(tags, in_load)}).collect()
+    logs = replay_tables(spark, source_dir, root, "course_changes", "tag_changes")
+    follow_catalog_changes(frames | {"course_tags": counting_reads(tags, in_stream)}, logs, target).awaitTermination()
+    assert in_stream.value == in_load.value + COURSES
+    assert bag(target.read()) == bag(CATALOG.documents(catalog.with_changes_applied(frames)))
+
+
+def test_recording_changes_scans_the_journal_once_however_many_layers_it_has(spark, frames, root, monkeypatch):
+    journal, log = layers.LayeredTable(spark, root, Writer("parquet"), max_updates=8), frames["course_changes"]
+    *earlier, last = (log.withColumn("change_id", log.change_id + CHANGED * step) for step in range(3))
+    for changes in earlier:
+        journal = record_changes(journal, changes, COURSE_ID, COURSE_ID)
+    entries, read_documents = spark.sparkContext.accumulator(0), layers.read_documents
+    monkeypatch.setattr(layers, "read_documents", lambda *what: counting_reads(read_documents(*what), entries))
+    journal = record_changes(journal, last, COURSE_ID, COURSE_ID)
+    assert entries.value == len(earlier) * CHANGED
+    assert bag(journal.read()) == bag(last)
+
+
 def test_documents_in_batches_of_limited_bytes_are_stored_compressed(spark, root):
     target, documents = Target(spark, root, Writer(limits=BatchLimits(bytes=100))), spark.range(50, numPartitions=1)
     stored = target.publish(documents).documents
